@@ -1,0 +1,37 @@
+"""The two decisions about moving rows that are not left to Spark: broadcasting by measured size, and spreading out."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+_WORD_BYTES = 8
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory one of ``rows`` takes. Its columns may be numbers, dates, text and arrays of numbers."""
+    size = F.lit(_WORD_BYTES * (len(rows.columns) + 1))
+    for column in rows.schema:
+        if isinstance(column.dataType, T.StringType):
+            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+        elif isinstance(column.dataType, T.ArrayType):
+            size += F.coalesce(F.array_size(column.name), F.lit(0)) * _WORD_BYTES
+    return size
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are within the limit.
+
+    Beyond it the join shuffles both sides, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` rows that are about to multiply.
+
+    Adaptive execution sizes partitions by their bytes before that happens, and would leave the work to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
