@@ -22,7 +22,7 @@ def permutation_importance(model: DemandModel, test: DataFrame, seed: int) -> Da
     # A feature's encoding depends on nothing else, so permuting the encoding is permuting the feature.
     inputs = {name: f"{name}_effect" if name in ENCODED_FEATURES else name for name in MODEL_FEATURES}
     test_rows = test.count()
-    paired = _with_donor(model.encode(test), list(inputs.values()), test_rows, seed)
+    paired = with_donor(model.encode(test), list(inputs.values()), test_rows, seed)
     variants = paired.select(TARGET, *inputs.values(), "donor", F.explode(F.lit([_NOTHING, *inputs])).alias("feature"))
     scrambled = variants.withColumns(
         {
@@ -52,7 +52,7 @@ def permutation_importance(model: DemandModel, test: DataFrame, seed: int) -> Da
     return literal_rows(test.sparkSession, lines, schema)
 
 
-def _with_donor(rows: DataFrame, columns: list[str], row_count: int, seed: int) -> DataFrame:
+def with_donor(rows: DataFrame, columns: list[str], row_count: int, seed: int) -> DataFrame:
     """Add ``donor``, the ``columns`` of another row, such that every row is the donor of exactly one.
 
     Rows are dealt into small rings at random, and each takes from the next in its ring. Any row is as likely a donor

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CALENDAR_FEATURES, HISTORY_FEATURES, LAGS, PAIR_WEEK
-from shelfcast.functions.amounts import to_units, wmape
+from shelfcast.functions.amounts import to_units
 from shelfcast.functions.draws import random_bits
 from shelfcast.functions.series import add_up
 from shelfcast.learning.boosting import Ensemble, Examples, with_correction
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
+from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.folders import Folder
 
@@ -119,7 +120,7 @@ class DemandModel:
 
     def evaluate(self, rows: DataFrame) -> float:
         """The WMAPE of the whole-unit predictions for feature rows."""
-        return self.predict(rows).agg(wmape(F.col(TARGET), F.col("prediction"))).first()[0]
+        return WmapeEvaluator(TARGET).evaluate(self.predict(rows))
 
     def save(self, folder: Folder) -> None:
         """Store encodings, trees, feature order and settings in a folder that holds no finished model."""

@@ -15,11 +15,10 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.amounts import to_units, wmape
 from shelfcast.learning.boosting import Ensemble, Examples, ValidatedFit, with_correction
 from shelfcast.learning.concurrency import map_concurrently
+from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.learning.model import TARGET, Featurizer, estimate
 from shelfcast.operators.sampling import sides
 from shelfcast.settings import SearchBudget, TreeSettings
@@ -104,8 +103,8 @@ class TuningData:
 
     def validation_wmape(self, ensemble: Ensemble) -> float:
         """The WMAPE of the ensemble's whole-unit predictions for the validation sample."""
-        scored = with_correction(self.valid.rows, ensemble.model)
-        return scored.agg(wmape(F.col(TARGET), to_units(estimate()))).first()[0]
+        scored = with_correction(self.valid.rows, ensemble.model).withColumn("prediction", estimate())
+        return WmapeEvaluator(TARGET).evaluate(scored)
 
 
 class Search:

@@ -43,8 +43,6 @@ def sides(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _exact_choice(rows: DataFrame, stratum: str, share: float, draw: Column) -> Column:
     """A predicate that holds for ``share`` of each stratum. There are at most twelve strata: months, or sides."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"a share lies between 0 and 1, not at {share}")
     drawn = rows.select(stratum, draw.alias("draw"), *PAIR_WEEK)
     ticket = F.struct(draw.alias("draw"), *PAIR_WEEK)
     verdicts = [

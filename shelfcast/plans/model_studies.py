@@ -147,3 +147,7 @@ def model_vs_baseline(
     )
     side_by_side = scores.groupBy("week", "actual").pivot("source", [f"{name}_wmape" for name in forecasts]).max("wmape")
     return side_by_side.withColumn("beats_house", F.col("model_wmape") < F.col("house_wmape"))
+
+
+def _split_features(data: SalesData) -> DataFrame:
+    return stratified_split(materialize(data.features), data.settings.train_share, data.settings.seed)

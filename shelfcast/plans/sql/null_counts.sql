@@ -1,15 +1,19 @@
-WITH as_text AS (
+WITH per_column AS (
     SELECT 'pos_transactions' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM pos_transactions) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT {'n': count(*), 'filled': count(COLUMNS(*)), 'nans': count_if(COLUMNS(*)::VARCHAR LIKE '%nan')} AS '\0'
+        FROM pos_transactions
+    ) UNPIVOT (counts FOR name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'products', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM products) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT {'n': count(*), 'filled': count(COLUMNS(*)), 'nans': 0} AS '\0' FROM products)
+    UNPIVOT (counts FOR name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stores', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM stores) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT {'n': count(*), 'filled': count(COLUMNS(*)), 'nans': 0} AS '\0' FROM stores)
+    UNPIVOT (counts FOR name IN (COLUMNS(*)))
 )
-SELECT table_name, coalesce(as_text.column_name, 'ALL') AS column_name,
-       count(*) AS value_count, count(*) - count(value) AS null_count,
-       count(*) FILTER (table_name = 'pos_transactions' AND value IN ('nan', '-nan')) AS nan_count
-FROM as_text
-GROUP BY table_name, ROLLUP (as_text.column_name)
+SELECT table_name, coalesce(name, 'ALL') AS column_name, sum(counts.n)::BIGINT AS value_count,
+       sum(counts.n - counts.filled)::BIGINT AS null_count, coalesce(sum(counts.nans), 0)::BIGINT AS nan_count
+FROM per_column
+GROUP BY table_name, ROLLUP (name)

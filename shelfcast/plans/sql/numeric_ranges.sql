@@ -1,15 +1,14 @@
-WITH numbers AS (
+WITH per_column AS (
     SELECT 'pos_transactions' AS table_name, *
-    FROM (SELECT COLUMNS(* EXCLUDE (transaction_date, reference_date))::DOUBLE FROM pos_transactions)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'products', 'produto', produto FROM products
-    UNION ALL SELECT 'stores', 'pdv', pdv FROM stores
-    UNION ALL SELECT 'stores', 'zipcode', zipcode FROM stores
+    FROM (SELECT list(COLUMNS(* EXCLUDE (transaction_date, reference_date))::DOUBLE) FROM pos_transactions)
+    UNPIVOT INCLUDE NULLS (numbers FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'products', 'produto', list(produto) FROM products
+    UNION ALL SELECT 'stores', 'pdv', list(pdv) FROM stores
+    UNION ALL SELECT 'stores', 'zipcode', list(zipcode) FROM stores
 ), ranges AS (
-    SELECT table_name, column_name,
-           min(value) FILTER (NOT isnan(value)) AS min_value, max(value) FILTER (NOT isnan(value)) AS max_value
-    FROM numbers
-    GROUP BY ALL
+    SELECT table_name, column_name, list_min([x FOR x IN numbers IF NOT isnan(x)]) AS min_value,
+           list_max([x FOR x IN numbers IF NOT isnan(x)]) AS max_value
+    FROM per_column
 )
 SELECT *,
        CASE WHEN column_name IN ('internal_store_id', 'internal_product_id', 'produto', 'pdv') THEN 'bigint'

@@ -6,5 +6,5 @@ SELECT internal_store_id AS store_id,
            ::DECIMAL(18, 2) AS '\1'
 FROM pos_transactions
 WHERE quantity > 0 AND gross_value > 0 AND net_value > 0 AND discount >= 0
-  AND NOT isnan(quantity + gross_value + net_value + discount)
+  AND isfinite(quantity) AND isfinite(gross_value) AND isfinite(net_value) AND isfinite(discount)
   AND greatest(quantity, gross_value, net_value, discount) < 1e16

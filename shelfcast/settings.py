@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -10,6 +11,12 @@ from datetime import date, timedelta
 EXCLUDED_STATUSES = ("Discontinued", "Close Out", "Clearing", "Allocated")
 
 
+def _check_range(owner: object, name: str, least: float, most: float = math.inf) -> None:
+    value = getattr(owner, name)
+    if not least <= value <= most:
+        raise ValueError(f"{name} has to lie between {least} and {most}, not at {value}")
+
+
 @dataclass(frozen=True)
 class Horizon:
     """The consecutive weeks to forecast. Everything dated before ``start`` is history."""
@@ -20,8 +27,7 @@ class Horizon:
     def __post_init__(self) -> None:
         if self.start.weekday() != 0:
             raise ValueError(f"a forecast starts on a Monday, but {self.start} is a {self.start:%A}")
-        if self.weeks < 1:
-            raise ValueError(f"a forecast covers at least one week, not {self.weeks}")
+        _check_range(self, "weeks", 1)
 
     @property
     def steps(self) -> range:
@@ -52,6 +58,13 @@ class TreeSettings:
     min_child_samples: int = 20
     trees: int = 500
 
+    def __post_init__(self) -> None:
+        _check_range(self, "learning_rate", 0, 1)
+        _check_range(self, "num_leaves", 2)
+        _check_range(self, "feature_fraction", 0, 1)
+        _check_range(self, "min_child_samples", 1)
+        _check_range(self, "trees", 0)
+
 
 @dataclass(frozen=True)
 class SearchBudget:
@@ -69,6 +82,11 @@ class SearchBudget:
     max_rounds: int = 1000
     fallback: TreeSettings = TreeSettings()
 
+    def __post_init__(self) -> None:
+        _check_range(self, "trials", 0)
+        _check_range(self, "probe_rounds", 1, min(self.patience, self.max_rounds))
+        _check_range(self, "survivor_share", 0, 1)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -107,6 +125,12 @@ class Settings:
     feed_poll_interval: str | None = None
     table_files: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        _check_range(self, "active_quarter", 1, 4)
+        _check_range(self, "train_share", 0, 1)
+        _check_range(self, "sample_share", 0, 1)
+        _check_range(self, "backtests", 1)
+
     @property
     def past_origins(self) -> list[date]:
         """The starts of the horizons that backtests replay, oldest first. The last one ends where the forecast starts."""

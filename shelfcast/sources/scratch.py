@@ -39,17 +39,18 @@ def enable_checkpoints(spark: SparkSession) -> None:
             spark.sparkContext.setCheckpointDir((folder / "checkpoints").path)
 
 
+def default_shared_folder(master: str) -> str:
+    """The folder to use where the session names none. Only in local mode do all tasks see the same disk."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach")
+    return tempfile.gettempdir()
+
+
 def _application_folder(spark: SparkSession) -> Folder:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    key = (spark.sparkContext.applicationId, configured)
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    key = (context.applicationId, configured)
     with _lock:
         if key not in _application_folders:
-            shared = configured or spark.sparkContext.getCheckpointDir() or _local_fallback(spark.sparkContext.master)
+            shared = configured or context.getCheckpointDir() or default_shared_folder(context.master)
             _application_folders[key] = Folder(spark, shared).make_temporary_child("shelfcast").path
         return Folder(spark, _application_folders[key])
-
-
-def _local_fallback(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach")
-    return tempfile.gettempdir()

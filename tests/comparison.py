@@ -27,9 +27,17 @@ def defined_rows(input_dir: str, result: str) -> pa.Table:
     return run_sql(input_dir, sql_definition(result))
 
 
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The values of ``columns``, or of all columns, as sorted tuples."""
+    table = _as_arrow(rows)
+    names = columns or table.column_names
+    ordered = table.select(names).sort_by([(name, "ascending") for name in names])
+    return [tuple(row.values()) for row in ordered.to_pylist()]
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows, in any order. Only doubles may differ, in their last digits."""
-    result, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (result, expected))
+    result, expected = _as_arrow(result), _as_arrow(expected)
     assert _layout(result) == _layout(expected)
     assert result.num_rows == expected.num_rows
     result, expected = _sorted(result), _sorted(expected)
@@ -44,6 +52,10 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(next(f"{name}: {left} != {right}" for left, right in rows if left[name] != right[name]))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [
         (column.name, pa.list_(column.type.value_type) if pa.types.is_list(column.type) else column.type)
