@@ -36,10 +36,11 @@ def available_jobs() -> dict[str, Job]:
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """Read the command line. The options that configure a run are gathered in ``settings``."""
     jobs = available_jobs()
+    summaries = [f"  {name}: {inspect.getdoc(jobs[name]).splitlines()[0]}" for name in sorted(jobs)]
     parser = argparse.ArgumentParser(
         prog="shelfcast",
         description="Weekly retail demand forecasting on Spark.",
-        epilog="jobs:\n" + "\n".join(f"  {name}: {inspect.getdoc(jobs[name]).splitlines()[0]}" for name in sorted(jobs)),
+        epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     option = parser.add_argument

@@ -16,6 +16,8 @@ AMOUNT_CEILING = 1e16
 # Added to the denominator of WMAPE, which is thereby defined even if nothing sold.
 WMAPE_EPSILON = 1e-9
 
+_EXACT_IN_DOUBLE = 1e12
+
 
 def is_valid_measure(name: str) -> Column:
     """Whether the measure ``name`` is positive and fits an amount; a discount may also be zero.
@@ -56,6 +58,16 @@ def to_units(estimate: Column) -> Column:
     return F.greatest(F.rint(estimate), F.lit(0.0)).cast("bigint")
 
 
+def mean_in_units(amount_sum: Column, count: Column | int) -> Column:
+    """The exact mean of ``count`` amounts, rounded to whole units.
+
+    Dividing decimals is slow, so it is kept for sums in which a double cannot tell a tie from a near miss.
+    """
+    approximate_sum = amount_sum.cast("double")
+    quick = F.rint(approximate_sum / count).cast("bigint")
+    return F.when(approximate_sum < _EXACT_IN_DOUBLE, quick).otherwise(F.bround(amount_sum / count).cast("bigint"))
+
+
 def total(amount: Column | str) -> Column:
     """The exact sum of amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_TYPE)

@@ -38,7 +38,7 @@ def add_up(values: Iterable[Column]) -> Column:
 
 
 def rolling_mean(values: Sequence[Column]) -> Column:
-    """The mean of ``values``, null unless all of them exist. It is exact for decimals."""
+    """The mean of ``values``, null unless all of them exist."""
     return add_up(values) / len(values)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LAGS, PAIR, PAIR_WEEK, ROLLING_MEAN
 from shelfcast.incremental.tables import DELETED, KeyedTable
 from shelfcast.incremental.weekly import WeeklyTable
-from shelfcast.operators.features import feature_table
+from shelfcast.operators.attributes import with_attributes
+from shelfcast.operators.features import feature_table, with_series_features
 from shelfcast.sources.folders import Folder
 
 # The ``change`` of a week whose own sales are as they were, but whose lags an earlier week has moved.
@@ -22,7 +23,8 @@ class FeatureTable:
         self._weekly = weekly
         self._products = products
         self._stores = stores
-        self._features = KeyedTable.starting_with(self._compute(), folder, PAIR_WEEK)
+        features = feature_table(weekly.read().drop("change"), products, stores)
+        self._features = KeyedTable.starting_with(features, folder, PAIR_WEEK)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -41,20 +43,18 @@ class FeatureTable:
         written = self._features.changes(batch).drop("deleted")
         return written.join(own_changes, list(PAIR_WEEK), "left").fillna({"change": SHIFTED})
 
-    def _compute(self, pairs: DataFrame | None = None) -> DataFrame:
-        return feature_table(self._weekly.read(pairs).drop("change"), self._products, self._stores)
-
     def _follow(self, batch: str) -> None:
         """Recompute the pairs that ``batch`` touched. Write its own weeks, and later ones whose history differs."""
         changes = self._weekly.changes(batch)
         pairs = changes.select(*PAIR)
-        stored = self._features.read(pairs)
-        untouched = stored.join(changes, list(PAIR_WEEK), "left_anti")
+        untouched = self._features.read(pairs).join(changes, list(PAIR_WEEK), "left_anti")
+        fresh = with_series_features(self._weekly.read(pairs))
+        differing = fresh.join(untouched, [*PAIR_WEEK, *LAGS, ROLLING_MEAN], "left_anti")
         # A week that this batch removed may have come back with a later one.
         gone = changes.where(F.col("change") == DELETED).select(*PAIR_WEEK)
         still_gone = gone.join(self._weekly.read(gone), list(PAIR_WEEK), "left_anti")
         self._features.upsert(
             batch,
-            self._compute(pairs).join(untouched, [*PAIR_WEEK, *LAGS, ROLLING_MEAN], "left_anti"),
+            with_attributes(differing, self._products, self._stores),
             deletions=None if gone.isEmpty() else self._features.read(still_gone),
         )

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR_WEEK
-from shelfcast.incremental.tables import DELETED, INSERTED, UNCHANGED, AppendOnlyTable, KeyedTable, change_after
+from shelfcast.columns import PAIR, PAIR_WEEK
+from shelfcast.functions.calendar import monday_of
+from shelfcast.incremental.tables import DELETED, INSERTED, UNCHANGED, UPDATED, AppendOnlyTable, KeyedTable
 from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.feed import first_deliveries
 from shelfcast.operators.weekly import WEEKLY_COLUMNS, combine_weeks, is_history, sum_by_week
@@ -16,11 +17,12 @@ from shelfcast.sources.folders import Folder
 
 
 class WeeklyTable:
-    """The weekly sales in ``folder``, which start as ``weekly``. A row's ``change`` says what has become of it since."""
+    """The weekly sales in ``folder``, which start as ``weekly``. A row's ``change`` says what became of it."""
 
     def __init__(self, folder: Folder, weekly: DataFrame) -> None:
         self._lines_folder = folder / "lines"
-        self._weeks = KeyedTable.starting_with(weekly.withColumn("change", F.lit(UNCHANGED)), folder / "weeks", PAIR_WEEK)
+        untouched = weekly.withColumn("change", F.lit(UNCHANGED))
+        self._weeks = KeyedTable.starting_with(untouched, folder / "weeks", PAIR_WEEK)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; see ``KeyedTable.read``."""
@@ -64,5 +66,7 @@ class WeeklyTable:
 
     def _add(self, batch: str, lines: DataFrame) -> None:
         arrived = sum_by_week(lines)
-        parts = self._weeks.read(arrived.select(*PAIR_WEEK)).unionByName(arrived, allowMissingColumns=True)
-        self._weeks.upsert(batch, combine_weeks(parts, change_after(F.max("change")).alias("change")))
+        stored = self._weeks.read(lines.select(*PAIR, monday_of("txn_date").alias("week_start")))
+        was_there_at_first = F.max(F.col("change") != INSERTED)
+        change = F.when(was_there_at_first, UPDATED).otherwise(INSERTED).alias("change")
+        self._weeks.upsert(batch, combine_weeks(stored.unionByName(arrived, allowMissingColumns=True), change))

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.settings import TreeSettings
@@ -27,7 +28,6 @@ from shelfcast.sources.scratch import enable_checkpoints, materialize
 # A split has to explain about as much as this many rows' variance; less is what chance alone would offer.
 MIN_SPLIT_EVIDENCE = 16.0
 
-_BINS = 64
 _WEIGHT_STEP = 1 / 16
 _LABEL_SCALE = 2.0**-100
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -40,14 +40,15 @@ class Examples:
 
     rows: DataFrame
     count: int
+    feature_count: int
     mean_level: float
 
     @classmethod
-    def store(cls, rows: DataFrame) -> Examples:
-        """Compute ``rows`` once for all the fits that will read them."""
+    def store(cls, rows: DataFrame, features: Sequence[str]) -> Examples:
+        """Compute ``rows`` once for all fits. On disk the ``features`` stay plain columns, which suits Parquet."""
         stored = materialize(rows)
         count, mean_level = stored.agg(F.count("*"), F.avg("level")).first()
-        return cls(stored, count, mean_level or 0.0)
+        return cls(stored.withColumn("features", as_vector(features)), count, len(features), mean_level or 0.0)
 
     @property
     def partitions(self) -> int:
@@ -101,7 +102,6 @@ class Ensemble:
             featureSubsetStrategy=str(float(self.settings.feature_fraction)),
             minInstancesPerNode=self.settings.min_child_samples,
             minInfoGain=MIN_SPLIT_EVIDENCE / train.count,
-            maxBins=_BINS,
             seed=self._seed + len(self),
         )
         _opening_tree, *new_trees = learner.fit(self._leftovers(train))._java_obj.trees()
@@ -127,7 +127,7 @@ class Ensemble:
         )
         counterweight = leftovers.agg(
             F.lit(None).alias("draw"),
-            F.min_by("features", "draw").alias("features"),
+            array_to_vector(F.array_repeat(F.lit(0.0), train.feature_count)).alias("features"),
             F.lit(_WEIGHT_STEP).alias("weight"),
             (-F.sum(F.col("weight") * F.col("label")) / _WEIGHT_STEP).alias("label"),
         )
@@ -167,6 +167,11 @@ class ValidatedFit:
         return fit
 
 
+def as_vector(columns: Sequence[Column | str]) -> Column:
+    """Numeric columns as one MLlib vector. ``VectorAssembler`` does the same at several times the cost per row."""
+    return array_to_vector(F.array(*columns))
+
+
 def with_correction(rows: DataFrame, trees: GBTRegressionModel | None) -> DataFrame:
     """Add the ``correction`` that ``trees`` predict from the ``features``; without trees it is 0."""
     return rows.withColumn("correction", F.lit(0.0)) if trees is None else trees.transform(rows)

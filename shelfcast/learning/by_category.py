@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,13 @@ class CategoryModels:
     ) -> CategoryModels:
         """Fit a model for each category with ``least_rows`` of the stored ``train`` rows.
 
-        Each is a distributed fit of its own, so a category may be of any size. The product register bounds their number.
+        Each is a distributed fit of its own, so a category may be of any size. The register bounds their number.
         """
         large = train.groupBy("category").count().where(F.col("count") >= least_rows)
         categories = sorted(row.category for row in large.collect())
         subsets = [train, *(train.where(F.col("category") == category) for category in categories)]
-        fallback, *own = map_concurrently(train.sparkSession, lambda rows: DemandModel.fit(rows, settings, seed), subsets)
+        fit = partial(DemandModel.fit, settings=settings, seed=seed)
+        fallback, *own = map_concurrently(train.sparkSession, fit, subsets)
         return cls(fallback, dict(zip(categories, own, strict=True)))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -12,11 +12,8 @@ from shelfcast.operators.recursion import Predictor, recursive_forecast
 
 def predictor_of(model: DemandModel) -> Predictor:
     """Let ``model`` predict for states that it has encoded. The calendar features describe the week's Monday."""
-
-    def predict(states: DataFrame) -> DataFrame:
-        return model.score(states.withColumns(calendar_features("week_start") | history_features(recent_values())))
-
-    return predict
+    features = calendar_features("week_start") | history_features(recent_values())
+    return lambda states: model.score(states.withColumns(features))
 
 
 def model_forecast(model: DemandModel, described_states: DataFrame, weeks: int) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shelfcast.columns import CALENDAR_FEATURES, HISTORY_FEATURES, LAGS, PAIR_WE
 from shelfcast.functions.amounts import to_units
 from shelfcast.functions.draws import random_bits
 from shelfcast.functions.series import add_up
-from shelfcast.learning.boosting import Ensemble, Examples, with_correction
+from shelfcast.learning.boosting import Ensemble, Examples, as_vector, with_correction
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.settings import TreeSettings
@@ -55,9 +55,7 @@ class Featurizer:
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the ``level`` and the ``features`` vector to rows that have their effects."""
-        relative = {f"relative_{name}": F.col(name) / F.col("level") for name in self.volume_features}
-        inputs = encoded.withColumn("level", self._level()).withColumns(relative)
-        return VectorAssembler(inputCols=self.feature_order, outputCol="features").transform(inputs).drop(*relative)
+        return encoded.withColumn("level", self._level).withColumn("features", as_vector(self._inputs))
 
     def training_examples(self, train: DataFrame) -> Examples:
         """Prepare the rows that the encodings were learned from."""
@@ -70,8 +68,15 @@ class Featurizer:
     def _examples(self, encoded: DataFrame) -> Examples:
         label = (F.col(TARGET) / F.col("level") - 1).alias("label")
         draw = random_bits(PAIR_WEEK, self.seed, "order").alias("draw")
-        return Examples.store(self.assemble(encoded).select(draw, "features", "level", label, TARGET))
+        rows = encoded.withColumn("level", self._level).select(*self._inputs, draw, label, TARGET)
+        return Examples.store(rows, self.feature_order)
+
+    @cached_property
+    def _inputs(self) -> list[Column | str]:
+        relative = {f"relative_{name}": F.col(name) / F.col("level") for name in self.volume_features}
+        return [relative[name].alias(name) if name in relative else name for name in self.feature_order]
 
+    @cached_property
     def _level(self) -> Column:
         """A first guess at demand: the geometric mean of the lags and of what the store and product usually sell."""
         usual = self.encoder.mean + F.col("store_id_effect") + F.col("product_id_effect")
@@ -87,6 +92,7 @@ class DemandModel:
     featurizer: Featurizer
     trees: GBTRegressionModel | None
     settings: TreeSettings
+    train_rows: int
 
     @classmethod
     def fit(
@@ -96,12 +102,12 @@ class DemandModel:
         featurizer = Featurizer.fit(train, seed, extra_features)
         examples = featurizer.training_examples(train)
         ensemble = Ensemble(settings, seed)
-        return cls.of(featurizer, ensemble.grow(examples, settings.trees) if examples.count else ensemble)
+        return cls.of(featurizer, examples, ensemble.grow(examples, settings.trees) if examples.count else ensemble)
 
     @classmethod
-    def of(cls, featurizer: Featurizer, ensemble: Ensemble) -> DemandModel:
-        """The model of an ensemble that was grown on ``featurizer``'s examples."""
-        return cls(featurizer, ensemble.model, replace(ensemble.settings, trees=len(ensemble)))
+    def of(cls, featurizer: Featurizer, examples: Examples, ensemble: Ensemble) -> DemandModel:
+        """The model of an ensemble that was grown on ``featurizer``'s ``examples``."""
+        return cls(featurizer, ensemble.model, replace(ensemble.settings, trees=len(ensemble)), examples.count)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The part of scoring that needs joins. It holds for a pair in every week."""
@@ -109,10 +115,9 @@ class DemandModel:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add the unrounded ``estimate`` and the whole-unit ``prediction`` to encoded rows, without a shuffle."""
-        corrected = with_correction(self.featurizer.assemble(encoded), self.trees)
-        return corrected.select(*encoded.columns, estimate().alias("estimate")).withColumn(
-            "prediction", to_units(F.col("estimate"))
-        )
+        corrected, quantity = with_correction(self.featurizer.assemble(encoded), self.trees), estimate()
+        scored = corrected.withColumns({"estimate": quantity, "prediction": to_units(quantity)})
+        return scored.drop("level", "features", "correction")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``estimate`` and ``prediction`` to feature rows, whether or not training saw their values."""
@@ -131,6 +136,7 @@ class DemandModel:
             self.trees.write().overwrite().save((folder / "trees").path)
         description = {
             "settings": asdict(self.settings),
+            "train_rows": self.train_rows,
             "seed": self.featurizer.seed,
             "volume_features": self.featurizer.volume_features,
             "feature_order": self.featurizer.feature_order,
@@ -154,7 +160,7 @@ class DemandModel:
             raise ValueError(f"the model in {folder.path} was fitted on other features: {description['feature_order']}")
         settings = TreeSettings(**description["settings"])
         trees = GBTRegressionModel.load((folder / "trees").path) if settings.trees else None
-        return cls(featurizer, trees, settings)
+        return cls(featurizer, trees, settings, description["train_rows"])
 
 
 def estimate() -> Column:

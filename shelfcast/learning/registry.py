@@ -39,12 +39,16 @@ class ModelRegistry:
         promotions = self._promotions()
         return self._folder.read_record(promotions[-1])["version"] if promotions else None
 
-    def current(self) -> DemandModel:
-        """Load the current model."""
+    def current_folder(self) -> Folder:
+        """Where the current model is saved. What is there never changes."""
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"{self._folder.path} has no current model")
-        return DemandModel.load(self._folder / version)
+        return self._folder / version
+
+    def current(self) -> DemandModel:
+        """Load the current model."""
+        return DemandModel.load(self.current_folder())
 
     def _promotions(self) -> list[str]:
         return self._folder.find("promotion-*.json")

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
 from shelfcast.functions.calendar import horizon_week, weeks_between
+from shelfcast.learning.boosting import as_vector
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
 from shelfcast.operators.horizon import each_week
 
@@ -74,7 +74,7 @@ class SaleChanceModel:
             return cls(encoder, None)
         cells = encoder.transform(habits, fold).select("*", each_week(weeks))
         labelled = cells.withColumn("label", F.array_contains("sold_in", F.col("week")).cast("double"))
-        return cls(encoder, LogisticRegression(regParam=1e-3, tol=1e-4).fit(_assemble(labelled)))
+        return cls(encoder, LogisticRegression(regParam=1e-3, maxIter=25).fit(_assemble(labelled)))
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add ``sale_chance`` to habits with attributes and a ``week``.
@@ -89,4 +89,4 @@ class SaleChanceModel:
 
 
 def _assemble(cells: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=[*HABITS, *EFFECTS, "week"], outputCol="features").transform(cells)
+    return cells.withColumn("features", as_vector([*HABITS, *EFFECTS, "week"]))

@@ -38,7 +38,12 @@ COMPLETE = "complete"
 FAILED = "failed"
 
 # Errors that say nothing about a candidate, because the whole run is being stopped.
-_INTERRUPTIONS = ("SPARK_JOB_CANCELLED", "SparkContext was shut down", "SparkContext has been shutdown", "stopped SparkContext")
+_INTERRUPTIONS = (
+    "SPARK_JOB_CANCELLED",
+    "SparkContext was shut down",
+    "SparkContext has been shutdown",
+    "stopped SparkContext",
+)
 
 
 @dataclass(frozen=True)
@@ -157,8 +162,8 @@ class Search:
         return replace(trial, state=PROBED, probe_mae=fit.errors[-1], rounds_run=len(fit.ensemble))
 
     def _complete(self, trial: Trial, data: TuningData) -> Trial:
-        budget = self._budget
-        fit = self._probe_fit(trial, data).boost_until_stalled(data.train, data.valid, budget.patience, budget.max_rounds)
+        probe = self._probe_fit(trial, data)
+        fit = probe.boost_until_stalled(data.train, data.valid, self._budget.patience, self._budget.max_rounds)
         score = data.validation_wmape(fit.best)
         return replace(trial, state=COMPLETE, rounds_run=len(fit.ensemble), trees=fit.best_round, wmape=score)
 

@@ -74,7 +74,7 @@ class Training:
         )
         trials = self.trials()
         return {
-            "train_rows": train.count(),
+            "train_rows": self.model.train_rows,
             "trials": len(trials),
             "used_fallback": best_trial(trials) is None,
             "learning_rate": self.model.settings.learning_rate,

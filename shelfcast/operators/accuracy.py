@@ -135,7 +135,7 @@ def worst_pairs(pair_errors: DataFrame, count: int) -> DataFrame:
 
 
 def rule_coverage(weekly: DataFrame, actuals: DataFrame, horizon: Horizon, row_limit: int) -> DataFrame:
-    """For each rule of choosing the pairs to forecast: how many it picks, and how much of the ``actuals`` they cover."""
+    """For each rule of choosing the pairs to forecast: how many it picks, and what ``actuals`` they cover."""
     known = weekly.groupBy(*PAIR).agg(
         F.max(F.quarter("week_start") == 4).alias("sold_in_fourth_quarter"), F.max("week_start").alias("last_week")
     )

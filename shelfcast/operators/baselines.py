@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR
+from shelfcast.columns import PAIR, RECENT
+from shelfcast.functions.amounts import mean_in_units
 from shelfcast.functions.calendar import weeks_between
-from shelfcast.functions.series import add_up, recent_values
 
 INTERMITTENT_WEIGHT = 0.1
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 10))
@@ -19,10 +19,11 @@ ERROR_TOLERANCE = 1e-6
 
 def moving_average(states: DataFrame) -> DataFrame:
     """A ``Predictor``: the exact mean of as many recent values as there are, in whole units, ties to even."""
-    values = recent_values()
-    value_sum = add_up(F.zeroifnull(value) for value in values)
-    value_count = add_up(value.isNotNull().cast("int") for value in values)
-    return states.withColumn("prediction", F.bround(value_sum / value_count).cast("bigint"))
+    held = {
+        "recent_sum": F.expr(" + ".join(f"coalesce({name}, 0)" for name in RECENT)),
+        "recent_count": F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in RECENT)),
+    }
+    return states.withColumns(held).withColumn("prediction", mean_in_units(F.col("recent_sum"), F.col("recent_count")))
 
 
 def intermittent_rates(weekly: DataFrame, is_active_week: Column, start: date) -> DataFrame:
@@ -71,10 +72,14 @@ def exponential_smoothing(weekly: DataFrame, is_active_week: Column) -> DataFram
 
 
 def _active_series(weekly: DataFrame, is_active_week: Column) -> DataFrame:
-    """Each active pair's sales weeks as an array in week order. The calendar bounds it, at 53 entries a year."""
+    """Each active pair's sales weeks as an array in week order. The calendar bounds it, at 53 entries a year.
+
+    Partial lists would save the shuffle nothing, so rows are partitioned before they are gathered.
+    """
     week = F.struct("week_start", F.col("quantity_sum").cast("double").alias("quantity"))
     return (
-        weekly.groupBy(*PAIR)
+        weekly.repartition(*PAIR)
+        .groupBy(*PAIR)
         .agg(F.sort_array(F.collect_list(week)).alias("series"), F.max(is_active_week).alias("active"))
         .where("active")
     )

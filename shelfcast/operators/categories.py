@@ -126,7 +126,8 @@ def with_past_means(weekly: DataFrame, features: Mapping[str, str], smoothing: f
         features: The name of each new column, by feature.
         smoothing: The weight of the prior, in rows.
     """
-    encoded = weekly.join(_earlier_totals(weekly), "week_start").select(
+    # The broadcast table has one row per calendar week.
+    encoded = weekly.join(F.broadcast(_earlier_totals(weekly)), "week_start").select(
         *weekly.columns, F.coalesce(F.try_divide("earlier_sum", "earlier_rows"), F.lit(0.0)).alias("prior_mean")
     )
     prior = F.col("prior_mean")

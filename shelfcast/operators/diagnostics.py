@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, PAIR, PAIR_WEEK, ROLLING_MEAN, ROLLING_STD
-from shelfcast.functions.amounts import error_ratio, total, whole_total
+from shelfcast.functions.amounts import error_ratio, mean_in_units, total, whole_total
 from shelfcast.functions.calendar import weeks_between
-from shelfcast.functions.series import add_up, history_features, in_week_order, recent_values, rolling_mean
+from shelfcast.functions.series import add_up, history_features, in_week_order, recent_values
 from shelfcast.operators.features import with_preceding_quantities
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.sources.literals import literal_rows
@@ -84,10 +84,10 @@ def _stands_out(quantity: Column, earlier: Sequence[Column]) -> Column:
 def one_step_scores(weekly: DataFrame) -> DataFrame:
     """Score the last value and the rolling mean as forecasts of the next sales week, per month and overall."""
     earlier = recent_values()
-    predictors = {LAGS[0]: earlier[0], ROLLING_MEAN: rolling_mean(earlier)}
+    predictors = {LAGS[0]: mean_in_units(earlier[0], 1), ROLLING_MEAN: mean_in_units(add_up(earlier), len(earlier))}
     errors = [
-        total(F.abs(F.col("quantity_sum") - F.zeroifnull(F.bround(value)))).alias(name)
-        for name, value in predictors.items()
+        total(F.abs(F.col("quantity_sum") - F.zeroifnull(prediction))).alias(name)
+        for name, prediction in predictors.items()
     ]
     months = (
         with_preceding_quantities(weekly)

@@ -20,6 +20,7 @@ def with_running_totals(
     totals of its earlier slices added. A running total of ``F.lit(1)`` numbers the rows.
 
     ``order`` has to be unique within a group. ``group`` may be empty, and its columns may not hold nulls.
+    The last stage of ``rows`` runs twice, once to sample the order, so costly rows should be stored first.
     """
     # The slice boundaries come from a sample. Storing the rows fixes them for both readers below.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))

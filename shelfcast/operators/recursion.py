@@ -8,28 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, RECENT, TOTAL_TYPE
-from shelfcast.functions.calendar import horizon_monday
 from shelfcast.functions.series import recent_values
 
-# Takes states with the ``week_start`` to forecast, and adds a ``prediction`` in whole units.
+# Takes states with the ``week_start`` to forecast, and sets their ``prediction``, in whole units.
 Predictor = Callable[[DataFrame], DataFrame]
 
 
-def forecast_week(states: DataFrame, week: int, predict: Predictor) -> DataFrame:
-    """Add ``week``, ``week_start`` and the forecast ``quantity`` to states that have reached that week."""
-    position = F.lit(week).cast("bigint")
-    dated = states.withColumns({"week": position, "week_start": horizon_monday(position, F.col("origin"))})
-    return predict(dated).select(*dated.columns, F.col("prediction").alias("quantity"))
+def at_first_week(states: DataFrame) -> DataFrame:
+    """Add the ``week`` and ``week_start`` that the forecast begins with."""
+    return states.withColumns({"week": F.lit(1).cast("bigint"), "week_start": F.col("origin")})
 
 
-def feed_back(forecast: DataFrame) -> DataFrame:
-    """Turn the result of ``forecast_week`` into the next week's states. A forecast of 0 is a value like any other."""
-    values = [F.col("quantity").cast(TOTAL_TYPE), *recent_values()[:-1]]
-    return forecast.withColumns(dict(zip(RECENT, values, strict=True))).drop("quantity")
+def feed_back(predicted: DataFrame) -> DataFrame:
+    """Move states on by a week, with their ``prediction`` as the latest value. A 0 is a value like any other."""
+    return predicted.withColumns(_next_week())
 
 
 def recursive_forecast(states: DataFrame, weeks: int, predict: Predictor) -> DataFrame:
@@ -39,8 +35,15 @@ def recursive_forecast(states: DataFrame, weeks: int, predict: Predictor) -> Dat
         One row per ``origin``, pair and ``week``, with ``week_start``, the ``RECENT`` values that the forecast was
         made from, and its ``quantity``.
     """
-    outcome = F.struct("week", "week_start", *RECENT, "quantity")
-    outcomes = {week: f"_week_{week}" for week in range(1, weeks + 1)}
-    for week, name in outcomes.items():
-        states = feed_back(forecast_week(states, week, predict).withColumn(name, outcome))
-    return states.select("origin", *PAIR, F.inline(F.array(*outcomes.values())))
+    outcome = F.struct("week", "week_start", *RECENT, F.col("prediction").alias("quantity"))
+    outcomes = [f"_week_{week}" for week in range(1, weeks + 1)]
+    states, next_week = at_first_week(states), _next_week()
+    for name in outcomes:
+        states = predict(states).withColumns({name: outcome, **next_week})
+    return states.select("origin", *PAIR, F.inline(F.array(*outcomes)))
+
+
+def _next_week() -> dict[str, Column]:
+    values = [F.col("prediction").cast(TOTAL_TYPE), *recent_values()[:-1]]
+    shifted = dict(zip(RECENT, values, strict=True))
+    return {"week": F.col("week") + 1, "week_start": F.date_add("week_start", 7), **shifted}

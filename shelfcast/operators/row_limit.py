@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR
 from shelfcast.functions.amounts import share
 from shelfcast.operators.ordering import with_running_totals
+from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def rank_pairs_by_volume(forecast: DataFrame, limit: int) -> DataFrame:
         .agg(F.count("*").alias("forecast_rows"), F.sum("quantity").alias("quantity"))
     )
     running = {"volume_rank": F.lit(1), "running_rows": F.col("forecast_rows"), "running_quantity": F.col("quantity")}
-    ranked = with_running_totals(pairs, [], [F.desc("quantity"), *PAIR], running)
+    ranked = with_running_totals(materialize(pairs), [], [F.desc("quantity"), *PAIR], running)
     total_quantity = ranked.agg(F.sum("quantity")).scalar()
     return ranked.select(
         *pairs.columns,

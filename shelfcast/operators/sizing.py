@@ -32,7 +32,7 @@ def weekly_sketches(weekly: DataFrame) -> DataFrame:
 
 
 def trailing_counts(sketches: DataFrame, mondays: Sequence[date], span_weeks: int) -> DataFrame:
-    """Estimate the distinct stores, products and pairs in the ``span_weeks`` weeks that end with each of ``mondays``."""
+    """Estimate the distinct stores, products and pairs in the ``span_weeks`` weeks up to each of ``mondays``."""
     spans = (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(span_weeks - 1))))
         .withColumn("week_start", F.date_add("week_start", F.col("age") * 7))

@@ -10,30 +10,28 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ALL, MEASURES
 from shelfcast.functions.amounts import share, total
-from shelfcast.functions.series import add_up
 
 
 def monthly_rollup(master: DataFrame) -> DataFrame:
     """Sales per month by category and premise, by each of the two, and in total.
 
-    The sales are first summed per store, so that only those sums are repeated for the subtotals.
+    Sales are summed per store first, and the categories are rolled up within each store. A store has one premise, so
+    from there distinct stores can simply be counted as rows.
     """
-    sums = [total(name).alias(name) for name in MEASURES]
-    segment = ("category", "premise")
+    sums = [F.sum("transaction_count").alias("transaction_count"), *(total(name).alias(name) for name in MEASURES)]
+    segment, store_month = ("category", "premise"), ("month_start", "store_id", "premise")
     by_store = (
         master.where(F.col("txn_date").isNotNull())
-        .groupBy(F.trunc("txn_date", "month").alias("month_start"), *segment, "store_id")
-        .agg(F.count("*").alias("transactions"), *sums)
+        .withColumns({"month_start": F.trunc("txn_date", "month"), "transaction_count": F.lit(1)})
+        .groupBy(*store_month, "category")
+        .agg(*sums)
+        .groupingSets([[*store_month, "category"], store_month], *store_month, "category")
+        .agg(*sums)
     )
-    subtotals = [["month_start", *kept] for kept in (segment, ["category"], ["premise"], [])]
     return (
-        by_store.groupingSets(subtotals, "month_start", *segment)
-        .agg(
-            _grain({"category_premise": segment, "category": ["category"], "premise": ["premise"]}),
-            F.sum("transactions").alias("transaction_count"),
-            F.count_distinct("store_id").alias("store_count"),
-            *sums,
-        )
+        by_store.groupingSets([["month_start", *segment], ["month_start", "category"]], "month_start", *segment)
+        .agg(F.count("store_id").alias("store_count"), *sums)
+        .withColumn("grain", _grain({"category_premise": segment, "category": ["category"], "premise": ["premise"]}))
         .fillna(ALL, list(segment))
         .select("month_start", "grain", *segment, "transaction_count", "store_count", *MEASURES)
         .withColumn("discount_rate", share(F.col("discount"), F.col("gross_value")))
@@ -50,11 +48,11 @@ def replenishment_totals(forecast: DataFrame) -> DataFrame:
     return (
         forecast.groupingSets([["week", *supplier], ["week", "manufacturer"], ["week"]], "week", *supplier)
         .agg(
-            _grain({"brand": supplier, "manufacturer": ["manufacturer"]}),
             F.sum("quantity").alias("quantity"),
             F.count_distinct(F.when(is_ordered, F.col("store_id"))).alias("store_count"),
             F.count_distinct(F.when(is_ordered, F.col("product_id"))).alias("product_count"),
         )
+        .withColumn("grain", _grain({"brand": supplier, "manufacturer": ["manufacturer"]}))
         .fillna(ALL, list(supplier))
         .select("week", "grain", *supplier, "quantity", "store_count", "product_count")
     )
@@ -84,6 +82,9 @@ def seasonal_index(weekly: DataFrame, first_monday: date, weeks: int) -> DataFra
 
 
 def _grain(grains: Mapping[str, Sequence[str]]) -> Column:
-    """Name a subtotal after the first of ``grains`` none of whose columns it sums over, or else ``total``."""
-    names = [F.when(add_up(map(F.grouping, columns)) == 0, name) for name, columns in grains.items()]
-    return F.coalesce(*names, F.lit("total")).alias("grain")
+    """Name a subtotal after the first of ``grains`` whose columns it keeps, or else ``total``.
+
+    Attributes are never null, so a null marks a column that is summed over.
+    """
+    names = [F.when(F.concat(*columns).isNotNull(), name) for name, columns in grains.items()]
+    return F.coalesce(*names, F.lit("total"))

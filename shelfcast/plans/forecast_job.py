@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import cached_property
 from typing import Any
@@ -14,7 +15,7 @@ from shelfcast.columns import CELL
 from shelfcast.learning.forecasting import predictor_of
 from shelfcast.learning.training import Training
 from shelfcast.operators.profiling import stack
-from shelfcast.operators.recursion import feed_back, forecast_week
+from shelfcast.operators.recursion import at_first_week, feed_back
 from shelfcast.operators.row_limit import LimitOutcome
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
@@ -40,6 +41,7 @@ class ForecastRun:
         self._pending_features = data.features
         self._data = data
         self._files = ForecastFiles(output)
+        self._stages: dict[str, DataFrame] = {}
         self.work = data.work_folder(output)
         self.number = None if self.report() else self._sign_in()
 
@@ -50,7 +52,7 @@ class ForecastRun:
 
     def features(self) -> DataFrame:
         """The stored feature table."""
-        return (self.work / "features").table_once(lambda: self._pending_features)
+        return self._stage("features", lambda: self._pending_features)
 
     @cached_property
     def training(self) -> Training:
@@ -59,12 +61,12 @@ class ForecastRun:
 
     def week(self, week: int) -> DataFrame:
         """One stored week of the forecast, with the state that the next week needs and the run that it was made in."""
-        return (self.work / f"week-{week}").table_once(lambda: self._forecast_week(week))
+        return self._stage(f"week-{week}", lambda: self._forecast_week(week))
 
     def forecast(self) -> DataFrame:
         """All weeks of the forecast, before the row limit."""
         weeks = (self.week(week) for week in self._data.settings.horizon.steps)
-        return stack(rows.select(*CELL, "made_in_run", "quantity") for rows in weeks)
+        return stack(rows.select(*CELL, "made_in_run", F.col("prediction").alias("quantity")) for rows in weeks)
 
     def publish(self) -> DataFrame:
         """Write the forecast files and the report, unless they are there already, and return the published rows."""
@@ -82,13 +84,18 @@ class ForecastRun:
             log.info("published %s: %s", self._files.parquet.path, report)
         return self._files.read_parquet().toDF(*EXPORT_NAMES)
 
+    def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._stages:
+            self._stages[name] = (self.work / name).table_once(compute)
+        return self._stages[name]
+
     def _forecast_week(self, week: int) -> DataFrame:
         model = self.training.model
         if week == 1:
-            states = model.encode(self._data.describe(self._data.active_states(self.features())))
+            states = at_first_week(model.encode(self._data.describe(self._data.active_states(self.features()))))
         else:
             states = feed_back(self.week(week - 1))
-        return forecast_week(states, week, predictor_of(model)).withColumn("made_in_run", F.lit(self.number))
+        return predictor_of(model)(states).withColumn("made_in_run", F.lit(self.number))
 
     def _sign_in(self) -> int:
         runs = self.work / "runs"

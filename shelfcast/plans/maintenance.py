@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY_FEATURES, PAIR_WEEK
+from shelfcast.functions.amounts import total
 from shelfcast.incremental.catalog import ProductCatalog
 from shelfcast.incremental.features import FeatureTable
 from shelfcast.incremental.forecasts import AdjustedForecast, submit_planner_entries
@@ -21,12 +22,12 @@ from shelfcast.operators.cleaning import sellable_products
 from shelfcast.operators.horizon import series_states
 from shelfcast.operators.planners import OVERRIDING_PLANNER, forecast_of
 from shelfcast.operators.recursion import recursive_forecast
-from shelfcast.operators.weekly import combine_weeks, sum_by_week
+from shelfcast.operators.weekly import sum_by_week
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import FEED, PLANNER_FORECASTS, PRODUCT_UPDATES, Table
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import materialize, output_folder
 
 
 def weekly_sales_merge(
@@ -63,20 +64,23 @@ def rolling_reforecast(
 ) -> DataFrame:
     """Make the baseline forecast again a week later, from what was known by then, and show what moved.
 
-    Both forecasts are stored in one table, partitioned by ``origin``. A rerun replaces only its own origins.
+    Forecasts are kept in one table, partitioned by ``origin``. The earlier one is stored only if it is missing, so a
+    rerun replaces nothing but the new one.
     """
-    data = SalesData(spark, input_dir, settings).with_stored_weekly()
+    data = SalesData(spark, input_dir, settings)
     versions = output_folder(spark, output_dir) / "forecast_versions"
     start, new_start = settings.horizon.start, settings.horizon.monday(2)
 
-    def store(states: DataFrame, origin: date) -> DataFrame:
-        forecast = recursive_forecast(states, settings.horizon.weeks, moving_average)
-        return (versions / f"origin={origin}").write_table(forecast.select(*PAIR_WEEK, "quantity"))
+    def forecast(states: DataFrame) -> DataFrame:
+        return recursive_forecast(states, settings.horizon.weeks, moving_average).select(*PAIR_WEEK, "quantity")
 
-    known = combine_weeks(data.weekly.unionByName(sum_by_week(data.feed_lines.where(_sent_before(new_start)))))
-    is_active_week = data.is_active_week | (F.col("week_start") == F.lit(start))
-    previous = store(data.active_states(data.weekly), start).withColumnRenamed("quantity", "previous_quantity")
-    return store(series_states(known, [new_start], is_active_week), new_start).join(previous, list(PAIR_WEEK), "left")
+    history = materialize(data.weekly.select(*PAIR_WEEK, "quantity_sum"))
+    arrived = sum_by_week(data.feed_lines.where(_sent_before(new_start))).select(history.columns)
+    known = history.unionByName(arrived).groupBy(*PAIR_WEEK).agg(total("quantity_sum").alias("quantity_sum"))
+    states = series_states(known, [new_start], data.is_active_week | (F.col("week_start") == F.lit(start)))
+    previous = (versions / f"origin={start}").table_once(lambda: forecast(data.active_states(history)))
+    current = (versions / f"origin={new_start}").write_table(forecast(states))
+    return current.join(previous.withColumnRenamed("quantity", "previous_quantity"), list(PAIR_WEEK), "left")
 
 
 def product_catalog_upsert(

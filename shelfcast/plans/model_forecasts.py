@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, HISTORY_FEATURES, PAIR, PAIR_WEEK
+from shelfcast.learning.concurrency import map_concurrently
 from shelfcast.learning.forecasting import model_forecast
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
 from shelfcast.learning.sale_chance import SaleChanceModel, buying_habits
 from shelfcast.operators.features import feature_table
+from shelfcast.operators.row_limit import LimitOutcome
 from shelfcast.operators.weekly import first_weeks, sum_by_week
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.forecast_files import ForecastFiles
 from shelfcast.sources.scratch import materialize, output_folder
 
 
@@ -30,15 +33,10 @@ def forecast_from_saved_model(
     model_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Load a saved model and store its recursive forecast of the active pairs, with the lags behind each row.
-
-    A model that has to be fitted first becomes the current one in ``<output_dir>/models``.
-    """
+    """Load a saved model and store its recursive forecast of the active pairs, with the lags behind each row."""
     data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir)
-    registry = ModelRegistry(folder / "models" if model_dir is None else Folder(spark, model_dir))
-    if model_dir is None and registry.current_version() is None:
-        registry.promote(registry.add(_fit_on_history(data.with_stored_weekly()), scores={}))
-    forecast = forecast_active_pairs(data, registry.current())
+    model = DemandModel.load(saved_model(data, folder, model_dir))
+    forecast = forecast_active_pairs(data, model)
     return (folder / "model_forecast").write_table(forecast.select(*CELL, *HISTORY_FEATURES, "quantity"))
 
 
@@ -50,9 +48,15 @@ def sale_chance_forecast(
     start, weeks = settings.horizon.start, settings.horizon.weeks
     habits = materialize(data.describe(buying_habits(data.weekly, [*settings.past_origins, start], weeks)))
     is_past = F.col("origin") < F.lit(start)
-    chance_model = SaleChanceModel.fit(habits.where(is_past), weeks, settings.seed)
-    forecast = forecast_active_pairs(data, given_or_new_model(data, model_dir))
-    cells = materialize(forecast.select(*CELL, F.col("quantity").alias("quantity_if_sold")))
+
+    def fit_chances() -> SaleChanceModel:
+        return SaleChanceModel.fit(habits.where(is_past), weeks, settings.seed)
+
+    def forecast_quantities() -> DataFrame:
+        forecast = forecast_active_pairs(data, given_or_new_model(data, model_dir))
+        return materialize(forecast.select(*CELL, F.col("quantity").alias("quantity_if_sold")))
+
+    chance_model, cells = map_concurrently(spark, lambda step: step(), [fit_chances, forecast_quantities])
     return (
         chance_model.predict(cells.join(habits.where(~is_past), list(PAIR)))
         .select(*CELL, "sale_chance", "quantity_if_sold")
@@ -60,6 +64,27 @@ def sale_chance_forecast(
     )
 
 
+def likely_sales_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Hand over the forecast that aims at the least WMAPE: the model's quantity where a sale is likely, otherwise 0.
+
+    Absolute error is least at the median, which is 0 for a pair that is more likely to be idle than not. The files go
+    to ``<output_dir>/likely_sales``.
+    """
+    chances = sale_chance_forecast(spark, input_dir, model_dir=model_dir, settings=settings)
+    quantity = F.when(F.col("sale_chance") > 0.5, F.col("quantity_if_sold")).otherwise(0)
+    forecast = materialize(chances.select(*CELL, quantity.alias("quantity")))
+    handed_over = LimitOutcome.of(forecast, settings.row_limit).apply(forecast)
+    ForecastFiles(output_folder(spark, output_dir) / "likely_sales").write(handed_over)
+    return handed_over
+
+
 def new_pair_forecast(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the first week of the feed's pairs that have no history, from the first weeks of those that have."""
     data = SalesData(spark, input_dir, settings)
@@ -70,6 +95,16 @@ def new_pair_forecast(spark: SparkSession, input_dir: str, *, settings: Settings
     return model.predict(rows).select(*PAIR_WEEK, "actual", "prediction")
 
 
+def saved_model(data: SalesData, output: Folder, model_dir: str | None) -> Folder:
+    """Where the current model of ``model_dir`` is, or else that of ``<output>/models``, which is fitted if absent."""
+    if model_dir is not None:
+        return ModelRegistry(Folder(data.spark, model_dir)).current_folder()
+    registry = ModelRegistry(output / "models")
+    if registry.current_version() is None:
+        registry.promote(registry.add(_fit_on_history(data.with_stored_weekly()), scores={}))
+    return registry.current_folder()
+
+
 def given_or_new_model(data: SalesData, model_dir: str | None) -> DemandModel:
     """The current model in ``model_dir``, or a newly fitted one if that is None."""
     return _fit_on_history(data) if model_dir is None else ModelRegistry(Folder(data.spark, model_dir)).current()

@@ -95,7 +95,7 @@ def category_models(
         own_rows = test.where(F.col("category") == category)
         return {"category": category, "own_wmape": models.own[category].evaluate(own_rows)}
 
-    own_scores = literal_rows(spark, map_concurrently(spark, own_score, models.own), "category string, own_wmape double")
+    own_scores = map_concurrently(spark, own_score, models.own)
     scored = models.fallback.predict(test).unionByName(train, allowMissingColumns=True)
     is_test = F.col("split") == TEST
     categories = scored.groupBy("category").agg(
@@ -104,7 +104,8 @@ def category_models(
         F.count_if(is_test).alias("test_rows"),
         wmape(F.when(is_test, F.col(TARGET)), F.col("prediction")).alias("global_wmape"),
     )
-    return categories.join(own_scores, "category", "left").select(
+    compared = categories.join(literal_rows(spark, own_scores, "category string, own_wmape double"), "category", "left")
+    return compared.select(
         "category",
         "row_count",
         "train_rows",
@@ -135,17 +136,18 @@ def model_vs_baseline(
 ) -> DataFrame:
     """Score the model's forecast against the feed's sales, beside the moving average and the house baseline."""
     data = SalesData(spark, input_dir, settings).with_stored_weekly()
+    learned = forecast_active_pairs(data, given_or_new_model(data, model_dir))
     forecasts = {
-        "baseline": data.baseline,
-        "house": forecast_of(data.planner_forecasts, HOUSE_PLANNER),
-        "model": materialize(forecast_active_pairs(data, given_or_new_model(data, model_dir)).select(*CELL, "quantity")),
+        "baseline_wmape": data.baseline,
+        "house_wmape": forecast_of(data.planner_forecasts, HOUSE_PLANNER),
+        "model_wmape": materialize(learned.select(*CELL, "quantity")),
     }
     actuals = materialize(data.actuals)
     scores = stack(
-        accuracy_by_week(compare(forecast, actuals), settings.horizon).withColumn("source", F.lit(f"{name}_wmape"))
+        accuracy_by_week(compare(forecast, actuals), settings.horizon).withColumn("score", F.lit(name))
         for name, forecast in forecasts.items()
     )
-    side_by_side = scores.groupBy("week", "actual").pivot("source", [f"{name}_wmape" for name in forecasts]).max("wmape")
+    side_by_side = scores.groupBy("week", "actual").pivot("score", list(forecasts)).max("wmape")
     return side_by_side.withColumn("beats_house", F.col("model_wmape") < F.col("house_wmape"))
 
 

@@ -88,7 +88,7 @@ def category_codes(
 def encode_new_weeks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Encode the feed's sales weeks with the vocabulary in ``output_dir``, building that from history if it is absent."""
+    """Encode the feed's sales weeks with the vocabulary in ``output_dir``, which is built if it is absent."""
     data = SalesData(spark, input_dir, settings)
     vocabulary = (output_folder(spark, output_dir) / "vocabulary").table_once(lambda: _vocabulary(data))
     new_weeks = _with_categorical_features(data, sum_by_week(data.feed_lines))

@@ -4,7 +4,9 @@
 WITH RECURSIVE steps AS (
     SELECT origin, store_id, product_id, max(week_start) AS last_week, 0::BIGINT AS week,
            list((quantity_sum * 100)::HUGEINT ORDER BY week_start DESC)[:4] AS recent
-    FROM (SELECT *, unnest(['2022-09-19', '2022-10-24', '2022-11-28', '2023-01-02']::DATE[]) AS origin FROM weekly_sales)
+    FROM (
+        SELECT *, unnest(['2022-09-19', '2022-10-24', '2022-11-28', '2023-01-02']::DATE[]) AS origin FROM weekly_sales
+    )
     WHERE week_start < origin
     GROUP BY origin, store_id, product_id
     UNION ALL

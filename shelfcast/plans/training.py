@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,8 @@ def early_stopping_curve(
     fit = ValidatedFit(Ensemble(CURVE_SETTINGS, settings.seed)).boost_until_stalled(
         samples.train, samples.valid, settings.search.patience, settings.search.max_rounds
     )
-    ModelRegistry(folder / "models").add(DemandModel.of(samples.featurizer, fit.best), {"valid_mae": min(fit.errors)})
+    model = DemandModel.of(samples.featurizer, samples.train, fit.best)
+    ModelRegistry(folder / "models").add(model, {"valid_mae": min(fit.errors)})
     errors = zip(fit.ensemble.errors(samples.train), fit.errors, strict=True)
     curve = [
         {"boost_round": number, "train_mae": train_mae, "valid_mae": valid_mae, "is_best": number == fit.best_round}
@@ -97,31 +99,37 @@ def early_stopping_curve(
 def model_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit a challenger on history and the feed's first weeks, and promote it if it beats a model of history alone.
+    """Fit a challenger on history and the feed's first weeks, and promote it only if it beats the current model.
 
-    Both are scored on the last weeks of the horizon, which neither has seen, and saved in ``<output_dir>/models``.
+    The incumbent is the current model in ``<output_dir>/models``, or a model of history alone if there is none. Both
+    have the same settings, are scored on the last weeks of the horizon, and are saved with those scores.
     """
     data = SalesData(spark, input_dir, settings).with_stored_weekly()
     merged = combine_weeks(data.weekly.unionByName(sum_by_week(data.feed_lines)))
     refreshed = materialize(feature_table(merged, data.products, data.stores))
     held_back = [settings.horizon.monday(week) for week in settings.horizon.steps[-COMPARISON_WEEKS:]]
     comparison = refreshed.where(F.col("week_start").isin(held_back))
+    newer_rows = refreshed.where(F.col("week_start") < F.lit(held_back[0]))
 
-    def contend(train: DataFrame) -> tuple[DemandModel, dict[str, float]]:
-        model = DemandModel.fit(train, settings.trees, settings.seed)
-        return model, {"train_rows": train.count(), "eval_rows": comparison.count(), "wmape": model.evaluate(comparison)}
-
-    training_rows = {
-        "incumbent": materialize(data.features),
-        "challenger": refreshed.where(F.col("week_start") < F.lit(held_back[0])),
-    }
-    results = dict(zip(training_rows, map_concurrently(spark, contend, training_rows.values()), strict=True))
-    winner = min(results, key=lambda name: results[name][1]["wmape"])
     registry = ModelRegistry(output_folder(spark, output_dir) / "models")
-    versions = {name: registry.add(model, scores) for name, (model, scores) in results.items()}
+    if registry.current_version() is None:
+        fit = partial(DemandModel.fit, settings=settings.trees, seed=settings.seed)
+        models = map_concurrently(spark, fit, [materialize(data.features), newer_rows])
+    else:
+        incumbent = registry.current()
+        models = [incumbent, DemandModel.fit(newer_rows, incumbent.settings, settings.seed)]
+
+    eval_rows = comparison.count()
+    errors = map_concurrently(spark, lambda model: model.evaluate(comparison), models)
+    scores = [
+        {"model": name, "train_rows": model.train_rows, "eval_rows": eval_rows, "wmape": error}
+        for name, model, error in zip(("incumbent", "challenger"), models, errors, strict=True)
+    ]
+    versions = [registry.add(model, score) for model, score in zip(models, scores, strict=True)]
+    winner = errors.index(min(errors))
     registry.promote(versions[winner])
-    lines = [{"model": name, **scores, "is_current": name == winner} for name, (_, scores) in results.items()]
-    return literal_rows(spark, lines, "model string, train_rows bigint, eval_rows bigint, wmape double, is_current boolean")
+    schema = "model string, train_rows bigint, eval_rows bigint, wmape double, is_current boolean"
+    return literal_rows(spark, (score | {"is_current": score is scores[winner]} for score in scores), schema)
 
 
 def _training(data: SalesData, output: Folder) -> Training:

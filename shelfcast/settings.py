@@ -76,7 +76,7 @@ class SearchBudget:
     """
 
     trials: int = 20
-    probe_rounds: int = 5
+    probe_rounds: int = 3
     survivor_share: float = 0.15
     patience: int = 30
     max_rounds: int = 1000
@@ -100,6 +100,7 @@ class Settings:
         train_share: The share of each month's rows that the model is trained on.
         sample_share: The share of the training rows, and of the test rows, that the search uses.
         row_limit: The most rows that the receiver of the forecast files accepts.
+        service_level: The chance with which a stock target should last the horizon.
         backtests: How many past horizons a backtest replays.
         seed: Fixes every random choice.
         search: The budget of the search for tree settings.
@@ -117,6 +118,7 @@ class Settings:
     train_share: float = 0.8
     sample_share: float = 0.1
     row_limit: int = 1_500_000
+    service_level: float = 0.95
     backtests: int = 3
     seed: int = 42
     search: SearchBudget = SearchBudget()
@@ -129,11 +131,12 @@ class Settings:
         _check_range(self, "active_quarter", 1, 4)
         _check_range(self, "train_share", 0, 1)
         _check_range(self, "sample_share", 0, 1)
+        _check_range(self, "service_level", 0.5, 0.9999)
         _check_range(self, "backtests", 1)
 
     @property
     def past_origins(self) -> list[date]:
-        """The starts of the horizons that backtests replay, oldest first. The last one ends where the forecast starts."""
+        """The starts of the horizons that backtests replay, oldest first. The last one ends with history."""
         return [self.horizon.weeks_earlier(self.horizon.weeks * back) for back in range(self.backtests, 0, -1)]
 
 

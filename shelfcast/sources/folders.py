@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,9 @@ class Folder:
         return self / f"version-{max(numbers, default=0) + 1:06d}"
 
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` here as Parquet, replacing an earlier table, and return them as stored."""
+        """Store ``rows`` here as Parquet, replacing an earlier table, and read them back, partition columns last."""
         rows.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
-        return self.read_table(rows.schema).select(rows.columns)
+        return self.read_table(rows.schema)
 
     def read_table(self, schema: StructType | None = None) -> DataFrame:
         """The Parquet table stored here. Giving its ``schema`` saves a look at the files."""
@@ -93,8 +94,19 @@ class Folder:
         file_system.deleteOnExit(path)
         return self / name
 
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[Folder]:
+        """Create a folder with a new name in this one, which is removed when the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        file_system, path = self._file_system(), self._hadoop_path(name)
+        file_system.mkdirs(path)
+        try:
+            yield self / name
+        finally:
+            file_system.delete(path, True)
+
     def _hadoop_path(self, name: str) -> Any:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     def _file_system(self) -> Any:
         return self._hadoop_path(".").getFileSystem(self.spark._jsc.hadoopConfiguration())

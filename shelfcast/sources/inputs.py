@@ -22,7 +22,7 @@ class InputTables:
 
     def read(self, table: Table, exact_types: bool = False) -> DataFrame:
         """The table with its declared types, under this library's column names."""
-        return self.read_stored(table, exact_types).select(table.conformed_columns())
+        return table.conform(self.read_stored(table, exact_types))
 
     def read_stored(self, table: Table, exact_types: bool = False) -> DataFrame:
         """The table as the source stores it, once its schema has been checked against the declared one.
@@ -39,7 +39,7 @@ class InputTables:
         # The file source refuses the path of a single file. It takes a pattern, which may match a file or a folder.
         pattern = f"{self._folder.path}/{{{self._file_name(table)}}}"
         reader = self._spark.readStream.schema(table.stored_schema).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(pattern).select(table.conformed_columns())
+        return table.conform(reader.parquet(pattern))
 
     def fingerprint(self, tables: Sequence[Table]) -> str:
         """A short text that changes when a file of ``tables`` is added, removed or rewritten. No file is opened."""

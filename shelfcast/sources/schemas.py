@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -60,9 +59,11 @@ class Table:
         """The declared types under the source's column names."""
         return T.StructType([T.StructField(field.stored_name, field.data_type) for field in self.fields])
 
-    def conformed_columns(self) -> list[Column]:
-        """The projection that gives stored rows the declared types and this library's names."""
-        return [F.col(field.stored_name).cast(field.data_type).alias(field.name) for field in self.fields]
+    def conform(self, stored: DataFrame) -> DataFrame:
+        """Give stored rows the declared types and this library's names."""
+        return stored.selectExpr(
+            [f"CAST({field.stored_name} AS {field.data_type.simpleString()}) AS {field.name}" for field in self.fields]
+        )
 
     def check(self, stored: T.StructType, exact: bool = False) -> None:
         """Raise ``InputError`` naming every column that ``stored`` lacks or holds in an unusable type.

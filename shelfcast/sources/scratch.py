@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +16,24 @@ from shelfcast.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str | None], str] = {}
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 _lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A folder that nothing else uses and that lasts as long as the application."""
-    return _application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    """A folder that nothing else uses. It lasts as long as the application, or as the enclosing ``scratch_scope``."""
+    return (_scope.get() or _application_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that a long-running job piles nothing up."""
+    with _application_folder(spark).short_lived_child("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:

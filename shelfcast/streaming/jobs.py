@@ -15,10 +15,11 @@ from shelfcast.learning.model import DemandModel
 from shelfcast.operators.accuracy import actual_cells, within_horizon
 from shelfcast.operators.feed import acceptable_deliveries, first_deliveries, with_line_rejection_reason
 from shelfcast.operators.weekly import sum_by_week
-from shelfcast.plans.model_forecasts import given_or_new_model
+from shelfcast.plans.model_forecasts import saved_model
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import output_folder
 from shelfcast.streaming.closing import WeekClosing
 from shelfcast.streaming.ingest import LineStore
@@ -104,12 +105,14 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Forecast a pair's next week with the demand model whenever new sales of it come in.
 
-    The first run copies the model into the job's folder, so later runs use the same one whatever has been promoted.
+    The first run notes which model is current, and later runs keep to that one whatever has been promoted since.
     """
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "live_forecasts"
-    if not DemandModel.is_saved(folder / "model"):
-        given_or_new_model(data.with_stored_weekly(), model_dir).save(folder / "model")
-    live = LiveForecasts(folder, data.weekly, DemandModel.load(folder / "model"), data.products, data.stores)
+    data, output = SalesData(spark, input_dir, settings), output_folder(spark, output_dir)
+    folder = output / "live_forecasts"
+    if not folder.contains("model.json"):
+        folder.write_record("model.json", {"path": saved_model(data, output, model_dir).path})
+    model = DemandModel.load(Folder(spark, folder.read_record("model.json")["path"]))
+    live = LiveForecasts(folder, data.weekly, model, data.products, data.stores)
     run_stream(_accepted_lines(data), live.add, folder, settings.feed_poll_interval)
     return live.forecasts.read()
 

@@ -6,12 +6,14 @@ already hold. A sink that writes to several tables does so in a fixed order, so
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.scratch import materialize, scratch_scope
 
 # Takes the name of a batch and its rows.
 BatchSink = Callable[[str, DataFrame], None]
@@ -22,7 +24,9 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def run_stream(stream: DataFrame, sink: BatchSink, folder: Folder, poll_interval: str | None = None) -> None:
@@ -32,16 +36,14 @@ def run_stream(stream: DataFrame, sink: BatchSink, folder: Folder, poll_interval
     """
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
-        # Counting commits the stream's state even if the sink skips the batch, and tells the planner the batch's size.
-        rows.persist().count()
-        try:
-            sink(f"batch-{batch_id}", rows)
-        finally:
-            rows.unpersist()
+        # Storing the batch runs the stateful part of the stream exactly once, whether the sink reads the rows several
+        # times or skips them, and lets Spark see whether they are few enough to broadcast.
+        with scratch_scope(folder.spark):
+            sink(f"batch-{batch_id}", materialize(rows))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
     trigger = {"availableNow": True} if poll_interval is None else {"processingTime": poll_interval}
-    with _state_defaults(stream.sparkSession):
+    with _starting, _state_defaults(stream.sparkSession):
         query = writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
     try:
         query.awaitTermination()

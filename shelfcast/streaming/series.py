@@ -34,7 +34,7 @@ class SeriesState:
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Put new lines into their pairs' series, by the date of the sale."""
-        arrived = lines.select(*PAIR, monday_of("txn_date").alias("week_start"), F.col("quantity").alias("quantity_sum"))
+        arrived = lines.select(*PAIR, monday_of("txn_date"), "quantity").toDF(*PAIR_WEEK, "quantity_sum")
         held = self._pairs.read(lines.select(*PAIR).distinct()).select(*PAIR, F.inline("weeks"))
         weekly = held.unionByName(arrived).groupBy(*PAIR_WEEK).agg(total("quantity_sum").alias("quantity_sum"))
         self._pairs.upsert(batch, _latest_weeks(weekly))
@@ -74,4 +74,4 @@ class LiveForecasts:
 def _latest_weeks(weekly: DataFrame) -> DataFrame:
     """A pair has one row per week here, so the calendar bounds the list."""
     newest_first = F.sort_array(F.collect_list(F.struct("week_start", "quantity_sum")), asc=False)
-    return weekly.groupBy(*PAIR).agg(F.slice(newest_first, 1, MEMORY).alias("weeks"))
+    return weekly.repartition(*PAIR).groupBy(*PAIR).agg(F.slice(newest_first, 1, MEMORY).alias("weeks"))

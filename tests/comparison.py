@@ -49,7 +49,8 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
         elif not found.equals(wanted):
             rows = zip(result.to_pylist(), expected.to_pylist(), strict=True)
-            raise AssertionError(next(f"{name}: {left} != {right}" for left, right in rows if left[name] != right[name]))
+            left, right = next((left, right) for left, right in rows if left[name] != right[name])
+            raise AssertionError(f"{name} differs: {left} != {right}")
 
 
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:

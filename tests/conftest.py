@@ -58,7 +58,7 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 def module_results(
     request: pytest.FixtureRequest, spark: SparkSession, input_dirs: dict[str, str]
 ) -> dict[tuple[str, str], Future[pa.Table]]:
-    """Run the jobs that the module's selected tests ask for side by side, since each spends most of its time waiting."""
+    """Run the jobs that the module's selected tests ask for side by side, since each mostly waits."""
 
     def run(job: str, inputs: str) -> pa.Table:
         return available_jobs()[job](spark, input_dirs[inputs]).toArrow()

@@ -40,7 +40,7 @@ def write_table(path: Path, table: Table, records: Iterable[Record]) -> None:
 
 
 def write_inputs(folder: Path, **tables: Sequence[Record]) -> str:
-    """Store all input tables in ``folder``; those not given are empty. The feed is a folder that can take more files."""
+    """Store all input tables in ``folder``; those not given are empty. The feed can take more files later."""
     for table in (TRANSACTIONS, PRODUCTS, STORES, PLANNER_FORECASTS, PRODUCT_UPDATES):
         write_table(folder / f"{table.name}.parquet", table, tables.get(table.name, ()))
     deliver(folder, tables.get(FEED.name, ()))

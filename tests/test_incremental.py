@@ -121,7 +121,8 @@ def test_an_older_product_update_that_arrives_later_overwrites_nothing(data, awk
 
 def test_planner_entries_may_arrive_in_any_order(data, awkward, folder):
     for part in (1, 0):
-        current = submit_planner_entries(folder, f"part-{part}", data.planner_entries.where(f"entry_id % 2 = {part}"), 5)
+        batch = data.planner_entries.where(F.col("entry_id") % 2 == part)
+        current = submit_planner_entries(folder, f"part-{part}", batch, weeks=5)
     assert_same_rows(current, defined_rows(awkward, "planner_forecast_upsert"))
     quarantined = data.spark.read.parquet(f"{folder.path}/quarantine/*")
     faults = defined_rows(awkward, "planner_entry_faults").select(["entry_id", "fault"]).drop_null()
@@ -145,8 +146,7 @@ def test_overriding_twice_keeps_the_original_forecast(spark, folder):
 def test_a_reforecast_leaves_other_origins_alone(spark, input_dirs, folder):
     versions = folder / "forecast_versions"
     for origin in ("2022-12-26", "2023-01-09"):
-        stale = frame(spark, [(7, 7, date(2023, 1, 9), 7)], "store_id long, product_id long, week_start date, quantity long")
-        (versions / f"origin={origin}").write_table(stale)
+        (versions / f"origin={origin}").write_table(frame(spark, [(7, 7)], "store_id long, product_id long"))
     maintenance.rolling_reforecast(spark, input_dirs["example"], folder.path)
     assert tuples(versions.read_table().groupBy("origin").count()) == [
         (date(2022, 12, 26), 1),

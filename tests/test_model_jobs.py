@@ -51,8 +51,8 @@ def test_holdout_predictions_beat_the_last_value_and_the_median(result, input_di
     assert tuples(result, *PAIR_WEEK, "quantity_sum") == tuples(features, *PAIR_WEEK, "quantity_sum")
     sides = result.to_pandas().merge(features.to_pandas()).groupby("split")
     test, median = sides.get_group("test"), sides.get_group("train")["quantity_sum"].median()
-    model_error, *naive_errors = (abs_error(test["quantity_sum"], x) for x in (test["prediction"], test["lag_1"], median))
-    assert model_error < 0.9 * min(naive_errors)
+    naive_errors = [abs_error(test["quantity_sum"], guess) for guess in (test["lag_1"], median)]
+    assert abs_error(test["quantity_sum"], test["prediction"]) < 0.9 * min(naive_errors)
 
 
 @pytest.mark.runs("demand_quantiles", "small")

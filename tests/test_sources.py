@@ -30,7 +30,8 @@ def retyped(table, column, data_type):
 
 def test_a_missing_column_and_a_mistyped_one_are_both_named(spark, tmp_path):
     inputs = write_inputs(tmp_path, **worked_example())
-    rewrite(tmp_path / "pos_transactions.parquet", lambda rows: retyped(rows.drop_columns("discount"), "quantity", "str"))
+    rewrite(tmp_path / "pos_transactions.parquet", lambda rows: rows.drop_columns("discount"))
+    rewrite(tmp_path / "pos_transactions.parquet", lambda rows: retyped(rows, "quantity", pa.string()))
     with pytest.raises(InputError, match="quantity is string, not double; column discount is missing"):
         clean_transactions(spark, inputs)
 

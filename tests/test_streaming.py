@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY_FEATURES, PAIR
 from shelfcast.functions.calendar import calendar_features
-from shelfcast.learning.model import DemandModel
+from shelfcast.learning.registry import ModelRegistry
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS
 from shelfcast.streaming import jobs
@@ -54,11 +54,12 @@ def test_stream_survives_a_failure(spark, tmp_path, job, failing_table):
 
 def test_streamed_scores_equal_those_of_the_same_model_in_a_batch(spark, tmp_path, folder):
     inputs, streamed = run_with_a_failure(spark, jobs.stream_model_scoring, "forecasts", tmp_path)
-    states, lines = (spark.createDataFrame(defined_rows(inputs, f"stream_{name}")) for name in ("series_state", "feed_ingest"))
+    states = spark.createDataFrame(defined_rows(inputs, "stream_series_state"))
+    lines = spark.createDataFrame(defined_rows(inputs, "stream_feed_ingest"))
     touched = states.join(lines, list(PAIR), "left_semi").withColumn("next_week", F.date_add("last_week", 7))
     rows = SalesData(spark, inputs).describe(touched.withColumns(calendar_features("next_week")))
-    scored = DemandModel.load(folder / "live_forecasts" / "model").predict(rows)
-    assert_same_rows(streamed, scored.select(*PAIR, "next_week", *HISTORY_FEATURES, F.col("prediction").alias("quantity")))
+    scored = ModelRegistry(folder / "models").current().predict(rows).withColumnRenamed("prediction", "quantity")
+    assert_same_rows(streamed, scored.select(*PAIR, "next_week", *HISTORY_FEATURES, "quantity"))
 
 
 def test_rejected_lines_are_quarantined_once_with_their_reason(spark, tmp_path, folder):
