@@ -5,20 +5,26 @@ sells one unit a week nor one that sells a thousand. The trees therefore predict
 ``level`` of demand, and each row is weighted by its level. That loss is the absolute error in units of quantity,
 while the steps are in proportion to each series.
 
-MLlib can neither continue a fit nor wait for a validation error to improve again. ``Ensemble.grow`` fits further
-trees to what the earlier ones left over, so early stopping and pruning never fit a tree twice.
+MLlib can neither continue a fit nor wait for a validation error to improve again. So an ensemble grows by fitting
+further trees to what the earlier ones left over, and early stopping and pruning never fit a tree twice.
+
+One thing stands in the way of that: MLlib opens every fit with a least-squares tree at full weight, which would spoil
+the work so far. That tree is made to predict 0, and dropped. The labels are scaled down until it finds no split worth
+making, and one nearly weightless row brings their mean to 0. Later trees see only the signs of the errors, so neither
+measure affects them.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +40,52 @@ _MOST_ROWS_PER_TASK = 2_000_000
 _ROWS_WORTH_A_TASK = 4_000
 
 
-@dataclass(frozen=True)
 class Examples:
-    """Stored rows to fit or validate on: ``features``, ``level``, the true correction ``label``, and a ``draw``."""
+    """Rows to fit or validate on, computed once for all the fits that read them.
 
-    rows: DataFrame
-    count: int
-    feature_count: int
-    mean_level: float
+    Args:
+        rows: With a ``level``, the true correction as ``label``, and a random ``draw`` that puts them in order.
+        features: The columns that the trees may split on.
+    """
 
-    @classmethod
-    def store(cls, rows: DataFrame, features: Sequence[str]) -> Examples:
-        """Compute ``rows`` once for all fits. On disk the ``features`` stay plain columns, which suits Parquet."""
+    def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
         stored = materialize(rows)
-        count, mean_level = stored.agg(F.count("*"), F.avg("level")).first()
-        return cls(stored.withColumn("features", as_vector(features)), count, len(features), mean_level or 0.0)
+        self.rows = stored.withColumn("features", as_vector(features))
+        self.count, self.mean_level = stored.agg(F.count("*"), F.avg("level")).first()
+        self._feature_count = len(features)
+        self._lock = threading.Lock()
+
+    def left_over_by(self, trees: GBTRegressionModel | None) -> DataFrame:
+        """The input of a fit that continues ``trees``. Fits that start from nothing all share one."""
+        if trees is not None:
+            return self._prepare_fit(trees)
+        with self._lock:
+            return self._first_fit
 
-    @property
-    def partitions(self) -> int:
+    @cached_property
+    def _first_fit(self) -> DataFrame:
+        return self._prepare_fit(None)
+
+    def _prepare_fit(self, trees: GBTRegressionModel | None) -> DataFrame:
+        # Weights in whole steps add up exactly, so the trees do not depend on the order in which tasks finish.
+        leftovers = with_correction(self.rows, trees).select(
+            "draw",
+            "features",
+            (F.ceil(F.col("level") / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
+            ((F.col("label") - F.col("correction")) * _LABEL_SCALE).alias("label"),
+        )
+        counterweight = leftovers.agg(
+            F.lit(None).alias("draw"),
+            array_to_vector(F.array_repeat(F.lit(0.0), self._feature_count)).alias("features"),
+            F.lit(_WEIGHT_STEP).alias("weight"),
+            (-F.sum(F.col("weight") * F.col("label")) / _WEIGHT_STEP).alias("label"),
+        )
+        dealt = leftovers.unionByName(counterweight).repartition(self._partition_count(), "draw")
+        # Without a checkpoint, the whole plan and the earlier trees would travel with every task of the fit.
+        enable_checkpoints(dealt.sparkSession)
+        return dealt.sortWithinPartitions("draw").drop("draw").checkpoint()
+
+    def _partition_count(self) -> int:
         """How many tasks share a fit.
 
         Each task adds a fixed cost to every level of every tree, which balances its share of the rows at a square
@@ -65,7 +99,7 @@ class Examples:
 class Ensemble:
     """The trees fitted so far, each weighted by the learning rate."""
 
-    def __init__(self, settings: TreeSettings, seed: int, trees: Sequence[Any] = ()) -> None:
+    def __init__(self, settings: TreeSettings, seed: int, trees: Sequence[JavaObject] = ()) -> None:
         self.settings = settings
         self._seed = seed
         self._trees = tuple(trees)
@@ -76,23 +110,16 @@ class Ensemble:
     @cached_property
     def model(self) -> GBTRegressionModel | None:
         """All trees as one ordinary MLlib model, or None if there are none."""
-        return _join_trees(self._trees, self.settings.learning_rate) if self._trees else None
+        return _JoinedTrees.of(self._trees, self.settings.learning_rate) if self._trees else None
 
     def first(self, count: int) -> Ensemble:
         """The ensemble as it was after ``count`` rounds."""
         return Ensemble(self.settings, self._seed, self._trees[:count])
 
     def grow(self, train: Examples, rounds: int) -> Ensemble:
-        """The ensemble with ``rounds`` more trees.
-
-        MLlib opens every fit with a least-squares tree at full weight, which would spoil the work so far. That tree is
-        made to predict 0, and dropped: the labels are scaled down until it finds no split worth making, and one
-        nearly weightless row brings their mean to 0. Later trees see only the signs of the errors, so neither
-        measure affects them.
-        """
+        """The ensemble with ``rounds`` more trees. They are as deep as the limit on leaves allows a full tree to be."""
         if train.count == 0:
             raise ValueError("there are no rows to train on")
-        enable_checkpoints(train.rows.sparkSession)
         learner = GBTRegressor(
             lossType="absolute",
             weightCol="weight",
@@ -104,7 +131,7 @@ class Ensemble:
             minInfoGain=MIN_SPLIT_EVIDENCE / train.count,
             seed=self._seed + len(self),
         )
-        _opening_tree, *new_trees = learner.fit(self._leftovers(train))._java_obj.trees()
+        _opening_tree, *new_trees = learner.fit(train.left_over_by(self.model))._java_obj.trees()
         return Ensemble(self.settings, self._seed, (*self._trees, *new_trees))
 
     def errors(self, examples: Examples) -> list[float]:
@@ -117,22 +144,6 @@ class Ensemble:
         relative_errors = self.model.evaluateEachIteration(examples.rows, "absolute")
         return [float(f"{error * examples.mean_level:.10g}") for error in relative_errors]
 
-    def _leftovers(self, train: Examples) -> DataFrame:
-        # Weights in whole steps add up exactly, so the trees do not depend on the order in which tasks finish.
-        leftovers = with_correction(train.rows, self.model).select(
-            "draw",
-            "features",
-            (F.ceil(F.col("level") / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
-            ((F.col("label") - F.col("correction")) * _LABEL_SCALE).alias("label"),
-        )
-        counterweight = leftovers.agg(
-            F.lit(None).alias("draw"),
-            array_to_vector(F.array_repeat(F.lit(0.0), train.feature_count)).alias("features"),
-            F.lit(_WEIGHT_STEP).alias("weight"),
-            (-F.sum(F.col("weight") * F.col("label")) / _WEIGHT_STEP).alias("label"),
-        )
-        return leftovers.unionByName(counterweight).repartition(train.partitions, "draw").sortWithinPartitions("draw")
-
 
 @dataclass(frozen=True)
 class ValidatedFit:
@@ -168,7 +179,7 @@ class ValidatedFit:
 
 
 def as_vector(columns: Sequence[Column | str]) -> Column:
-    """Numeric columns as one MLlib vector. ``VectorAssembler`` does the same at several times the cost per row."""
+    """Numeric columns as one MLlib vector. ``VectorAssembler`` would do the same at a higher cost per row."""
     return array_to_vector(F.array(*columns))
 
 
@@ -177,15 +188,22 @@ def with_correction(rows: DataFrame, trees: GBTRegressionModel | None) -> DataFr
     return rows.withColumn("correction", F.lit(0.0)) if trees is None else trees.transform(rows)
 
 
-def _join_trees(trees: Sequence[Any], weight: float) -> GBTRegressionModel:
-    """Call the public constructor of MLlib's model, which PySpark does not wrap."""
-    gateway = SparkSession.active().sparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for position, tree in enumerate(trees):
-        members[position], weights[position] = tree, float(weight)
-    model = GBTRegressionModel(regression.GBTRegressionModel("demand_trees", members, weights))
-    model.set(model.weightCol, "level")
-    model.setPredictionCol("correction")._transfer_params_to_java()
-    return model
+class _JoinedTrees(GBTRegressionModel):
+    """An MLlib model made of the trees of several fits."""
+
+    @classmethod
+    def of(cls, trees: Sequence[JavaObject], weight: float) -> _JoinedTrees:
+        """Call the model's public JVM constructor, which PySpark does not wrap."""
+        gateway = SparkSession.active().sparkContext._gateway
+        regression = gateway.jvm.org.apache.spark.ml.regression
+        members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+        weights = gateway.new_array(gateway.jvm.double, len(trees))
+        for position, tree in enumerate(trees):
+            members[position], weights[position] = tree, float(weight)
+        joined = regression.GBTRegressionModel("demand_trees", members, weights)
+        return cls(joined.setPredictionCol("correction").set(joined.weightCol(), "level"))
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        """The single trees. As a plain property, this keeps PySpark from wrapping them all whenever a model is made."""
+        return super().trees

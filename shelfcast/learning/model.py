@@ -69,7 +69,7 @@ class Featurizer:
         label = (F.col(TARGET) / F.col("level") - 1).alias("label")
         draw = random_bits(PAIR_WEEK, self.seed, "order").alias("draw")
         rows = encoded.withColumn("level", self._level).select(*self._inputs, draw, label, TARGET)
-        return Examples.store(rows, self.feature_order)
+        return Examples(rows, self.feature_order)
 
     @cached_property
     def _inputs(self) -> list[Column | str]:

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions.amounts import fails, is_valid_measure, to_amount, to_units, wmape
+from shelfcast.functions.amounts import fails, is_valid_measure, mean_in_units, to_amount, to_units, wmape
 from shelfcast.functions.calendar import horizon_week, leading_date, monday_of
 from shelfcast.functions.draws import poisson_count, random_bits
 from shelfcast.functions.series import history_features
@@ -23,6 +23,13 @@ def test_amounts_round_ties_to_even_in_double_precision(spark):
     assert evaluate(spark, to_amount(F.col("x")), "x double", expected) == [Decimal(text) for text in expected.values()]
 
 
+def test_means_round_exactly_at_any_size(spark):
+    expected = {"10.00": 2, "10.01": 3, "14.00": 4, "36000000000000002.00": 9 * 10**15}
+    expected["36000000000000002.01"] = 9 * 10**15 + 1
+    found = evaluate(spark, mean_in_units(F.col("x"), 4), "x decimal(28,2)", map(Decimal, expected))
+    assert found == list(expected.values())
+
+
 def test_units_round_ties_to_even_and_are_never_negative(spark):
     assert evaluate(spark, to_units(F.col("x")), "x double", [6.5, 7.5, 0.49, -0.5, -3.0]) == [6, 8, 0, 0, 0]
 

@@ -15,6 +15,7 @@ from shelfcast.learning.registry import ModelRegistry
 from shelfcast.operators.features import with_history_features
 from shelfcast.operators.sampling import sides
 from shelfcast.plans.model_forecasts import forecast_from_saved_model
+from shelfcast.plans.training import model_refresh
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import TreeSettings
 from tests.comparison import assert_same_rows, defined_rows, tuples
@@ -70,6 +71,15 @@ def test_a_model_becomes_current_only_when_promoted_and_then_predicts_as_before(
     assert estimates(registry.current(), rows) == estimates(model, rows)
 
 
+def test_a_refresh_challenges_the_current_model_and_replaces_a_worse_one(spark, input_dirs, model, folder):
+    registry = ModelRegistry(folder / "models")
+    registry.promote(registry.add(model, {}))
+    challenger, incumbent = model_refresh(spark, input_dirs["small"], folder.path).orderBy("model").collect()
+    assert (incumbent.train_rows, incumbent.is_current) == (model.train_rows, False)
+    assert registry.scores(registry.current_version()) | {"is_current": True} == challenger.asDict()
+    assert registry.current().settings == model.settings
+
+
 def test_recursion_equals_appending_the_forecast_and_recomputing_all_features(spark, input_dirs, model, folder):
     registry, inputs = ModelRegistry(folder), input_dirs["awkward"]
     registry.promote(registry.add(model, {}))

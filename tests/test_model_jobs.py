@@ -119,6 +119,15 @@ def test_sale_chances_rank_and_match_what_sold_afterwards(result, input_dir):
     assert (cells["expected_quantity"] == chance * cells["quantity_if_sold"]).all()
 
 
+@pytest.mark.runs("likely_sales_forecast", "medium")
+def test_forecasting_only_likely_sales_beats_the_house_baseline(result, input_dir):
+    actuals = defined_rows(input_dir, "actual_cells").to_pandas().astype({"quantity_sum": float})
+    cells = result.to_pandas().merge(actuals, how="outer").fillna(0)
+    planners = dict(tuples(defined_rows(input_dir, "planner_leaderboard"), "planner", "abs_error"))
+    assert cells["quantity"].sum() > 0
+    assert abs_error(cells["quantity_sum"], cells["quantity"]) < planners["house_baseline"]
+
+
 @pytest.mark.runs("new_pair_forecast", "medium")
 def test_first_weeks_of_new_pairs_are_predicted_better_than_by_the_median(result, input_dir):
     history = defined_rows(input_dir, "feature_table")

@@ -17,6 +17,7 @@ from shelfcast.plans.baseline_forecasts import (
     pairs_within_row_cap,
     smoothed_forecast,
 )
+from shelfcast.plans.stock import demand_classes, lapsed_pairs, stock_targets
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Horizon
 from tests.comparison import tuples
@@ -80,3 +81,28 @@ def test_whole_pairs_are_kept_by_volume_until_the_limit(spark, tmp_path):
         (3, 0, 15, 0.9, False),
         (4, 4, 20, 1.0, False),
     ]
+
+
+def test_steady_demand_needs_no_safety_stock_and_idle_weeks_count(spark, tmp_path):
+    targets = stock_targets(spark, write_series(tmp_path, [2.2] * 13, [13]))
+    assert tuples(targets, "store_id", "weekly_mean", "weekly_std", "target") == [
+        (0, 2.2, 0, 11),
+        (1, 1, pytest.approx(13**0.5), 19),
+    ]
+
+
+def test_the_four_classes_of_demand(spark, tmp_path):
+    classes = demand_classes(spark, write_series(tmp_path, [5] * 13, [1] * 12 + [50], [3, 17], [1, 50]))
+    assert [name for _, name in tuples(classes, "store_id", "demand_class")] == [
+        "smooth",
+        "erratic",
+        "intermittent",
+        "lumpy",
+    ]
+
+
+def test_only_a_regular_buyer_that_fell_silent_has_lapsed(spark, tmp_path):
+    rare_buyer = [*series(2, 1, [1], first_day="2022-01-03"), *series(2, 1, [1])]
+    sales = [*series(0, 1, [1] * 9), *series(1, 1, [1] * 12), *rare_buyer]
+    lapsed = lapsed_pairs(spark, write_inputs(tmp_path, pos_transactions=sales, products=products(1)))
+    assert tuples(lapsed, "store_id", "idle_weeks", "sale_rate") == [(0, 4, 0.9)]

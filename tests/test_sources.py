@@ -119,6 +119,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_what_was_materialized_inside_it_and_nothing_else(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.scratch_folder(spark, "test")
+        inside.write_table(outside)
+    assert not inside.has_table()
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
