@@ -30,7 +30,7 @@ class ProductCatalog:
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Replace each product's whole entry by its latest update, unless the entry comes from a later one."""
         latest = latest_per_key(updates.where(F.col("product_id").isNotNull()), ["product_id"], _UPDATE_ORDER)
-        stored = self._entries.read(updates.select("product_id")).select(
+        stored = self._entries.read(updates.select("product_id").distinct()).select(
             "product_id", "change", F.struct(*_UPDATE_ORDER).alias("stored")
         )
         is_newer = F.col("stored.changed_at").isNull() | (F.struct(*_UPDATE_ORDER) > F.col("stored"))

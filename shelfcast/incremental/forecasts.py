@@ -23,7 +23,7 @@ def submit_planner_entries(folder: Folder, batch: str, entries: DataFrame, weeks
     invalid, valid = invalid_entries(entries, weeks), valid_entries(entries, weeks)
     AppendOnlyTable(folder / "quarantine", invalid.schema).append(batch, invalid)
     current = KeyedTable(folder / "current", ENTRY_KEY, valid.schema)
-    contenders = valid.unionByName(current.read(valid.select(*ENTRY_KEY)))
+    contenders = valid.unionByName(current.read(valid.select(*ENTRY_KEY).distinct()))
     current.upsert(batch, latest_per_key(contenders, ENTRY_KEY, REVISION_ORDER))
     return current.read()
 

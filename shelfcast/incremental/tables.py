@@ -108,12 +108,15 @@ class KeyedTable:
         self.upsert(batch, rows.subtract(self.read(rows.select(self._key))))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that equal one of its rows in its key columns."""
+        """The current rows, or only those that equal a row of ``matching`` in all of its columns.
+
+        These have to be key columns. Callers remove repeats from them, so that a hot key is one row in the join.
+        """
         snapshot, changes = self._current_batches()
 
         def load(batches: Sequence[str]) -> DataFrame:
             rows = self._log.read(batches)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return rows if matching is None or not batches else rows.join(matching, matching.columns, "left_semi")
 
         if not changes:
             return load(snapshot).select(self._columns)

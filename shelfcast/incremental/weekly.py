@@ -66,7 +66,7 @@ class WeeklyTable:
 
     def _add(self, batch: str, lines: DataFrame) -> None:
         arrived = sum_by_week(lines)
-        stored = self._weeks.read(lines.select(*PAIR, monday_of("txn_date").alias("week_start")))
+        stored = self._weeks.read(lines.select(*PAIR, monday_of("txn_date").alias("week_start")).distinct())
         was_there_at_first = F.max(F.col("change") != INSERTED)
         change = F.when(was_there_at_first, UPDATED).otherwise(INSERTED).alias("change")
         self._weeks.upsert(batch, combine_weeks(stored.unionByName(arrived, allowMissingColumns=True), change))

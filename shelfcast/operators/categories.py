@@ -20,8 +20,10 @@ from shelfcast.columns import (
     PRODUCT_ATTRIBUTES,
     STORE_ATTRIBUTES,
 )
+from shelfcast.operators.attributes import with_product_attributes
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.partitioning import broadcast_if_small, row_bytes
+from shelfcast.sources.scratch import materialize
 
 # Features that vary together: a family has no more combinations than there are products, stores or days.
 _FAMILIES = (("product_id", *PRODUCT_ATTRIBUTES), ("store_id", *STORE_ATTRIBUTES), CALENDAR_FEATURES)
@@ -115,36 +117,46 @@ def training_matrix(features: DataFrame, vocabulary: ValueLookup) -> DataFrame:
     )
 
 
-def with_past_means(weekly: DataFrame, features: Mapping[str, str], smoothing: float = 20.0) -> DataFrame:
-    """Encode features by the mean ``quantity_sum`` of earlier weeks, so that no row sees its own target.
+def past_means(weekly: DataFrame, products: DataFrame, smoothing: float = 20.0) -> DataFrame:
+    """Encode large categorical features by the mean ``quantity_sum`` of earlier weeks, so that no target leaks.
 
-    Adds ``prior_mean``, the mean of all earlier rows. For each feature it adds the mean of the earlier rows with the
-    same value, drawn towards the prior as if that had been seen ``smoothing`` times.
-
-    Args:
-        weekly: Weekly rows with the features, none of them null. They are read once per feature.
-        features: The name of each new column, by feature.
-        smoothing: The weight of the prior, in rows.
+    ``prior_mean`` is the mean of all earlier rows. The mean of a store, product, brand or manufacturer is drawn towards
+    it as if the prior had been seen ``smoothing`` times. All but the store's are worked out on one row per product and
+    week, so the stored ``weekly`` rows are shuffled only once.
     """
-    # The broadcast table has one row per calendar week.
-    encoded = weekly.join(F.broadcast(_earlier_totals(weekly)), "week_start").select(
-        *weekly.columns, F.coalesce(F.try_divide("earlier_sum", "earlier_rows"), F.lit(0.0)).alias("prior_mean")
+    prior, earlier_sum, earlier_rows = F.col("prior_mean"), F.col("earlier_sum"), F.col("earlier_rows")
+    smoothed = prior + (earlier_sum - earlier_rows * prior) / (earlier_rows + smoothing)
+    counted = weekly.withColumn("rows", F.lit(1))
+
+    totals = _weekly_totals(counted, "product_id")
+    product_weeks = materialize(with_product_attributes(totals, products, ("brand", "manufacturer")))
+    means = product_weeks.join(_earlier_totals(product_weeks), "week_start").select(
+        *product_weeks.columns, F.zeroifnull(F.try_divide(earlier_sum, earlier_rows)).alias("prior_mean")
+    )
+    names = {"product_id": "product_mean", "brand": "brand_mean", "manufacturer": "manufacturer_mean"}
+    for feature, name in names.items():
+        joined = means.join(_earlier_totals(product_weeks, feature), [feature, "week_start"])
+        means = joined.select(*means.columns, smoothed.alias(name))
+    means = materialize(means.select("product_id", "week_start", "prior_mean", *names.values()))
+    size = means.agg(F.sum(row_bytes(means))).first()[0] or 0
+
+    return (
+        weekly.join(_earlier_totals(counted, "store_id"), ["store_id", "week_start"])
+        .join(broadcast_if_small(means, size), ["product_id", "week_start"])
+        .select(*PAIR_WEEK, "prior_mean", smoothed.alias("store_mean"), *names.values())
     )
-    prior = F.col("prior_mean")
-    smoothed = prior + (F.col("earlier_sum") - F.col("earlier_rows") * prior) / (F.col("earlier_rows") + smoothing)
-    for feature, name in features.items():
-        joined = encoded.join(_earlier_totals(weekly, feature), [feature, "week_start"])
-        encoded = joined.select(*encoded.columns, smoothed.alias(name))
-    return encoded
 
 
-def _earlier_totals(weekly: DataFrame, *group: str) -> DataFrame:
+def _weekly_totals(counted: DataFrame, *group: str) -> DataFrame:
+    return counted.groupBy(*group, "week_start").agg(*(F.sum(name).alias(name) for name in ("quantity_sum", "rows")))
+
+
+def _earlier_totals(counted: DataFrame, *group: str) -> DataFrame:
     """Rows are summed per week first, so the window sees one row per week however many rows a value has."""
-    per_week = weekly.groupBy(*group, "week_start").agg(F.sum("quantity_sum").alias("sum"), F.count("*").alias("rows"))
     earlier = Window.partitionBy(*group).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    return per_week.select(
+    return _weekly_totals(counted, *group).select(
         *group,
         "week_start",
-        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).cast("double").alias("earlier_sum"),
-        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("earlier_rows"),
+        F.zeroifnull(F.sum("quantity_sum").over(earlier)).cast("double").alias("earlier_sum"),
+        F.zeroifnull(F.sum("rows").over(earlier)).alias("earlier_rows"),
     )

@@ -107,15 +107,7 @@ def training_matrix(
 def target_encoding(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace store, product, brand and manufacturer by their smoothed mean demand in earlier weeks."""
     data = SalesData(spark, input_dir, settings)
-    weekly = materialize(data.weekly.select(*PAIR_WEEK, "quantity_sum"))
-    names = {
-        "store_id": "store_mean",
-        "product_id": "product_mean",
-        "brand": "brand_mean",
-        "manufacturer": "manufacturer_mean",
-    }
-    encoded = categories.with_past_means(data.describe_products(weekly, "brand", "manufacturer"), names)
-    return encoded.select(*PAIR_WEEK, "prior_mean", *names.values())
+    return categories.past_means(materialize(data.weekly.select(*PAIR_WEEK, "quantity_sum")), data.products)
 
 
 def _with_categorical_features(data: SalesData, weekly: DataFrame) -> DataFrame:
