@@ -1,4 +1,4 @@
-"""The two decisions about moving rows that are not left to Spark: broadcasting by measured size, and spreading out."""
+"""The few decisions about execution that Spark cannot make from a plan alone."""
 
 from __future__ import annotations
 
@@ -35,3 +35,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes before that happens, and would leave the work to a few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def in_new_method(value: Column) -> Column:
+    """``value`` as it is, but what follows it in the plan goes into a new method of the generated code.
+
+    Spark fuses a chain of projections into one Java method, and the JVM only interprets methods beyond 8 KB. A
+    generator starts a new one.
+    """
+    return F.explode(F.array(value))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES, PAIR_WEEK
+from shelfcast.execution import in_new_method, spread
 from shelfcast.functions.amounts import wmape
 from shelfcast.functions.draws import random_bits, random_bucket
 from shelfcast.learning.effects import ENCODED_FEATURES
 from shelfcast.learning.model import TARGET, DemandModel
-from shelfcast.partitioning import spread
 from shelfcast.sources.literals import literal_rows
 
 _ROWS_PER_RING = 2_000
@@ -31,7 +31,8 @@ def permutation_importance(model: DemandModel, test: DataFrame, seed: int) -> Da
         }
     ).drop("donor")
 
-    scores = dict(model.score(scrambled).groupBy("feature").agg(wmape(F.col(TARGET), F.col("prediction"))).collect())
+    scored = model.score(scrambled.withColumn("feature", in_new_method(F.col("feature"))))
+    scores = dict(scored.groupBy("feature").agg(wmape(F.col(TARGET), F.col("prediction"))).collect())
     base = scores.get(_NOTHING, 0.0)
     importance = {name: scores.get(name, 0.0) - base for name in inputs}
     lines = [

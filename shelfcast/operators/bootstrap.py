@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread
 from shelfcast.functions.amounts import error_ratio, total
 from shelfcast.functions.draws import poisson_count, random_bits
 from shelfcast.operators.accuracy import ALL_WEEKS, also_in_all_weeks, error_totals
-from shelfcast.partitioning import spread
 from shelfcast.settings import Horizon
 from shelfcast.sources.literals import literal_rows
 from shelfcast.sources.scratch import materialize

@@ -20,9 +20,9 @@ from shelfcast.columns import (
     PRODUCT_ATTRIBUTES,
     STORE_ATTRIBUTES,
 )
+from shelfcast.execution import broadcast_if_small, row_bytes
 from shelfcast.operators.attributes import with_product_attributes
 from shelfcast.operators.ordering import with_running_totals
-from shelfcast.partitioning import broadcast_if_small, row_bytes
 from shelfcast.sources.scratch import materialize
 
 # Features that vary together: a family has no more combinations than there are products, stores or days.

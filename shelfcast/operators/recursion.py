@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, RECENT, TOTAL_TYPE
+from shelfcast.execution import in_new_method
 from shelfcast.functions.series import recent_values
 
 # Takes states with the ``week_start`` to forecast, and sets their ``prediction``, in whole units.
@@ -35,12 +36,23 @@ def recursive_forecast(states: DataFrame, weeks: int, predict: Predictor) -> Dat
         One row per ``origin``, pair and ``week``, with ``week_start``, the ``RECENT`` values that the forecast was
         made from, and its ``quantity``.
     """
-    outcome = F.struct("week", "week_start", *RECENT, F.col("prediction").alias("quantity"))
-    outcomes = [f"_week_{week}" for week in range(1, weeks + 1)]
-    states, next_week = at_first_week(states), _next_week()
-    for name in outcomes:
-        states = predict(states).withColumns({name: outcome, **next_week})
-    return states.select("origin", *PAIR, F.inline(F.array(*outcomes)))
+    known = {f"known_{name}": F.col(name) for name in RECENT}
+    predicted = [f"predicted_{week}" for week in range(1, weeks + 1)]
+    prediction, next_week = F.col("prediction"), _next_week()
+    states = at_first_week(states).withColumns(known)
+    for name in predicted:
+        states = predict(states).withColumn("prediction", in_new_method(prediction))
+        states = states.withColumns({name: prediction, **next_week})
+
+    elapsed, newest_first = F.col("elapsed"), F.array(*reversed(predicted), *known)
+    return states.select("*", F.posexplode(F.array(*predicted)).alias("elapsed", "quantity")).select(
+        "origin",
+        *PAIR,
+        (elapsed + 1).cast("bigint").alias("week"),
+        F.date_add("origin", elapsed * 7).alias("week_start"),
+        *(F.get(newest_first, weeks + age - elapsed).alias(name) for age, name in enumerate(RECENT)),
+        "quantity",
+    )
 
 
 def _next_week() -> dict[str, Column]:

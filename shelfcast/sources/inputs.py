@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.partitioning import broadcast_if_small, row_bytes
+from shelfcast.execution import broadcast_if_small, row_bytes
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import InputError, Table
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfcast import partitioning
+from shelfcast import execution
 from shelfcast.plans.evaluation import worst_forecast_pairs
 from shelfcast.sales_data import SalesData
 from tests.comparison import assert_same_rows, defined_rows
@@ -56,7 +56,7 @@ def test_worst_pairs_are_cut_to_the_top_before_the_shuffle(spark, input_dirs, pl
 
 
 def test_registers_beyond_the_size_limit_are_not_broadcast(spark, input_dirs, plan_of, monkeypatch):
-    monkeypatch.setattr(partitioning, "BROADCAST_LIMIT_BYTES", 100)
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     features = SalesData(session, input_dirs["awkward"]).features
