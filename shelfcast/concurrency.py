@@ -1,4 +1,4 @@
-"""Running independent fits side by side.
+"""Submitting independent Spark work, such as several fits, side by side.
 
 Boosting is a long chain of short Spark jobs, so a single fit leaves most of a cluster waiting most of the time.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,12 +15,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_FITS = 10
+MOST_AT_ONCE = 10
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to all items from a pool of threads that inherit the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         # Each item is wrapped anew, so that no two threads share one set of Spark's thread-local properties.
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [outcome.result() for outcome in pending]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of ``steps``, which must not depend on each other."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -2,7 +2,8 @@
 
 Every batch is written to a folder of its own and counts from the moment that Spark marks the folder as complete. So
 a write that was interrupted is never read, a batch that is offered again is recognized by its name, and the cost of a
-write is that of the batch, not of the table. A table has one writer at a time.
+write is that of the batch, not of the table. A table has one writer at a time. Opening it lists its batches once, so
+a reader sees the table as it was then.
 """
 
 from __future__ import annotations
@@ -38,29 +39,26 @@ class AppendOnlyTable:
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self._folder = folder
         self._schema = schema
+        self._batch_folders = {name.split("-", 1)[1]: folder / name for name in folder.table_names()}
 
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
-        return list(self._batch_folders())
+        return list(self._batch_folders)
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add ``rows`` under the name ``batch``, unless a batch of that name is already there."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
-        batches = self.batches()
-        if batch not in batches:
-            (self._folder / f"{len(batches):010d}-{batch}").write_table(rows.select(self._schema.names))
+        if batch not in self._batch_folders:
+            folder = self._folder / f"{len(self._batch_folders):010d}-{batch}"
+            folder.write_table(rows.select(self._schema.names))
+            self._batch_folders[batch] = folder
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``batches``, or of all complete batches."""
-        folders = self._batch_folders()
-        paths = [folders[batch].path for batch in (folders if batches is None else batches)]
+        paths = [self._batch_folders[batch].path for batch in (self.batches() if batches is None else batches)]
         return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
-    def _batch_folders(self) -> dict[str, Folder]:
-        names = (marker.split("/")[0] for marker in self._folder.find("*/_SUCCESS"))
-        return {name.split("-", 1)[1]: self._folder / name for name in names}
-
 
 class KeyedTable:
     """A table with one row per ``key``, stored as a snapshot and the changes made since.

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.learning.concurrency import map_concurrently
+from shelfcast.concurrency import map_concurrently
 from shelfcast.learning.model import DemandModel
-from shelfcast.operators.profiling import stack
+from shelfcast.operators.unions import stack
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.folders import Folder
 

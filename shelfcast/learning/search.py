@@ -11,13 +11,13 @@ import logging
 import random
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.learning.boosting import Ensemble, Examples, ValidatedFit, with_correction
-from shelfcast.learning.concurrency import map_concurrently
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.learning.model import TARGET, Featurizer, estimate
 from shelfcast.operators.sampling import sides
@@ -104,7 +104,8 @@ class TuningData:
         """Encode stored feature rows that have a ``split``."""
         train, valid = sides(samples)
         featurizer = Featurizer.fit(train, seed)
-        return cls(featurizer, featurizer.training_examples(train), featurizer.validation_examples(valid))
+        steps = partial(featurizer.training_examples, train), partial(featurizer.validation_examples, valid)
+        return cls(featurizer, *run_concurrently(samples.sparkSession, *steps))
 
     def validation_wmape(self, ensemble: Ensemble) -> float:
         """The WMAPE of the ensemble's whole-unit predictions for the validation sample."""

@@ -16,8 +16,8 @@ from shelfcast.columns import ATTRIBUTES, CELL, PAIR, PAIR_WEEK, TOTAL_TYPE
 from shelfcast.functions.amounts import error_ratio, share, total, whole_total
 from shelfcast.functions.calendar import horizon_week
 from shelfcast.operators.categories import totals_by_value
+from shelfcast.operators.unions import with_placeholders
 from shelfcast.settings import Horizon
-from shelfcast.sources.literals import literal_rows
 
 # In a table of scores, the ``week`` of the row that covers the whole horizon.
 ALL_WEEKS = 0
@@ -71,8 +71,8 @@ def also_in_all_weeks(rows: DataFrame) -> DataFrame:
 
 def accuracy_by_week(cells: DataFrame, horizon: Horizon) -> DataFrame:
     """Score each week of the horizon, and all of them together. A week without cells shows zeros."""
-    weeks = literal_rows(cells.sparkSession, ({"week": week} for week in horizon.steps), "week bigint")
-    subtotals = _subtotals(cells, ["week"]).unionByName(weeks, allowMissingColumns=True)
+    weeks = ({"week": week} for week in horizon.steps)
+    subtotals = with_placeholders(_subtotals(cells, ["week"]), weeks, "week bigint")
     return (
         also_in_all_weeks(subtotals)
         .groupBy("week")
@@ -89,8 +89,7 @@ def backtest_scores(forecast: DataFrame, weekly: DataFrame, origins: Sequence[da
     cells = forecast.join(sold, list(PAIR_WEEK), "left").select("origin", "week", *compared("quantity_sum", "quantity"))
     steps = ({"origin": origin, "week": week} for origin in origins for week in range(1, weeks + 1))
     return (
-        _subtotals(cells, ["origin", "week"])
-        .unionByName(literal_rows(weekly.sparkSession, steps, "origin date, week bigint"), allowMissingColumns=True)
+        with_placeholders(_subtotals(cells, ["origin", "week"]), steps, "origin date, week bigint")
         .groupBy("origin", "week")
         .agg(whole_total("cells").alias("pair_count"), *scores(), _matched_wmape().alias("sold_wmape"))
     )

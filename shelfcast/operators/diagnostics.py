@@ -15,7 +15,7 @@ from shelfcast.functions.calendar import weeks_between
 from shelfcast.functions.series import add_up, history_features, in_week_order, recent_values
 from shelfcast.operators.features import with_preceding_quantities
 from shelfcast.operators.ordering import with_running_totals
-from shelfcast.sources.literals import literal_rows
+from shelfcast.operators.unions import with_placeholders
 
 # In a table of scores, the ``month`` of the row that covers all months.
 ALL_MONTHS = 0
@@ -94,7 +94,7 @@ def one_step_scores(weekly: DataFrame) -> DataFrame:
         .groupBy(F.month("first_sale_date").alias("month"))
         .agg(F.count("*").alias("row_count"), total("quantity_sum").alias("actual"), *errors)
         .withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
-        .unionByName(literal_rows(weekly.sparkSession, [{"month": ALL_MONTHS}], "month int"), allowMissingColumns=True)
+        .transform(with_placeholders, [{"month": ALL_MONTHS}], "month int")
     )
     return (
         months.unpivot(["month", "row_count", "actual"], list(predictors), "predictor", "abs_error")
@@ -176,11 +176,10 @@ def drift(train: DataFrame, forecast: DataFrame, features: Sequence[str]) -> Dat
     reached = with_running_totals(values, ["feature"], ["threshold"], running)
     sizes = reached.groupBy("feature").agg(*(F.sum(f"{side}_rows").alias(f"{side}_size") for side in sides))
     train_share, forecast_share = (F.try_divide(f"{side}_reached", f"{side}_size") for side in sides)
-    every_feature = literal_rows(train.sparkSession, ({"feature": name} for name in features), "feature string")
     # The broadcast table has one row per feature.
     return (
         reached.join(F.broadcast(sizes), "feature")
-        .unionByName(every_feature, allowMissingColumns=True)
+        .transform(with_placeholders, [{"feature": name} for name in features], "feature string")
         .groupBy("feature")
         .agg(
             *(F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_rows")).alias(f"{side}_mean") for side in sides),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +21,6 @@ _INT_LIMITS = (-(2**31), 2**31 - 1)
 _FLOAT_LIMITS = (-3.4028234663852886e38, 3.4028234663852886e38)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, matching their columns by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def missing_values(table: DataFrame) -> DataFrame:
     """Count the values, nulls and NaNs of each column, and of ``ALL`` columns together, in one pass."""
     row_count = F.count("*")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR_WEEK
+from shelfcast.columns import PAIR, PAIR_WEEK
 from shelfcast.functions.draws import random_bits
 
 TRAIN = "train"
@@ -43,20 +43,18 @@ def sides(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _exact_choice(rows: DataFrame, stratum: str, share: float, draw: Column) -> Column:
     """A predicate that holds for ``share`` of each stratum. There are at most twelve strata: months, or sides."""
-    drawn = rows.select(stratum, draw.alias("draw"), *PAIR_WEEK)
-    ticket = F.struct(draw.alias("draw"), *PAIR_WEEK)
+    # The key breaks ties between equal draws.
+    ticket = F.array(draw, *PAIR, F.unix_date("week_start"))
+    cutoffs = _first_rows_beyond_quota(rows.select(stratum, ticket.alias("ticket")), stratum, share)
     verdicts = [
-        F.when(
-            F.col(stratum) == cutoff[stratum],
-            ticket < F.struct(*(F.lit(cutoff[name]).alias(name) for name in ("draw", *PAIR_WEEK))),
-        )
-        for cutoff in _first_rows_beyond_quota(drawn, stratum, share).collect()
+        F.when(F.col(stratum) == value, ticket < F.lit(cutoff).cast("array<bigint>"))
+        for value, cutoff in cutoffs.select(stratum, "ticket").collect()
     ]
     return F.coalesce(*verdicts, F.lit(True))
 
 
 def _first_rows_beyond_quota(drawn: DataFrame, stratum: str, share: float) -> DataFrame:
-    bucketed = drawn.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
+    bucketed = drawn.withColumn("bucket", F.shiftright(F.col("ticket")[0], 64 - _BUCKET_BITS))
     buckets = Window.partitionBy(stratum).orderBy("bucket")
     stratum_size = F.sum("count").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     quota = F.floor(stratum_size * F.lit(Decimal(str(share))))
@@ -67,7 +65,7 @@ def _first_rows_beyond_quota(drawn: DataFrame, stratum: str, share: float) -> Da
         .withColumn("quota_left", quota - rows_before)
         .where((F.col("quota_left") >= 0) & (F.col("quota_left") < F.col("count")))
     )
-    position = F.row_number().over(Window.partitionBy(stratum).orderBy("draw", *PAIR_WEEK))
+    position = F.row_number().over(Window.partitionBy(stratum).orderBy("ticket"))
     return (
         bucketed.join(F.broadcast(boundary), [stratum, "bucket"])
         .withColumn("position", position)

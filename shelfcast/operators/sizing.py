@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
@@ -44,11 +44,16 @@ def trailing_counts(sketches: DataFrame, mondays: Sequence[date], span_weeks: in
         .groupBy("week_start")
         .agg(
             whole_total("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_count") for name in _COUNTED),
+            *(_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_count") for name in _COUNTED),
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch's estimate depends on the order of its updates, until it is merged with a full one such as itself."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def quantity_quantiles(weekly: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
     """Estimate percentiles of the weekly quantity per ``group``. Tasks exchange small summaries instead of rows."""
     quantiles = F.percentile_approx(

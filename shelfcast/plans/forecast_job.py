@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL
+from shelfcast.concurrency import run_concurrently
 from shelfcast.learning.forecasting import predictor_of
 from shelfcast.learning.training import Training
-from shelfcast.operators.profiling import stack
 from shelfcast.operators.recursion import at_first_week, feed_back
 from shelfcast.operators.row_limit import LimitOutcome
+from shelfcast.operators.unions import stack
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
@@ -71,14 +72,11 @@ class ForecastRun:
     def publish(self) -> DataFrame:
         """Write the forecast files and the report, unless they are there already, and return the published rows."""
         if self.report() is None:
-            forecast = self.forecast()
+            spark, stage_counts = self._data.spark, self._data.stage_counts
+            _, stage_rows = run_concurrently(spark, lambda: self.training.model, lambda: dict(stage_counts.collect()))
+            forecast, scores = run_concurrently(spark, self.forecast, self.training.report)
             outcome = LimitOutcome.of(forecast, self._data.settings.row_limit)
-            report = {
-                "work": self.work.name,
-                "stage_rows": dict(self._data.stage_counts.collect()),
-                "model": self.training.report(),
-                "row_limit": asdict(outcome),
-            }
+            report = {"work": self.work.name, "stage_rows": stage_rows, "model": scores, "row_limit": asdict(outcome)}
             self._files.write(outcome.apply(forecast))
             self._files.parquet.write_record(_REPORT, report)
             log.info("published %s: %s", self._files.parquet.path, report)

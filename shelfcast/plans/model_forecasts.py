@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, HISTORY_FEATURES, PAIR, PAIR_WEEK
-from shelfcast.learning.concurrency import map_concurrently
+from shelfcast.concurrency import run_concurrently
 from shelfcast.learning.forecasting import model_forecast
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
@@ -56,7 +56,7 @@ def sale_chance_forecast(
         forecast = forecast_active_pairs(data, given_or_new_model(data, model_dir))
         return materialize(forecast.select(*CELL, F.col("quantity").alias("quantity_if_sold")))
 
-    chance_model, cells = map_concurrently(spark, lambda step: step(), [fit_chances, forecast_quantities])
+    chance_model, cells = run_concurrently(spark, fit_chances, forecast_quantities)
     return (
         chance_model.predict(cells.join(habits.where(~is_past), list(PAIR)))
         .select(*CELL, "sale_chance", "quantity_if_sold")

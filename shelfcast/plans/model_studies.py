@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, MODEL_FEATURES, PAIR_WEEK, SAME_WEEK_FEATURES
+from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.amounts import wmape
 from shelfcast.learning.by_category import CategoryModels
-from shelfcast.learning.concurrency import map_concurrently
 from shelfcast.learning.forecasting import model_forecast
 from shelfcast.learning.importance import permutation_importance
 from shelfcast.learning.model import TARGET, DemandModel
@@ -22,8 +22,8 @@ from shelfcast.learning.quantiles import QuantileModel
 from shelfcast.operators.accuracy import accuracy_by_week, backtest_scores, compare
 from shelfcast.operators.horizon import recently_active_states
 from shelfcast.operators.planners import HOUSE_PLANNER, forecast_of
-from shelfcast.operators.profiling import stack
 from shelfcast.operators.sampling import TEST, sides, stratified_split
+from shelfcast.operators.unions import stack
 from shelfcast.plans.model_forecasts import forecast_active_pairs, given_or_new_model
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PAIR
 from shelfcast.operators import profiling
 from shelfcast.operators.cleaning import with_rejection_reason
+from shelfcast.operators.unions import stack
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import InputTables
@@ -32,7 +33,7 @@ def input_validation(
     """
     tables = InputTables(spark, input_dir, settings.table_files)
     transactions, products, stores = (tables.read(table, exact_types=True) for table in _MAIN_TABLES)
-    report = profiling.stack(
+    report = stack(
         [
             _about(PRODUCTS, profiling.register_checks(products, "product_id")),
             _about(STORES, profiling.register_checks(stores, "store_id")),
@@ -97,7 +98,7 @@ def narrowed_transactions(
 
 
 def _profile(tables: InputTables, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return profiling.stack(_about(table, describe(tables.read_stored(table))) for table in _MAIN_TABLES)
+    return stack(_about(table, describe(tables.read_stored(table))) for table in _MAIN_TABLES)
 
 
 def _about(table: Table, lines: DataFrame) -> DataFrame:

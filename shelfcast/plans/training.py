@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.learning.boosting import Ensemble, ValidatedFit
-from shelfcast.learning.concurrency import map_concurrently
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
 from shelfcast.learning.search import TuningData, best_trial

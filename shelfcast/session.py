@@ -17,6 +17,11 @@ RECOMMENDED_CONFIG = {
 }
 
 
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``RECOMMENDED_CONFIG``, overridden by ``config``.
 

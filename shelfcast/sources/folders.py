@@ -9,9 +9,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_SUCCESS_MARKER = "_SUCCESS"
+
 
 class Folder:
     """A location such as ``s3a://bucket/sales`` or ``/data/sales``. ``folder / "name"`` is a folder inside it."""
@@ -38,7 +41,11 @@ class Folder:
 
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` here as Parquet, replacing an earlier table, and read them back, partition columns last."""
-        rows.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
+        if not self.has_table():
+            # Some clusters switch Spark's own success marker off.
+            self._file_system().createNewFile(self._hadoop_path(_SUCCESS_MARKER))
         return self.read_table(rows.schema)
 
     def read_table(self, schema: StructType | None = None) -> DataFrame:
@@ -52,7 +59,11 @@ class Folder:
 
     def has_table(self) -> bool:
         """Whether a write to this folder ran to its end. One that was interrupted leaves no success marker."""
-        return self.contains("_SUCCESS")
+        return self.contains(_SUCCESS_MARKER)
+
+    def table_names(self) -> list[str]:
+        """The sorted names of the folders in this one that hold a complete table."""
+        return [marker.split("/")[0] for marker in self.find(f"*/{_SUCCESS_MARKER}")]
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder called ``name`` exists here."""
@@ -65,7 +76,7 @@ class Folder:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def write_record(self, name: str, record: Any) -> None:
-        """Store ``record`` as the JSON file ``name``. It appears whole or not at all."""
+        """Store ``record`` as the new JSON file ``name``. It appears whole or not at all."""
         file_system = self._file_system()
         draft, target = self._hadoop_path(f"_draft-{uuid.uuid4().hex}"), self._hadoop_path(name)
         stream = file_system.create(draft)
@@ -86,27 +97,28 @@ class Folder:
         finally:
             stream.close()
 
-    def make_temporary_child(self, prefix: str) -> Folder:
+    def child_until_exit(self, prefix: str) -> Folder:
         """Create a folder with a new name in this one, which is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = self._file_system(), self._hadoop_path(name)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        name = self._make_child(prefix)
+        self._file_system().deleteOnExit(self._hadoop_path(name))
         return self / name
 
     @contextmanager
-    def short_lived_child(self, prefix: str) -> Iterator[Folder]:
+    def child_for_block(self, prefix: str) -> Iterator[Folder]:
         """Create a folder with a new name in this one, which is removed when the block ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = self._file_system(), self._hadoop_path(name)
-        file_system.mkdirs(path)
+        name = self._make_child(prefix)
         try:
             yield self / name
         finally:
-            file_system.delete(path, True)
+            self._file_system().delete(self._hadoop_path(name), True)
+
+    def _make_child(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system().mkdirs(self._hadoop_path(name))
+        return name
 
-    def _hadoop_path(self, name: str) -> Any:
+    def _hadoop_path(self, name: str) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
-    def _file_system(self) -> Any:
+    def _file_system(self) -> JavaObject:
         return self._hadoop_path(".").getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import is_local
 from shelfcast.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so that a long-running job piles nothing up."""
-    with _application_folder(spark).short_lived_child("scope") as folder:
+    with _application_folder(spark).child_for_block("scope") as folder:
         outer = _scope.set(folder)
         try:
             yield
@@ -56,7 +57,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def default_shared_folder(master: str) -> str:
     """The folder to use where the session names none. Only in local mode do all tasks see the same disk."""
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach")
     return tempfile.gettempdir()
 
@@ -67,5 +68,5 @@ def _application_folder(spark: SparkSession) -> Folder:
     with _lock:
         if key not in _application_folders:
             shared = configured or context.getCheckpointDir() or default_shared_folder(context.master)
-            _application_folders[key] = Folder(spark, shared).make_temporary_child("shelfcast").path
+            _application_folders[key] = Folder(spark, shared).child_until_exit("shelfcast").path
         return Folder(spark, _application_folders[key])

@@ -87,10 +87,8 @@ def stream_forecast_overruns(
 ) -> DataFrame:
     """Raise a restocking alert when a pair's sales within a week pass its baseline forecast."""
     data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "overruns"
-    forecast = (folder / "forecast").table_once(lambda: data.baseline.withColumnRenamed("quantity", "forecast"))
-    sales = within_horizon(_accepted_lines(data), settings.horizon).select(*CELL, "line_id", "sent_at", "quantity")
-    lines = sales.join(forecast, list(CELL))
-    overruns = OverrunAlerts(folder, lines)
+    overruns = OverrunAlerts(folder, data.baseline)
+    lines = within_horizon(_accepted_lines(data), settings.horizon).select(*CELL, "line_id", "sent_at", "quantity")
     run_stream(lines, overruns.add, folder, settings.feed_poll_interval)
     return overruns.alerts.read()
 

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.columns import CELL, TOTAL_TYPE
+from shelfcast.columns import AMOUNT_TYPE, CELL, TOTAL_TYPE
 from shelfcast.incremental.tables import AppendOnlyTable, KeyedTable
 from shelfcast.operators.accuracy import compared, scores
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.sources.folders import Folder
 
 _STORE_WEEK = ("week", "store_id")
-_ALERT_SCHEMA = """
-    week bigint, store_id bigint, product_id bigint, forecast bigint,
-    line_id bigint, sent_at timestamp_ntz, sold_so_far decimal(28,2)
-"""
+_LINE = "week bigint, store_id bigint, product_id bigint, forecast bigint, line_id bigint, sent_at timestamp_ntz"
 
 
 class LiveAccuracy:
@@ -35,18 +32,19 @@ class LiveAccuracy:
 
 
 class OverrunAlerts:
-    """In ``alerts``, the line with which a cell's sales first passed its forecast, in the order of sending.
+    """In ``alerts``, the line with which a cell's sales first passed its ``forecast``, in the order of sending.
 
-    A line that arrives out of order can move an alert, so the ``lines`` of the forecast cells are kept.
+    A line that arrives out of order can move an alert, so the lines of the forecast cells are kept.
     """
 
-    def __init__(self, folder: Folder, lines: DataFrame) -> None:
-        self.alerts = KeyedTable(folder / "alerts", CELL, StructType.fromDDL(_ALERT_SCHEMA))
-        self._lines = AppendOnlyTable(folder / "lines", lines.schema)
+    def __init__(self, folder: Folder, forecast: DataFrame) -> None:
+        self.alerts = KeyedTable(folder / "alerts", CELL, StructType.fromDDL(f"{_LINE}, sold_so_far {TOTAL_TYPE}"))
+        self._lines = AppendOnlyTable(folder / "lines", StructType.fromDDL(f"{_LINE}, quantity {AMOUNT_TYPE}"))
+        self._forecast = (folder / "forecast").table_once(lambda: forecast.withColumnRenamed("quantity", "forecast"))
 
     def add(self, batch: str, lines: DataFrame) -> None:
-        """Take new lines, which carry their cell's ``forecast``, and write the alerts that are new or have moved."""
-        self._lines.append(batch, lines)
+        """Take new lines, which have their ``week``, and write the alerts that are new or have moved."""
+        self._lines.append(batch, lines.join(self._forecast, list(CELL)))
         affected = self._lines.read().join(lines.select(*CELL).distinct(), list(CELL), "left_semi")
         running = with_running_totals(affected, CELL, ["sent_at", "line_id"], {"sold_so_far": F.col("quantity")})
         sold, forecast = F.col("sold_so_far"), F.col("forecast")

@@ -12,8 +12,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import is_local
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
 # Takes the name of a batch and its rows.
 BatchSink = Callable[[str, DataFrame], None]
@@ -26,6 +27,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHECKPOINT = "checkpoint"
+_STARTED = "stream.json"
 _starting = threading.Lock()
 
 
@@ -37,15 +40,19 @@ def run_stream(stream: DataFrame, sink: BatchSink, folder: Folder, poll_interval
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the stateful part of the stream exactly once, whether the sink reads the rows several
-        # times or skips them, and lets Spark see whether they are few enough to broadcast.
+        # times or skips them. They come back in the caller's session, which unlike the stream's adapts plans to skew.
         with scratch_scope(folder.spark):
-            sink(f"batch-{batch_id}", materialize(rows))
+            sink(f"batch-{batch_id}", scratch_folder(folder.spark, "batch").write_table(rows))
 
+    if folder.contains(_STARTED) and not folder.contains(_CHECKPOINT):
+        raise FileNotFoundError(f"{folder.path} has lost its checkpoint, so new batches would be taken for old ones")
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
     trigger = {"availableNow": True} if poll_interval is None else {"processingTime": poll_interval}
     with _starting, _state_defaults(stream.sparkSession):
-        query = writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
+        query = writer.trigger(**trigger).start(checkpointLocation=(folder / _CHECKPOINT).path)
     try:
+        if not folder.contains(_STARTED):
+            folder.write_record(_STARTED, {"query_id": query.id})
         query.awaitTermination()
     finally:
         query.stop()
@@ -54,7 +61,11 @@ def run_stream(stream: DataFrame, sink: BatchSink, folder: Folder, poll_interval
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those of ``_STATE_DEFAULTS`` that the session leaves open, just while a query copies its settings."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark.sparkContext.master):
+        # A stream never merges small partitions, and each one is a state store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -1,12 +1,14 @@
 """Approximate results stay within their error bounds of brute-force ones."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.accuracy import compare
 from shelfcast.operators.bootstrap import wmape_interval
+from shelfcast.operators.sizing import trailing_counts, weekly_sketches
 from shelfcast.sales_data import SalesData
 from tests.comparison import assert_same_rows, defined_rows, tuples
 
@@ -27,6 +29,15 @@ def test_distinct_counts_of_the_trailing_quarter(inputs, result, input_dir):
         assert [row.store_count, row.product_count, row.pair_count] == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_distinct_counts_do_not_depend_on_the_order_of_rows(spark):
+    first_monday = date(2022, 1, 3)
+    week_start = F.date_add(F.lit(first_monday), (F.col("id") % 13 * 7).cast("int"))
+    weekly = spark.range(15_000).select("id", "id", week_start).toDF("store_id", "product_id", "week_start")
+    mondays = [first_monday + timedelta(weeks=week) for week in range(13)]
+    first, second = (trailing_counts(weekly_sketches(weekly.repartition(parts)), mondays, 13) for parts in (1, 7))
+    assert tuples(first) == tuples(second)
+
+
 @on("approx_quantity_quantiles", "medium", "awkward", "empty")
 def test_quantiles_have_a_small_rank_error(inputs, result, input_dir):
     categories = defined_rows(input_dir, "feature_table").to_pandas().groupby("category")["quantity_sum"]

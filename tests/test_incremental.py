@@ -51,6 +51,7 @@ def test_a_half_written_batch_is_ignored_and_can_be_written_again(spark, folder)
     table = KeyedTable.starting_with(entries(spark, (1, "a")), folder, ["key"])
     table.upsert("change", entries(spark, (1, "torn"), (2, "torn")))
     next(Path(folder.path).glob("*-change/_SUCCESS")).unlink()
+    table = KeyedTable.starting_with(entries(spark), folder, ["key"])
     assert tuples(table.read()) == [(1, "a")]
     table.upsert("change", entries(spark, (1, "whole")))
     assert tuples(table.read()) == [(1, "whole")]

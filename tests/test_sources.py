@@ -14,6 +14,7 @@ from shelfcast.plans.preparation import clean_transactions, consolidated_sales,
 from shelfcast.plans.quality import input_validation, narrowed_transactions, rejected_transactions
 from shelfcast.settings import DEFAULTS, Horizon
 from shelfcast.sources import scratch
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.forecast_files import ForecastFiles
 from shelfcast.sources.schemas import InputError
 from tests.comparison import assert_same_rows, tuples
@@ -139,3 +140,14 @@ def test_a_half_written_table_is_computed_again(spark, folder):
     assert folder.table_once(lambda: spark.range(5)).count() == 3
     (Path(folder.path) / "_SUCCESS").unlink()
     assert folder.table_once(lambda: spark.range(5)).count() == 5
+
+
+def test_tables_are_replaced_and_marked_complete_whatever_the_session_prefers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    folder = Folder(session, tmp_path / "table")
+    for part in (1, 2):
+        stored = folder.write_table(session.range(1).selectExpr("id", f"{part} AS part"), ["part"])
+    assert tuples(stored) == [(0, 2)]
+    assert folder.has_table()

@@ -1,6 +1,7 @@
 """Streams give the result of one batch although lines come out of order, repeatedly, and across a failure."""
 
 import random
+import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -62,6 +63,13 @@ def test_streamed_scores_equal_those_of_the_same_model_in_a_batch(spark, tmp_pat
     assert_same_rows(streamed, scored.select(*PAIR, "next_week", *HISTORY_FEATURES, "quantity"))
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, input_dirs, tmp_path):
+    jobs.stream_weekly_sales(spark, input_dirs["awkward"], str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole", tmp_path / "damaged", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        jobs.stream_weekly_sales(spark, input_dirs["awkward"], str(tmp_path / "damaged"))
+
+
 def test_rejected_lines_are_quarantined_once_with_their_reason(spark, tmp_path, folder):
     feed = [
         line(1, "2023-01-03", (None, 10), "2023-01-02", 1),
