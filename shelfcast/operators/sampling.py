@@ -45,12 +45,12 @@ def _exact_choice(rows: DataFrame, stratum: str, share: float, draw: Column) ->
     """A predicate that holds for ``share`` of each stratum. There are at most twelve strata: months, or sides."""
     # The key breaks ties between equal draws.
     ticket = F.array(draw, *PAIR, F.unix_date("week_start"))
-    cutoffs = _first_rows_beyond_quota(rows.select(stratum, ticket.alias("ticket")), stratum, share)
-    verdicts = [
-        F.when(F.col(stratum) == value, ticket < F.lit(cutoff).cast("array<bigint>"))
-        for value, cutoff in cutoffs.select(stratum, "ticket").collect()
-    ]
-    return F.coalesce(*verdicts, F.lit(True))
+    beyond = _first_rows_beyond_quota(rows.select(stratum, ticket.alias("ticket")), stratum, share)
+    cutoffs = dict(beyond.select(stratum, "ticket").collect())
+    if not cutoffs:
+        # The share is 1, or there are no rows.
+        return F.lit(True)
+    return ticket < F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values())))[F.col(stratum)]
 
 
 def _first_rows_beyond_quota(drawn: DataFrame, stratum: str, share: float) -> DataFrame:

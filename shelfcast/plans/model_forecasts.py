@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, HISTORY_FEATURES, PAIR, PAIR_WEEK
 from shelfcast.concurrency import run_concurrently
+from shelfcast.functions.amounts import to_units
 from shelfcast.learning.forecasting import model_forecast
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
@@ -72,13 +73,14 @@ def likely_sales_forecast(
     model_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Hand over the forecast that aims at the least WMAPE: the model's quantity where a sale is likely, otherwise 0.
+    """Hand over the forecast that aims at the least WMAPE: each cell's median demand, idle weeks included.
 
-    Absolute error is least at the median, which is 0 for a pair that is more likely to be idle than not. The files go
-    to ``<output_dir>/likely_sales``.
+    With a sale chance p up to one half, that median is 0. Above it, it is the 1 - 1 / 2p quantile of a sales week,
+    which is interpolated between 0 and the model's quantity, the median of such a week. The files go to
+    ``<output_dir>/likely_sales``.
     """
     chances = sale_chance_forecast(spark, input_dir, model_dir=model_dir, settings=settings)
-    quantity = F.when(F.col("sale_chance") > 0.5, F.col("quantity_if_sold")).otherwise(0)
+    quantity = to_units(F.col("quantity_if_sold") * (2 - 1 / F.greatest("sale_chance", F.lit(0.5))))
     forecast = materialize(chances.select(*CELL, quantity.alias("quantity")))
     handed_over = LimitOutcome.of(forecast, settings.row_limit).apply(forecast)
     ForecastFiles(output_folder(spark, output_dir) / "likely_sales").write(handed_over)

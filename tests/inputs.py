@@ -48,9 +48,10 @@ def write_inputs(folder: Path, **tables: Sequence[Record]) -> str:
 
 
 def deliver(input_dir: Path | str, lines: Iterable[Record]) -> None:
-    """Add a file to the feed."""
+    """Add a file to the feed. It gets its name only once it is whole, since a stream may be watching."""
     feed = Path(input_dir) / f"{FEED.name}.parquet"
-    write_table(feed / f"delivery-{len(list(feed.glob('*')))}.parquet", FEED, lines)
+    write_table(feed / "_incoming", FEED, lines)
+    (feed / "_incoming").rename(feed / f"delivery-{len(list(feed.glob('*')))}.parquet")
 
 
 def sale(store_id: int | None, product_id: int | None, day: str | None, quantity: float | None, **other: Any) -> Record:

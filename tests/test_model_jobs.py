@@ -120,12 +120,13 @@ def test_sale_chances_rank_and_match_what_sold_afterwards(result, input_dir):
 
 
 @pytest.mark.runs("likely_sales_forecast", "medium")
-def test_forecasting_only_likely_sales_beats_the_house_baseline(result, input_dir):
+def test_forecasting_only_likely_sales_beats_the_house_baseline_and_forecasting_nothing(result, input_dir):
     actuals = defined_rows(input_dir, "actual_cells").to_pandas().astype({"quantity_sum": float})
     cells = result.to_pandas().merge(actuals, how="outer").fillna(0)
     planners = dict(tuples(defined_rows(input_dir, "planner_leaderboard"), "planner", "abs_error"))
-    assert cells["quantity"].sum() > 0
-    assert abs_error(cells["quantity_sum"], cells["quantity"]) < planners["house_baseline"]
+    error = abs_error(cells["quantity_sum"], cells["quantity"])
+    assert error < planners["house_baseline"]
+    assert error < abs_error(cells["quantity_sum"], 0)
 
 
 @pytest.mark.runs("new_pair_forecast", "medium")

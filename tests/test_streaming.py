@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -63,6 +65,25 @@ def test_streamed_scores_equal_those_of_the_same_model_in_a_batch(spark, tmp_pat
     assert_same_rows(streamed, scored.select(*PAIR, "next_week", *HISTORY_FEATURES, "quantity"))
 
 
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    inputs = write_inputs(tmp_path, **worked_example())
+    with ThreadPoolExecutor(1) as pool:
+        settings = replace(DEFAULTS, feed_poll_interval="1 second")
+        running = pool.submit(jobs.stream_weekly_sales, spark, inputs, settings=settings)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(inputs, [line(1, "2023-01-03", (1, 10), "2023-01-02", 4)])
+            # The first wait may end on a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result(), "week_start", "quantity_sum") == [(date(2023, 1, 2), 4)]
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, input_dirs, tmp_path):
     jobs.stream_weekly_sales(spark, input_dirs["awkward"], str(tmp_path / "whole"))
     shutil.copytree(tmp_path / "whole", tmp_path / "damaged", ignore=shutil.ignore_patterns("checkpoint"))
