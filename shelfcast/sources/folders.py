@@ -76,12 +76,16 @@ class Folder:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def write_record(self, name: str, record: Any) -> None:
-        """Store ``record`` as the new JSON file ``name``. It appears whole or not at all."""
+        """Store ``record`` as the new JSON file ``name``."""
+        self.write_file(name, json.dumps(record, default=str).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Store ``content`` as the new file ``name``. It appears whole or not at all."""
         file_system = self._file_system()
         draft, target = self._hadoop_path(f"_draft-{uuid.uuid4().hex}"), self._hadoop_path(name)
         stream = file_system.create(draft)
         try:
-            stream.write(json.dumps(record, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, target):
