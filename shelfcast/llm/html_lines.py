@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-# Elements that start a new line, that have no end tag, and whose content a reader never sees as text.
-_BLOCKS = frozenset(
-    """address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table
-    tbody td tfoot th thead tr ul""".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# What the markup may say against a block. Of a header within the content, the headings still count.
+FURNITURE, HEADER = "furniture", "header"
+
+# Elements that are a paragraph of some kind, that start a new line, that have no end tag, and that show no text.
+_PARAGRAPHS = HEADINGS | frozenset("blockquote dd dt figcaption figure li p pre".split())
+_BLOCKS = _PARAGRAPHS | frozenset(
+    """address article aside body br caption center details dialog dir div dl fieldset footer form header hgroup hr
+    html legend main menu nav ol search section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noframes noscript object script select style svg template textarea title
+    video""".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that each start tag ends if their own end tags were left out.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -36,53 +41,71 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment
-    commentlist comments consent cookie cookies copyright crumbs disclaimer discussion disqus foot footer gdpr head header
-    legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo promotion
-    rail recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored
-    subscribe tags toolbar topbar trending widget widgets""".split()
+    commentlist comments consent cookie cookies copyright crumbs disclaimer discussion disqus foot footer gdpr head
+    header legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo
+    promotion rail recommended related replies reply respond responses share sharing side sidebar signup social sponsor
+    sponsored subscribe tags toolbar topbar trending widget widgets""".split()
 )
 # A class with one of these words, such as "has-sidebar" or "tag-social", describes the content and is no furniture.
 _DESCRIBING_WORDS = frozenset("category enabled free has no open tag with without".split())
 _HEADER_WORDS = frozenset({"head", "header"})
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True, eq=False)
 class Block:
     """A block element. It holds the lines from ``first_line`` up to, but not including, ``end_line``."""
 
-    tag: str
-    classes: str
-    parent: Block | None
-    # "furniture", "header", or empty if the markup says nothing against the block.
-    hint: str
-    first_line: int
-    end_line: int = 0
+    __slots__ = ("article", "classes", "container", "end_line", "first_line", "hint", "parent", "tag")
+
+    def __init__(self, tag: str, classes: str, parent: Block | None, hint: str, first_line: int) -> None:
+        self.tag, self.classes, self.parent, self.hint = tag, classes, parent, hint
+        self.first_line = self.end_line = first_line
+        # The nearest block, this one included, that is no paragraph, and the nearest that is an ``article``.
+        self.container: Block = parent.container if tag in _PARAGRAPHS else self
+        self.article: Block | None = self if tag == "article" else parent and parent.article
+
+    def holds(self, other: Block) -> bool:
+        """Whether all lines of ``other`` lie in this block."""
+        return self.first_line <= other.first_line and other.end_line <= self.end_line
 
+    def total(self, running_totals: Sequence[int]) -> int:
+        """The sum over this block's lines, given the sums over all lines before each line."""
+        return running_totals[self.end_line] - running_totals[self.first_line]
 
-@dataclass(slots=True)
-class Line:
-    """The text between two block boundaries, with the number of tags since the line before."""
+
+class Line(NamedTuple):
+    """The text between two block boundaries, how much of it is outside links, and the tags since the line before."""
 
     text: str
-    link_characters: int
+    plain_characters: int
     tags: int
     block: Block
 
 
-def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
+class Page(NamedTuple):
     """A page's visible lines and its blocks, both in page order. The first block stands for the whole page."""
+
+    title: str
+    lines: list[Line]
+    blocks: list[Block]
+
+
+def parse_page(html: str) -> Page:
+    """Read a page as leniently as a browser does."""
     parser = _LineParser()
-    parser.feed(html)
+    # Python refuses to read a number with thousands of digits, even in a character reference.
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
-    return parser.lines, parser.blocks
+    return Page(" ".join(parser.title.split()), parser.lines, parser.blocks)
 
 
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.title = ""
         self.lines: list[Line] = []
         self.blocks = [Block("", "", None, "", 0)]
         self._block = self.blocks[0]
@@ -125,7 +148,9 @@ class _LineParser(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._effects["unseen"] and (self._parts or not data.isspace()):
+        if self._effects["unseen"]:
+            self.title += data if self._open[-1][0] == "title" else ""
+        elif self._parts or not data.isspace():
             self._parts.append(data)
             if self._effects["link"]:
                 self._link_characters += len(" ".join(data.split()))
@@ -156,7 +181,8 @@ class _LineParser(HTMLParser):
     def _end_line(self) -> None:
         if self._parts and not self._effects["unseen"]:
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append(Line(text, min(self._link_characters, len(text)), max(self._tags, 1), self._block))
+                plain_characters = max(len(text) - self._link_characters, 0)
+                self.lines.append(Line(text, plain_characters, max(self._tags, 1), self._block))
             self._parts, self._link_characters, self._tags = [], 0, 0
 
 

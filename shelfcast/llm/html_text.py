@@ -2,27 +2,30 @@
 
 Each line's ratio is its plain text per tag. The ratios are smoothed with a Gaussian kernel and split into two clusters,
 and the runs of lines in the upper cluster are the content regions. The block that holds most of their text is the
-article. Taking that block whole keeps its headings, lists and one-word paragraphs, whose own ratios are low.
+article's body. The selection is rounded out to the edges of that block, which keeps its headings, lists and one-word
+paragraphs, whose own ratios are low.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.html_lines import HEADINGS, Block, Line, parse_lines
+from shelfcast.llm.html_lines import FURNITURE, HEADER, HEADINGS, Block, Line, Page, parse_page
 from shelfcast.llm.tasks import with_text_columns
 
 SIGMA = 1.0
 
-# Blocks that are a part of running text, and so never the article itself.
-_TEXT_BLOCKS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _PAGE_BLOCKS = frozenset({"", "html", "body"})
+_WRAPPERS = frozenset({"article", "div", "form", "section"})
+# Blocks that only arrange the running text of the block around them.
+_ARRANGEMENTS = frozenset("caption dl ol section table tbody td tfoot th thead tr ul".split())
 _MOSTLY_LINKS = 0.6
-_WRAPPER_SHARE = 0.8
+_WRAPPER_SHARE = 0.3
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -36,16 +39,25 @@ def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
 def main_text(html: str, kernel: np.ndarray) -> str:
     """The article of one page."""
-    lines, blocks = parse_lines(html)
-    is_furniture = _furniture(lines, blocks)
-    masses = np.array([len(line.text) - line.link_characters for line in lines]) * ~is_furniture
-    if not masses.any():
+    page = parse_page(html)
+    lines, eligible = page.lines, _eligible_lines(page)
+    headline = _headline(page, eligible)
+    eligible = _within_declared_article(lines, eligible, headline)
+    if not eligible:
         return ""
-    smoothed = smooth(masses / [line.tags for line in lines], kernel)
-    in_region = (smoothed >= cluster_threshold(smoothed)) & (masses > 0)
-    article = _article(lines, blocks, masses, in_region if in_region.any() else masses > 0)
-    inside = range(article.first_line, article.end_line)
-    return "\n".join(lines[at].text for at in inside if not is_furniture[at] and not _is_link_list(lines[at]))
+
+    ratios = np.zeros(len(lines))
+    ratios[eligible] = [lines[at].plain_characters / lines[at].tags for at in eligible]
+    smoothed = smooth(ratios, kernel)
+    threshold = cluster_threshold(smoothed[eligible])
+    in_region = (smoothed >= threshold).tolist()
+
+    body = _body(lines, eligible, in_region, headline)
+    parts = _article_parts(page, eligible, body, headline)
+    own = {at for at in eligible if _is_running_text(lines[at].block, parts)}
+    first, last = min(own), max(own)
+    # Any other block between the article's lines, such as a box or a caption, has to be dense by itself.
+    return "\n".join(lines[at].text for at in eligible if at in own or first < at < last and ratios[at] >= threshold)
 
 
 def gaussian_kernel(sigma: float) -> np.ndarray:
@@ -69,78 +81,108 @@ def cluster_threshold(values: np.ndarray) -> float:
     return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1))]
 
 
-def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
-    """Which lines the markup declares to be menus, adverts, comments and the like."""
-    paragraphs = np.cumsum([0, *(len(line.text) * (line.block.tag == "p") for line in lines)])
-    headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
+def _eligible_lines(page: Page) -> list[int]:
+    """The lines that are neither lists of links nor declared to be menus, adverts, comments and the like."""
+    lines = page.lines
+    prose = [0, *accumulate(line.plain_characters * (line.block.tag not in HEADINGS) for line in lines)]
+    top_headings = [0, *accumulate(line.block.tag == "h1" for line in lines)]
     hints: dict[Block | None, str] = {None: ""}
-    for block in blocks:
+    for block in page.blocks:
+        hint = block.hint
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar beside the article.
-        is_wrapper = (
-            block.hint
-            and block.tag in ("div", "form", "section", "article")
-            and headlines[block.end_line] > headlines[block.first_line]
-            and block.end_line - block.first_line > 2
-            and paragraphs[block.end_line] - paragraphs[block.first_line] > _WRAPPER_SHARE * paragraphs[-1]
-        )
-        inherited, own = hints[block.parent], "" if is_wrapper else block.hint
-        if own == "header" and block.parent.tag in _PAGE_BLOCKS and block.tag not in HEADINGS:
-            own = "furniture"
-        hints[block] = inherited if inherited == "furniture" else own or inherited
-    # Of a header within the content, only the headline belongs to the text.
-    spared = {"": True, "furniture": False}
-    return np.array([not spared.get(hints[line.block], line.block.tag in HEADINGS) for line in lines], bool)
-
-
-def _article(lines: list[Line], blocks: list[Block], masses: np.ndarray, in_region: np.ndarray) -> Block:
-    """The block with most region text directly in it, widened to take in its headline and its fellow sections.
+        if hint and block.tag in _WRAPPERS and block.total(top_headings) and block.end_line - block.first_line > 2:
+            hint = "" if block.total(prose) > _WRAPPER_SHARE * prose[-1] else hint
+        if hint == HEADER and block.parent.tag in _PAGE_BLOCKS and block.tag not in HEADINGS:
+            hint = FURNITURE
+        hints[block] = FURNITURE if hints[block.parent] == FURNITURE else hint or hints[block.parent]
+
+    def is_eligible(line: Line) -> bool:
+        if line.block.tag in HEADINGS:
+            return hints[line.block] != FURNITURE
+        # A paragraph with a single link is prose if it has any words of its own.
+        most_links = 0.98 if line.block.tag == "p" and line.tags <= 3 else _MOSTLY_LINKS
+        return not hints[line.block] and line.plain_characters > (1 - most_links) * len(line.text)
+
+    return [at for at, line in enumerate(lines) if is_eligible(line)]
+
+
+def _headline(page: Page, eligible: list[int]) -> Line | None:
+    """The longest heading that makes up much of the page's title, or else the longest top-level one."""
+    headings = [page.lines[at] for at in eligible if page.lines[at].block.tag in HEADINGS]
+    titled = [line for line in headings if line.text in page.title and 3 * len(line.text) > len(page.title)]
+    candidates = titled + [line for line in headings if line.block.tag == "h1"]
+    return max(candidates, key=lambda line: (line.block.article is not None, len(line.text)), default=None)
+
+
+def _within_declared_article(lines: list[Line], eligible: list[int], headline: Line | None) -> list[int]:
+    """Keep to the ``article`` element with the headline, if there is one. Articles nested in it are comments."""
+    if headline is None:
+        return [at for at in eligible if lines[at].block.article] or eligible
+    declared = [at for at in eligible if lines[at].block.article is headline.block.article]
+    return declared if headline.block.article else eligible
+
+
+def _body(lines: list[Line], eligible: list[int], in_region: list[bool], headline: Line | None) -> Block:
+    """The block with most region text directly in it. Text beside the headline, or right after it, counts for more.
 
     Comments and teasers each have a block of their own, so even many of them do not outweigh an article.
     """
-    containers: dict[Block | None, Block] = {}
-    declared: dict[Block | None, Block | None] = {None: None}
-    children: dict[Block | None, list[Block]] = {}
-    for block in blocks:
-        containers[block] = containers[block.parent] if block.tag in _TEXT_BLOCKS else block
-        declared[block] = block if block.tag == "article" else declared[block.parent]
-        children.setdefault(block.parent, []).append(block)
-
     votes: Counter[Block] = Counter()
-    for line, mass, dense in zip(lines, masses.tolist(), in_region.tolist(), strict=True):
-        votes[containers[line.block]] += mass if dense else mass / 2
-    headlines = np.cumsum([0, *(line.block.tag == "h1" and mass > 0 for line, mass in zip(lines, masses, strict=True))])
-    totals = np.cumsum([0, *masses])
-
-    def weight(block: Block) -> float:
-        whole = declared[block] or block
-        has_headline = whole.tag not in _PAGE_BLOCKS and headlines[whole.end_line] > headlines[whole.first_line]
-        return votes[block] * (4 if declared[block] else 1) * (4 if has_headline else 1)
-
-    article = outer = max(votes, key=weight)
-    if declared[article]:
-        return declared[article]
-    while (parent := outer.parent) is not None and headlines[outer.end_line] == headlines[outer.first_line]:
-        others = [child for child in children[parent] if child is not outer and totals[child.end_line] > totals[child.first_line]]
-        if not all(_continues(other, outer, lines) for other in others):
+    for at in eligible:
+        if in_region[at]:
+            votes[lines[at].block.container] += lines[at].plain_characters
+    if headline is not None:
+        home = headline.block.container
+        after = [at for at in eligible if at >= headline.block.end_line and lines[at].block.tag not in HEADINGS]
+        beside = [lines[at].plain_characters for at in after if lines[at].block.container is home]
+        following = next((lines[at].block.container for at in after if in_region[at]), home)
+        votes[following] *= 1 if len(beside) > 1 else 2
+        votes[home] = headline.plain_characters + sum(beside) * (8 if len(beside) > 1 else 3)
+    return max(votes, key=votes.get)
+
+
+def _article_parts(page: Page, eligible: list[int], body: Block, headline: Line | None) -> set[Block]:
+    """The blocks whose own text is the article's: the body, its fellow sections, and what joins it to its headline."""
+    if body.article not in (None, body):
+        return {block for block in page.blocks if block.article is body.article}
+    marks = np.zeros(len(page.lines) + 1, int)
+    marks[1:][eligible] = 1
+    counts, children = np.cumsum(marks), defaultdict(list)
+    for block in page.blocks:
+        if block.total(counts):
+            children[block.parent].append(block)
+
+    parts, outer = {body}, body
+    while outer.parent is not None and outer is not body.article and not (headline and outer.holds(headline.block)):
+        siblings = [block for block in children[outer.parent] if block is not outer]
+        parts.update(_with_descendants([block for block in siblings if _is_fellow_section(block, outer)], children))
+        outer = outer.parent
+        if outer.tag not in _PAGE_BLOCKS | _ARRANGEMENTS and any(block.container is outer for block in siblings):
+            parts.add(outer)
+        if siblings:
             break
-        article, outer = parent if others else article, parent
-    return article
+    if headline and 0 <= counts[min(part.first_line for part in parts)] - counts[headline.block.end_line] <= 2:
+        parts.add(headline.block)
+    return parts | {headline.block} if headline and body.holds(headline.block) else parts
+
+
+def _is_fellow_section(block: Block, body: Block) -> bool:
+    is_alike = (block.tag, block.classes) == (body.tag, body.classes)
+    return is_alike and (block.tag == "section" or block.tag == "div" and bool(block.classes))
 
 
-def _continues(other: Block, body: Block, lines: list[Line]) -> bool:
-    """Whether a sibling of the article's ``body`` is its headline, a loose paragraph, or another section of it."""
-    is_headline = other.end_line <= body.first_line and lines[other.first_line].block.tag == "h1"
-    is_alike = (other.tag, other.classes) == (body.tag, body.classes) and other.tag != "td"
-    is_paragraph = other.tag in _TEXT_BLOCKS and other.parent.tag not in _PAGE_BLOCKS
-    if other.parent.tag in _PAGE_BLOCKS:
-        return other.tag == "h1" or is_alike and (other.tag == "section" or bool(other.classes))
-    return is_headline or is_alike or is_paragraph
+def _with_descendants(blocks: list[Block], children: dict[Block, list[Block]]) -> list[Block]:
+    found = list(blocks)
+    for parent in found:
+        found += children.get(parent, ())
+    return found
 
 
-def _is_link_list(line: Line) -> bool:
-    """Whether a line is navigation. A linked heading is not, nor is a paragraph with any words of its own."""
-    least_share = 0.98 if line.block.tag == "p" and line.tags <= 3 else _MOSTLY_LINKS
-    return line.block.tag not in HEADINGS and line.link_characters >= least_share * len(line.text)
+def _is_running_text(block: Block, parts: set[Block]) -> bool:
+    """Whether only paragraphs, lists and tables lie between ``block`` and one of the article's ``parts``."""
+    while block not in parts and (block.container is not block or block.tag in _ARRANGEMENTS):
+        block = block.parent
+    return block in parts
 
 
 def _main_texts(kernel: np.ndarray, pages: pa.Array) -> dict:
