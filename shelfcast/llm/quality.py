@@ -11,73 +11,92 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfcast.llm.arrays import lists, owners, sums
+from shelfcast.llm.arrays import bounds_of, lists, owners, ranges, sums
 from shelfcast.llm.characters import mixed
 from shelfcast.llm.groups import bounded_sample
 from shelfcast.llm.quality_signals import LABELLERS, TextProfiles
-from shelfcast.llm.tasks import Batches, map_batches, text_slices, where_text, whole_text, with_text_columns
+from shelfcast.llm.tasks import where_text, with_text_columns
 from shelfcast.llm.weak_labels import LabelModel, logistic
 
 TRAINING_ROWS = 10_000
-BUCKETS = 1 << 16
+BUCKETS = 1 << 15
 GOOD_FROM = 0.5
 
 _PLACE_VALUES = 3 ** np.arange(len(LABELLERS))
-# A signal has one feature for each of these levels that it reaches.
-_LEVELS = np.array([0.01, 0.02, 0.04, 0.06, 0.08, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.7, 0.8])
-_LEAST_DOUBT = 0.001
-_PENALTY = 0.3
-_EXAMPLES_PER_TASK = 2500
+# A signal has one feature for each of these levels that it reaches. All reach the first, which serves as intercept.
+_LEVELS = np.array([0, 0.01, 0.02, 0.04, 0.06, 0.08, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.7, 0.8])
+_STEPS = 1000
+_BATCH_ROWS = 64
+_LEARNING_RATE = 0.5
+
+
+@dataclass(frozen=True)
+class HashedFeatures:
+    """A sparse matrix: row ``i`` has the ``values`` in the ``buckets`` from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    buckets: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, profiles: TextProfiles) -> HashedFeatures:
+        """The levels that each text's signals reach, and its words, which together have length 1."""
+        word_rows = owners(profiles.word_bounds)
+        word_values = np.sqrt(profiles.word_counts / sums(profiles.word_counts, profiles.word_bounds)[word_rows])
+        level_rows, levels = np.nonzero((profiles.signals[:, :, None] >= _LEVELS).reshape(len(profiles.signals), -1))
+        rows = np.concatenate([word_rows, level_rows])
+        buckets = np.concatenate([profiles.words, mixed(levels.astype(np.uint64)).view(np.int64)]) % BUCKETS
+        order = np.argsort(rows, kind="stable")
+        values = np.concatenate([word_values, np.ones(len(levels))])
+        return cls(buckets[order].astype(np.int16), values[order].astype(np.float32), bounds_of(np.bincount(rows)))
+
+    def take(self, rows: np.ndarray) -> HashedFeatures:
+        """Only these rows, in this order."""
+        sizes = self.bounds[rows + 1] - self.bounds[rows]
+        entries = ranges(self.bounds[rows], sizes)
+        return HashedFeatures(self.buckets[entries], self.values[entries], bounds_of(sizes))
+
+    def chances(self, weights: np.ndarray) -> np.ndarray:
+        """What a logistic regression with these ``weights`` predicts for each row."""
+        return logistic(sums(weights[self.buckets] * self.values, self.bounds))
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The label model, and the linear scorer that was trained on its posteriors."""
+    """The label model, and the weights of the linear scorer that was trained on its posteriors."""
 
     label_model: LabelModel
     weights: np.ndarray
-    intercept: float
 
     @classmethod
     def fit(cls, docs: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 42) -> QualityClassifier:
         """Learn from the ``text`` of ``docs`` alone.
 
         The label model counts all distinct texts. The scorer is fitted on at most ``training_rows`` documents, drawn
-        by ``doc_id``. An empty table gives a classifier that accepts every text with a letter.
+        by ``doc_id``. An empty table gives a classifier that scores every text with a letter at one half.
         """
         label_model = fit_label_model(docs)
-        sample = bounded_sample(docs, "doc_id", training_rows, seed).select(whole_text("text"))
-        size = sample.count()
-        if not size:
-            return cls(label_model, np.zeros(BUCKETS), np.log(1 / _LEAST_DOUBT))
-        sample = sample.repartition(size // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("text")
-        learner = LogisticRegression(weightCol="weight", regParam=_PENALTY / size, standardization=False, tol=1e-4)
-        fitted = learner.fit(_examples(sample, label_model))
-        return cls(label_model, fitted.coefficients.toArray(), fitted.intercept)
+        sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", training_rows, seed)
+        schema = "good double, buckets array<short>, values array<float>"
+        examples = with_text_columns(sample, "text", _examples, label_model, schema)
+        examples = examples.select(F.xxhash64("text").alias("order"), "good", "buckets", "values").toArrow()
+        return cls(label_model, _fit_weights(examples.sort_by("order"), seed))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``quality_score``, the chance that the whole ``text`` is good prose.
 
         A text that is null or has no letter scores 0. Each row is scored on its own, so copies score alike.
         """
-        return with_text_columns(docs, "text", QualityClassifier._scores, self, "quality_score double")
+        return with_text_columns(docs, "text", _scores, self.weights, "quality_score double")
 
     def accepted(self, docs: DataFrame, least_score: float = GOOD_FROM) -> DataFrame:
         """The rows that score at least ``least_score``, with their columns unchanged."""
         return where_text(docs, self.score, F.col("quality_score") >= least_score)
 
-    def _scores(self, texts: pa.Array) -> dict:
-        profiles = TextProfiles.of(texts)
-        text, bucket, value = _features(profiles)
-        log_odds = self.intercept + np.bincount(text, self.weights[bucket] * value, minlength=len(texts))
-        return {"quality_score": logistic(log_odds) * profiles.has_letters}
-
 
 def fit_label_model(docs: DataFrame) -> LabelModel:
     """Estimate the labellers' accuracies on all texts. A much copied text counts once, so that it cannot sway them.
@@ -94,42 +113,32 @@ def _vote_patterns(place_values: np.ndarray, texts: pa.Array) -> dict:
     return {"pattern": TextProfiles.of(texts).votes() @ place_values}
 
 
-def _features(profiles: TextProfiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, bucket and value of each feature. The words of a text together have length 1."""
-    word_texts = owners(profiles.word_bounds)
-    word_values = np.sqrt(profiles.word_counts / sums(profiles.word_counts, profiles.word_bounds)[word_texts])
-    level_texts, levels = np.nonzero((profiles.signals[:, :, None] >= _LEVELS).reshape(len(profiles.signals), -1))
-    level_buckets = (mixed(levels.astype(np.uint64) + 1) % BUCKETS).astype(np.int64)
-    return (
-        np.concatenate([word_texts, level_texts]),
-        np.concatenate([profiles.words % BUCKETS, level_buckets]),
-        np.concatenate([word_values, np.ones(len(levels))]),
-    )
-
-
-def _examples(texts: DataFrame, label_model: LabelModel) -> DataFrame:
-    """Each text once as good and once as bad, weighted by its posterior."""
-
-    def describe(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            profiles = TextProfiles.of(batch["text"])
-            good = label_model.chance_of_good(profiles.votes()).clip(_LEAST_DOUBT, 1 - _LEAST_DOUBT)
-            features = _sparse_vectors(*_features(profiles), len(batch))
-            for label, weight in ((0.0, 1 - good), (1.0, good)):
-                yield pa.record_batch({"label": np.full(len(batch), label), "weight": weight, "features": features})
-
-    schema = T.StructType.fromDDL("label double, weight double").add("features", VectorUDT())
-    return map_batches(texts, describe, schema)
-
-
-def _sparse_vectors(text: np.ndarray, bucket: np.ndarray, value: np.ndarray, count: int) -> pa.Array:
-    """MLlib's sparse vectors in their Arrow layout. Features that share a bucket are added up."""
-    cells, places = np.unique(text * BUCKETS + bucket, return_inverse=True)
-    bounds = np.searchsorted(cells, np.arange(count + 1) * BUCKETS)
-    layout = {
-        "type": np.zeros(count, np.int8),
-        "size": np.full(count, BUCKETS, np.int32),
-        "indices": lists((cells % BUCKETS).astype(np.int32), bounds),
-        "values": lists(np.bincount(places, value).astype(np.float64), bounds),
+def _examples(label_model: LabelModel, texts: pa.Array) -> dict:
+    profiles = TextProfiles.of(texts)
+    features = HashedFeatures.of(profiles)
+    return {
+        "good": label_model.chance_of_good(profiles.votes()),
+        "buckets": lists(features.buckets, features.bounds),
+        "values": lists(features.values, features.bounds),
     }
-    return pa.record_batch(layout).to_struct_array()
+
+
+def _scores(weights: np.ndarray, texts: pa.Array) -> dict:
+    profiles = TextProfiles.of(texts)
+    return {"quality_score": HashedFeatures.of(profiles).chances(weights) * profiles.has_letters}
+
+
+def _fit_weights(examples: pa.Table, seed: int) -> np.ndarray:
+    """Stochastic gradient descent on the cross-entropy with the posterior labels."""
+    weights, random = np.zeros(BUCKETS), np.random.default_rng(seed)
+    if not len(examples):
+        return weights
+    buckets, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("buckets", "values"))
+    features = HashedFeatures(buckets, values, bounds_of(pc.list_value_length(examples["buckets"]).to_numpy()))
+    good = examples["good"].to_numpy()
+    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS) / _BATCH_ROWS:
+        rows = random.integers(len(good), size=_BATCH_ROWS)
+        batch = features.take(rows)
+        errors = np.repeat(batch.chances(weights) - good[rows], np.diff(batch.bounds))
+        weights -= rate * np.bincount(batch.buckets, errors * batch.values, minlength=BUCKETS)
+    return weights
