@@ -21,7 +21,7 @@ HISTORY_BITS = SYMBOL_BITS * (ORDER - 1)
 
 _BUCKET_BITS = 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# How many observations the estimate of the next lower order is worth, and the number of letters that the lowest assumes.
+# How many observations the next lower order's estimate is worth, and the number of letters that the lowest assumes.
 _BACKOFF_WEIGHT = 4.0
 _ALPHABET = 64
 _HIGHEST_COST = 12.0

@@ -20,7 +20,7 @@ _EDGES_AT_ONCE = 1_000_000
 
 
 def with_component_minimum(nodes: DataFrame, links: DataFrame, value: str, result: str) -> DataFrame:
-    """Give each ``node`` the column ``result``: the least ``value`` among the nodes that it reaches, itself included."""
+    """Give each ``node`` the column ``result``: the least ``value`` of the nodes that it reaches, itself included."""
     rooted = nodes.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = summarize_groups(rooted, ["root"], "node", F.min(value).alias(result))
     return join_groups(rooted, least, ["root"], "node").drop("root")

@@ -54,10 +54,11 @@ _SEPARATORS = ".-_*~/·\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOIN
 # The channel: minus the log of the chance of each event.
 _COST_OF_IMITATION = 1.5
 _COST_OF_FOREIGN_LETTER = 5.0
-_COST_OF_SIGN_BESIDE_LETTER = 2.5
+_COST_OF_SIGN_IN_WORD = 2.0
+_COST_OF_SIGN_BESIDE_LETTER = 1.0
 _COST_OF_SEPARATOR = 1.0
 _COST_OF_STRETCHING = 0.7
-_COST_OF_DOUBLING = 7.0
+_COST_OF_DOUBLING = 6.0
 
 _NOTHING = 0
 # A longer run without a break is decoded in consecutive spans of this length.
@@ -66,7 +67,7 @@ _SPANS_AT_ONCE = 4096
 
 
 def with_restored_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Add or replace ``restored_text``: the whole ``text`` in lower case, disguises undone. Null gives the empty text."""
+    """Add or replace ``restored_text``: the whole ``text`` in lower case, disguises undone. Null counts as empty."""
     return with_text_columns(docs, "text", _restored_texts, model, "restored_text string")
 
 
@@ -105,15 +106,17 @@ class Lattice:
         letters = traits_of(codes) & (LETTER | MARK) != 0
         separators = np.isin(codes, code_points(f" {_SEPARATORS}"))
         letters_beside = shifted(letters, 1).astype(int) + shifted(letters, -1)
-        options = [(np.arange(len(codes)), codes, (~letters & ~separators) * letters_beside * _COST_OF_SIGN_BESIDE_LETTER)]
+        as_written = (~letters & ~separators) * (_COST_OF_SIGN_IN_WORD + letters_beside * _COST_OF_SIGN_BESIDE_LETTER)
+        options = [(np.arange(len(codes)), codes, as_written)]
 
         def offer(where: np.ndarray, reading: int, cost: float) -> None:
             positions = np.flatnonzero(where)
             options.append((positions, np.full(len(positions), reading, np.uint32), np.full(len(positions), cost)))
 
         for written, imitated in IMITATIONS.items():
+            cost = _COST_OF_FOREIGN_LETTER if written.isalpha() else _COST_OF_IMITATION
             for letter in imitated:
-                offer(codes == ord(written), ord(letter), _COST_OF_FOREIGN_LETTER if written.isalpha() else _COST_OF_IMITATION)
+                offer(codes == ord(written), ord(letter), cost)
         separators[span_bounds[1:] - 1] = False
         repeats = (codes == shifted(codes, 1)) & (codes != ord(" "))
         stretched = repeats & (shifted(repeats, 1) | shifted(repeats, -1))
@@ -169,6 +172,9 @@ def _ambiguous_spans(text: Characters) -> tuple[np.ndarray, np.ndarray]:
     in_word |= among(_NOT_LAST) & shifted(in_word, -1)
     lone = (in_word | among(_NOT_LAST)) & ~shifted(in_word, 1) & ~shifted(in_word, -1)
     gaps = among(_SEPARATORS) & shifted(in_word, 1) & shifted(in_word, -1)
+    masked = text.codes == ord("*")
+    masked &= shifted(masked, -1) & shifted(letters, 1) & shifted(letters, -2)
+    gaps |= masked | shifted(masked, 1)
     gaps |= (text.codes == ord(" ")) & shifted(lone, 1) & shifted(lone, -1)
     in_span = in_word | gaps | shifted(gaps, 1) | shifted(gaps, -1)
     ambiguous = in_span & (gaps | among("".join(IMITATIONS)) | (text.codes == shifted(text.codes, 1)))

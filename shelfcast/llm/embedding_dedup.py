@@ -49,7 +49,8 @@ def embedding_near_duplicates(
     """
     rows = vectors.select("vec_id", *_COPIES)
     comparable = rows.where(F.col("label").isNotNull() & is_usable("embedding"))
-    groups = summarize_groups(comparable, _COPIES, "vec_id", F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    summaries = F.min("vec_id").alias("first"), F.count("*").alias("copies")
+    groups = summarize_groups(comparable, _COPIES, "vec_id", *summaries)
     groups = materialize(groups.withColumn("node", F.monotonically_increasing_id()))
 
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(groups))
@@ -140,7 +141,7 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _tiles(groups: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFrame:
-    """One row per ``tile``, with its vectors and their extent on the first axis. A ``family`` is a label and a width."""
+    """One row per ``tile``, with its vectors and their extent on the first axis. A ``family`` is a label and width."""
 
     def project(batches: Batches) -> Batches:
         for batch in batches:

@@ -53,8 +53,8 @@ def sampled_segmentations(spark: SparkSession, input_dir: str, tokenizer_dir: st
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's quality with a classifier that is learned from the documents themselves."""
     docs = _documents(spark, input_dir)
-    score = F.col("quality_score")
-    return QualityClassifier.fit(docs).score(docs).select("doc_id", score.alias("score"), (score >= GOOD_FROM).alias("kept"))
+    scored = QualityClassifier.fit(docs).score(docs).select("doc_id", F.col("quality_score").alias("score"))
+    return scored.withColumn("kept", F.col("score") >= GOOD_FROM)
 
 
 def embedding_components(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,10 +71,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for toxicity, having learned from the labels of those that are not held out."""
     docs = _documents(spark, input_dir)
     scorer = ToxicityScorer.fit(docs, read_table(spark, input_dir, "labels").where(~is_held_out()))
-    score = F.col("toxicity")
-    return scorer.score(docs).select(
-        "doc_id", is_held_out().alias("held_out"), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted")
-    )
+    scored = scorer.score(docs).select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the quarter whose labels are never learned from, so that models can be judged on it."""
+    """Whether a ``doc_id`` is in the quarter that no label is learned from, so that models can be judged on it."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 

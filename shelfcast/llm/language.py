@@ -49,7 +49,7 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, penalty: float = 12.0) -> LanguageIdentifier:
-        """Count the n-grams of every ``text`` that has a ``lang``. A language with no letters in its texts is left out."""
+        """Count the n-grams of every ``text`` that has a ``lang``. A language without any letter is left out."""
         labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text("text"))
         if labelled.select("lang").distinct().count() > MOST_LANGUAGES:
             raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
@@ -74,7 +74,9 @@ class LanguageIdentifier:
         """
         return with_text_columns(docs, "text", LanguageIdentifier._identify, self, _RESULT)
 
-    def accepted(self, docs: DataFrame, wanted: Collection[str] | None = None, least_familiarity: float = 0.5) -> DataFrame:
+    def accepted(
+        self, docs: DataFrame, wanted: Collection[str] | None = None, least_familiarity: float = 0.5
+    ) -> DataFrame:
         """The rows that are mainly in a learned language, or in one of ``wanted``, with their columns unchanged.
 
         If no language was learned and none is asked for, nothing speaks against a text but that it has no letter.
@@ -91,7 +93,8 @@ class LanguageIdentifier:
         shares = select_languages(evidence, bounds, self.penalty)
         everyone, first = np.arange(len(texts)), shares.argmax(axis=0)
 
-        own_windows = _responsibilities(_relative(evidence), shares, bounds)[first[owners(bounds)], np.arange(bounds[-1])]
+        responsibilities = _responsibilities(_relative(evidence), shares, bounds)
+        own_windows = responsibilities[first[owners(bounds)], np.arange(bounds[-1])]
         rivals = _relative(np.add.reduceat(evidence * own_windows, bounds[:-1], axis=1))
         certainty = rivals[first, everyone] / rivals.sum(axis=0)
         familiarity = known * np.add.reduceat(evidence.max(axis=0) > 0, bounds[:-1], dtype=float) / np.diff(bounds)

@@ -92,7 +92,7 @@ class VectorIndex:
         usable = usable.where(F.array_size("embedding") == width)
         sample = bounded_sample(usable, "vec_id", settings.sample_rows, settings.seed).toArrow().sort_by("vec_id")
         points = as_matrix(sample["embedding"]) if total else np.empty((0, 0))
-        leaf_rows = max(min(_LEAST_SAMPLE_PER_LEAF, settings.leaf_rows), settings.leaf_rows * len(sample) // max(total, 1))
+        leaf_rows = max(_LEAST_SAMPLE_PER_LEAF, settings.leaf_rows * len(sample) // max(total, 1))
         fitted = KMeansTree.fit(points, settings.branching, leaf_rows, settings.seed)
         tree = vectors.sparkSession.sparkContext.broadcast(fitted)
 

@@ -89,7 +89,7 @@ class Lattice:
         word_starts = _word_starts(content, bounds, trie)
         words, places = distinct(byte_strings(content, word_starts))
         spelt, word_bounds = flat_bytes(words)
-        # With the longest words first, the nodes that have equally many bytes left are adjacent, and so are handled at once.
+        # With the longest words first, the nodes with equally many bytes left are adjacent, and are handled at once.
         order = np.argsort(-np.diff(word_bounds), kind="stable")
         sizes, ends = np.diff(word_bounds)[order], word_bounds[1:][order]
         layers = bounds_of(np.cumsum(np.bincount(sizes, minlength=1)[::-1])[::-1])

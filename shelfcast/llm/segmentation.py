@@ -149,8 +149,7 @@ class _Search:
         log_before = log_after[forks] - log_chances[forks]
         values = log_before + np.log(-np.expm1(log_chances[forks]) / self.random.standard_exponential(len(forks)))
         # A branch behind that many better ones can never come to the top of the agenda.
-        best = np.argpartition(values, -still_wanted)[-still_wanted:] if len(forks) > still_wanted else range(len(forks))
-        for place in best:
+        for place in np.argpartition(values, -min(still_wanted, len(forks)))[-still_wanted:]:
             depth = len(branch.prefix) + forks[place]
             self._add(branch, values[place], path[:depth], log_before[place], (int(path[depth]),))
 

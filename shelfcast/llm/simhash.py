@@ -135,7 +135,7 @@ def _grouped_documents(docs: DataFrame, shingle_words: int, max_distance: int) -
 
 
 def _once_each(docs: DataFrame) -> DataFrame:
-    """Spark applies a limit on a row number inside each task first, so a much repeated row is shuffled once per task."""
+    """Spark applies a limit on a row number inside each task first, so a repeated row is shuffled once per task."""
     place = unused_name(docs, "place")
     numbered = docs.withColumn(place, F.to_json(F.struct("*"))).withColumn(
         place, F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(place))

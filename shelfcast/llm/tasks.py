@@ -76,7 +76,7 @@ def with_text_columns(
 
 
 def where_text(docs: DataFrame, describe: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
-    """The rows that meet a ``condition`` on what ``describe`` says of their ``text``. No column of theirs is replaced."""
+    """The rows that meet a ``condition`` on what ``describe`` says of their ``text``, with their own columns."""
     return describe(docs.select("text", F.struct("*").alias("original"))).where(condition).select("original.*")
 
 

@@ -7,7 +7,9 @@ the stems in its restored words, and a logistic regression turns evidence and le
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, owners, ranges, sums
+from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, sums
 from shelfcast.llm.character_model import CharacterModel
 from shelfcast.llm.characters import Characters
 from shelfcast.llm.deobfuscation import restore
@@ -24,6 +26,8 @@ from shelfcast.llm.tasks import with_text_columns
 from shelfcast.llm.weak_labels import logistic
 from shelfcast.sources.scratch import materialize
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 TRAINING_ROWS = 20_000
 
 # A stem is the start of a word, of one of these lengths. One that ends in a space is a whole word.
@@ -97,7 +101,9 @@ class ToxicityScorer:
     coefficients: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 42) -> ToxicityScorer:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 42
+    ) -> ToxicityScorer:
         """Learn spelling from every ``text`` of ``docs``, and toxicity from at most ``training_rows`` of ``labels``.
 
         ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either are ignored, and an id that is
@@ -107,7 +113,8 @@ class ToxicityScorer:
         known = labels.dropna(subset=["doc_id", "toxic"]).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         known = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
         sample = F.broadcast(bounded_sample(known, "doc_id", training_rows, seed))
-        texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+        texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         worded = with_text_columns(texts, "text", _distinct_words, spelling, "words string")
         # Copies are one example, or the words of a much copied text would all look significant.
         examples = materialize(worded.groupBy("words").agg(F.max("toxic").alias("toxic")))
@@ -203,12 +210,13 @@ def _significant_stems(examples: DataFrame, expected_share: float) -> pa.Array:
     return pa.array([row.stem for row in best.collect()], pa.string())
 
 
-def _significance(in_toxic, in_clean, expected_share: float, log):
+def _significance(in_toxic: Counts, in_clean: Counts, expected_share: float, log: Callable[[Counts], Counts]) -> Counts:
     """The log likelihood ratio of a stem's own share of toxic occurrences against the expected one."""
-    total = in_toxic + in_clean + 1e-9
-    return in_toxic * log((in_toxic + 1e-9) / total / expected_share) + in_clean * log(
-        (in_clean + 1e-9) / total / (1 - expected_share)
-    )
+
+    def surprise(seen: Counts, share: float) -> Counts:
+        return seen * log((seen + 1e-9) / ((in_toxic + in_clean) * share))
+
+    return surprise(in_toxic, expected_share) + surprise(in_clean, 1 - expected_share)
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ class LabelModel:
             good = model.chance_of_good(patterns)
             members = np.stack([1 - good, good]) * counts
             sizes = members.sum(axis=1)
-            votes = np.einsum("tp,plv->tlv", members, cast) + prior * (_PRIOR_TEXTS + _PRIOR_SHARE * sizes)[:, None, None]
+            votes = np.einsum("tp,plv->tlv", members, cast)
+            votes += prior * (_PRIOR_TEXTS + _PRIOR_SHARE * sizes)[:, None, None]
             shares = sizes + _PRIOR_TEXTS * _PRIOR_CLASS_SHARES
             earlier, model = model, cls(votes / votes.sum(axis=2, keepdims=True), shares / shares.sum())
             if np.abs(model.chances - earlier.chances).max() < _TOLERANCE:
