@@ -3,4 +3,4 @@
 from shelfcast.settings import Horizon, SearchBudget, Settings, TreeSettings
 
 __all__ = ["Horizon", "SearchBudget", "Settings", "TreeSettings"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import plans
 from shelfcast.session import build_session
-from shelfcast.settings import DEFAULTS, Horizon, Settings
+from shelfcast.settings import DEFAULTS, PRUNING_RULES, Horizon, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.streaming import jobs as streaming_jobs
 
 Job = Callable[..., DataFrame]
 
+_TREE_OPTIONS = ("trees", "learning_rate", "rows_per_task")
+
 
 def available_jobs() -> dict[str, Job]:
     """All jobs by name: the public functions of the job modules that take a session and an input folder."""
@@ -55,6 +57,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     option("--active-year", type=int, help="count only this year's active quarter")
     option("--row-limit", type=int, default=DEFAULTS.row_limit, help="drop zero forecasts above this many rows")
     option("--trials", type=int, default=DEFAULTS.search.trials, help="number of tree settings to try")
+    option("--pruning", choices=PRUNING_RULES, default=DEFAULTS.search.pruning, help="when trials are compared")
+    option("--trees", type=int, default=DEFAULTS.trees.trees, help="number of trees, for the jobs that do not search")
+    option("--learning-rate", type=float, default=DEFAULTS.trees.learning_rate, help="weight of each of those trees")
+    option("--rows-per-task", type=int, default=DEFAULTS.trees.rows_per_task, help="training rows in a task of a fit")
+    option("--label-horizons", type=int, default=DEFAULTS.sale_chance_horizons, help="past horizons for sale chances")
+    option("--origin", type=date.fromisoformat, action="append", default=[], help="a Monday of the operating cycle")
     option("--seed", type=int, default=DEFAULTS.seed, help="fixes every random choice")
     option("--poll-interval", help="keep a stream running, looking for new files this often, such as '5 minutes'")
     options = parser.parse_args(arguments)
@@ -94,7 +102,10 @@ def _settings(options: argparse.Namespace) -> Settings:
         active_year=options.active_year,
         row_limit=options.row_limit,
         seed=options.seed,
-        search=replace(DEFAULTS.search, trials=options.trials),
+        search=replace(DEFAULTS.search, trials=options.trials, pruning=options.pruning),
+        trees=replace(DEFAULTS.trees, **{name: getattr(options, name) for name in _TREE_OPTIONS}),
+        sale_chance_horizons=options.label_horizons,
+        cycle_origins=tuple(options.origin),
         feed_poll_interval=options.poll_interval,
         table_files=dict(options.table),
     )

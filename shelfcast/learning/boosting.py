@@ -6,7 +6,8 @@ sells one unit a week nor one that sells a thousand. The trees therefore predict
 while the steps are in proportion to each series.
 
 MLlib can neither continue a fit nor wait for a validation error to improve again. So an ensemble grows by fitting
-further trees to what the earlier ones left over, and early stopping and pruning never fit a tree twice.
+further trees to what the earlier ones left over. The rows are partitioned once and carry that ``leftover`` as a column,
+so an instalment shuffles nothing and never scores a tree of the instalments before the last.
 
 One thing stands in the way of that: MLlib opens every fit with a least-squares tree at full weight, which would spoil
 the work so far. That tree is made to predict 0, and dropped. The labels are scaled down until it finds no split worth
@@ -17,8 +18,8 @@ measure affects them.
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,71 +30,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.settings import TreeSettings
-from shelfcast.sources.scratch import enable_checkpoints, materialize
-
-# A split has to explain about as much as this many rows' variance; less is what chance alone would offer.
-MIN_SPLIT_EVIDENCE = 16.0
+from shelfcast.sources.scratch import Checkpoint
 
 _WEIGHT_STEP = 1 / 16
 _LABEL_SCALE = 2.0**-100
-_MOST_ROWS_PER_TASK = 2_000_000
-_ROWS_WORTH_A_TASK = 4_000
+# The most that the opening tree may predict, as a correction, and still count as predicting 0.
+_OPENING_TOLERANCE = 1e-6
 
 
-class Examples:
-    """Rows to fit or validate on, computed once for all the fits that read them.
+class Examples(Checkpoint):
+    """Checkpointed rows to fit or validate on, with their ``features``, ``level`` and ``leftover``.
 
-    Args:
-        rows: With a ``level``, the true correction as ``label``, and a random ``draw`` that puts them in order.
-        features: The columns that the trees may split on.
+    The one row with a level of 0 is the counterweight. It is no example, and ``rows`` leaves it out.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
-        stored = materialize(rows)
-        self.rows = stored.withColumn("features", as_vector(features))
-        self.count, self.mean_level = stored.agg(F.count("*"), F.avg("level")).first()
-        self._feature_count = len(features)
-        self._lock = threading.Lock()
+    def __init__(self, rows: DataFrame) -> None:
+        super().__init__(rows)
+        self.rows = self.stored.where(F.col("level") > 0)
+        weighted = _weight() * F.col("leftover")
+        totals = F.count("*"), F.avg("level"), F.sum(weighted), F.sum(F.abs(weighted)) / F.sum(_weight())
+        self.count, self.mean_level, self._weighted_sum, self.mean_leftover = self.rows.agg(*totals).first()
 
-    def left_over_by(self, trees: GBTRegressionModel | None) -> DataFrame:
-        """The input of a fit that continues ``trees``. Fits that start from nothing all share one."""
-        if trees is not None:
-            return self._prepare_fit(trees)
-        with self._lock:
-            return self._first_fit
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], tasks: int) -> Examples:
+        """Deal ``rows`` to ``tasks`` partitions.
 
-    @cached_property
-    def _first_fit(self) -> DataFrame:
-        return self._prepare_fit(None)
-
-    def _prepare_fit(self, trees: GBTRegressionModel | None) -> DataFrame:
-        # Weights in whole steps add up exactly, so the trees do not depend on the order in which tasks finish.
-        leftovers = with_correction(self.rows, trees).select(
-            "draw",
-            "features",
-            (F.ceil(F.col("level") / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
-            ((F.col("label") - F.col("correction")) * _LABEL_SCALE).alias("label"),
-        )
-        counterweight = leftovers.agg(
-            F.lit(None).alias("draw"),
-            array_to_vector(F.array_repeat(F.lit(0.0), self._feature_count)).alias("features"),
-            F.lit(_WEIGHT_STEP).alias("weight"),
-            (-F.sum(F.col("weight") * F.col("label")) / _WEIGHT_STEP).alias("label"),
-        )
-        dealt = leftovers.unionByName(counterweight).repartition(self._partition_count(), "draw")
-        # Without a checkpoint, the whole plan and the earlier trees would travel with every task of the fit.
-        enable_checkpoints(dealt.sparkSession)
-        return dealt.sortWithinPartitions("draw").drop("draw").checkpoint()
+        They have a ``level``, the true correction as ``leftover``, and a random ``draw`` that puts them in order. MLlib
+        samples per partition to place its bins, so that order is what gives the same model from the same data anywhere.
+        """
+        zeros = (F.lit(0.0).alias(name) for name in dict.fromkeys([*features, "level", "leftover"]))
+        counterweight = rows.sparkSession.range(1, numPartitions=1).select(*zeros)
+        dealt = rows.unionByName(counterweight, allowMissingColumns=True).repartition(tasks, "draw")
+        assembled = dealt.sortWithinPartitions("draw").withColumn("features", as_vector(features))
+        return cls(assembled.drop("draw", *(name for name in features if name != "level")))
 
-    def _partition_count(self) -> int:
-        """How many tasks share a fit.
+    def after(self, trees: Ensemble) -> Examples:
+        """New examples with what ``trees`` leave over of these. The rows stay where they are."""
+        corrected = with_correction(self.stored, trees.model)
+        return Examples(corrected.withColumn("leftover", F.col("leftover") - F.col("correction")).drop("correction"))
 
-        Each task adds a fixed cost to every level of every tree, which balances its share of the rows at a square
-        root. The cluster's size is left out on purpose: MLlib samples per partition to place its bins, and the same
-        data should give the same model anywhere.
-        """
-        balanced = math.sqrt(self.count / _ROWS_WORTH_A_TASK)
-        return math.ceil(max(1, balanced, self.count / _MOST_ROWS_PER_TASK))
+    def for_learner(self) -> DataFrame:
+        """The ``features``, ``weight`` and scaled ``label`` that MLlib is given."""
+        label = F.when(F.col("level") > 0, F.col("leftover")).otherwise(-self._weighted_sum / _WEIGHT_STEP)
+        return self.stored.select("features", _weight().alias("weight"), (label * _LABEL_SCALE).alias("label"))
 
 
 class Ensemble:
@@ -107,18 +86,20 @@ class Ensemble:
     def __len__(self) -> int:
         return len(self._trees)
 
+    def __getitem__(self, rounds: slice) -> Ensemble:
+        return Ensemble(self.settings, self._seed, self._trees[rounds])
+
     @cached_property
     def model(self) -> GBTRegressionModel | None:
         """All trees as one ordinary MLlib model, or None if there are none."""
         return _JoinedTrees.of(self._trees, self.settings.learning_rate) if self._trees else None
 
-    def first(self, count: int) -> Ensemble:
-        """The ensemble as it was after ``count`` rounds."""
-        return Ensemble(self.settings, self._seed, self._trees[:count])
+    def grow(self, leftovers: Examples, rounds: int) -> Ensemble:
+        """The ensemble with ``rounds`` more trees, fitted to what its trees so far have left over.
 
-    def grow(self, train: Examples, rounds: int) -> Ensemble:
-        """The ensemble with ``rounds`` more trees. They are as deep as the limit on leaves allows a full tree to be."""
-        if train.count == 0:
+        They are as deep as the limit on leaves allows a full tree to be.
+        """
+        if leftovers.count == 0:
             raise ValueError("there are no rows to train on")
         learner = GBTRegressor(
             lossType="absolute",
@@ -128,54 +109,63 @@ class Ensemble:
             maxDepth=int(math.log2(self.settings.num_leaves)),
             featureSubsetStrategy=str(float(self.settings.feature_fraction)),
             minInstancesPerNode=self.settings.min_child_samples,
-            minInfoGain=MIN_SPLIT_EVIDENCE / train.count,
+            minInfoGain=self.settings.min_split_gain,
             seed=self._seed + len(self),
         )
-        _opening_tree, *new_trees = learner.fit(train.left_over_by(self.model))._java_obj.trees()
+        opening_tree, *new_trees = learner.fit(leftovers.for_learner())._java_obj.trees()
+        opening_correction = abs(opening_tree.rootNode().prediction()) / _LABEL_SCALE
+        if opening_tree.numNodes() > 1 or opening_correction > _OPENING_TOLERANCE * max(1, leftovers.mean_leftover):
+            raise RuntimeError("MLlib's opening tree does not predict 0, so dropping it would spoil the fit")
         return Ensemble(self.settings, self._seed, (*self._trees, *new_trees))
 
     def errors(self, examples: Examples) -> list[float]:
-        """The mean absolute error in units of quantity after each round, from one pass over ``examples``.
+        """The mean absolute error in units of quantity after each tree, from one pass over ``examples``.
 
         The last digits, which depend on the order in which tasks finish, are dropped.
         """
         if examples.count == 0:
             raise ValueError("there are no rows to measure an error on")
-        relative_errors = self.model.evaluateEachIteration(examples.rows, "absolute")
+        labelled = examples.rows.withColumnRenamed("leftover", "label")
+        relative_errors = self.model.evaluateEachIteration(labelled, "absolute")
         return [float(f"{error * examples.mean_level:.10g}") for error in relative_errors]
 
 
-@dataclass(frozen=True)
+@dataclass
 class ValidatedFit:
-    """An ensemble and its validation error after each round."""
+    """An ensemble and its validation error after each round. If boosting fails, both stay as they were before."""
 
     ensemble: Ensemble
-    errors: Sequence[float] = ()
-
-    @property
-    def best_round(self) -> int:
-        """The earliest round with the lowest error, or 0 before the first."""
-        return self.errors.index(min(self.errors)) + 1 if self.errors else 0
+    errors: tuple[float, ...] = ()
 
     @property
     def best(self) -> Ensemble:
         """The ensemble as of its best round."""
-        return self.ensemble.first(self.best_round)
-
-    def boost(self, train: Examples, valid: Examples, rounds: int) -> ValidatedFit:
-        """Go on for ``rounds`` rounds."""
-        grown = self.ensemble.grow(train, rounds)
-        return ValidatedFit(grown, grown.errors(valid))
+        return self.ensemble[: best_round(self.errors)]
 
-    def boost_until_stalled(self, train: Examples, valid: Examples, patience: int, max_rounds: int) -> ValidatedFit:
-        """Go on until ``patience`` rounds have passed since the best one, or to ``max_rounds``.
+    def boost(self, train: Examples, valid: Examples, rounds_due: Callable[[Sequence[float]], int]) -> None:
+        """Fit instalments for as long as ``rounds_due``, given the errors so far, asks for more rounds.
 
-        Each instalment ends at the earliest round at which the fit could stop, so no tree is fitted in vain.
+        ``train`` and ``valid`` are the examples before any tree. Each pair of leftovers is released as soon as the next
+        one exists, and none outlasts the call.
         """
-        fit = self
-        while (rounds_due := min(max(fit.best_round, 1) + patience, max_rounds) - len(fit.ensemble)) > 0:
-            fit = fit.boost(train, valid, rounds_due)
-        return fit
+        applied = 0
+        with ExitStack() as leftovers:
+            while (rounds := rounds_due(self.errors)) > 0:
+                if newest := self.ensemble[applied:]:
+                    with leftovers.pop_all():
+                        train, valid = (leftovers.enter_context(side.after(newest)) for side in (train, valid))
+                applied, grown = len(self.ensemble), self.ensemble.grow(train, rounds)
+                self.ensemble, self.errors = grown, (*self.errors, *grown[applied:].errors(valid))
+
+
+def best_round(errors: Sequence[float]) -> int:
+    """The earliest round with the lowest error, or 0 before the first."""
+    return errors.index(min(errors)) + 1 if errors else 0
+
+
+def rounds_until_stalled(errors: Sequence[float], patience: int, max_rounds: int) -> int:
+    """How many more rounds must pass before ``patience`` or ``max_rounds`` can end a fit, so that none is in vain."""
+    return min(max(best_round(errors), 1) + patience, max_rounds) - len(errors)
 
 
 def as_vector(columns: Sequence[Column | str]) -> Column:
@@ -188,6 +178,11 @@ def with_correction(rows: DataFrame, trees: GBTRegressionModel | None) -> DataFr
     return rows.withColumn("correction", F.lit(0.0)) if trees is None else trees.transform(rows)
 
 
+def _weight() -> Column:
+    """Weights in whole steps add up exactly, so the trees do not depend on the order in which tasks finish."""
+    return F.greatest(F.ceil(F.col("level") / _WEIGHT_STEP), F.lit(1)) * _WEIGHT_STEP
+
+
 class _JoinedTrees(GBTRegressionModel):
     """An MLlib model made of the trees of several fits."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -20,11 +21,15 @@ from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 TARGET = "quantity_sum"
 
 # In the level, what is usual for the store and the product counts as much as this many of the pair's own weeks.
 _PRIOR_WEEKS = 1.5
 _LEAST_LEVEL = 0.25
+# A fit has converged if its last tree lowered the training error by less than this share.
+_CONVERGED_GAIN = 0.002
 _DESCRIPTION = "model.json"
 
 
@@ -57,19 +62,20 @@ class Featurizer:
         """Add the ``level`` and the ``features`` vector to rows that have their effects."""
         return encoded.withColumn("level", self._level).withColumn("features", as_vector(self._inputs))
 
-    def training_examples(self, train: DataFrame) -> Examples:
-        """Prepare the rows that the encodings were learned from."""
-        return self._examples(self.encoder.transform(train, random_fold(PAIR_WEEK, self.seed)))
+    def training_examples(self, train: DataFrame, rows_per_task: int) -> Examples:
+        """Prepare the stored rows that the encodings were learned from."""
+        return self._examples(train, random_fold(PAIR_WEEK, self.seed), rows_per_task)
 
-    def validation_examples(self, rows: DataFrame) -> Examples:
-        """Prepare rows that the encodings have not seen."""
-        return self._examples(self.encoder.transform(rows))
+    def validation_examples(self, rows: DataFrame, rows_per_task: int) -> Examples:
+        """Prepare stored rows that the encodings have not seen."""
+        return self._examples(rows, None, rows_per_task)
 
-    def _examples(self, encoded: DataFrame) -> Examples:
-        label = (F.col(TARGET) / F.col("level") - 1).alias("label")
+    def _examples(self, rows: DataFrame, fold: Column | None, rows_per_task: int) -> Examples:
+        leftover = (F.col(TARGET) / F.col("level") - 1).alias("leftover")
         draw = random_bits(PAIR_WEEK, self.seed, "order").alias("draw")
-        rows = encoded.withColumn("level", self._level).select(*self._inputs, draw, label, TARGET)
-        return Examples(rows, self.feature_order)
+        levelled = self.encoder.transform(rows, fold).withColumn("level", self._level)
+        tasks = rows.count() // rows_per_task + 1
+        return Examples.of(levelled.select(*self._inputs, draw, leftover, TARGET), self.feature_order, tasks)
 
     @cached_property
     def _inputs(self) -> list[Column | str]:
@@ -100,9 +106,12 @@ class DemandModel:
     ) -> DemandModel:
         """Fit on stored feature rows. Without any rows the model has no trees and predicts the level."""
         featurizer = Featurizer.fit(train, seed, extra_features)
-        examples = featurizer.training_examples(train)
         ensemble = Ensemble(settings, seed)
-        return cls.of(featurizer, examples, ensemble.grow(examples, settings.trees) if examples.count else ensemble)
+        with featurizer.training_examples(train, settings.rows_per_task) as examples:
+            if examples.count and settings.trees:
+                ensemble = ensemble.grow(examples, settings.trees)
+                _warn_if_unfinished(ensemble.errors(examples))
+        return cls.of(featurizer, examples, ensemble)
 
     @classmethod
     def of(cls, featurizer: Featurizer, examples: Examples, ensemble: Ensemble) -> DemandModel:
@@ -166,3 +175,9 @@ class DemandModel:
 def estimate() -> Column:
     """The quantity that a ``level`` and the trees' ``correction`` stand for."""
     return F.col("level") * (1 + F.col("correction"))
+
+
+def _warn_if_unfinished(errors: Sequence[float]) -> None:
+    if len(errors) > 1 and errors[-1] < (1 - _CONVERGED_GAIN) * errors[-2]:
+        gain = 100 * (1 - errors[-1] / errors[-2])
+        log.warning("the last of %d trees still lowered the error by %.1f%%; more trees may help", len(errors), gain)

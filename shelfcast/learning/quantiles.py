@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS
 from shelfcast.learning.model import TARGET, DemandModel
 
-# A band with fewer training rows than this borrows the factors of all rows.
-LEAST_BAND_ROWS = 200
+# A band's factors are drawn towards those of all rows, as if it had this many more rows with those.
+SMOOTHING_ROWS = 100
 
 _SIZE_CLASSES = 7
 _LEAST_ESTIMATE = 0.01
-# Ratios are counted in steps of a thousandth up to this bound, which limits the size of their histogram.
-_LARGEST_RATIO = 100.0
+# Ratios are counted in this many steps per unit of their logarithm, which bounds their histogram without clipping any.
+_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,17 @@ class QuantileModel:
     @classmethod
     def fit(cls, model: DemandModel, train: DataFrame, percents: Sequence[int]) -> QuantileModel:
         """Learn the factors for ``percents`` in one pass over ``train``."""
-        ratio = F.rint(F.least(F.col(TARGET) / _estimate(), F.lit(_LARGEST_RATIO)) * 1000) / 1000
+        ratio = F.zeroifnull(F.exp(F.rint(F.log(F.col(TARGET) / _estimate()) * _STEPS) / _STEPS))
         histogram = model.predict(train).groupBy(_band().alias("band"), ratio.alias("ratio")).count()
         factors = F.percentile("ratio", [percent / 100 for percent in percents], F.col("count"))
         bands = histogram.rollup("band").agg(factors, F.sum("count")).collect()
-        found = {band: factors for band, factors, rows in bands if band is None or rows >= LEAST_BAND_ROWS}
-        return cls(model, tuple(percents), found.pop(None, [1.0] * len(percents)), found)
+        overall = next((own for band, own, _ in bands if band is None), [1.0] * len(percents))
+        smoothed = {
+            band: np.average([own, overall], axis=0, weights=[rows, SMOOTHING_ROWS]).tolist()
+            for band, own, rows in bands
+            if band is not None
+        }
+        return cls(model, tuple(percents), overall, smoothed)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add an unrounded column such as ``q90`` for each percent."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,9 @@ from shelfcast.learning.boosting import as_vector
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
 from shelfcast.operators.horizon import each_week
 
+log = logging.getLogger(__name__)
+
+MOST_ITERATIONS = 200
 RATE_SPANS = (4, 13, 52)
 HABITS = (*(f"log_odds_{span}" for span in RATE_SPANS), "log_idle_weeks", "log_age", "missed_sales")
 
@@ -74,7 +78,10 @@ class SaleChanceModel:
             return cls(encoder, None)
         cells = encoder.transform(habits, fold).select("*", each_week(weeks))
         labelled = cells.withColumn("label", F.array_contains("sold_in", F.col("week")).cast("double"))
-        return cls(encoder, LogisticRegression(regParam=1e-3, maxIter=25).fit(_assemble(labelled)))
+        regression = LogisticRegression(regParam=1e-3, maxIter=MOST_ITERATIONS).fit(_assemble(labelled))
+        if regression.summary.totalIterations >= MOST_ITERATIONS:
+            log.warning("the sale-chance regression has not converged in %d iterations", MOST_ITERATIONS)
+        return cls(encoder, regression)
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add ``sale_chance`` to habits with attributes and a ``week``.

@@ -1,36 +1,40 @@
 """A random search for tree settings that prunes poor candidates and can be resumed.
 
-All candidates are drawn up front (Bergstra and Bengio, 2012) and get a short fit. The better ones then go on until
-early stopping ends them. No decision depends on the order in which fits finish, so a search gives the same result
-whether it runs concurrently, or is stopped and started again.
+All candidates are drawn up front (Bergstra and Bengio, 2012). Those that are not pruned go on until early stopping ends
+them. No decision depends on the order in which fits finish, so a search gives the same result whether it runs
+concurrently, or is stopped and started again.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import random
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial
+import statistics
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.concurrency import map_concurrently, run_concurrently
-from shelfcast.learning.boosting import Ensemble, Examples, ValidatedFit, with_correction
+from shelfcast.learning.boosting import Ensemble, Examples, ValidatedFit, rounds_until_stalled, with_correction
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.learning.model import TARGET, Featurizer, estimate
+from shelfcast.learning.pruning import STARTUP_TRIALS, RunningMedian, error_after, probe_length
 from shelfcast.operators.sampling import sides
-from shelfcast.settings import SearchBudget, TreeSettings
+from shelfcast.settings import EVERY_ROUND, Settings, TreeSettings
 from shelfcast.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# The ranges that candidates are drawn from, ends included.
+# The ranges that candidates are drawn from, ends included. The gain is drawn on a log scale.
 LEARNING_RATES = (0.03, 0.12)
 LEAF_COUNTS = (20, 60)
 FEATURE_FRACTIONS = (0.6, 0.9)
 CHILD_SAMPLES = (10, 60)
+SPLIT_GAINS = (1e-5, 1e-1)
 
 PROBED = "probed"
 PRUNED = "pruned"
@@ -48,16 +52,21 @@ _INTERRUPTIONS = (
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate and how far it has come. ``trees``, its best round, and ``wmape`` are known once it is complete."""
+    """A candidate and how far it has come.
+
+    ``curve`` is its validation error after each round. ``trees``, its best round, and ``wmape`` are known once it is
+    complete.
+    """
 
     trial: int
     learning_rate: float
     num_leaves: int
     feature_fraction: float
     min_child_samples: int
+    min_split_gain: float
     state: str | None = None
     probe_mae: float | None = None
-    rounds_run: int = 0
+    curve: list[float] = field(default_factory=list)
     trees: int | None = None
     wmape: float | None = None
     error: str | None = None
@@ -65,9 +74,8 @@ class Trial:
     @property
     def settings(self) -> TreeSettings:
         """The candidate's settings, with the number of trees that proved best, if that is known."""
-        return TreeSettings(
-            self.learning_rate, self.num_leaves, self.feature_fraction, self.min_child_samples, self.trees or 0
-        )
+        shape = self.num_leaves, self.feature_fraction, self.min_child_samples
+        return TreeSettings(self.learning_rate, *shape, self.trees or 0, self.min_split_gain)
 
 
 def draw_candidates(count: int, seed: int) -> list[Trial]:
@@ -80,6 +88,7 @@ def draw_candidates(count: int, seed: int) -> list[Trial]:
             num_leaves=generator.randint(*LEAF_COUNTS),
             feature_fraction=generator.uniform(*FEATURE_FRACTIONS),
             min_child_samples=generator.randint(*CHILD_SAMPLES),
+            min_split_gain=math.exp(generator.uniform(*map(math.log, SPLIT_GAINS))),
         )
         for number in range(count)
     ]
@@ -91,6 +100,11 @@ def best_trial(trials: Iterable[Trial]) -> Trial | None:
     return min(complete, key=lambda trial: (trial.wmape, trial.trial), default=None)
 
 
+def median_before(number: int, trials: Iterable[Trial]) -> RunningMedian:
+    """The running median that the trial ``number`` is held against."""
+    return RunningMedian.of([trial.curve for trial in trials if trial.state == COMPLETE and trial.trial < number])
+
+
 @dataclass(frozen=True)
 class TuningData:
     """A training sample and a validation sample, encoded once for all trials by what the first of them holds."""
@@ -100,12 +114,18 @@ class TuningData:
     valid: Examples
 
     @classmethod
-    def prepare(cls, samples: DataFrame, seed: int) -> TuningData:
-        """Encode stored feature rows that have a ``split``."""
+    @contextmanager
+    def prepare(cls, samples: DataFrame, settings: Settings) -> Iterator[TuningData]:
+        """Encode stored feature rows that have a ``split``, for the length of a ``with`` block."""
         train, valid = sides(samples)
-        featurizer = Featurizer.fit(train, seed)
-        steps = partial(featurizer.training_examples, train), partial(featurizer.validation_examples, valid)
-        return cls(featurizer, *run_concurrently(samples.sparkSession, *steps))
+        featurizer, rows_per_task = Featurizer.fit(train, settings.seed), settings.trees.rows_per_task
+        with ExitStack() as held:
+            examples = run_concurrently(
+                samples.sparkSession,
+                lambda: held.enter_context(featurizer.training_examples(train, rows_per_task)),
+                lambda: held.enter_context(featurizer.validation_examples(valid, rows_per_task)),
+            )
+            yield cls(featurizer, *examples)
 
     def validation_wmape(self, ensemble: Ensemble) -> float:
         """The WMAPE of the ensemble's whole-unit predictions for the validation sample."""
@@ -116,80 +136,90 @@ class TuningData:
 class Search:
     """One search on ``samples``, which records each probe and each finished trial in ``folder`` as it ends.
 
-    The folder has to belong to these samples, this budget and this seed alone.
+    The folder has to belong to these samples and these settings alone.
     """
 
-    def __init__(self, samples: DataFrame, budget: SearchBudget, seed: int, folder: Folder) -> None:
+    def __init__(self, samples: DataFrame, settings: Settings, folder: Folder) -> None:
         self._samples = samples
-        self._budget = budget
-        self._seed = seed
+        self._settings = settings
+        self._budget = settings.search
         self._folder = folder
+        self._candidates = draw_candidates(settings.search.trials, settings.seed)
         self._probe_fits: dict[int, ValidatedFit] = {}
+        self._held = ExitStack()
+        self._data: TuningData | None = None
 
     def run(self, limit: int | None = None) -> list[Trial]:
-        """Work until all trials, or ``limit`` of them, have ended, and return those that have."""
-        probes = self._probe_all()
-        threshold = self._pruning_threshold(probes)
-
-        def survives(probe: Trial) -> bool:
-            return probe.state == PROBED and probe.probe_mae <= threshold
-
+        """Work until all trials, or the first ``limit`` of them, have ended, and return those that have."""
         ended = self._recorded("trial")
-        pending = sorted((probe for probe in probes if probe.trial not in ended), key=survives)
-        if limit is not None:
-            pending = pending[: max(limit - len(ended), 0)]
-        for probe in pending:
-            if not survives(probe):
-                self._record("trial", probe if probe.state == FAILED else replace(probe, state=PRUNED))
-        self._fit_all("trial", self._complete, list(filter(survives, pending)))
+        pending = [trial for trial in self._candidates[:limit] if trial.trial not in ended]
+        self._data = None
+        with self._held:
+            if self._budget.pruning == EVERY_ROUND:
+                self._run_in_turn(pending)
+            elif pending:
+                self._run_after_probes(pending)
         return list(self._recorded("trial").values())
 
-    @cached_property
-    def _data(self) -> TuningData:
-        return TuningData.prepare(self._samples, self._seed)
-
-    def _probe_all(self) -> list[Trial]:
+    def _run_after_probes(self, pending: Sequence[Trial]) -> None:
         probed = self._recorded("probe")
-        candidates = draw_candidates(self._budget.trials, self._seed)
-        self._fit_all("probe", self._probe, [trial for trial in candidates if trial.trial not in probed])
-        return list(self._recorded("probe").values())
-
-    def _pruning_threshold(self, probes: Sequence[Trial]) -> float:
-        errors = [probe.probe_mae for probe in probes if probe.state == PROBED]
-        return float(np.quantile(errors, self._budget.survivor_share)) if errors else 0.0
+        self._fit_all("probe", self._probe, [trial for trial in self._candidates if trial.trial not in probed])
+        probes = self._recorded("probe")
+        errors = [probe.probe_mae for probe in probes.values() if probe.state == PROBED]
+        survivors = []
+        for probe in (probes[trial.trial] for trial in pending):
+            if probe.state == PROBED and probe.probe_mae <= statistics.median(errors):
+                survivors.append(probe)
+            else:
+                self._record("trial", probe if probe.state == FAILED else replace(probe, state=PRUNED))
+        self._fit_all("trial", self._continue_probe, survivors)
+
+    def _run_in_turn(self, pending: Sequence[Trial]) -> None:
+        """A trial depends on those before it, so only the first few, which cannot be pruned, run side by side."""
+        while pending:
+            earlier = self._recorded("trial").values()
+            at_once = max(1, STARTUP_TRIALS - sum(trial.state == COMPLETE for trial in earlier))
+            self._fit_all("trial", partial(self._race, median_before(pending[0].trial, earlier)), pending[:at_once])
+            pending = pending[at_once:]
+
+    def _probe(self, trial: Trial, fit: ValidatedFit) -> Trial:
+        length = probe_length(trial.learning_rate, self._budget)
+        fit.boost(self._data.train, self._data.valid, lambda errors: math.ceil(length) - len(errors))
+        self._probe_fits[trial.trial] = fit
+        return replace(trial, state=PROBED, probe_mae=error_after(fit.errors, length))
+
+    def _continue_probe(self, trial: Trial, fit: ValidatedFit) -> Trial:
+        """The trees of a probe are not stored. After a restart, a survivor's are fitted again, to the same result."""
+        self._probe(trial, fit)
+        return self._race(RunningMedian(()), trial, fit)
 
-    def _probe(self, trial: Trial, data: TuningData) -> Trial:
-        fit = self._probe_fit(trial, data)
-        return replace(trial, state=PROBED, probe_mae=fit.errors[-1], rounds_run=len(fit.ensemble))
+    def _race(self, median: RunningMedian, trial: Trial, fit: ValidatedFit) -> Trial:
+        """Boost until the trial stalls or falls behind ``median``. No instalment goes beyond where either could be."""
 
-    def _complete(self, trial: Trial, data: TuningData) -> Trial:
-        probe = self._probe_fit(trial, data)
-        fit = probe.boost_until_stalled(data.train, data.valid, self._budget.patience, self._budget.max_rounds)
-        score = data.validation_wmape(fit.best)
-        return replace(trial, state=COMPLETE, rounds_run=len(fit.ensemble), trees=fit.best_round, wmape=score)
+        def rounds_due(errors: Sequence[float]) -> int:
+            until_stalled = rounds_until_stalled(errors, self._budget.patience, self._budget.max_rounds)
+            return min(until_stalled, median.rounds_until_pruned(errors))
 
-    def _probe_fit(self, trial: Trial, data: TuningData) -> ValidatedFit:
-        """The trees of a probe are not stored. After a restart, a survivor's are fitted again, to the same result."""
-        if trial.trial not in self._probe_fits:
-            untrained = ValidatedFit(Ensemble(trial.settings, self._seed))
-            self._probe_fits[trial.trial] = untrained.boost(data.train, data.valid, self._budget.probe_rounds)
-        return self._probe_fits[trial.trial]
+        fit.boost(self._data.train, self._data.valid, rounds_due)
+        if median.rounds_until_pruned(fit.errors) == 0:
+            return replace(trial, state=PRUNED)
+        return replace(trial, state=COMPLETE, trees=len(fit.best), wmape=self._data.validation_wmape(fit.best))
 
-    def _fit_all(self, kind: str, advance: Callable[[Trial, TuningData], Trial], trials: Sequence[Trial]) -> None:
+    def _fit_all(self, kind: str, advance: Callable[[Trial, ValidatedFit], Trial], trials: Sequence[Trial]) -> None:
         """Advance ``trials`` side by side. One that fails is recorded with its error and does not stop the others."""
-        if not trials:
-            return
-        data = self._data
+        if trials and self._data is None:
+            self._data = self._held.enter_context(TuningData.prepare(self._samples, self._settings))
 
         def attempt(trial: Trial) -> None:
+            fit = self._probe_fits.get(trial.trial) or ValidatedFit(Ensemble(trial.settings, self._settings.seed))
             try:
-                outcome = advance(trial, data)
+                outcome = advance(trial, fit)
             except Exception as error:
                 if any(sign in str(error) for sign in _INTERRUPTIONS):
                     raise
                 log.warning("trial %d failed: %s", trial.trial, error)
                 outcome = replace(trial, state=FAILED, error=f"{type(error).__name__}: {error}")
-            self._record(kind, outcome)
+            self._record(kind, replace(outcome, curve=list(fit.errors)))
 
         map_concurrently(self._folder.spark, attempt, trials)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import cached_property
 from typing import Any
 
@@ -14,6 +15,7 @@ from shelfcast.learning.model import TARGET, DemandModel
 from shelfcast.learning.search import Search, Trial, best_trial
 from shelfcast.operators.ordering import exact_median
 from shelfcast.operators.sampling import sample_each_side, sides, stratified_split
+from shelfcast.sales_data import SalesData
 from shelfcast.settings import Settings
 from shelfcast.sources.folders import Folder
 
@@ -31,24 +33,29 @@ class Training:
         self._settings = settings
         self._folder = folder
 
+    @classmethod
+    def of(cls, data: SalesData, output: Folder) -> Training:
+        """The training on ``data`` that all jobs with this ``output`` share. Its features are stored first."""
+        work = data.work_folder(output)
+        return cls((work / "features").table_once(lambda: data.features), data.settings, work)
+
     @cached_property
     def split_rows(self) -> DataFrame:
         """The feature rows with their ``split``."""
         return stratified_split(self._features, self._settings.train_share, self._settings.seed)
 
     @cached_property
-    def samples(self) -> DataFrame:
-        """The stored samples of both sides."""
+    def marked_rows(self) -> DataFrame:
+        """The split rows, and whether each is ``sampled``."""
+        return sample_each_side(self.split_rows, self._settings.sample_share, self._settings.seed)
 
-        def draw() -> DataFrame:
-            marked = sample_each_side(self.split_rows, self._settings.sample_share, self._settings.seed)
-            return marked.where("sampled").drop("sampled")
-
-        return (self._folder / "samples").table_once(draw)
+    def samples(self) -> DataFrame:
+        """The samples of both sides, which are stored at the first call."""
+        return (self._folder / "samples").table_once(lambda: self.marked_rows.where("sampled").drop("sampled"))
 
     def trials(self, limit: int | None = None) -> list[Trial]:
-        """Search until all trials, or ``limit`` of them, have ended."""
-        return Search(self.samples, self._settings.search, self._settings.seed, self._folder / "trials").run(limit)
+        """Search until all trials, or the first ``limit`` of them, have ended."""
+        return Search(self.samples(), self._settings, self._folder / "trials").run(limit)
 
     @cached_property
     def model(self) -> DemandModel:
@@ -59,6 +66,7 @@ class Training:
             if best is None:
                 log.warning("no trial completed; falling back to %s", self._settings.search.fallback)
             chosen = self._settings.search.fallback if best is None else best.settings
+            chosen = replace(chosen, rows_per_task=self._settings.trees.rows_per_task)
             train, _ = sides(self.split_rows)
             DemandModel.fit(train, chosen, self._settings.seed).save(folder)
         return DemandModel.load(folder)

@@ -47,7 +47,8 @@ def sale_chance_forecast(
     """Weigh the model's forecast, which assumes a sale, by the learned chance that the pair sells in that week."""
     data = SalesData(spark, input_dir, settings).with_stored_weekly()
     start, weeks = settings.horizon.start, settings.horizon.weeks
-    habits = materialize(data.describe(buying_habits(data.weekly, [*settings.past_origins, start], weeks)))
+    origins = [*settings.horizon.past_origins(settings.sale_chance_horizons), start]
+    habits = materialize(data.describe(buying_habits(data.weekly, origins, weeks)))
     is_past = F.col("origin") < F.lit(start)
 
     def fit_chances() -> SaleChanceModel:
@@ -98,10 +99,13 @@ def new_pair_forecast(spark: SparkSession, input_dir: str, *, settings: Settings
 
 
 def saved_model(data: SalesData, output: Folder, model_dir: str | None) -> Folder:
-    """Where the current model of ``model_dir`` is, or else that of ``<output>/models``, which is fitted if absent."""
+    """Where the current model of ``model_dir`` is, or else the model of just these input files and settings.
+
+    The latter is kept in their work folder in ``output``, and is fitted unless an earlier run has saved it there.
+    """
     if model_dir is not None:
         return ModelRegistry(Folder(data.spark, model_dir)).current_folder()
-    registry = ModelRegistry(output / "models")
+    registry = ModelRegistry(data.work_folder(output) / "untuned_models")
     if registry.current_version() is None:
         registry.promote(registry.add(_fit_on_history(data.with_stored_weekly()), scores={}))
     return registry.current_folder()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR_WEEK
 from shelfcast.functions.calendar import calendar_features
+from shelfcast.learning.training import Training
 from shelfcast.operators import categories, cleaning, sampling
 from shelfcast.operators.features import fill_idle_weeks, with_history_features
 from shelfcast.operators.weekly import sum_by_week
@@ -71,11 +72,13 @@ def stratified_split(spark: SparkSession, input_dir: str, *, settings: Settings
 def tuning_sample(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Mark the training and test rows that the search for settings works on, and store the keys of those rows."""
-    split_rows = stratified_split(spark, input_dir, settings=settings).drop("month")
-    marked = sampling.sample_each_side(split_rows, settings.sample_share, settings.seed)
-    (output_folder(spark, output_dir) / "tuning_sample").write_table(marked.where("sampled").drop("sampled"), ["split"])
-    return marked
+    """Mark the training and test rows that the search for settings works on, and store them with their features.
+
+    Any search with the same ``output_dir``, inputs and settings reads these stored samples.
+    """
+    training = Training.of(SalesData(spark, input_dir, settings), output_folder(spark, output_dir))
+    training.samples()
+    return training.marked_rows.select(*PAIR_WEEK, "split", "sampled")
 
 
 def category_codes(

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
-from shelfcast.learning.boosting import Ensemble, ValidatedFit
+from shelfcast.learning.boosting import Ensemble, ValidatedFit, rounds_until_stalled
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
-from shelfcast.learning.search import TuningData, best_trial
+from shelfcast.learning.search import TuningData, best_trial, median_before
 from shelfcast.learning.training import Training
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.weekly import combine_weeks, sum_by_week
 from shelfcast.sales_data import SalesData
-from shelfcast.settings import DEFAULTS, Settings, TreeSettings
-from shelfcast.sources.folders import Folder
+from shelfcast.settings import DEFAULTS, EQUAL_ROUNDS, EVERY_ROUND, Settings, TreeSettings
 from shelfcast.sources.literals import literal_rows
 from shelfcast.sources.scratch import materialize, output_folder
 
@@ -33,7 +32,7 @@ def train_demand_model(
 ) -> DataFrame:
     """Split, tune and refit, make the model the current one in ``<output_dir>/models``, and report its error."""
     folder = output_folder(spark, output_dir)
-    training = _training(SalesData(spark, input_dir, settings), folder)
+    training = Training.of(SalesData(spark, input_dir, settings), folder)
     report = training.report()
     registry = ModelRegistry(folder / "models")
     registry.promote(registry.add(training.model, report))
@@ -49,9 +48,10 @@ def tuning_trials(
 ) -> DataFrame:
     """Search tree settings on the samples and list all trials. A stopped search goes on where it was.
 
-    MLlib's trees have no leaf penalties, so ``lambda_l1`` and ``lambda_l2`` are null.
+    MLlib's trees have no leaf penalties, so ``lambda_l1`` and ``lambda_l2`` are null. The least gain of a split is
+    searched in their place; it is in the stored records.
     """
-    trials = _training(SalesData(spark, input_dir, settings), output_folder(spark, output_dir)).trials()
+    trials = Training.of(SalesData(spark, input_dir, settings), output_folder(spark, output_dir)).trials()
     best = best_trial(trials)
     schema = """
         trial int, learning_rate double, num_leaves int, feature_fraction double, min_child_samples int,
@@ -63,15 +63,39 @@ def tuning_trials(
 def pruned_search(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Search more thoroughly, with the better half of the candidates getting the full budget, and show each cost."""
-    halving = replace(settings, search=replace(settings.search, survivor_share=0.5))
-    trials = _training(SalesData(spark, input_dir, halving), output_folder(spark, output_dir)).trials()
+    """Give all candidates the same few rounds and only the better half the full budget, and show each cost."""
+    halving = replace(settings, search=replace(settings.search, pruning=EQUAL_ROUNDS))
+    trials = Training.of(SalesData(spark, input_dir, halving), output_folder(spark, output_dir)).trials()
     probe = {"probe_rounds": settings.search.probe_rounds}
     schema = """
         trial int, learning_rate double, num_leaves int, probe_rounds int, probe_mae double,
         state string, rounds_run int, wmape double
     """
-    return literal_rows(spark, (asdict(trial) | probe for trial in trials), schema)
+    return literal_rows(spark, (asdict(trial) | probe | {"rounds_run": len(trial.curve)} for trial in trials), schema)
+
+
+def search_trace(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Search with a pruning decision after every boosting round, and return the curves behind those decisions.
+
+    A failed trial ends with a round that has no error.
+    """
+    racing = replace(settings, search=replace(settings.search, pruning=EVERY_ROUND))
+    trials = Training.of(SalesData(spark, input_dir, racing), output_folder(spark, output_dir)).trials()
+    best, rows = best_trial(trials), []
+    for trial in trials:
+        shared, median = asdict(trial) | {"is_best": trial == best}, median_before(trial.trial, trials)
+        curve = shared.pop("curve") + [None] * (shared.pop("error") is not None)
+        rows += (
+            shared | {"boost_round": number, "valid_mae": error, "median_mae": median.at(number)}
+            for number, error in enumerate(curve, start=1)
+        )
+    schema = """
+        trial int, boost_round int, learning_rate double, lambda_l1 double, lambda_l2 double, min_split_gain double,
+        valid_mae double, median_mae double, state string, wmape double, is_best boolean
+    """
+    return literal_rows(spark, rows, schema)
 
 
 def early_stopping_curve(
@@ -82,15 +106,16 @@ def early_stopping_curve(
     The model as of its best round is added to ``<output_dir>/models``, without becoming the current one.
     """
     folder = output_folder(spark, output_dir)
-    samples = TuningData.prepare(_training(SalesData(spark, input_dir, settings), folder).samples, settings.seed)
-    fit = ValidatedFit(Ensemble(CURVE_SETTINGS, settings.seed)).boost_until_stalled(
-        samples.train, samples.valid, settings.search.patience, settings.search.max_rounds
-    )
+    training, budget = Training.of(SalesData(spark, input_dir, settings), folder), settings.search
+    fit = ValidatedFit(Ensemble(CURVE_SETTINGS, settings.seed))
+    rounds_due = partial(rounds_until_stalled, patience=budget.patience, max_rounds=budget.max_rounds)
+    with TuningData.prepare(training.samples(), settings) as samples:
+        fit.boost(samples.train, samples.valid, rounds_due)
+        errors = zip(fit.ensemble.errors(samples.train), fit.errors, strict=True)
     model = DemandModel.of(samples.featurizer, samples.train, fit.best)
     ModelRegistry(folder / "models").add(model, {"valid_mae": min(fit.errors)})
-    errors = zip(fit.ensemble.errors(samples.train), fit.errors, strict=True)
     curve = [
-        {"boost_round": number, "train_mae": train_mae, "valid_mae": valid_mae, "is_best": number == fit.best_round}
+        {"boost_round": number, "train_mae": train_mae, "valid_mae": valid_mae, "is_best": number == len(fit.best)}
         for number, (train_mae, valid_mae) in enumerate(errors, start=1)
     ]
     return literal_rows(spark, curve, "boost_round int, train_mae double, valid_mae double, is_best boolean")
@@ -130,8 +155,3 @@ def model_refresh(
     registry.promote(versions[winner])
     schema = "model string, train_rows bigint, eval_rows bigint, wmape double, is_current boolean"
     return literal_rows(spark, (score | {"is_current": score is scores[winner]} for score in scores), schema)
-
-
-def _training(data: SalesData, output: Folder) -> Training:
-    work = data.work_folder(output)
-    return Training((work / "features").table_once(lambda: data.features), data.settings, work)

@@ -10,6 +10,12 @@ from datetime import date, timedelta
 # Life-cycle statuses of products that are no longer replenished. They are matched exactly.
 EXCLUDED_STATUSES = ("Discontinued", "Close Out", "Clearing", "Allocated")
 
+# When the search compares trials in order to abandon the poor ones; see ``SearchBudget``.
+EQUAL_PROGRESS = "equal_progress"
+EQUAL_ROUNDS = "equal_rounds"
+EVERY_ROUND = "every_round"
+PRUNING_RULES = (EQUAL_PROGRESS, EQUAL_ROUNDS, EVERY_ROUND)
+
 
 def _check_range(owner: object, name: str, least: float, most: float = math.inf) -> None:
     value = getattr(owner, name)
@@ -47,16 +53,33 @@ class Horizon:
         """The Monday that lies ``weeks`` weeks before the start."""
         return self.start - timedelta(weeks=weeks)
 
+    def past_origins(self, count: int) -> list[date]:
+        """The starts of the ``count`` horizons before this one, oldest first. The last one ends with history."""
+        return [self.weeks_earlier(self.weeks * back) for back in range(count, 0, -1)]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The shape of a boosted ensemble. ``num_leaves`` is the most leaves that a tree may have."""
+    """The shape of a boosted ensemble.
+
+    Attributes:
+        learning_rate: The weight of each tree.
+        num_leaves: The most leaves that a tree may have.
+        feature_fraction: The share of the features that each split chooses from.
+        min_child_samples: The fewest rows in a leaf.
+        trees: The number of trees.
+        min_split_gain: The least variance of the errors' signs, which is at most 1, that a split has to explain.
+        rows_per_task: How many training rows make one task. Each task has a fixed cost for every level of every tree,
+            so billions of rows call for a million or more.
+    """
 
     learning_rate: float = 0.1
     num_leaves: int = 31
     feature_fraction: float = 1.0
     min_child_samples: int = 20
     trees: int = 500
+    min_split_gain: float = 1e-3
+    rows_per_task: int = 50_000
 
     def __post_init__(self) -> None:
         _check_range(self, "learning_rate", 0, 1)
@@ -64,28 +87,40 @@ class TreeSettings:
         _check_range(self, "feature_fraction", 0, 1)
         _check_range(self, "min_child_samples", 1)
         _check_range(self, "trees", 0)
+        _check_range(self, "min_split_gain", 1e-12, 1)
+        _check_range(self, "rows_per_task", 1)
 
 
 @dataclass(frozen=True)
 class SearchBudget:
     """How much work the search for tree settings may do.
 
-    Each of ``trials`` candidates is boosted for ``probe_rounds`` rounds. Those whose error is within the
-    ``survivor_share`` quantile go on until ``patience`` rounds bring no improvement, or to ``max_rounds``.
-    ``fallback`` applies when no trial completes.
+    Attributes:
+        trials: The number of candidates.
+        pruning: With ``equal_progress`` or ``equal_rounds``, every candidate gets a short fit, its probe, and those
+            above the median error are abandoned. With ``every_round``, trials run in turn, and each is abandoned as
+            soon as it falls behind the median of the complete ones before it.
+        probe_progress: Under ``equal_progress``, a probe's rounds times its learning rate.
+        probe_rounds: Under ``equal_rounds``, a probe's rounds.
+        patience: A fit stops when this many rounds have brought no improvement.
+        max_rounds: A fit stops here at the latest.
+        fallback: What applies when no trial completes.
     """
 
     trials: int = 20
-    probe_rounds: int = 3
-    survivor_share: float = 0.15
+    pruning: str = EQUAL_PROGRESS
+    probe_progress: float = 0.9
+    probe_rounds: int = 20
     patience: int = 30
     max_rounds: int = 1000
     fallback: TreeSettings = TreeSettings()
 
     def __post_init__(self) -> None:
         _check_range(self, "trials", 0)
+        _check_range(self, "probe_progress", 0)
         _check_range(self, "probe_rounds", 1, min(self.patience, self.max_rounds))
-        _check_range(self, "survivor_share", 0, 1)
+        if self.pruning not in PRUNING_RULES:
+            raise ValueError(f"pruning has to be one of {PRUNING_RULES}, not {self.pruning!r}")
 
 
 @dataclass(frozen=True)
@@ -102,9 +137,14 @@ class Settings:
         row_limit: The most rows that the receiver of the forecast files accepts.
         service_level: The chance with which a stock target should last the horizon.
         backtests: How many past horizons a backtest replays.
+        sale_chance_horizons: How many past horizons supply the labels of the sale-chance classifier. This bounds its
+            training rows to that many per pair and forecast week; its features always cover all of history.
+        cycle_origins: The Mondays from which the operating cycle forecasts. By default they are 2, 4 and 6 weeks after
+            the start.
         seed: Fixes every random choice.
         search: The budget of the search for tree settings.
-        trees: The ensemble of the jobs that fit a model without searching.
+        trees: The ensemble of the jobs that fit a model without searching; a fit warns if it had too few trees. Its
+            ``rows_per_task`` applies to all fits.
         feed_batch_bytes: About how much of the feed a stream takes per batch.
         feed_poll_interval: How often a stream looks for new files, such as ``"5 minutes"``. By default it takes the
             files that are there and then ends.
@@ -120,6 +160,8 @@ class Settings:
     row_limit: int = 1_500_000
     service_level: float = 0.95
     backtests: int = 3
+    sale_chance_horizons: int = 3
+    cycle_origins: tuple[date, ...] = ()
     seed: int = 42
     search: SearchBudget = SearchBudget()
     trees: TreeSettings = TreeSettings(learning_rate=0.25, feature_fraction=0.8, trees=10)
@@ -133,11 +175,12 @@ class Settings:
         _check_range(self, "sample_share", 0, 1)
         _check_range(self, "service_level", 0.5, 0.9999)
         _check_range(self, "backtests", 1)
+        _check_range(self, "sale_chance_horizons", 1)
 
     @property
     def past_origins(self) -> list[date]:
-        """The starts of the horizons that backtests replay, oldest first. The last one ends with history."""
-        return [self.horizon.weeks_earlier(self.horizon.weeks * back) for back in range(self.backtests, 0, -1)]
+        """The starts of the horizons that backtests replay."""
+        return self.horizon.past_origins(self.backtests)
 
 
 DEFAULTS = Settings()

@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import is_local
 from shelfcast.sources.folders import Folder
 
+Held = TypeVar("Held", bound="Checkpoint")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str | None], str] = {}
@@ -47,12 +50,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession, "table").write_table(rows)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Give MLlib a place to cut the lineage of long fits, unless the application already has one."""
-    folder = _application_folder(spark)
-    with _lock:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir((folder / "checkpoints").path)
+class Checkpoint:
+    """Rows that are ``stored`` until the end of a ``with`` block. Unlike a table, they keep partitions and order."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        context, folder = rows.sparkSession.sparkContext, _application_folder(rows.sparkSession)
+        with _lock:
+            if context.getCheckpointDir() is None:
+                context.setCheckpointDir((folder / "checkpoints").path)
+        self.stored = rows.checkpoint()
+
+    def __enter__(self: Held) -> Held:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Remove the folder that Spark made for this checkpoint, which it would by default keep for ever."""
+        spark, own_folder = self.stored.sparkSession, self.stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def default_shared_folder(master: str) -> str:

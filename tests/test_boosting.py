@@ -1,21 +1,27 @@
 """Boosting in instalments, early stopping and the search, on rows with a planted signal."""
 
+import math
+import statistics
 from dataclasses import replace
-from unittest.mock import patch
+from functools import partial
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.learning.boosting import Ensemble, ValidatedFit, with_correction
+from shelfcast.learning.boosting import Ensemble, Examples, ValidatedFit, rounds_until_stalled, with_correction
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.learning.model import estimate
+from shelfcast.learning.pruning import RunningMedian
 from shelfcast.learning.search import Search, Trial, TuningData, best_trial, draw_candidates
 from shelfcast.learning.training import Training
-from shelfcast.settings import DEFAULTS, SearchBudget, TreeSettings
+from shelfcast.settings import DEFAULTS, EQUAL_PROGRESS, EQUAL_ROUNDS, EVERY_ROUND, SearchBudget, TreeSettings
+from shelfcast.sources.folders import Folder
 from tests.inputs import frame, planted_features
 
 SMALL_TREES = TreeSettings(learning_rate=0.2, num_leaves=4)
-SMALL_BUDGET = SearchBudget(trials=4, probe_rounds=1, survivor_share=0.5, patience=1, max_rounds=2)
+SMALL_BUDGET = SearchBudget(trials=4, probe_progress=0, probe_rounds=1, patience=1, max_rounds=2)
+SMALL_SEARCH = replace(DEFAULTS, search=SMALL_BUDGET)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +31,8 @@ def samples(spark):
 
 @pytest.fixture(scope="module")
 def data(samples):
-    return TuningData.prepare(samples, seed=42)
+    with TuningData.prepare(samples, DEFAULTS) as prepared:
+        yield prepared
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +43,35 @@ def ensemble(data):
 class ScriptedEnsemble:
     """Stands in for an ensemble whose validation errors are known in advance."""
 
-    def __init__(self, script, rounds=0):
+    def __init__(self, script, rounds=range(0)):
         self.script, self.rounds = script, rounds
 
     def __len__(self):
-        return self.rounds
+        return len(self.rounds)
+
+    def __getitem__(self, part):
+        return ScriptedEnsemble(self.script, self.rounds[part])
 
     def grow(self, train, rounds):
-        return ScriptedEnsemble(self.script, self.rounds + rounds)
+        return ScriptedEnsemble(self.script, range(len(self) + rounds))
 
     def errors(self, valid):
-        return self.script[: self.rounds]
+        return [self.script[position] for position in self.rounds]
+
+
+def scripted_search(folder, pruning, error, limit=None):
+    """A search with the default budget in which ``error(settings, round)`` gives the curves."""
+
+    def scripted(settings, seed):
+        return ScriptedEnsemble([round(error(settings, number), 4) for number in range(1, 1001)])
+
+    with patch("shelfcast.learning.search.Ensemble", scripted), patch.object(TuningData, "prepare") as prepare:
+        prepare().__enter__().validation_wmape = lambda best: best.errors(None)[-1]
+        return Search(None, replace(DEFAULTS, search=SearchBudget(pruning=pruning)), folder).run(limit)
+
+
+def checkpoints(spark):
+    return set(Folder(spark, spark.sparkContext.getCheckpointDir()).find("rdd-*"))
 
 
 def test_trees_learn_the_median_despite_outliers(data, ensemble):
@@ -55,14 +80,36 @@ def test_trees_learn_the_median_despite_outliers(data, ensemble):
     assert WmapeEvaluator("quantity_sum").evaluate(scored.withColumn("prediction", estimate())) < 0.12
 
 
-def test_instalments_give_the_same_fit_as_one_go(data, ensemble):
-    in_parts = ensemble.first(3).grow(data.train, 5)
-    assert in_parts.errors(data.valid) == pytest.approx(ensemble.errors(data.valid), rel=1e-6)
+def test_instalments_give_the_same_fit_as_one_go_and_hold_one_pair_of_checkpoints(spark, data, ensemble):
+    before, held = checkpoints(spark), []
+
+    def two_at_a_time(errors):
+        held.append(len(checkpoints(spark) - before))
+        return min(2, 8 - len(errors))
+
+    in_parts = ValidatedFit(Ensemble(SMALL_TREES, 42))
+    with patch.object(type(data.train.rows), "repartition", side_effect=AssertionError("rows were shuffled")):
+        in_parts.boost(data.train, data.valid, two_at_a_time)
+    assert in_parts.errors == pytest.approx(ensemble.errors(data.valid), rel=1e-6)
+    assert in_parts.ensemble.errors(data.valid) == pytest.approx(in_parts.errors, rel=1e-6)
+    assert held == [0, 0, 2, 2, 2]
+    assert checkpoints(spark) == before
+
+
+def test_an_opening_tree_that_predicts_something_is_refused(data):
+    unbalanced = data.train.for_learner().withColumn("label", F.abs("label"))
+    with patch.object(Examples, "for_learner", return_value=unbalanced), pytest.raises(RuntimeError, match="opening"):
+        Ensemble(SMALL_TREES, 42).grow(data.train, 1)
+
+
+def test_a_split_has_to_reach_the_least_gain(data):
+    (tree,) = Ensemble(replace(SMALL_TREES, min_split_gain=1), 42).grow(data.train, 1).model.trees
+    assert tree.numNodes == 1
 
 
 @pytest.mark.parametrize("rounds", [1, 8])
 def test_the_curve_is_the_mean_absolute_error_in_units(data, ensemble, rounds):
-    scored = with_correction(data.valid.rows, ensemble.first(rounds).model)
+    scored = with_correction(data.valid.rows, ensemble[:rounds].model)
     error = scored.agg(F.avg(F.abs(F.col("quantity_sum") - estimate()))).first()[0]
     assert ensemble.errors(data.valid)[rounds - 1] == pytest.approx(error)
 
@@ -80,8 +127,9 @@ def test_no_tree_has_more_leaves_than_allowed(ensemble):
     ],
 )
 def test_boosting_stops_exactly_when_patience_or_the_budget_runs_out(script, best_round, rounds_run):
-    fit = ValidatedFit(ScriptedEnsemble(script)).boost_until_stalled(None, None, patience=3, max_rounds=9)
-    assert (fit.best_round, len(fit.ensemble)) == (best_round, rounds_run)
+    fit = ValidatedFit(ScriptedEnsemble(script))
+    fit.boost(MagicMock(), MagicMock(), partial(rounds_until_stalled, patience=3, max_rounds=9))
+    assert (len(fit.best), len(fit.ensemble)) == (best_round, rounds_run)
 
 
 def test_the_evaluator_scores_whole_units_and_prefers_less(spark):
@@ -99,22 +147,67 @@ def test_candidates_follow_the_seed_and_stay_in_range():
         assert 20 <= trial.num_leaves <= 60
         assert 0.6 <= trial.feature_fraction <= 0.9
         assert 10 <= trial.min_child_samples <= 60
+    assert {math.floor(math.log10(trial.min_split_gain)) for trial in candidates} == {-5, -4, -3, -2}
+
+
+def test_a_slow_but_better_candidate_wins_unless_all_get_equally_many_rounds(folder):
+    def error(settings, number):
+        return 1 + settings.learning_rate + math.exp(-settings.learning_rate * number)
+
+    fair, unfair = (scripted_search(folder / rule, rule, error) for rule in (EQUAL_PROGRESS, EQUAL_ROUNDS))
+    slowest = min(fair, key=lambda trial: trial.learning_rate)
+    assert best_trial(fair) == slowest
+    assert sum(trial.state == "complete" for trial in fair) == 10
+    assert unfair[slowest.trial].state == "pruned"
+
+
+def test_a_search_that_stops_halfway_has_completed_some_trials(folder):
+    stopped = scripted_search(folder, EQUAL_PROGRESS, lambda settings, number: settings.learning_rate, limit=10)
+    assert [trial.trial for trial in stopped] == list(range(10))
+    assert {trial.state for trial in stopped} == {"complete", "pruned"}
+
+
+def test_a_trial_is_pruned_at_the_very_round_at_which_it_falls_behind_the_median(folder):
+    def error(settings, number):
+        return settings.feature_fraction + math.exp(-settings.learning_rate * number) + 0.02 * math.sin(number)
+
+    scripted_search(folder / "resumed", EVERY_ROUND, error, limit=8)
+    trials = scripted_search(folder / "resumed", EVERY_ROUND, error)
+    assert trials == scripted_search(folder / "unbroken", EVERY_ROUND, error)
+    assert any(trial.state == "pruned" and len(trial.curve) > 1 for trial in trials)
+    for trial in trials:
+        earlier = [other.curve for other in trials[: trial.trial] if other.state == "complete"]
+        rivals = [[curve[at] for curve in earlier if len(curve) > at] for at in range(len(trial.curve))]
+        behind = [
+            at + 1
+            for at, errors in enumerate(rivals)
+            if len(earlier) >= 5 and errors and min(trial.curve[: at + 1]) > statistics.median(errors)
+        ]
+        assert behind == ([len(trial.curve)] if trial.state == "pruned" else [])
+
+
+def test_the_running_median_needs_five_trials_and_averages_the_middle_two():
+    curves = [[5, 4, 3], [6, 1], [7], [8], [9]]
+    assert RunningMedian.of(curves[:4]).at(1) is None
+    assert [RunningMedian.of(curves).at(number) for number in (1, 2, 3, 4)] == [7, 2.5, 3, None]
 
 
 def test_the_best_trial_is_complete_and_ties_go_to_the_earlier():
     outcomes = [("pruned", None), ("complete", 0.5), ("complete", 0.4), ("complete", 0.4)]
-    trials = [Trial(number, 0.1, 31, 0.8, 20, state, wmape=score) for number, (state, score) in enumerate(outcomes)]
+    trials = [Trial(at, 0.1, 31, 0.8, 20, 0.01, state, wmape=score) for at, (state, score) in enumerate(outcomes)]
     assert best_trial(trials) == trials[2]
     assert best_trial(trials[:1]) is None
 
 
-def test_a_resumed_search_equals_an_unbroken_one_and_repeats_no_finished_trial(samples, folder):
-    unbroken = Search(samples, SMALL_BUDGET, 42, folder / "unbroken").run()
+def test_a_resumed_search_equals_an_unbroken_one_and_repeats_no_finished_trial(spark, samples, folder):
+    before = checkpoints(spark)
+    unbroken = Search(samples, SMALL_SEARCH, folder / "unbroken").run()
+    assert checkpoints(spark) == before
     assert sorted(trial.state for trial in unbroken) == ["complete", "complete", "pruned", "pruned"]
-    assert len(Search(samples, SMALL_BUDGET, 42, folder / "resumed").run(limit=3)) == 3
-    assert Search(samples, SMALL_BUDGET, 42, folder / "resumed").run() == unbroken
+    assert len(Search(samples, SMALL_SEARCH, folder / "resumed").run(limit=3)) == 3
+    assert Search(samples, SMALL_SEARCH, folder / "resumed").run() == unbroken
     with patch.object(Ensemble, "grow") as grow:
-        assert Search(samples, SMALL_BUDGET, 42, folder / "resumed").run() == unbroken
+        assert Search(samples, SMALL_SEARCH, folder / "resumed").run() == unbroken
     grow.assert_not_called()
 
 
@@ -127,7 +220,7 @@ def test_a_failed_trial_is_recorded_and_the_search_goes_on(samples, folder):
         return grow(ensemble, *arguments)
 
     with patch.object(Ensemble, "grow", grow_or_fail):
-        failed, *others = Search(samples, SMALL_BUDGET, 42, folder).run()
+        failed, *others = Search(samples, SMALL_SEARCH, folder).run()
     assert (failed.state, failed.error, failed.wmape) == ("failed", "MemoryError: made up for the test", None)
     assert sorted(trial.state for trial in others) == ["complete", "complete", "pruned"]
 
@@ -135,7 +228,7 @@ def test_a_failed_trial_is_recorded_and_the_search_goes_on(samples, folder):
 def test_a_cancelled_run_does_not_count_against_its_trials(samples, folder):
     cancelled = RuntimeError("[SPARK_JOB_CANCELLED] made up for the test")
     with patch.object(Ensemble, "grow", side_effect=cancelled), pytest.raises(RuntimeError):
-        Search(samples, SMALL_BUDGET, 42, folder).run()
+        Search(samples, SMALL_SEARCH, folder).run()
     assert folder.find("*.json") == []
 
 

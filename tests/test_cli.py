@@ -14,6 +14,13 @@ def test_without_options_the_defaults_apply():
     assert parse_arguments(["demand_forecast_job", "--input", "sales"]).settings == DEFAULTS
 
 
+def test_the_budgets_of_the_learners_are_options():
+    options = "--trees 80 --learning-rate 0.05 --rows-per-task 900 --label-horizons 8 --pruning every_round"
+    settings = parse_arguments(["sale_chance_forecast", "--input", "sales", *options.split()]).settings
+    assert (settings.trees.trees, settings.trees.learning_rate, settings.trees.rows_per_task) == (80, 0.05, 900)
+    assert (settings.sale_chance_horizons, settings.backtests, settings.search.pruning) == (8, 3, "every_round")
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [(["--start", "2023-01-03"], "2023-01-03 is a Tuesday"), (["--model-dir", "models"], "does not use a saved model")],
@@ -31,6 +38,7 @@ def test_unusable_options_are_explained(capsys, arguments, message):
         (Horizon, {"weeks": 0}),
         (TreeSettings, {"num_leaves": 1}),
         (SearchBudget, {"probe_rounds": 31}),
+        (SearchBudget, {"pruning": "never"}),
         (Settings, {"train_share": 1.2}),
         (Settings, {"active_quarter": 5}),
     ],

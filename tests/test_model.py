@@ -1,6 +1,8 @@
 """The demand model: what informs it, how it forecasts, and how it is kept."""
 
+from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,18 +13,24 @@ from shelfcast.learning.by_category import CategoryModels
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
 from shelfcast.learning.importance import permutation_importance, with_donor
 from shelfcast.learning.model import DemandModel
+from shelfcast.learning.quantiles import QuantileModel
 from shelfcast.learning.registry import ModelRegistry
+from shelfcast.learning.training import Training
 from shelfcast.operators.features import with_history_features
 from shelfcast.operators.sampling import sides
-from shelfcast.plans.model_forecasts import forecast_from_saved_model
-from shelfcast.plans.training import model_refresh
+from shelfcast.plans import model_forecasts
+from shelfcast.plans.model_forecasts import forecast_from_saved_model, saved_model
+from shelfcast.plans.model_studies import model_vs_baseline
+from shelfcast.plans.preparation import tuning_sample
+from shelfcast.plans.training import early_stopping_curve, model_refresh
 from shelfcast.sales_data import SalesData
-from shelfcast.settings import TreeSettings
+from shelfcast.settings import DEFAULTS, Horizon, SearchBudget, TreeSettings
+from shelfcast.sources.folders import Folder
 from tests.comparison import assert_same_rows, defined_rows, tuples
 from tests.failures import Interrupted, interrupted_at
-from tests.inputs import planted_features
+from tests.inputs import planted_features, worked_example, write_inputs
 
-SMALL_TREES = TreeSettings(learning_rate=0.2, num_leaves=4, feature_fraction=0.8, trees=4)
+SMALL_TREES = TreeSettings(learning_rate=0.2, num_leaves=4, feature_fraction=0.8, trees=4, rows_per_task=10_000)
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +52,53 @@ def test_the_same_rows_give_the_same_model_however_they_are_partitioned(rows, mo
     assert estimates(refitted, rows) == estimates(model, rows)
 
 
+def test_a_fit_that_was_still_improving_says_so(rows, caplog):
+    DemandModel.fit(sides(rows)[0], replace(SMALL_TREES, learning_rate=0.05, trees=2), seed=42)
+    assert "more trees may help" in caplog.text
+
+
+def test_quantiles_are_not_clipped_and_a_small_band_keeps_part_of_its_own_spread(rows, model):
+    train = sides(rows)[0].withColumn("quantity_sum", F.col("quantity_sum") * 1000)
+    is_special = F.expr("store_id = 0 AND product_id = 0")
+    special = {
+        "lag_2": F.when(is_special, 15.0).otherwise(0.0),
+        "quantity_sum": F.when(is_special, 0.0).otherwise(F.col("quantity_sum")),
+    }
+    quantiles = QuantileModel.fit(model, train.withColumns(special), [50])
+    (overall,), (lowest,) = quantiles.overall_factors, min(quantiles.band_factors.values())
+    assert overall == pytest.approx(1000, rel=0.1)
+    assert 0.5 * overall < lowest < 0.85 * overall
+
+
+def test_an_automatic_model_is_reused_only_for_the_same_inputs_and_settings(spark, model, tmp_path, folder):
+    inputs = write_inputs(tmp_path / "input", **worked_example())
+
+    def fits_anew(**changes):
+        with patch.object(DemandModel, "fit", return_value=model) as fit:
+            saved_model(SalesData(spark, inputs, replace(DEFAULTS, **changes)), folder, None)
+        return fit.called
+
+    assert [fits_anew(), fits_anew()] == [True, False]
+    assert fits_anew(horizon=Horizon(date(2022, 11, 7)))
+    assert fits_anew(seed=1)
+    write_inputs(tmp_path / "input", **worked_example() | {"stores": []})
+    assert fits_anew()
+
+
+def test_the_labels_of_the_sale_chances_have_a_bound_of_their_own(spark, input_dirs):
+    with patch.object(model_forecasts, "buying_habits", side_effect=Interrupted) as habits, pytest.raises(Interrupted):
+        settings = replace(DEFAULTS, sale_chance_horizons=2, backtests=9)
+        model_forecasts.sale_chance_forecast(spark, input_dirs["example"], settings=settings)
+    assert habits.call_args.args[1] == [date(2022, 10, 24), date(2022, 11, 28), date(2023, 1, 2)]
+
+
+def test_trials_read_the_samples_that_the_sampling_job_stored(spark, input_dirs, folder):
+    marked = tuning_sample(spark, input_dirs["awkward"], folder.path)
+    with patch.object(Folder, "write_table", side_effect=Interrupted):
+        samples = Training.of(SalesData(spark, input_dirs["awkward"]), folder).samples()
+    assert tuples(samples, *PAIR_WEEK, "split") == tuples(marked.where("sampled"), *PAIR_WEEK, "split")
+
+
 def test_a_training_row_does_not_inform_its_own_encoding(rows):
     fold, is_probe = random_fold(PAIR_WEEK, 42), F.expr("store_id = 0 AND product_id = 0 AND week_start = '2022-01-03'")
     marked = rows.withColumn("brand", F.when(is_probe, "only this row").otherwise(F.col("brand")))
@@ -97,6 +152,27 @@ def test_recursion_equals_appending_the_forecast_and_recomputing_all_features(sp
     )
 
 
+def test_the_model_is_scored_by_the_error_of_its_own_forecast(spark, input_dirs, model, folder):
+    registry, inputs = ModelRegistry(folder), input_dirs["awkward"]
+    registry.promote(registry.add(model, {}))
+    forecast = forecast_from_saved_model(spark, inputs, model_dir=folder.path).toArrow().to_pandas()
+    actuals = defined_rows(inputs, "actual_cells").to_pandas().astype({"quantity_sum": float})
+    cells = forecast.merge(actuals, how="outer").fillna(0)
+    expected = (cells["quantity"] - cells["quantity_sum"]).abs().sum() / cells["quantity_sum"].sum()
+    scores = dict(tuples(model_vs_baseline(spark, inputs, model_dir=folder.path), "week", "model_wmape"))
+    assert scores[0] == pytest.approx(expected)
+
+
+def test_the_model_of_a_learning_curve_is_saved_as_of_its_best_round(spark, input_dirs, folder):
+    inputs, settings = input_dirs["awkward"], replace(DEFAULTS, search=SearchBudget(probe_rounds=1, patience=3))
+    curve = early_stopping_curve(spark, inputs, folder.path, settings=settings).collect()
+    (best,), saved = [row for row in curve if row.is_best], DemandModel.load(folder / "models" / "version-000001")
+    assert saved.trees.getNumTrees == best.boost_round == len(curve) - 3
+    _, valid = sides(Training.of(SalesData(spark, inputs, settings), folder).samples())
+    error = saved.predict(valid).agg(F.avg(F.abs(F.col("quantity_sum") - F.col("estimate")))).first()[0]
+    assert error == pytest.approx(best.valid_mae)
+
+
 def test_donors_are_a_permutation_that_mixes_all_rows(rows):
     donated = with_donor(rows, list(PAIR_WEEK), rows.count(), seed=42)
     assert tuples(donated.select("donor.*")) == tuples(rows, *PAIR_WEEK)

@@ -36,6 +36,18 @@ def test_the_worse_half_is_pruned_after_its_probe(result):
     assert (trials["rounds_run"][~pruned] > 30).all()
 
 
+@pytest.mark.runs("search_trace", "small")
+def test_the_trace_shows_why_each_trial_ended(result):
+    trials = [rounds for _, rounds in result.to_pandas().groupby("trial")]
+    assert len(trials) == 20
+    assert [rounds["state"].iloc[0] for rounds in trials[:5]] == ["complete"] * 5
+    for rounds in trials:
+        is_pruned, errors = rounds["state"].iloc[0] == "pruned", rounds["valid_mae"]
+        assert list(rounds["boost_round"]) == list(range(1, len(rounds) + 1))
+        assert list(errors.cummin() > rounds["median_mae"]) == [False] * (len(rounds) - 1) + [is_pruned]
+        assert is_pruned or len(rounds) == errors.argmin() + 31
+
+
 @pytest.mark.runs("early_stopping_curve", "small")
 def test_the_curve_ends_thirty_rounds_after_its_best(result):
     curve = result.to_pandas().set_index("boost_round")
@@ -62,6 +74,8 @@ def test_quantiles_are_ordered_and_cover_their_share_of_the_test_rows(result):
     test = rows[rows["split"] == "test"]
     coverage = [(test["quantity_sum"] <= test[name]).mean() for name in ("q10", "q50", "q90")]
     assert coverage == pytest.approx([0.1, 0.5, 0.9], abs=0.06)
+    median = rows.loc[rows["split"] == "train", "quantity_sum"].median()
+    assert abs_error(test["quantity_sum"], test["q50"]) < abs_error(test["quantity_sum"], median)
 
 
 @pytest.mark.runs("feature_importance", "small")

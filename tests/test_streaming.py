@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY_FEATURES, PAIR
 from shelfcast.functions.calendar import calendar_features
-from shelfcast.learning.registry import ModelRegistry
+from shelfcast.learning.model import DemandModel
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS
+from shelfcast.sources.folders import Folder
 from shelfcast.streaming import jobs
 from tests.comparison import assert_same_rows, defined_rows, tuples
 from tests.failures import interrupted_at
@@ -61,7 +62,9 @@ def test_streamed_scores_equal_those_of_the_same_model_in_a_batch(spark, tmp_pat
     lines = spark.createDataFrame(defined_rows(inputs, "stream_feed_ingest"))
     touched = states.join(lines, list(PAIR), "left_semi").withColumn("next_week", F.date_add("last_week", 7))
     rows = SalesData(spark, inputs).describe(touched.withColumns(calendar_features("next_week")))
-    scored = ModelRegistry(folder / "models").current().predict(rows).withColumnRenamed("prediction", "quantity")
+    model = DemandModel.load(Folder(spark, (folder / "live_forecasts").read_record("model.json")["path"]))
+    assert len(folder.find("work/*/untuned_models/version-*")) == 1
+    scored = model.predict(rows).withColumnRenamed("prediction", "quantity")
     assert_same_rows(streamed, scored.select(*PAIR, "next_week", *HISTORY_FEATURES, "quantity"))
 
 
