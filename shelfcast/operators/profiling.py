@@ -10,10 +10,8 @@ from pyspark.sql import types as T
 
 from shelfcast.columns import ALL, UNKNOWN_STATUS
 from shelfcast.functions.amounts import fails, has_valid_measures, share, to_amount, total, whole_total
-from shelfcast.functions.calendar import monday_of
 from shelfcast.functions.series import add_up
 from shelfcast.operators.cleaning import is_excluded
-from shelfcast.operators.weekly import is_history
 from shelfcast.settings import Horizon
 
 # The limits of the 32-bit types. A column is narrowed only if its values lie strictly between them.
@@ -104,27 +102,13 @@ def value_checks(transactions: DataFrame, year: int) -> DataFrame:
     return _check_report(transactions, F.lit(1), {name: failed.cast("int") for name, failed in checks.items()})
 
 
-def stage_counts(transactions: DataFrame, sellable: DataFrame, horizon: Horizon, is_active_week: Column) -> DataFrame:
+def stage_counts(tally: DataFrame, horizon: Horizon, is_active_week: Column) -> DataFrame:
     """How many rows reach each stage from the raw transactions to a forecast of ``horizon``.
 
-    One scan serves all stages. Rows are counted per week, then per pair, then per product, and those that drop out
-    on the way stay on under null keys.
+    The counts of a ``weekly_tally`` are added up per pair, then per product, then overall.
     """
-    marked = transactions.join(sellable.select("product_id", F.lit(True).alias("is_sellable")), "product_id", "left")
-    is_clean = F.col("is_sellable") & has_valid_measures()
-    in_history = is_clean & is_history(horizon.start)
-    by_week = marked.groupBy(
-        F.when(F.col("is_sellable"), F.col("product_id")).alias("product_id"),
-        F.when(in_history, F.col("store_id")).alias("store_id"),
-        F.when(in_history, monday_of("txn_date")).alias("week_start"),
-    ).agg(
-        F.count("*").alias("raw"),
-        F.count("is_sellable").alias("sellable"),
-        F.count_if(is_clean).alias("clean"),
-        F.count_if(in_history).alias("history"),
-    )
     row_stages = ["raw", "sellable", "clean", "history"]
-    by_pair = by_week.groupBy("product_id", "store_id").agg(
+    by_pair = tally.groupBy("product_id", "store_id").agg(
         *(F.sum(stage).alias(stage) for stage in row_stages),
         F.count("week_start").alias("weekly"),
         F.max(F.col("week_start").isNotNull()).cast("int").alias("series"),

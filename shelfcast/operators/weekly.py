@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR, PAIR_WEEK, WEEKLY_SUMS
-from shelfcast.functions.amounts import total
+from shelfcast.columns import MEASURES, PAIR, PAIR_WEEK, WEEKLY_SUMS
+from shelfcast.functions.amounts import has_valid_measures, to_amount, total
 from shelfcast.functions.calendar import monday_of
 from shelfcast.functions.series import in_week_order
 
@@ -34,6 +34,31 @@ def sum_by_week(sales: DataFrame, *extra_aggregates: Column) -> DataFrame:
     )
 
 
+def weekly_tally(transactions: DataFrame, sellable: DataFrame, start: date) -> DataFrame:
+    """The weekly history together with the number of transactions that reach each step of cleaning, from one scan.
+
+    The counts are ``raw``, ``sellable``, ``clean`` and ``history``. Rows that drop out stay on under null keys.
+    """
+    marked = transactions.join(sellable.select("product_id", F.lit(True).alias("is_sellable")), "product_id", "left")
+    is_clean = F.col("is_sellable") & has_valid_measures()
+    judged = marked.withColumns({"is_clean": is_clean, "in_history": is_clean & is_history(start)})
+    kept = {name: F.when(F.col("in_history"), F.col(name)) for name in ("store_id", "txn_date")}
+    amounts = {name: to_amount(F.when(F.col("in_history"), F.col(name))) for name in MEASURES}
+    product = {"product_id": F.when(F.col("is_sellable"), F.col("product_id"))}
+    return sum_by_week(
+        judged.withColumns(kept | amounts | product),
+        F.count("*").alias("raw"),
+        F.count("is_sellable").alias("sellable"),
+        F.count_if("is_clean").alias("clean"),
+        F.count_if("in_history").alias("history"),
+    )
+
+
+def weeks_of_tally(tally: DataFrame) -> DataFrame:
+    """The weekly history in a ``weekly_tally``."""
+    return tally.where(F.col("week_start").isNotNull()).select(*WEEKLY_COLUMNS)
+
+
 def combine_weeks(parts: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """Add up weekly rows that describe the same pair and week, such as a stored week and sales that came late."""
     return parts.groupBy(*PAIR_WEEK).agg(

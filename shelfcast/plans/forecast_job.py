@@ -15,9 +15,12 @@ from shelfcast.columns import CELL
 from shelfcast.concurrency import run_concurrently
 from shelfcast.learning.forecasting import predictor_of
 from shelfcast.learning.training import Training
+from shelfcast.operators.features import feature_table
+from shelfcast.operators.profiling import stage_counts
 from shelfcast.operators.recursion import at_first_week, feed_back
 from shelfcast.operators.row_limit import LimitOutcome
 from shelfcast.operators.unions import stack
+from shelfcast.operators.weekly import weeks_of_tally
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
@@ -26,9 +29,6 @@ from shelfcast.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
-# The report lies inside the Parquet output, so that it goes as soon as anything starts to overwrite the forecast.
-_REPORT = "_report.json"
-
 
 class ForecastRun:
     """One attempt at the job.
@@ -38,22 +38,27 @@ class ForecastRun:
     """
 
     def __init__(self, data: SalesData, output: Folder) -> None:
-        # Defining the features checks all three inputs, before anything is written.
-        self._pending_features = data.features
+        # Opening the three inputs checks them, before anything is written.
+        self._tally, self._registers = data.weekly_tally, (data.products, data.stores)
         self._data = data
         self._files = ForecastFiles(output)
+        self._files.finish_switch()
         self._stages: dict[str, DataFrame] = {}
         self.work = data.work_folder(output)
         self.number = None if self.report() else self._sign_in()
 
     def report(self) -> dict[str, Any] | None:
         """Row counts, scores and the row limit's outcome, if the published files are this job's and complete."""
-        report = self._files.parquet.read_record(_REPORT)
+        report = self._files.report()
         return report if report and report["work"] == self.work.name else None
 
+    def tally(self) -> DataFrame:
+        """The stored weekly sums and row counts: the only stage that reads the transactions."""
+        return self._stage("tally", lambda: self._tally)
+
     def features(self) -> DataFrame:
         """The stored feature table."""
-        return self._stage("features", lambda: self._pending_features)
+        return self._stage("features", lambda: feature_table(weeks_of_tally(self.tally()), *self._registers))
 
     @cached_property
     def training(self) -> Training:
@@ -72,13 +77,13 @@ class ForecastRun:
     def publish(self) -> DataFrame:
         """Write the forecast files and the report, unless they are there already, and return the published rows."""
         if self.report() is None:
-            spark, stage_counts = self._data.spark, self._data.stage_counts
-            _, stage_rows = run_concurrently(spark, lambda: self.training.model, lambda: dict(stage_counts.collect()))
+            spark = self._data.spark
+            counts = stage_counts(self.tally(), self._data.settings.horizon, self._data.is_active_week)
+            _, stage_rows = run_concurrently(spark, lambda: self.training.model, lambda: dict(counts.collect()))
             forecast, scores = run_concurrently(spark, self.forecast, self.training.report)
             outcome = LimitOutcome.of(forecast, self._data.settings.row_limit)
             report = {"work": self.work.name, "stage_rows": stage_rows, "model": scores, "row_limit": asdict(outcome)}
-            self._files.write(outcome.apply(forecast))
-            self._files.parquet.write_record(_REPORT, report)
+            self._files.write(outcome.apply(forecast), report)
             log.info("published %s: %s", self._files.parquet.path, report)
         return self._files.read_parquet().toDF(*EXPORT_NAMES)
 

@@ -18,12 +18,14 @@ from shelfcast.operators.baselines import moving_average
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.horizon import series_states
 from shelfcast.operators.recursion import recursive_forecast
-from shelfcast.operators.weekly import is_history, sum_by_week
+from shelfcast.operators.weekly import is_history, sum_by_week, weekly_tally
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import InputTables, as_lookup, check_register
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, output_folder
+
+_BUSINESS_RULES = ("horizon", "excluded_statuses", "active_quarter", "active_year")
 
 
 class SalesData:
@@ -79,6 +81,11 @@ class SalesData:
         """The weekly series up to the start of the horizon."""
         return sum_by_week(self.clean.where(is_history(self.settings.horizon.start)))
 
+    @cached_property
+    def weekly_tally(self) -> DataFrame:
+        """The weekly series with counts of all transactions, for a job that needs both from one scan."""
+        return weekly_tally(self.transactions, self.sellable, self.settings.horizon.start)
+
     @cached_property
     def features(self) -> DataFrame:
         """The weekly series with all features of the model."""
@@ -92,7 +99,7 @@ class SalesData:
     @cached_property
     def stage_counts(self) -> DataFrame:
         """How many rows reach each stage from the raw transactions to the forecast."""
-        return profiling.stage_counts(self.transactions, self.sellable, self.settings.horizon, self.is_active_week)
+        return profiling.stage_counts(self.weekly_tally, self.settings.horizon, self.is_active_week)
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -136,6 +143,16 @@ class SalesData:
         identity = json.dumps([__version__, inputs, asdict(self.settings)], default=str, sort_keys=True)
         return output / "work" / hashlib.sha256(identity.encode()).hexdigest()[:16]
 
+    def table_folder(self, output_dir: str | None, name: str, from_history: bool = True) -> Folder:
+        """The folder of a table that later runs go on from. It refuses runs with other business rules or horizon.
+
+        A table that starts ``from_history`` also refuses other transactions, as told by the size of their files.
+        """
+        purpose = {rule: value for rule, value in asdict(self.settings).items() if rule in _BUSINESS_RULES}
+        if from_history:
+            purpose["transaction_bytes"] = self.tables.size(schemas.TRANSACTIONS)
+        return (output_folder(self.spark, output_dir) / name).claim(purpose)
+
     def active_states(self, weekly: DataFrame) -> DataFrame:
         """The state of each active pair at the start of the horizon, from weekly rows or feature rows."""
         return series_states(weekly, [self.settings.horizon.start], self.is_active_week)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _SUCCESS_MARKER = "_SUCCESS"
+_PURPOSE = "_built_for.json"
 
 
 class Folder:
@@ -101,6 +102,23 @@ class Folder:
         finally:
             stream.close()
 
+    def claim(self, purpose: Mapping[str, Any]) -> Folder:
+        """Note at its first use what this folder is built for, and refuse any other ``purpose`` from then on."""
+        wanted, stored = json.loads(json.dumps(purpose, default=str)), self.read_record(_PURPOSE)
+        if stored is None:
+            self.write_record(_PURPOSE, wanted)
+        elif stored != wanted:
+            changes = (f"{key} {stored.get(key)}, not {new}" for key, new in wanted.items() if stored.get(key) != new)
+            raise ValueError(f"{self.path} was built for {'; '.join(changes)}. Use another output folder.")
+        return self
+
+    def move(self, name: str, target: Folder) -> None:
+        """Move the file or folder ``name`` from here into ``target``, which must not hold that name yet."""
+        file_system = self._file_system()
+        file_system.mkdirs(target._hadoop_path("."))
+        if target.contains(name) or not file_system.rename(self._hadoop_path(name), target._hadoop_path(name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def child_until_exit(self, prefix: str) -> Folder:
         """Create a folder with a new name in this one, which is removed when the application ends."""
         name = self._make_child(prefix)

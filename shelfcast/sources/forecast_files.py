@@ -2,36 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.scratch import Checkpoint
 
 # The receiver's names for the forecast columns, in the order of the files, and the CSV dialect.
 EXPORT_NAMES = {"week": "semana", "store_id": "pdv", "product_id": "produto", "quantity": "quantidade"}
 CSV_OPTIONS = {"sep": ";", "header": True}
 
 _SCHEMA = StructType([StructField(name, LongType()) for name in EXPORT_NAMES.values()])
+_CSV, _PARQUET = "forecast.csv", "forecast.parquet"
+_REPORT = "_report.json"
+_STAGED = "staged.json"
 
 
 class ForecastFiles:
     """The folders ``forecast.csv`` and ``forecast.parquet``.
 
     Each holds one file per range of rows. Taken in the order of their names, the files are sorted by week, store and
-    product.
+    product. A new pair is written under ``_publications`` and takes the place of the old one only when both halves are
+    complete. The old pair is kept there too, so the two folders never hold different forecasts and none is ever lost.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.csv = folder / "forecast.csv"
-        self.parquet = folder / "forecast.parquet"
+        self._folder = folder
+        self._publications = folder / "_publications"
+        self.csv = folder / _CSV
+        self.parquet = folder / _PARQUET
 
-    def write(self, forecast: DataFrame) -> None:
-        """Replace both outputs by ``forecast``, which is read several times and so should be a stored table."""
+    def write(self, forecast: DataFrame, report: Mapping[str, Any] | None = None) -> None:
+        """Replace both outputs by ``forecast``. A ``report`` is published with them, inside the Parquet folder."""
+        self.finish_switch()
+        staging = self._publications.next_version()
         exported = forecast.select([F.col(name).cast("bigint").alias(alias) for name, alias in EXPORT_NAMES.items()])
-        ordered = exported.orderBy(exported.columns[:-1])
-        ordered.write.parquet(self.parquet.path, mode="overwrite")
-        ordered.write.csv(self.csv.path, mode="overwrite", **CSV_OPTIONS)
+        with Checkpoint(exported.orderBy(exported.columns[:-1])) as ordered:
+            ordered.stored.write.parquet((staging / _PARQUET).path)
+            ordered.stored.write.csv((staging / _CSV).path, **CSV_OPTIONS)
+        if report is not None:
+            (staging / _PARQUET).write_record(_REPORT, report)
+        staging.write_record(_STAGED, [_CSV, _PARQUET])
+        self.finish_switch()
+
+    def finish_switch(self) -> None:
+        """Put the last complete pair in place, or whatever part of it a stopped run has not moved yet."""
+        for marker in self._publications.find(f"*/{_STAGED}")[-1:]:
+            staging = self._publications / marker.split("/")[0]
+            waiting = list(filter(staging.contains, (_CSV, _PARQUET)))
+            for name in filter(self._folder.contains, waiting):
+                self._folder.move(name, staging / "replaced")
+            for name in waiting:
+                staging.move(name, self._folder)
+
+    def report(self) -> dict[str, Any] | None:
+        """The report that the published forecast came with, if any."""
+        return self.parquet.read_record(_REPORT)
 
     def read_csv(self) -> DataFrame:
         """The rows of the CSV output. A wrong header, or a value that is no whole number, is an error."""

@@ -43,9 +43,15 @@ class InputTables:
 
     def fingerprint(self, tables: Sequence[Table]) -> str:
         """A short text that changes when a file of ``tables`` is added, removed or rewritten. No file is opened."""
+        return self._files(tables).agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+    def size(self, table: Table) -> int:
+        """The bytes in the table's files. Unlike its fingerprint, this stays the same when they are copied."""
+        return self._files([table]).agg(F.sum("length")).first()[0]
+
+    def _files(self, tables: Sequence[Table]) -> DataFrame:
         listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load([self._location(table).path for table in tables])
-        return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        return listing.load([self._location(table).path for table in tables])
 
     def _file_name(self, table: Table) -> str:
         return self._table_files.get(table.name, f"{table.name}.parquet")

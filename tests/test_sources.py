@@ -3,10 +3,12 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.plans.baseline_forecasts import forecast_export
 from shelfcast.plans.forecast_job import demand_forecast_job
@@ -18,7 +20,8 @@ from shelfcast.sources.folders import Folder
 from shelfcast.sources.forecast_files import ForecastFiles
 from shelfcast.sources.schemas import InputError
 from tests.comparison import assert_same_rows, tuples
-from tests.inputs import sale, worked_example, write_inputs
+from tests.failures import Interrupted
+from tests.inputs import frame, sale, worked_example, write_inputs
 
 
 def rewrite(path, change):
@@ -115,6 +118,44 @@ def test_forecast_files_are_ordered_plain_and_replaced_whole(spark, input_dirs,
     assert [tuple(row.values()) for row in pq.read_table(files.parquet.path).to_pylist()] == expected
 
 
+def one_cell(spark, quantity):
+    return frame(spark, [(1, 1, 1, quantity)], "week long, store_id long, product_id long, quantity long")
+
+
+@pytest.mark.parametrize("failing_format", ["parquet", "csv"])
+def test_a_failed_write_leaves_the_earlier_pair_whole(spark, folder, failing_format):
+    files, write = ForecastFiles(folder), getattr(DataFrameWriter, failing_format)
+
+    def write_and_fail(*arguments, **options):
+        write(*arguments, **options)
+        raise Interrupted
+
+    files.write(one_cell(spark, 5), {"run": 1})
+    with patch.object(DataFrameWriter, failing_format, write_and_fail), pytest.raises(Interrupted):
+        files.write(one_cell(spark, 6), {"run": 2})
+    assert tuples(files.read_csv()) == tuples(files.read_parquet()) == [(1, 1, 1, 5)]
+    assert files.report() == {"run": 1}
+    ForecastFiles(folder).write(one_cell(spark, 7))
+    assert tuples(files.read_csv()) == tuples(files.read_parquet()) == [(1, 1, 1, 7)]
+
+
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_stopped_switch_never_shows_two_forecasts_and_is_finished_by_a_restart(spark, folder, moves_done):
+    files, move, allowed = ForecastFiles(folder), Folder.move, iter(range(moves_done))
+
+    def move_or_fail(*arguments):
+        if next(allowed, None) is None:
+            raise Interrupted
+        move(*arguments)
+
+    files.write(one_cell(spark, 5))
+    with patch.object(Folder, "move", move_or_fail), pytest.raises(Interrupted):
+        files.write(one_cell(spark, 6))
+    assert len(folder.find("forecast.*")) < 2 or tuples(files.read_csv()) == tuples(files.read_parquet())
+    ForecastFiles(folder).finish_switch()
+    assert tuples(files.read_csv()) == tuples(files.read_parquet()) == [(1, 1, 1, 6)]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (path,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
