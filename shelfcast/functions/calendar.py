@@ -31,6 +31,11 @@ def horizon_monday(week: Column, start: Column | date) -> Column:
     return F.date_add(F.lit(start), ((week - 1) * 7).cast("int"))
 
 
+def is_before(moment: str, day: date) -> Column:
+    """Whether a timestamp without a time zone lies before the start of ``day``."""
+    return F.col(moment) < F.lit(day).cast("timestamp_ntz")
+
+
 def in_quarter(day: Column | str, quarter: int, year: int | None = None) -> Column:
     """Whether ``day`` lies in ``quarter`` of ``year``, or of any year if none is given."""
     matches = F.quarter(day) == quarter

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL
+from shelfcast.incremental.partitioning import BY_HORIZON_WEEK
 from shelfcast.incremental.tables import UNCHANGED, AppendOnlyTable, KeyedTable, change_after
 from shelfcast.operators.ordering import latest_per_key
 from shelfcast.operators.planners import ENTRY_KEY, REVISION_ORDER, invalid_entries, valid_entries
@@ -22,7 +23,7 @@ def submit_planner_entries(folder: Folder, batch: str, entries: DataFrame, weeks
     """
     invalid, valid = invalid_entries(entries, weeks), valid_entries(entries, weeks)
     AppendOnlyTable(folder / "quarantine", invalid.schema).append(batch, invalid)
-    current = KeyedTable(folder / "current", ENTRY_KEY, valid.schema)
+    current = KeyedTable(folder / "current", ENTRY_KEY, valid.schema, BY_HORIZON_WEEK)
     contenders = valid.unionByName(current.read(valid.select(*ENTRY_KEY).distinct()))
     current.upsert(batch, latest_per_key(contenders, ENTRY_KEY, REVISION_ORDER))
     return current.read()
@@ -33,7 +34,7 @@ class AdjustedForecast:
 
     def __init__(self, folder: Folder, forecast: DataFrame) -> None:
         unadjusted = forecast.withColumns({"baseline_quantity": F.col("quantity"), "change": F.lit(UNCHANGED)})
-        self._cells = KeyedTable.starting_with(unadjusted, folder, CELL)
+        self._cells = KeyedTable.starting_with(unadjusted, folder, CELL, BY_HORIZON_WEEK)
 
     def read(self) -> DataFrame:
         """The current cells."""

@@ -9,13 +9,17 @@ a reader sees the table as it was then.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from shelfcast.incremental.partitioning import Partitioning
 from shelfcast.operators.ordering import latest_per_key
+from shelfcast.operators.unions import stack
 from shelfcast.sources.folders import Folder
 
 # What has become of a row since its table was first stored.
@@ -24,6 +28,9 @@ UPDATED = "updated"
 INSERTED = "inserted"
 DELETED = "deleted"
 
+SNAPSHOT_EVERY = 32
+
+_PARTITION = "partition"
 _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _SNAPSHOT = "snapshot"
 
@@ -39,69 +46,144 @@ class AppendOnlyTable:
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self._folder = folder
         self._schema = schema
-        self._batch_folders = {name.split("-", 1)[1]: folder / name for name in folder.table_names()}
+        self._entries = {name.split("-", 1)[1]: folder / name for name in folder.table_names()}
 
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
-        return list(self._batch_folders)
+        return [name for name in self._entries if not name.startswith(_SNAPSHOT)]
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add ``rows`` under the name ``batch``, unless a batch of that name is already there."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
-        if batch not in self._batch_folders:
-            folder = self._folder / f"{len(self._batch_folders):010d}-{batch}"
-            folder.write_table(rows.select(self._schema.names))
-            self._batch_folders[batch] = folder
+        if batch.startswith(_SNAPSHOT):
+            raise ValueError(f"batch names that start with {_SNAPSHOT!r} are reserved")
+        if batch not in self._entries:
+            self._write(batch, rows.select(self._schema.names))
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``batches``, or of all complete batches."""
-        paths = [self._batch_folders[batch].path for batch in (self.batches() if batches is None else batches)]
+        paths = [self._entries[batch].path for batch in (self.batches() if batches is None else batches)]
         return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
+        folder = self._folder / f"{len(self._entries):010d}-{name}"
+        folder.write_table(rows, partition_by)
+        self._entries[name] = folder
+        return folder
+
+
+class CompactedTable(AppendOnlyTable):
+    """An append-only table in which rows can be looked up by ``key`` without reading every batch.
+
+    Every ``snapshot_every`` batches, the partitions that they touched are rewritten as a snapshot, sorted by key. Each
+    partition is read from the newest snapshot that has it.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: StructType,
+        partitioning: Partitioning,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ) -> None:
+        super().__init__(folder, schema)
+        self._key = list(key)
+        self._partitioning = partitioning
+        self._snapshot_every = snapshot_every
+        self._homes: dict[int, Folder] = {}
+        for name, entry in self._entries.items():
+            if name.startswith(_SNAPSHOT):
+                self._note_partitions(entry)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self._entries
+
+    def recent_batches(self) -> list[str]:
+        """The batches since the last snapshot, oldest first."""
+        return list(takewhile(lambda name: not name.startswith(_SNAPSHOT), reversed(self._entries)))[::-1]
+
+    def read_compacted(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows in the snapshots. If ``near`` has the partitioning column, only its partitions are read."""
+        wanted = set(self._homes)
+        if wanted and near is not None and self._partitioning.column in near.columns:
+            wanted &= self._partitioning.touched_by(near)
+        by_home: dict[Folder, list[int]] = defaultdict(list)
+        for number in sorted(wanted):
+            by_home[self._homes[number]].append(number)
+        schema = StructType([*self._schema, StructField(_PARTITION, IntegerType())])
+        parts = [home.read_table(schema).where(F.col(_PARTITION).isin(numbers)) for home, numbers in by_home.items()]
+        return stack(parts).drop(_PARTITION) if parts else self.read([])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with ``rows``: those of their partitions, and of the recent batches."""
+        return self.read_compacted(rows).unionByName(self.read(self.recent_batches()))
+
+    def compact_if_due(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the recent batches into their partitions, if there are enough of them."""
+        if len(self.recent_batches()) >= self._snapshot_every:
+            self.write_snapshot(condense(self.read_near(self.read(self.recent_batches()))))
+
+    def write_snapshot(self, rows: DataFrame) -> None:
+        """Let ``rows`` stand for the recent batches, and for all earlier content of the partitions that they are in."""
+        numbered = rows.select(*self._schema.names, self._partitioning.number().alias(_PARTITION))
+        # Unlike a repartition, a rebalance shares a large partition among many tasks.
+        arranged = numbered.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._key)
+        self._note_partitions(self._write(f"{_SNAPSHOT}-{len(self._entries)}", arranged, [_PARTITION]))
+
+    def _note_partitions(self, snapshot: Folder) -> None:
+        self._homes |= {int(name.split("=")[1]): snapshot for name in snapshot.find(f"{_PARTITION}=*")}
+
 
 class KeyedTable:
-    """A table with one row per ``key``, stored as a snapshot and the changes made since.
+    """A table with one row per ``key``, stored as snapshots of its partitions and the changes made since.
 
-    Late sales touch nearly every week in every batch, so rewriting the affected partitions would rewrite the table.
-    Instead readers apply the changes, and every ``snapshot_every`` batches they are folded into a new snapshot.
+    Late sales touch many partitions in every batch, so rewriting those each time would rewrite most of the table.
+    Instead readers apply the recent changes. Without a ``partitioning``, the first key column is hashed into buckets.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType, snapshot_every: int = 32) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ) -> None:
         self._key = list(key)
         self._columns = schema.names
-        self._snapshot_every = snapshot_every
-        bookkeeping = [StructField("_sequence", IntegerType()), StructField("_deleted", BooleanType())]
-        self._log = AppendOnlyTable(folder, StructType([*schema, *bookkeeping]))
+        stamped = StructType([*schema, StructField("_sequence", IntegerType()), StructField("_deleted", BooleanType())])
+        self._log = CompactedTable(folder, key, stamped, partitioning or Partitioning.by_hash(key[0]), snapshot_every)
 
     @classmethod
-    def starting_with(cls, rows: DataFrame, folder: Folder, key: Sequence[str]) -> KeyedTable:
+    def starting_with(
+        cls, rows: DataFrame, folder: Folder, key: Sequence[str], partitioning: Partitioning | None = None
+    ) -> KeyedTable:
         """The table in ``folder``. If there is none yet, ``rows`` are stored as its first content."""
-        table = cls(folder, key, rows.schema)
-        if not table._log.batches():
-            table._write_snapshot(rows)
+        table = cls(folder, key, rows.schema, partitioning)
+        if table._log.is_new():
+            table._log.write_snapshot(table._stamped(rows, deleted=False))
         return table
 
     def batches(self) -> list[str]:
         """The names of the batches that have been applied, oldest first."""
-        return [batch for batch in self._log.batches() if not batch.startswith(_SNAPSHOT)]
+        return self._log.batches()
 
     def upsert(self, batch: str, rows: DataFrame, deletions: DataFrame | None = None) -> None:
         """In one step, insert or replace ``rows`` and remove ``deletions``, unless ``batch`` was applied before.
 
         Both have the table's columns, and together they name no key twice.
         """
-        if batch.startswith(_SNAPSHOT):
-            raise ValueError(f"batch names that start with {_SNAPSHOT!r} are reserved")
         changes = self._stamped(rows, deleted=False)
         if deletions is not None:
             changes = changes.unionByName(self._stamped(deletions, deleted=True))
         self._log.append(batch, changes)
-        if len(self._current_batches()[1]) >= self._snapshot_every:
-            self._write_snapshot(self.read())
+        self._log.compact_if_due(self._condensed)
 
     def upsert_differing(self, batch: str, rows: DataFrame) -> None:
-        """``upsert`` only those of ``rows`` that the table does not hold as they are. ``rows`` is read twice."""
+        """``upsert`` only those of ``rows`` that the table does not hold as they are. They are read several times."""
         rows = rows.select(self._columns)
         self.upsert(batch, rows.subtract(self.read(rows.select(self._key))))
 
@@ -110,35 +192,29 @@ class KeyedTable:
 
         These have to be key columns. Callers remove repeats from them, so that a hot key is one row in the join.
         """
-        snapshot, changes = self._current_batches()
 
-        def load(batches: Sequence[str]) -> DataFrame:
-            rows = self._log.read(batches)
-            return rows if matching is None or not batches else rows.join(matching, matching.columns, "left_semi")
+        def matched(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        if not changes:
-            return load(snapshot).select(self._columns)
-        latest = load(changes) if len(changes) == 1 else latest_per_key(load(changes), self._key, ["_sequence"])
-        current = latest.where(~F.col("_deleted"))
-        if snapshot:
-            current = current.unionByName(load(snapshot).join(self._log.read(changes), self._key, "left_anti"))
-        return current.select(self._columns)
+        current, recent = matched(self._log.read_compacted(matching)), self._log.recent_batches()
+        if recent:
+            changes = self._log.read(recent)
+            latest = matched(changes) if len(recent) == 1 else self._latest(matched(changes))
+            current = latest.unionByName(current.join(changes, self._key, "left_anti"))
+        return current.where(~F.col("_deleted")).select(self._columns)
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` wrote or removed, told apart by the column ``deleted``."""
         return self._log.read([batch]).select(*self._columns, F.col("_deleted").alias("deleted"))
 
-    def _current_batches(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the batches that follow it."""
-        batches = self._log.batches()
-        for position in reversed(range(len(batches))):
-            if batches[position].startswith(_SNAPSHOT):
-                return [batches[position]], batches[position + 1 :]
-        return [], batches
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self._key, ["_sequence"])
 
-    def _write_snapshot(self, rows: DataFrame) -> None:
-        self._log.append(f"{_SNAPSHOT}-{len(self._log.batches())}", self._stamped(rows, deleted=False))
+    def _condensed(self, versions: DataFrame) -> DataFrame:
+        """Recent deletions stay for one snapshot, or a partition that they emptied would be read from an older one."""
+        is_recent = F.col("_sequence") > len(self.batches()) - len(self._log.recent_batches())
+        return self._latest(versions).where(is_recent | ~F.col("_deleted"))
 
     def _stamped(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        sequence = len(self._log.batches())
+        sequence = 0 if self._log.is_new() else len(self.batches()) + 1
         return rows.select(*self._columns, F.lit(sequence).alias("_sequence"), F.lit(deleted).alias("_deleted"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, PAIR_WEEK
 from shelfcast.functions.calendar import monday_of
-from shelfcast.incremental.tables import DELETED, INSERTED, UNCHANGED, UPDATED, AppendOnlyTable, KeyedTable
+from shelfcast.incremental.partitioning import BY_LINE_RANGE, BY_MONTH, Partitioning
+from shelfcast.incremental.tables import DELETED, INSERTED, UNCHANGED, UPDATED, CompactedTable, KeyedTable
 from shelfcast.operators.cleaning import clean_transactions
 from shelfcast.operators.feed import first_deliveries
 from shelfcast.operators.weekly import WEEKLY_COLUMNS, combine_weeks, is_history, sum_by_week
@@ -17,12 +18,15 @@ from shelfcast.sources.folders import Folder
 
 
 class WeeklyTable:
-    """The weekly sales in ``folder``, which start as ``weekly``. A row's ``change`` says what became of it."""
+    """The weekly sales in ``folder``, which start as ``weekly``. A row's ``change`` says what became of it.
 
-    def __init__(self, folder: Folder, weekly: DataFrame) -> None:
+    Months suit a table that is looked up by week. One whose whole series are read is better partitioned by store.
+    """
+
+    def __init__(self, folder: Folder, weekly: DataFrame, partitioning: Partitioning = BY_MONTH) -> None:
         self._lines_folder = folder / "lines"
         untouched = weekly.withColumn("change", F.lit(UNCHANGED))
-        self._weeks = KeyedTable.starting_with(untouched, folder / "weeks", PAIR_WEEK)
+        self._weeks = KeyedTable.starting_with(untouched, folder / "weeks", PAIR_WEEK, partitioning)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; see ``KeyedTable.read``."""
@@ -43,12 +47,13 @@ class WeeklyTable:
         The batch's unseen lines are recorded first and added to the weeks second. If a run stops in between, the next
         merge, of whatever batch, catches up.
         """
-        ledger = AppendOnlyTable(self._lines_folder, deliveries.schema)
-        ledger.append(batch, first_deliveries(deliveries).join(ledger.read(), "line_id", "left_anti"))
+        ledger = CompactedTable(self._lines_folder, ["line_id"], deliveries.schema, BY_LINE_RANGE)
+        ledger.append(batch, first_deliveries(deliveries).join(ledger.read_near(deliveries), "line_id", "left_anti"))
         applied = set(self._weeks.batches())
         for recorded in ledger.batches():
             if recorded not in applied:
                 self._add(recorded, ledger.read([recorded]))
+        ledger.compact_if_due()
 
     def restate(self, batch: str, transactions: DataFrame, sellable: DataFrame, start: date) -> None:
         """Remove the products that are no longer ``sellable``, and add the history of those that the table lacks.

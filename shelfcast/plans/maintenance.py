@@ -1,21 +1,22 @@
 """Bringing stored tables up to date without rebuilding them.
 
 The first run in an ``output_dir`` stores the starting table. Batches are named after the state of the input files, so
-a run on the same files changes nothing, and a run on newer files applies what is new in them.
+a run on the same files changes nothing, and a run on newer files applies what is new in them. A run with another
+horizon, other business rules or another history is refused.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY_FEATURES, PAIR_WEEK
 from shelfcast.functions.amounts import total
+from shelfcast.functions.calendar import is_before
 from shelfcast.incremental.catalog import ProductCatalog
 from shelfcast.incremental.features import FeatureTable
 from shelfcast.incremental.forecasts import AdjustedForecast, submit_planner_entries
+from shelfcast.incremental.partitioning import BY_STORE
 from shelfcast.incremental.weekly import WeeklyTable
 from shelfcast.operators.baselines import moving_average
 from shelfcast.operators.cleaning import sellable_products
@@ -38,8 +39,8 @@ def weekly_sales_merge(
     They go in as two batches: the lines sent before the middle week of the horizon, and those sent since.
     """
     data = SalesData(spark, input_dir, settings)
-    table = WeeklyTable(output_folder(spark, output_dir) / "merged_weekly_sales", data.weekly)
-    is_early = _sent_before(settings.horizon.monday(settings.horizon.weeks // 2 + 1))
+    table = WeeklyTable(data.table_folder(output_dir, "merged_weekly_sales"), data.weekly)
+    is_early = is_before("sent_at", settings.horizon.monday(settings.horizon.weeks // 2 + 1))
     batch = _batch_name(data, FEED)
     table.merge(f"{batch}-early", data.feed_deliveries.where(is_early))
     table.merge(f"{batch}-late", data.feed_deliveries.where(~is_early))
@@ -50,8 +51,9 @@ def feature_table_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring the stored feature table up to date with the feed, and return the rows that had to be written."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "refreshed_features"
-    weekly = WeeklyTable(folder / "weekly", data.weekly)
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "refreshed_features")
+    weekly = WeeklyTable(folder / "weekly", data.weekly, BY_STORE)
     features = FeatureTable(folder / "features", weekly, data.products, data.stores)
     batch = _batch_name(data, FEED)
     weekly.merge(batch, data.feed_deliveries)
@@ -75,7 +77,7 @@ def rolling_reforecast(
         return recursive_forecast(states, settings.horizon.weeks, moving_average).select(*PAIR_WEEK, "quantity")
 
     history = materialize(data.weekly.select(*PAIR_WEEK, "quantity_sum"))
-    arrived = sum_by_week(data.feed_lines.where(_sent_before(new_start))).select(history.columns)
+    arrived = sum_by_week(data.feed_lines.where(is_before("sent_at", new_start))).select(history.columns)
     known = history.unionByName(arrived).groupBy(*PAIR_WEEK).agg(total("quantity_sum").alias("quantity_sum"))
     states = series_states(known, [new_start], data.is_active_week | (F.col("week_start") == F.lit(start)))
     previous = (versions / f"origin={start}").table_once(lambda: forecast(data.active_states(history)))
@@ -95,7 +97,7 @@ def weekly_sales_restate(
 ) -> DataFrame:
     """Restate the stored weekly history for the updated register, and return the rows removed and added."""
     data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir)
-    table = WeeklyTable(folder / "restated_weekly_sales", data.weekly)
+    table = WeeklyTable(data.table_folder(folder.path, "restated_weekly_sales"), data.weekly)
     sellable = sellable_products(_updated_register(data, folder), settings.excluded_statuses)
     batch = _batch_name(data, PRODUCT_UPDATES)
     table.restate(batch, data.transactions, sellable, settings.horizon.start)
@@ -106,7 +108,8 @@ def planner_forecast_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each planner's latest valid entry for every cell in a stored table, and quarantine the invalid ones."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "planner_entries"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "planner_entries", from_history=False)
     batch = _batch_name(data, PLANNER_FORECASTS)
     return submit_planner_entries(folder, batch, data.planner_entries, settings.horizon.weeks)
 
@@ -116,7 +119,7 @@ def forecast_override_merge(
 ) -> DataFrame:
     """Merge the supply desk's figures into the stored baseline forecast, keeping the values that they replace."""
     data = SalesData(spark, input_dir, settings)
-    forecast = AdjustedForecast(output_folder(spark, output_dir) / "adjusted_forecast", data.baseline)
+    forecast = AdjustedForecast(data.table_folder(output_dir, "adjusted_forecast"), data.baseline)
     forecast.override(_batch_name(data, PLANNER_FORECASTS), forecast_of(data.planner_forecasts, OVERRIDING_PLANNER))
     return forecast.read()
 
@@ -129,7 +132,3 @@ def _updated_register(data: SalesData, folder: Folder) -> DataFrame:
 
 def _batch_name(data: SalesData, table: Table) -> str:
     return f"{table.name}-{data.tables.fingerprint([table])}"
-
-
-def _sent_before(day: date) -> Column:
-    return F.col("sent_at") < F.lit(day).cast("timestamp_ntz")

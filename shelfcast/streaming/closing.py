@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.amounts import total
 from shelfcast.functions.calendar import monday_of
+from shelfcast.incremental.partitioning import BY_MONTH
 from shelfcast.incremental.tables import AppendOnlyTable, KeyedTable
 from shelfcast.sources.folders import Folder
 
@@ -30,8 +31,9 @@ class WeekClosing:
 
     def __init__(self, folder: Folder, lines: DataFrame) -> None:
         self.late_lines = AppendOnlyTable(folder / "late_lines", lines.schema)
-        self.closed = KeyedTable(folder / "closed", _KEY, StructType.fromDDL(_FIGURES))
-        self._all_weeks = KeyedTable(folder / "all", _KEY, StructType.fromDDL(f"{_FIGURES}, sent_at timestamp_ntz"))
+        self.closed = KeyedTable(folder / "closed", _KEY, StructType.fromDDL(_FIGURES), BY_MONTH)
+        with_last_sent = StructType.fromDDL(f"{_FIGURES}, sent_at timestamp_ntz")
+        self._all_weeks = KeyedTable(folder / "all", _KEY, with_last_sent, BY_MONTH)
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Count new lines, and publish the weeks that they close or correct."""

@@ -32,7 +32,8 @@ def stream_feed_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each acceptable line once, as a clean sale, and quarantine the others with the reason."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "feed_lines"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "feed_lines", from_history=False)
     lines = first_deliveries(with_line_rejection_reason(_deliveries(data), data.products, settings.excluded_statuses))
     store = LineStore(folder, lines)
     run_stream(lines, store.add, folder, settings.feed_poll_interval)
@@ -43,7 +44,8 @@ def stream_weekly_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the feed's sales summed per pair and week, unfinished weeks included."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "feed_weeks"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "feed_weeks", from_history=False)
     weeks = sum_by_week(_accepted_lines(data), F.count("*").alias("line_count"))
     table = KeyedTable(folder / "weeks", PAIR_WEEK, weeks.schema)
     run_stream(weeks, table.upsert, folder, settings.feed_poll_interval)
@@ -54,7 +56,8 @@ def stream_closed_weeks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish each product's demand once its week has closed, counting sales sent after that apart."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "closed_weeks"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "closed_weeks", from_history=False)
     lines = _accepted_lines(data)
     closing = WeekClosing(folder, lines)
     run_stream(lines, closing.add, folder, settings.feed_poll_interval)
@@ -65,7 +68,8 @@ def stream_series_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep every pair's lag and rolling features current, so that the next forecast needs no scan of history."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "series_state"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "series_state")
     state = SeriesState(folder / "state", data.weekly)
     run_stream(_accepted_lines(data), state.add, folder, settings.feed_poll_interval)
     return state.features()
@@ -75,7 +79,8 @@ def stream_forecast_accuracy(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Track the baseline forecast's error for each week and store as sales come in."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "live_accuracy"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "live_accuracy")
     accuracy = LiveAccuracy(folder, data.baseline)
     actuals = actual_cells(_accepted_lines(data), settings.horizon)
     run_stream(actuals, accuracy.update, folder, settings.feed_poll_interval)
@@ -86,7 +91,8 @@ def stream_forecast_overruns(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Raise a restocking alert when a pair's sales within a week pass its baseline forecast."""
-    data, folder = SalesData(spark, input_dir, settings), output_folder(spark, output_dir) / "overruns"
+    data = SalesData(spark, input_dir, settings)
+    folder = data.table_folder(output_dir, "overruns")
     overruns = OverrunAlerts(folder, data.baseline)
     lines = within_horizon(_accepted_lines(data), settings.horizon).select(*CELL, "line_id", "sent_at", "quantity")
     run_stream(lines, overruns.add, folder, settings.feed_poll_interval)
@@ -106,7 +112,7 @@ def stream_model_scoring(
     The first run notes which model is current, and later runs keep to that one whatever has been promoted since.
     """
     data, output = SalesData(spark, input_dir, settings), output_folder(spark, output_dir)
-    folder = output / "live_forecasts"
+    folder = data.table_folder(output.path, "live_forecasts")
     if not folder.contains("model.json"):
         folder.write_record("model.json", {"path": saved_model(data, output, model_dir).path})
     model = DemandModel.load(Folder(spark, folder.read_record("model.json")["path"]))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.columns import AMOUNT_TYPE, CELL, TOTAL_TYPE
-from shelfcast.incremental.tables import AppendOnlyTable, KeyedTable
+from shelfcast.incremental.partitioning import BY_HORIZON_WEEK
+from shelfcast.incremental.tables import CompactedTable, KeyedTable
 from shelfcast.operators.accuracy import compared, scores
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.sources.folders import Folder
@@ -21,8 +22,9 @@ class LiveAccuracy:
 
     def __init__(self, folder: Folder, forecast: DataFrame) -> None:
         unsold = forecast.withColumn("actual", F.lit(None).cast(TOTAL_TYPE))
-        self._cells = KeyedTable.starting_with(unsold, folder / "cells", CELL)
-        self.scores = KeyedTable.starting_with(_store_scores(self._cells.read()), folder / "scores", _STORE_WEEK)
+        self._cells = KeyedTable.starting_with(unsold, folder / "cells", CELL, BY_HORIZON_WEEK)
+        first_scores = _store_scores(self._cells.read())
+        self.scores = KeyedTable.starting_with(first_scores, folder / "scores", _STORE_WEEK, BY_HORIZON_WEEK)
 
     def update(self, batch: str, actuals: DataFrame) -> None:
         """Take the new running totals of some cells, and score the weeks and stores that they belong to again."""
@@ -38,14 +40,17 @@ class OverrunAlerts:
     """
 
     def __init__(self, folder: Folder, forecast: DataFrame) -> None:
-        self.alerts = KeyedTable(folder / "alerts", CELL, StructType.fromDDL(f"{_LINE}, sold_so_far {TOTAL_TYPE}"))
-        self._lines = AppendOnlyTable(folder / "lines", StructType.fromDDL(f"{_LINE}, quantity {AMOUNT_TYPE}"))
+        alert = StructType.fromDDL(f"{_LINE}, sold_so_far {TOTAL_TYPE}")
+        line = StructType.fromDDL(f"{_LINE}, quantity {AMOUNT_TYPE}")
+        self.alerts = KeyedTable(folder / "alerts", CELL, alert, BY_HORIZON_WEEK)
+        self._lines = CompactedTable(folder / "lines", CELL, line, BY_HORIZON_WEEK)
         self._forecast = (folder / "forecast").table_once(lambda: forecast.withColumnRenamed("quantity", "forecast"))
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Take new lines, which have their ``week``, and write the alerts that are new or have moved."""
         self._lines.append(batch, lines.join(self._forecast, list(CELL)))
-        affected = self._lines.read().join(lines.select(*CELL).distinct(), list(CELL), "left_semi")
+        self._lines.compact_if_due()
+        affected = self._lines.read_near(lines).join(lines.select(*CELL).distinct(), list(CELL), "left_semi")
         running = with_running_totals(affected, CELL, ["sent_at", "line_id"], {"sold_so_far": F.col("quantity")})
         sold, forecast = F.col("sold_so_far"), F.col("forecast")
         passing = running.where((sold > forecast) & (sold - F.col("quantity") <= forecast))

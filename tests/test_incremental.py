@@ -1,7 +1,10 @@
 """Stored tables end up the same however their changes are cut into batches, repeated or interrupted."""
 
+import re
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +12,15 @@ from pyspark.sql import functions as F
 from shelfcast.incremental.catalog import ProductCatalog
 from shelfcast.incremental.features import FeatureTable
 from shelfcast.incremental.forecasts import AdjustedForecast, submit_planner_entries
-from shelfcast.incremental.tables import KeyedTable
+from shelfcast.incremental.partitioning import Partitioning
+from shelfcast.incremental.tables import CompactedTable, KeyedTable
 from shelfcast.incremental.weekly import WeeklyTable
 from shelfcast.operators.features import feature_table
 from shelfcast.plans import maintenance
 from shelfcast.sales_data import SalesData
+from shelfcast.settings import Horizon, Settings
 from shelfcast.sources.schemas import PRODUCT_UPDATES
+from shelfcast.streaming.jobs import stream_forecast_accuracy
 from tests.comparison import assert_same_rows, defined_rows, tuples
 from tests.failures import Interrupted, interrupted_at
 from tests.inputs import deliver, frame, line, products, series, worked_example, write_inputs
@@ -47,6 +53,41 @@ def test_keyed_table_applies_each_batch_once_across_snapshots(spark, folder):
     assert len(folder.find("*snapshot*")) == 1
 
 
+def test_a_snapshot_rewrites_only_the_touched_partitions_and_a_lookup_reads_only_its_own(spark, folder, capsys):
+    def opened():
+        return KeyedTable(folder, ["key"], entries(spark).schema, Partitioning("key", lambda key: key), 1)
+
+    opened().upsert("first", entries(spark, (1, "a"), (2, "b"), (3, "c")))
+    opened().upsert("second", entries(spark, (1, "A")), deletions=entries(spark, (2, "b")))
+    assert tuples(opened().read()) == [(1, "A"), (3, "c")]
+    assert [path.split("-", 1)[1] for path in folder.find("*snapshot*/partition=*")][3:] == [
+        "snapshot-3/partition=1",
+        "snapshot-3/partition=2",
+    ]
+    opened().read(entries(spark, (3, "")).select("key")).explain("formatted")
+    assert re.findall(r"PartitionFilters: .*partition#\d+ = (\d)", capsys.readouterr().out) == ["3"]
+
+
+def test_the_ledger_is_compacted_by_range_and_still_knows_every_line(spark, tmp_path, folder):
+    feed = [line(line_id, "2023-01-03", (1, 10), "2023-01-02", 1) for line_id in (1, 2, 2**24, 2**24 + 1)]
+    data = SalesData(spark, write_inputs(tmp_path / "input", products=products(10), pos_feed=feed))
+    with patch("shelfcast.incremental.weekly.CompactedTable", partial(CompactedTable, snapshot_every=2)):
+        for batch, line_ids in enumerate([(1,), (1, 2**24), (1, 2, 2**24, 2**24 + 1)]):
+            table = WeeklyTable(folder, data.weekly)
+            table.merge(str(batch), data.feed_deliveries.where(F.col("line_id").isin(*line_ids)))
+    assert len(folder.find("lines/*snapshot*/partition=*")) == 2
+    assert tuples(table.read(), "quantity_sum") == [(4,)]
+
+
+@pytest.mark.parametrize("job", [maintenance.forecast_override_merge, stream_forecast_accuracy])
+def test_a_stored_forecast_refuses_another_horizon_or_history(spark, input_dirs, folder, job):
+    job(spark, input_dirs["example"], folder.path)
+    with pytest.raises(ValueError, match="built for horizon .*2023-01-02.*, not .*2023-01-09"):
+        job(spark, input_dirs["example"], folder.path, settings=Settings(horizon=Horizon(date(2023, 1, 9))))
+    with pytest.raises(ValueError, match="built for transaction_bytes"):
+        job(spark, input_dirs["awkward"], folder.path)
+
+
 def test_a_half_written_batch_is_ignored_and_can_be_written_again(spark, folder):
     table = KeyedTable.starting_with(entries(spark, (1, "a")), folder, ["key"])
     table.upsert("change", entries(spark, (1, "torn"), (2, "torn")))
