@@ -29,12 +29,12 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` rows that are about to multiply.
 
     Adaptive execution sizes partitions by their bytes before that happens, and would leave the work to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def in_new_method(value: Column) -> Column:

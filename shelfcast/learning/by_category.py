@@ -14,9 +14,24 @@ from shelfcast.learning.model import DemandModel
 from shelfcast.operators.unions import stack
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.folders import Folder
+from shelfcast.sources.scratch import scratch_folder
 
 LEAST_TRAINING_ROWS = 1000
 _INDEX = "categories.json"
+# Categories are free text, which makes poor folder names.
+_PARTITION = "category_hash"
+
+
+def stored_by_category(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and store them so that ``of_category`` reads only the files of its category."""
+    keyed = rows.withColumn(_PARTITION, F.xxhash64("category")).hint("rebalance", _PARTITION)
+    return scratch_folder(rows.sparkSession, "categories").write_table(keyed, [_PARTITION])
+
+
+def of_category(rows: DataFrame, category: str) -> DataFrame:
+    """The rows of one category."""
+    own = rows.where(F.col("category") == category)
+    return own.where(F.col(_PARTITION) == F.xxhash64(F.lit(category))) if _PARTITION in rows.columns else own
 
 
 @dataclass(frozen=True)
@@ -36,16 +51,15 @@ class CategoryModels:
         """
         large = train.groupBy("category").count().where(F.col("count") >= least_rows)
         categories = sorted(row.category for row in large.collect())
-        subsets = [train, *(train.where(F.col("category") == category) for category in categories)]
+        subsets = [train, *(of_category(train, category) for category in categories)]
         fit = partial(DemandModel.fit, settings=settings, seed=seed)
         fallback, *own = map_concurrently(train.sparkSession, fit, subsets)
         return cls(fallback, dict(zip(categories, own, strict=True)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score each of the stored feature ``rows`` with the model of its category."""
-        category = F.col("category")
-        scored = [model.predict(rows.where(category == name)) for name, model in self.own.items()]
-        return stack([*scored, self.fallback.predict(rows.where(~category.isin(*self.own)))])
+        scored = [model.predict(of_category(rows, name)) for name, model in self.own.items()]
+        return stack([*scored, self.fallback.predict(rows.where(~F.col("category").isin(*self.own)))])
 
     def save(self, folder: Folder) -> None:
         """Store all models. Categories are free text, so folders are numbered and an index names them."""

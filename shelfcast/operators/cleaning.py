@@ -27,13 +27,17 @@ def of_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products.select("product_id"), "product_id", "left_semi").select(rows.columns)
 
 
-def clean_transactions(transactions: DataFrame, sellable: DataFrame) -> DataFrame:
-    """The transactions of ``sellable`` products that have valid measures.
+def valid_sales(transactions: DataFrame) -> DataFrame:
+    """The transactions that have valid measures, of any product.
 
     Measures are rounded after they are tested, so a quantity of 0.004 stays, as 0.00.
     """
-    valid = transactions.where(has_valid_measures())
-    return of_products(valid, sellable).select(*PAIR, "txn_date", *rounded_measures())
+    return transactions.where(has_valid_measures()).select(*PAIR, "txn_date", *rounded_measures())
+
+
+def clean_transactions(transactions: DataFrame, sellable: DataFrame) -> DataFrame:
+    """The ``valid_sales`` of ``sellable`` products."""
+    return valid_sales(of_products(transactions, sellable))
 
 
 def with_rejection_reason(sales: DataFrame, products: DataFrame, excluded_statuses: Sequence[str]) -> DataFrame:

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, PAIR, PAIR_WEEK, ROLLING_MEAN, ROLLING_STD
+from shelfcast.execution import broadcast_if_small, in_new_method
 from shelfcast.functions.amounts import error_ratio, mean_in_units, total, whole_total
 from shelfcast.functions.calendar import weeks_between
 from shelfcast.functions.series import add_up, history_features, in_week_order, recent_values
 from shelfcast.operators.features import with_preceding_quantities
 from shelfcast.operators.ordering import with_running_totals
 from shelfcast.operators.unions import with_placeholders
+from shelfcast.sources.scratch import materialize
 
 # In a table of scores, the ``month`` of the row that covers all months.
 ALL_MONTHS = 0
 SPIKE_DEVIATIONS = 3
 
+_DIGIT = 10**14
+_WHOLE = "decimal(38,0)"
+_RANK_BYTES = 24
+
 
 def series_profile(weekly: DataFrame, start: date) -> DataFrame:
     """Each series' length, its longest run of weeks with and without sales, and the spread of its quantities."""
@@ -54,7 +59,7 @@ def demand_spikes(weekly: DataFrame) -> DataFrame:
     quantity, earlier = F.col("quantity_sum"), recent_values()
     is_candidate = earlier[-1].isNotNull() & (F.least(*earlier) < F.greatest(*earlier))
     is_candidate &= quantity > F.greatest(*earlier)
-    spikes = with_preceding_quantities(weekly).where(is_candidate & _stands_out(quantity, earlier))
+    spikes = _standing_out(with_preceding_quantities(weekly).where(is_candidate), quantity, earlier)
     return (
         spikes.withColumns(history_features(earlier))
         .select(*PAIR_WEEK, quantity.cast("double"), ROLLING_MEAN, ROLLING_STD)
@@ -62,23 +67,31 @@ def demand_spikes(weekly: DataFrame) -> DataFrame:
     )
 
 
-def _stands_out(quantity: Column, earlier: Sequence[Column]) -> Column:
-    """Whether ``quantity`` lies more than k = ``SPIKE_DEVIATIONS`` deviations from the mean of n ``earlier`` values.
+def _standing_out(weeks: DataFrame, quantity: Column, earlier: Sequence[Column]) -> DataFrame:
+    """The rows whose ``quantity`` lies more than k = ``SPIKE_DEVIATIONS`` deviations from the mean of n ``earlier``.
 
     A square root would blur the cases that lie exactly on that limit. With d as the distances to the earlier values,
-    the test is (n - 1 + n k²) (Σd)² > n² k² Σd², which whole hundredths decide exactly. Doubles step in only where the
-    squares would need more than 38 digits.
+    the test is (n - 1 + n k²) (Σd)² - n² k² Σd² > 0, which whole hundredths decide exactly. The squares can need more
+    than a decimal's 38 digits, so each d is written as two digits in the base ``_DIGIT``, and the left side as three.
     """
-    count, k_squared = len(earlier), SPIKE_DEVIATIONS**2
+    count, k_squared, base = len(earlier), SPIKE_DEVIATIONS**2, F.lit(_DIGIT)
+
+    def carry(number: Column) -> Column:
+        return ((number - F.pmod(number, base)) / base).cast(_WHOLE)
 
-    def decide(number_type: str) -> Column:
-        distances = [((quantity - value) * 100).cast(number_type) for value in earlier]
-        squared_sum = F.try_multiply(add_up(distances), add_up(distances))
-        sum_of_squares = reduce(F.try_add, (F.try_multiply(distance, distance) for distance in distances))
-        limit = F.try_multiply(sum_of_squares, F.lit(count**2 * k_squared))
-        return F.try_multiply(squared_sum, F.lit(count - 1 + count * k_squared)) > limit
+    def form(left: Sequence[Column], right: Sequence[Column]) -> Column:
+        products = add_up(one * other for one, other in zip(left, right, strict=True))
+        return add_up(left) * add_up(right) * (count - 1 + count * k_squared) - products * (count**2 * k_squared)
 
-    return F.coalesce(decide("decimal(38,0)"), decide("double"))
+    distances = [((quantity - value) * 100).cast(_WHOLE) for value in earlier]
+    highs = {f"high_{place}": carry(distance) for place, distance in enumerate(distances)}
+    lows = {f"low_{place}": F.pmod(distance, base) for place, distance in enumerate(distances)}
+    high, low = list(map(F.col, highs)), list(map(F.col, lows))
+    digits = {"top": form(high, high), "middle": form(high, low) * 2, "bottom": form(low, low)}
+    is_positive = F.col("top") + carry(F.col("middle") + carry(F.col("bottom") - 1)) >= 0
+    # As a plain filter, the test would be pushed below its digits and compute each of them many times.
+    judged = weeks.withColumns(highs | lows).withColumns(digits).withColumn("stands_out", in_new_method(is_positive))
+    return judged.where("stands_out").select(weeks.columns)
 
 
 def one_step_scores(weekly: DataFrame) -> DataFrame:
@@ -132,7 +145,8 @@ def _rank_correlations(rows: DataFrame, features: Sequence[str], target: str) ->
     """
     keyed = rows.select([_comparable(name).alias(name) for name in (*features, target)])
     target_ranks = _with_centred_rank(keyed.groupBy(target).count(), [], target)
-    ranked = keyed.join(target_ranks.select(target, F.col("rank").alias("target_rank")), target)
+    target_ranks = materialize(target_ranks.select(target, F.col("rank").alias("target_rank")))
+    ranked = keyed.join(broadcast_if_small(target_ranks, target_ranks.count() * _RANK_BYTES), target)
     target_rank, rank = F.col("target_rank"), F.col("rank")
     values = (
         ranked.unpivot("target_rank", list(features), "feature", "value")

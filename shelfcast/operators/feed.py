@@ -22,10 +22,15 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
-def acceptable_deliveries(feed: DataFrame, sellable: DataFrame) -> DataFrame:
-    """The deliveries that pass cleaning and also name a store and a readable date, as clean sales."""
+def valid_deliveries(feed: DataFrame) -> DataFrame:
+    """The deliveries of any product that have valid measures, a store and a readable date, as clean sales."""
     complete = F.col("store_id").isNotNull() & leading_date("date_text").isNotNull()
-    return as_clean_sales(of_products(feed.where(has_valid_measures() & complete), sellable))
+    return as_clean_sales(feed.where(has_valid_measures() & complete))
+
+
+def acceptable_deliveries(feed: DataFrame, sellable: DataFrame) -> DataFrame:
+    """The ``valid_deliveries`` of ``sellable`` products."""
+    return valid_deliveries(of_products(feed, sellable))
 
 
 def with_line_rejection_reason(feed: DataFrame, products: DataFrame, excluded_statuses: Sequence[str]) -> DataFrame:

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ALL, MEASURES
 from shelfcast.functions.amounts import share, total
+from shelfcast.operators.attributes import with_store_attributes
 
 
-def monthly_rollup(master: DataFrame) -> DataFrame:
-    """Sales per month by category and premise, by each of the two, and in total.
+def monthly_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Clean sales with their ``category``, per month by category and premise, by each of the two, and in total.
 
-    Sales are summed per store first, and the categories are rolled up within each store. A store has one premise, so
-    from there distinct stores can simply be counted as rows.
+    Sales are summed per store before they meet the store register, so a store with a large share of them is no hot key
+    in that join. The categories are then rolled up within each store. A store has one premise, so from there distinct
+    stores can simply be counted as rows.
     """
     sums = [F.sum("transaction_count").alias("transaction_count"), *(total(name).alias(name) for name in MEASURES)]
     segment, store_month = ("category", "premise"), ("month_start", "store_id", "premise")
     by_store = (
-        master.where(F.col("txn_date").isNotNull())
+        sales.where(F.col("txn_date").isNotNull())
         .withColumns({"month_start": F.trunc("txn_date", "month"), "transaction_count": F.lit(1)})
-        .groupBy(*store_month, "category")
+        .groupBy("month_start", "store_id", "category")
         .agg(*sums)
+        .transform(with_store_attributes, stores, ["premise"])
         .groupingSets([[*store_month, "category"], store_month], *store_month, "category")
         .agg(*sums)
     )
@@ -41,16 +44,27 @@ def monthly_rollup(master: DataFrame) -> DataFrame:
 def replenishment_totals(forecast: DataFrame) -> DataFrame:
     """A forecast with ``manufacturer`` and ``brand``, totalled per week by brand, by manufacturer and overall.
 
-    Stores and products are counted where they are to receive something.
+    Stores and products are counted where they are to receive something. The forecast is first reduced to a row per
+    product, which carries the quantity, and a row per brand and store. Only those are rolled up.
     """
-    is_ordered = F.col("quantity") > 0
-    supplier = ("manufacturer", "brand")
+    supplier, party = ("manufacturer", "brand"), ("is_store", "id")
+    roles = F.array(
+        F.struct(F.lit(True).alias("is_store"), F.col("store_id").alias("id")),
+        F.struct(F.lit(False).alias("is_store"), F.col("product_id").alias("id")),
+    )
+    grains = [["week", *party, *supplier[:depth]] for depth in range(len(supplier) + 1)]
+    quantity, is_store, is_ordered = F.sum("quantity").alias("quantity"), F.col("is_store"), F.col("quantity") > 0
     return (
-        forecast.groupingSets([["week", *supplier], ["week", "manufacturer"], ["week"]], "week", *supplier)
+        forecast.select("week", *supplier, "quantity", F.inline(roles))
+        .groupBy(grains[-1])
+        .agg(quantity)
+        .groupingSets(grains, *grains[-1])
+        .agg(quantity)
+        .groupBy("week", *supplier)
         .agg(
-            F.sum("quantity").alias("quantity"),
-            F.count_distinct(F.when(is_ordered, F.col("store_id"))).alias("store_count"),
-            F.count_distinct(F.when(is_ordered, F.col("product_id"))).alias("product_count"),
+            F.sum(F.when(~is_store, F.col("quantity"))).alias("quantity"),
+            F.count_if(is_ordered & is_store).alias("store_count"),
+            F.count_if(is_ordered & ~is_store).alias("product_count"),
         )
         .withColumn("grain", _grain({"brand": supplier, "manufacturer": ["manufacturer"]}))
         .fillna(ALL, list(supplier))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import HISTORY_FEATURES, NUMERIC_FEATURES, PAIR, SAME_WEEK_FEATURES
 from shelfcast.functions.series import history_features, recent_values
-from shelfcast.operators import diagnostics, sizing, summaries
+from shelfcast.operators import diagnostics, discounts, sizing, summaries
 from shelfcast.operators.features import with_series_features
 from shelfcast.operators.horizon import QUARTER_WEEKS
+from shelfcast.operators.weekly import is_history
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.scratch import materialize, output_folder
@@ -20,7 +21,8 @@ FREQUENT_SHARE = 0.005
 
 def monthly_sales_rollup(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarize the clean sales by month, category and premise, with subtotals."""
-    return summaries.monthly_rollup(SalesData(spark, input_dir, settings).master)
+    data = SalesData(spark, input_dir, settings)
+    return summaries.monthly_rollup(data.describe_products(data.clean, "category"), data.stores)
 
 
 def seasonal_index(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,6 +42,12 @@ def demand_spikes(spark: SparkSession, input_dir: str, *, settings: Settings = D
     return diagnostics.demand_spikes(SalesData(spark, input_dir, settings).weekly)
 
 
+def discount_response(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate how much each product's weekly quantity rises with its discount, comparing each store with itself."""
+    sales = SalesData(spark, input_dir, settings).clean
+    return discounts.discount_response(sales.where(is_history(settings.horizon.start)))
+
+
 def feature_correlations(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlate each numeric feature with the weekly quantity, to see which carry signal and which give it away."""
     features = (*NUMERIC_FEATURES, *SAME_WEEK_FEATURES)

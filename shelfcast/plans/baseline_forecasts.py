@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import baselines, horizon
+from shelfcast.operators import allocation, baselines, horizon
 from shelfcast.operators.features import with_history_features
 from shelfcast.operators.row_limit import LimitOutcome, rank_pairs_by_volume
 from shelfcast.operators.summaries import replenishment_totals
@@ -44,6 +44,12 @@ def smoothed_forecast(spark: SparkSession, input_dir: str, *, settings: Settings
     return baselines.exponential_smoothing(data.weekly, data.is_active_week)
 
 
+def top_down_forecast(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast each product's total demand, and share it among its stores in whole units that add up to that total."""
+    data = SalesData(spark, input_dir, settings).with_stored_weekly()
+    return allocation.top_down_forecast(data.weekly, data.is_active_week, settings.horizon)
+
+
 def history_with_forecast(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Continue the weekly history with the baseline forecast, with lag and rolling features across both."""
     data = SalesData(spark, input_dir, settings).with_stored_weekly()

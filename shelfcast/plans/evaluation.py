@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.columns import CELL
+from shelfcast.functions.amounts import error_ratio
+from shelfcast.learning.consensus import PlannerCells
 from shelfcast.operators import accuracy, bootstrap, planners
 from shelfcast.operators.baselines import moving_average
 from shelfcast.operators.diagnostics import one_step_scores
@@ -11,9 +15,12 @@ from shelfcast.operators.horizon import recently_active_states
 from shelfcast.operators.recursion import recursive_forecast
 from shelfcast.sales_data import SalesData
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.literals import literal_rows
+from shelfcast.sources.scratch import materialize, output_folder
 
 WORST_PAIRS_PER_CATEGORY = 20
+# How many weeks at the start of the horizon the weights of the planners' consensus are learned on.
+FIT_WEEKS = 2
 
 
 def one_step_wmape(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,7 +30,8 @@ def one_step_wmape(spark: SparkSession, input_dir: str, *, settings: Settings =
 
 def baseline_backtest(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay the baseline from past Mondays, and score each week of its horizon."""
-    weekly, origins, weeks = SalesData(spark, input_dir, settings).weekly, settings.past_origins, settings.horizon.weeks
+    weekly = SalesData(spark, input_dir, settings).with_stored_weekly().weekly
+    origins, weeks = settings.past_origins, settings.horizon.weeks
     forecast = recursive_forecast(recently_active_states(weekly, origins), weeks, moving_average)
     return accuracy.backtest_scores(forecast, weekly, origins, weeks)
 
@@ -70,5 +78,41 @@ def planner_leaderboard(spark: SparkSession, input_dir: str, *, settings: Settin
     return planners.leaderboard(data.planner_forecasts, data.actuals)
 
 
+def planner_consensus(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Combine the planners' forecasts with weights learned on the first weeks, and score that on the other weeks.
+
+    The consensus for those other weeks is stored as ``<output_dir>/planner_consensus``.
+    """
+    data = SalesData(spark, input_dir, settings)
+    board, is_fitted = PlannerCells.of(materialize(data.planner_forecasts), data.actuals), F.col("week") <= FIT_WEEKS
+    weights = board.best_weights(is_fitted)
+    consensus = board.consensus(weights)
+    forecast = board.cells.where(~is_fitted).select(*CELL, consensus.alias("quantity"))
+    (output_folder(spark, output_dir) / "planner_consensus").write_table(forecast)
+
+    def scores(predicted: Column) -> Column:
+        periods = {"fit_wmape": is_fitted, "test_wmape": ~is_fitted}
+        return F.struct(*(_unrounded_wmape(predicted, period).alias(name) for name, period in periods.items()))
+
+    joint, *singles = board.cells.agg(*map(scores, [consensus, *board.forecasts])).first()
+    shared = {f"consensus_{name}": score for name, score in joint.asDict().items()}
+    rows = [
+        {"planner": planner, "weight": weight, **single.asDict(), **shared}
+        for planner, weight, single in zip(board.planners, weights, singles, strict=True)
+    ]
+    schema = """
+        planner string, weight double, fit_wmape double, test_wmape double,
+        consensus_fit_wmape double, consensus_test_wmape double
+    """
+    return literal_rows(spark, rows, schema)
+
+
 def _baseline_cells(data: SalesData) -> DataFrame:
     return accuracy.compare(data.baseline, data.actuals)
+
+
+def _unrounded_wmape(predicted: Column, period: Column) -> Column:
+    parts = F.abs(predicted - F.col("actual")), F.col("actual")
+    return error_ratio(*(F.zeroifnull(F.sum(F.when(period, part))) for part in parts))

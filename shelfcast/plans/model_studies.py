@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CELL, MODEL_FEATURES, PAIR_WEEK, SAME_WEEK_FEATURES
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.amounts import wmape
-from shelfcast.learning.by_category import CategoryModels
+from shelfcast.learning.by_category import CategoryModels, of_category, stored_by_category
 from shelfcast.learning.forecasting import model_forecast
 from shelfcast.learning.importance import permutation_importance
 from shelfcast.learning.model import TARGET, DemandModel
@@ -86,14 +86,13 @@ def category_models(
 
     Each run saves its models as a new version in ``<output_dir>/category_models``.
     """
-    rows = _split_features(SalesData(spark, input_dir, settings))
-    train, test = sides(rows)
+    features = stored_by_category(SalesData(spark, input_dir, settings).features)
+    train, test = sides(stratified_split(features, settings.train_share, settings.seed))
     models = CategoryModels.fit(train, settings.trees, settings.seed)
     models.save((output_folder(spark, output_dir) / "category_models").next_version())
 
     def own_score(category: str) -> dict[str, Any]:
-        own_rows = test.where(F.col("category") == category)
-        return {"category": category, "own_wmape": models.own[category].evaluate(own_rows)}
+        return {"category": category, "own_wmape": models.own[category].evaluate(of_category(test, category))}
 
     own_scores = map_concurrently(spark, own_score, models.own)
     scored = models.fallback.predict(test).unionByName(train, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from shelfcast.cli import available_jobs
 from shelfcast.session import build_session
 from shelfcast.sources.folders import Folder
-from tests.inputs import awkward_tables, worked_example, write_inputs
+from tests.inputs import awkward_tables, three_series, worked_example, write_inputs
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -44,6 +44,7 @@ def input_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
         "small": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"),
         "medium": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "example": write_inputs(tmp_path_factory.mktemp("example"), **worked_example()),
+        "three": write_inputs(tmp_path_factory.mktemp("three"), **three_series()),
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }

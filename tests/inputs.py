@@ -110,6 +110,48 @@ def worked_example() -> dict[str, list[Record]]:
     }
 
 
+def planner_entries(*entries: tuple[str, int, int | None, int, float]) -> list[Record]:
+    """Entries of a planner, a week, a store, a product and a quantity. A later one revises an earlier one."""
+    names = ("planner", "week", "store_id", "product_id", "quantity")
+    return [
+        dict(zip(names, entry, strict=True)) | {"entry_id": number, "submitted_at": datetime(2022, 12, 28)}
+        for number, entry in enumerate(entries)
+    ]
+
+
+def three_series() -> dict[str, list[Record]]:
+    """Three series and what followed them, for working out the reports by hand.
+
+    Store 1 sells 2, 2, 2, 6 and 10 of a wine in the last five weeks of 2022, and its baseline is 5, 6, 7, 7 and 6.
+    Store 2 sells 3 of a beer in the week of November 21, with a baseline of 3, and 4 of the wine in that of August 1.
+    """
+    wine = {"product_id": 10, "status": "Core", "category": "Wine", "brand": "Red", "manufacturer": "Maker"}
+    beer = {"product_id": 11, "status": None, "category": "Beer", "brand": "Pale", "manufacturer": "Maker"}
+    sales = [*series(1, 10, [2, 2, 2, 6, 10], "2022-11-28"), sale(2, 11, "2022-11-21", 3)]
+    others = [*[sale(2, 10, "2022-08-01", 2)] * 2, sale(1, 12, "2022-08-01", 11), sale(None, 10, "2022-08-01", NAN)]
+    return {
+        "pos_transactions": sales + others,
+        "products": [wine, beer, *products(12, status="Discontinued")],
+        "stores": [{"store_id": 1, "premise": "On", "zipcode": 7}, {"store_id": 2, "premise": "Off"}],
+        "pos_feed": [
+            line(1, "2023-01-03", (1, 10), "2023-01-02", 8),
+            line(2, "2023-01-17", (1, 10), "2023-01-16", 6),
+            line(3, "2023-01-10", (2, 10), "2023-01-09", 2),
+        ],
+        "planner_forecasts": planner_entries(
+            ("house_baseline", 1, 1, 10, 5),
+            ("house_baseline", 3, 1, 10, 3),
+            ("house_baseline", 6, 1, 10, 1),
+            ("supply_desk", 1, 1, 10, 99),
+            ("supply_desk", 1, 1, 10, 9),
+            ("supply_desk", 3, 1, 10, 9),
+            ("supply_desk", 4, 2, 11, 0),
+            ("supply_desk", 2, 1, 10, 0.5),
+            ("supply_desk", 9, None, 10, -1),
+        ),
+    }
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[Record]]:
     """Small tables crowded with nulls, NaN, extremes, rounding ties, repeats and text that is easy to mishandle."""
     draw = random.Random(seed)
@@ -159,7 +201,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Record]]:
         }
         for line_id in draw.sample(range(-1000, 1000), 900)
     ]
-    planner_entries = [
+    entries = [
         pair()
         | {
             "entry_id": entry_id,
@@ -192,7 +234,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Record]]:
             for store_id in store_ids
         ],
         "pos_feed": feed + draw.choices(feed, k=100),
-        "planner_forecasts": planner_entries,
+        "planner_forecasts": entries,
         "product_updates": updates + updates[:3],
     }
 

@@ -1,13 +1,20 @@
 """The properties of query plans that decide how jobs behave on large and skewed inputs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from shelfcast import execution
-from shelfcast.plans.evaluation import worst_forecast_pairs
+from shelfcast.learning.by_category import of_category, stored_by_category
+from shelfcast.plans.analysis import monthly_sales_rollup
+from shelfcast.plans.baseline_forecasts import forecast_rollup
+from shelfcast.plans.evaluation import baseline_backtest, worst_forecast_pairs
+from shelfcast.plans.forecast_job import ForecastRun
 from shelfcast.sales_data import SalesData
-from tests.comparison import assert_same_rows, defined_rows
+from shelfcast.sources.folders import Folder
+from tests.comparison import assert_same_rows, defined_rows, tuples
+from tests.inputs import frame
 
 
 @pytest.fixture
@@ -24,6 +31,14 @@ def data(spark, input_dirs):
     return SalesData(spark, input_dirs["small"])
 
 
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -55,10 +70,39 @@ def test_worst_pairs_are_cut_to_the_top_before_the_shuffle(spark, input_dirs, pl
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_registers_beyond_the_size_limit_are_not_broadcast(spark, input_dirs, plan_of, monkeypatch):
-    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 100)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    features = SalesData(session, input_dirs["awkward"]).features
+def test_the_whole_job_and_the_backtest_scan_the_transactions_once(spark, input_dirs, plan_of, folder):
+    inputs, write_table, plans = input_dirs["example"], Folder.write_table, []
+
+    def explain_and_write(target, rows, *partition_by):
+        plans.append(plan_of(rows))
+        return write_table(target, rows, *partition_by)
+
+    with patch.object(Folder, "write_table", explain_and_write):
+        run = ForecastRun(SalesData(spark, inputs), folder)
+        plans += map(plan_of, [run.features(), run.tally(), baseline_backtest(spark, inputs)])
+    assert [plan.count("pos_transactions.parquet") for plan in plans] == [1, 0, 1, 0, 0, 0]
+    assert_same_rows(run.features(), defined_rows(inputs, "feature_table"))
+
+
+def test_sales_are_summed_before_they_meet_the_stores(without_broadcasts, input_dirs, plan_of):
+    plan = plan_of(monthly_sales_rollup(without_broadcasts, input_dirs["awkward"]))
+    shuffle_keys = re.findall(r"hashpartitioning\((\w+)#", plan)
+    assert shuffle_keys.index("month_start") < shuffle_keys.index("store_id")
+
+
+def test_a_forecast_is_summed_before_it_is_rolled_up(spark, input_dirs, plan_of):
+    steps = operators(plan_of(forecast_rollup(spark, input_dirs["small"])))
+    assert steps.count("Expand") == 1
+    assert steps[steps.index("Expand") - 1] == "HashAggregate"
+
+
+def test_a_category_is_read_from_its_own_files(spark, plan_of):
+    stored = stored_by_category(frame(spark, [("Wine",), ("wine",), ("",), ("a/b",)], "category string"))
+    assert re.search(r"PartitionFilters: .*category_hash#\w+ = ", plan_of(of_category(stored, "")))
+    assert tuples(of_category(stored, ""), "category") == [("",)]
+
+
+def test_registers_beyond_the_size_limit_are_not_broadcast(without_broadcasts, input_dirs, plan_of):
+    features = SalesData(without_broadcasts, input_dirs["awkward"]).features
     assert "Broadcast" not in plan_of(features)
     assert_same_rows(features, defined_rows(input_dirs["awkward"], "feature_table"))
