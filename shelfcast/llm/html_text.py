@@ -24,6 +24,7 @@ _PAGE_BLOCKS = frozenset({"", "html", "body"})
 _WRAPPERS = frozenset({"article", "div", "form", "section"})
 # Blocks that only arrange the running text of the block around them.
 _ARRANGEMENTS = frozenset("caption dl ol section table tbody td tfoot th thead tr ul".split())
+_LEAD_LINES = 3
 _MOSTLY_LINKS = 0.6
 _WRAPPER_SHARE = 0.3
 
@@ -153,22 +154,33 @@ def _article_parts(page: Page, eligible: list[int], body: Block, headline: Line
             children[block.parent].append(block)
 
     parts, outer = {body}, body
-    while outer.parent is not None and outer is not body.article and not (headline and outer.holds(headline.block)):
-        siblings = [block for block in children[outer.parent] if block is not outer]
-        parts.update(_with_descendants([block for block in siblings if _is_fellow_section(block, outer)], children))
-        outer = outer.parent
-        if outer.tag not in _PAGE_BLOCKS | _ARRANGEMENTS and any(block.container is outer for block in siblings):
-            parts.add(outer)
-        if siblings:
-            break
-    if headline and 0 <= counts[min(part.first_line for part in parts)] - counts[headline.block.end_line] <= 2:
-        parts.add(headline.block)
-    return parts | {headline.block} if headline and body.holds(headline.block) else parts
-
-
-def _is_fellow_section(block: Block, body: Block) -> bool:
-    is_alike = (block.tag, block.classes) == (body.tag, body.classes)
-    return is_alike and (block.tag == "section" or block.tag == "div" and bool(block.classes))
+    if body is not body.article and not (headline and body.holds(headline.block)):
+        while outer.parent is not None and outer.parent.total(counts) == outer.total(counts):
+            outer = outer.parent
+        if (parent := outer.parent) is not None:
+            fellows = [block for block in children[parent] if _is_fellow_section(block, outer, children)]
+            parts.update(_with_descendants(fellows, children))
+            has_paragraphs = any(block.container is parent for block in children[parent])
+            if has_paragraphs and parent.tag not in _PAGE_BLOCKS:
+                parts.add(parent)
+    if headline is not None:
+        # A headline, and a lead between it and the text, belong to the article even if they have blocks of their own.
+        lead = eligible[counts[headline.block.first_line] : counts[min(part.first_line for part in parts)]]
+        if body.holds(headline.block):
+            parts.add(headline.block)
+        elif len(lead) <= _LEAD_LINES:
+            parts.update(page.lines[at].block for at in lead if page.lines[at].block.tag in HEADINGS | {"p"})
+    return parts
+
+
+def _is_fellow_section(block: Block, body: Block, children: dict[Block, list[Block]]) -> bool:
+    """Whether a sibling of the ``body`` is built like it. Without a class to go by, both must hold plain paragraphs."""
+    if block is body or (block.tag, block.classes) != (body.tag, body.classes) or block.tag not in ("div", "section"):
+        return False
+    inner = [*children[block], *children[body]]
+    is_plain = all(child.container is not child or child.tag in _ARRANGEMENTS for child in inner)
+    is_alike = bool(children[block]) == bool(children[body]) and (block.parent.tag not in _PAGE_BLOCKS or not inner)
+    return bool(block.classes) or is_plain and is_alike
 
 
 def _with_descendants(blocks: list[Block], children: dict[Block, list[Block]]) -> list[Block]:

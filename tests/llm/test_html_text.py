@@ -23,6 +23,7 @@ PARTS = {
     "text": TEXT,
     "start": TEXT[: TEXT.index("<h2>")],
     "rest": TEXT[TEXT.index("<h2>") :],
+    "blocks": "".join(f"<div>{line}</div>" for line in LINES),
     "menu": "<ul>" + "".join(f'<li><a href="/{n}">{sentence(n, 2)}</a></li>' for n in range(10, 18)) + "</ul>",
     "notice": f"<p>{sentence(20, 50)}</p><button>OK</button>",
     "comments": "".join(f'<div><a href="/u">user</a><p>{sentence(n, 90)}</p></div>' for n in range(30, 38)),
@@ -46,6 +47,8 @@ LAYOUTS = {
     "flat": "<div>{menu}</div><div>{notice}</div>{headline}{text}<div>{small_print}</div>",
     "headline apart": "<div>{notice}</div><div><div>{minor_headline}</div><div>{text}</div></div><div>{comments}</div>",
     "sections": "<div>{headline}<section>{start}</section><section>{rest}</section></div><div>{comments}</div>",
+    "nameless sections": "<div>{headline}<div>{start}</div><div>{rest}</div><div>{comments}</div></div>",
+    "blocks as paragraphs": "<div>{notice}</div><div>{headline}{blocks}</div><div>{small_print}</div>",
     "wrapped in a form": "<form><div>{menu}</div><div>{headline}{text}</div><div>{small_print}</div></form>",
 }
 
