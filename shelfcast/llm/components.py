@@ -1,7 +1,7 @@
 """Connected components of a graph that no single machine could hold.
 
 Two steps alternate, after Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each task contracts
-the edges that it holds into stars, and a join then moves every edge on to its root's own root.
+the edges that it holds into stars, and a salted join then moves every edge on to its root's own root.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = map_batches(edges.where(F.col("node") != F.col("root")), _contract, _EDGES)
     while True:
         edges = materialize(map_batches(edges.repartition("node").sortWithinPartitions("node"), _contract, _EDGES))
-        if _are_stars(edges):
+        unsettled = _unsettled(edges)
+        if unsettled.count() == 0:
             return edges
-        onward = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-        edges = edges.join(onward, "root", "left").select("node", F.coalesce("onward", "root").alias("root"))
+        moved = join_groups(edges, unsettled, ["root"], "node")
+        edges = moved.select("node", F.coalesce("onward", "root").alias("root"))
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -53,11 +54,12 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, and no root has one of its own."""
-    roles = edges.select("node", F.lit(1).alias("roots")).union(edges.select("root", F.lit(0)))
-    unsettled = (F.sum("roots") > 1) | (F.min("roots") != F.max("roots"))
-    return roles.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").count() == 0
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """As ``root``, the nodes that have two roots, or have one and are one, with the least of those as ``onward``."""
+    outgoing = edges.select(F.col("node").alias("root"), F.col("root").alias("onward"))
+    both_ends = edges.unionByName(outgoing, allowMissingColumns=True)
+    ends = summarize_groups(both_ends, ["root"], "node", F.min("onward").alias("onward"), F.count("*").alias("degree"))
+    return ends.where(F.col("onward").isNotNull() & (F.col("degree") > 1))
 
 
 def _contract(batches: Batches) -> Batches:

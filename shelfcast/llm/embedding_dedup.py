@@ -197,10 +197,10 @@ def _tile_pairs(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """Each tile once for every ``pair`` that it is in. Tiles too far apart on the first axis make no pair."""
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine) + 4 * _SLACK)
     extents = tiles.select("family", "tile", "low", "high")
-    # The first side is salted, so that even the pairs of a single family are listed by many tasks.
-    salts = math.isqrt(extents.count()) + 1
-    first = extents.withColumn("salt", F.pmod(F.hash("tile"), F.lit(salts))).alias("first")
-    second = extents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("second")
+    # The first side is salted, so that the pairs of a large family are listed by many tasks.
+    extents = extents.join(extents.groupBy("family").agg(F.ceil(F.sqrt(F.count("*"))).alias("salts")), "family")
+    first = extents.withColumn("salt", F.pmod(F.hash("tile"), "salts")).alias("first")
+    second = extents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).alias("second")
     pairs = (
         first.join(second, ["family", "salt"])
         .where((F.col("first.tile") <= F.col("second.tile")) & (F.col("second.low") - F.col("first.high") <= reach))
