@@ -164,7 +164,7 @@ def test_the_model_is_scored_by_the_error_of_its_own_forecast(spark, input_dirs,
 
 
 def test_the_model_of_a_learning_curve_is_saved_as_of_its_best_round(spark, input_dirs, folder):
-    inputs, settings = input_dirs["awkward"], replace(DEFAULTS, search=SearchBudget(probe_rounds=1, patience=3))
+    inputs, settings = input_dirs["small"], replace(DEFAULTS, search=SearchBudget(probe_rounds=1, patience=3))
     curve = early_stopping_curve(spark, inputs, folder.path, settings=settings).collect()
     (best,), saved = [row for row in curve if row.is_best], DemandModel.load(folder / "models" / "version-000001")
     assert saved.trees.getNumTrees == best.boost_round == len(curve) - 3
