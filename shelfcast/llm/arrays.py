@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -74,6 +75,14 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
 
+def places_among(values: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The place of each of the distinct ``values`` among many more ``known`` ones, or -1. Only the few are hashed."""
+    matches = pc.index_in(known, values.cast(known.type)).fill_null(-1).to_numpy()
+    places, found = np.full(len(values), -1), np.flatnonzero(matches >= 0)
+    places[matches[found]] = found
+    return places
+
+
 def frequencies(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each item's distinct values in rising order, how often each occurs, and their bounds. Values fit 32 bits."""
     pairs, counts = np.unique(owners(bounds) << 32 | values, return_counts=True)

@@ -10,8 +10,9 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
+from codecs import charmap_decode
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,14 +21,14 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from shelfcast.llm.arrays import byte_strings, distinct, flat_bytes, shifted
+from shelfcast.llm.arrays import byte_strings, distinct, flat_bytes, places_among, shifted
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _SPACE = ord(" ")
-_CACHED_PRE_TOKENS = 400_000
-_CACHED_LENGTH = 32
+_CACHED_BYTES = 6 << 20
+_PRE_TOKENS_AT_ONCE = 500
 # The endings that byte-level BPE keeps with a leading apostrophe.
 _CONTRACTIONS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 # One character of each class that byte-level BPE tells apart: letters, numbers, white space and all others.
@@ -53,7 +54,7 @@ class Tokenizer(ABC):
 
     def __init__(self, content: bytes) -> None:
         self._content = content
-        self._cache: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __reduce__(self) -> tuple:
         return type(self), (self._content,)
@@ -86,16 +87,20 @@ class Tokenizer(ABC):
         """Mark the bytes that start a pre-token, as ``text_starts`` marks those that start a text, and the end."""
 
     def _packed_ids(self, vocabulary: pa.Array) -> pa.Array:
-        pre_tokens = vocabulary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._cache.get, pre_tokens))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self.encode_pre_tokens(pre_tokens[missing].tolist()), strict=True):
-            packed[place] = array("i", ids).tobytes()
-            if len(pre_tokens[place]) <= _CACHED_LENGTH:
-                self._cache[pre_tokens[place]] = packed[place]
-        if len(self._cache) > _CACHED_PRE_TOKENS:
-            self._cache.clear()
-        return pa.array(packed, pa.large_binary())
+        """The ids of each distinct pre-token as one byte string. Only those not remembered go to the library."""
+        places = places_among(vocabulary, self._known)
+        new, packed = vocabulary.filter(places < 0), [self._known_ids]
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        for start in range(0, len(new), _PRE_TOKENS_AT_ONCE):
+            some = new.slice(start, _PRE_TOKENS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            ids = pa.array(self.encode_pre_tokens(some), pa.large_list(pa.int32()))
+            packed.append(byte_strings(ids.values.to_numpy(), ids.offsets.to_numpy()))
+        known, known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays(packed)
+        # The pre-tokens that were met first are mostly the frequent ones. The rest make room for what comes next.
+        ends = flat_bytes(known)[1]
+        kept = len(known) if ends[-1] <= _CACHED_BYTES else np.searchsorted(ends[1:], _CACHED_BYTES * 2 // 3)
+        self._known, self._known_ids = known[:kept], known_ids[:kept]
+        return known_ids.take(places)
 
 
 class JsonTokenizer(Tokenizer):
@@ -108,14 +113,13 @@ class JsonTokenizer(Tokenizer):
         self._library = tokenizers.Tokenizer.from_buffer(content)
         self._library.no_truncation()
         self._library.no_padding()
-        first, second, spaced = self.encode_pre_tokens(["a", "b", " a  b "])
-        self._drops_spaces = first + second == spaced
 
     def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._library.encode_batch_fast(pre_tokens, add_special_tokens=False)]
 
     def _cuts(self, content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-        return _before_spaces(content, text_starts) if self._drops_spaces else text_starts
+        first, second, spaced = self.encode_pre_tokens(["a", "b", " a  b "])
+        return _before_spaces(content, text_starts) if first + second == spaced else text_starts
 
 
 class ByteLevelTokenizer(JsonTokenizer):
@@ -123,8 +127,12 @@ class ByteLevelTokenizer(JsonTokenizer):
 
     def __init__(self, content: bytes) -> None:
         super().__init__(content)
-        added = sorted((token.content for token in self._library.get_added_tokens_decoder().values()), key=len)
-        self._added_tokens = re.compile(b"|".join(re.escape(token.encode()) for token in added[::-1]) or b"(?!)")
+        self._added_ids = {token.content: [id_] for id_, token in self._library.get_added_tokens_decoder().items()}
+        longest_first = sorted(self._added_ids, key=len, reverse=True)
+        self._added_tokens = re.compile(b"|".join(re.escape(token.encode()) for token in longest_first) or b"(?!)")
+        # The vocabulary spells a visible byte as itself, and the others as the characters from 256 on.
+        visible, stand_ins = set(tokenizers.pre_tokenizers.ByteLevel.alphabet()), count(256)
+        self._alphabet = "".join(chr(byte if chr(byte) in visible else next(stand_ins)) for byte in range(256))
         self._ascii_classes = bytes(map(_character_class, range(128))) + bytes(128)
 
     @staticmethod
@@ -140,6 +148,14 @@ class ByteLevelTokenizer(JsonTokenizer):
             and not any(token[option] for token in settings["added_tokens"] for option in options)
         )
 
+    def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
+        """They need no more cutting, so they go straight to the library's merges, which halves the time."""
+        merge, added, alphabet = self._library.model.tokenize, self._added_ids.get, self._alphabet
+        return [
+            added(pre_token) or [token.id for token in merge(charmap_decode(pre_token.encode(), "strict", alphabet)[0])]
+            for pre_token in pre_tokens
+        ]
+
     def _cuts(self, content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         raw = content.tobytes()
         # An added token, such as an end-of-text marker, divides its text into parts that are cut on their own.

@@ -45,8 +45,14 @@ def test_any_batch_of_texts_gets_the_ids_of_the_library(name, texts):
     assert_same_ids(name, texts)
 
 
+def test_forgetting_pre_tokens_changes_no_id(monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.tokenization._CACHED_BYTES", 600)
+    for seed in range(5):
+        assert_same_ids(FILES[0], [prose(seed)])
+
+
 @pytest.mark.parametrize(
-    ("name", "broadcast_bytes"), [(FILES[0], 0), (FILES[0], 20_000), (FILES[2], BROADCAST_BYTES)], ids=str
+    ("name", "broadcast_bytes"), [(FILES[0], 0), (FILES[0], 4000), (FILES[2], BROADCAST_BYTES)], ids=str
 )
 def test_counts_are_exact_whichever_side_of_the_join_a_pre_token_takes(spark, name, broadcast_bytes):
     texts = [*ODD_TEXTS, *map(prose, range(20)), prose(1, 2000) * 40]
