@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from shelfcast.llm import jobs
+from shelfcast.llm.__main__ import parse_arguments, run_job
 from shelfcast.llm.groups import bounded_sample
 from tests.comparison import tuples
 from tests.llm.corpus import junk, prose, stored, with_clashing_columns
@@ -44,6 +45,21 @@ def test_held_out_toxic_documents_are_found_and_clean_ones_left_alone(spark, tab
     assert flagged[0] < 0.03
 
 
+@pytest.mark.parametrize(
+    ("job", "rows", "schema"),
+    [
+        ("page_texts", 250, "page_id:bigint,url:string,text:string,n_chars:bigint"),
+        ("nearest_neighbours", 500, "query_id:bigint,rank:int,vec_id:bigint,score:double"),
+        ("simhash_components", 1000, "doc_id:bigint,fingerprint:string,component_id:bigint"),
+        ("token_counts", 1000, "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean"),
+    ],
+)
+def test_the_command_line_stores_the_whole_result_of_a_job(spark, tables, folder, job, rows, schema):
+    run_job(spark, parse_arguments([job, "--input", str(tables), "--output", folder.path]))
+    result = (folder / job).read_table()
+    assert (result.count(), result.schema.simpleString()) == (rows, f"struct<{schema}>")
+
+
 def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, folder):
     clean = [(seed, prose(seed, 400, language), language) for seed, language in enumerate(["aa", "bb"] * 10)]
     unlabelled, foreign = (20, prose(20), None), (30, "Привет, мир. Это совсем другой язык, и его здесь нет.", None)
