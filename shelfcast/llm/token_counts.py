@@ -15,15 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, sums
+from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, places_among, sums
 from shelfcast.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, whole_text
 from shelfcast.llm.tokenization import Tokenizer, load_tokenizer
 from shelfcast.sources.scratch import materialize
 
-BROADCAST_BYTES = 48 << 20
+BROADCAST_BYTES = 8 << 20
 
-# What an entry of a Python dictionary takes beside the bytes of its key.
-_ENTRY_BYTES = 100
+# What a row of an Arrow table of piece counts takes beside the bytes of its pre-token.
+_ENTRY_BYTES = 12
 _TALLIES_AT_ONCE = 1_000_000
 
 
@@ -79,9 +79,10 @@ def _tally(tokenizer: Broadcast[Tokenizer], batches: Batches) -> Batches:
             held = []
     if held:
         yield from added_up(held)
+    pa.default_memory_pool().release_unused()
 
 
-def _most_frequent(vocabulary: DataFrame, most_bytes: int) -> dict[str, int]:
+def _most_frequent(vocabulary: DataFrame, most_bytes: int) -> pa.Table:
     """The piece counts of as many whole bands of frequency, from the top, as fit into ``most_bytes``."""
     band = F.floor(4 * F.log2("frequency"))
     sizes = vocabulary.groupBy(band).agg(F.sum(F.octet_length("pre_token") + _ENTRY_BYTES)).collect()
@@ -90,18 +91,17 @@ def _most_frequent(vocabulary: DataFrame, most_bytes: int) -> dict[str, int]:
         if most_bytes < 0:
             vocabulary = vocabulary.where(band > highest_left)
             break
-    chosen = vocabulary.select("pre_token", "n_pieces").toArrow()
-    return dict(zip(chosen["pre_token"].to_numpy(), chosen["n_pieces"].to_numpy().tolist(), strict=True))
+    return vocabulary.select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _count_frequent(tokenizer: Broadcast[Tokenizer], frequent: Broadcast[dict[str, int]], batches: Batches) -> Batches:
+def _count_frequent(tokenizer: Broadcast[Tokenizer], frequent: Broadcast[pa.Table], batches: Batches) -> Batches:
     """Sum the pieces of each text's frequent pre-tokens, and list the others with their frequencies in the text."""
+    piece_counts = np.append(frequent.value["n_pieces"].to_numpy(), -1)
     for batch in text_slices(batches, 2 * SLICE_BYTES):
         pre_tokens, bounds = tokenizer.value.split(batch["text"])
         vocabulary, places = distinct(pre_tokens)
         places, counts, bounds = frequencies(places, bounds)
-        known = frequent.value.get
-        pieces = np.array([known(entry, -1) for entry in vocabulary.to_numpy(zero_copy_only=False)], np.int64)[places]
+        pieces = piece_counts[places_among(vocabulary, frequent.value["pre_token"])][places]
         rare = pieces < 0
         listed = pa.StructArray.from_arrays([vocabulary.take(places[rare]), counts[rare]], ["pre_token", "frequency"])
         yield pa.record_batch(
