@@ -52,6 +52,7 @@ _HEADER_WORDS = frozenset({"head", "header"})
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_START_OF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -160,6 +161,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # Browsers drop a tag or comment that never ends. The standard library would rescan it at each "<" in it.
+        if _START_OF_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._close(self._open[-1][0])

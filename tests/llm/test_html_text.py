@@ -82,8 +82,9 @@ def test_ratios_alone_find_the_text_of_a_page_without_a_headline_or_names():
         ("<![broken[ x ]]><p>kept</p></div></div>", "kept"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p>cut off" + "<a " * 100_000, "cut off"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_details(html, text):
     assert extract(html) == text

@@ -9,8 +9,9 @@ import pytest
 import corpus_pipeline
 from shelfcast.llm import jobs
 from shelfcast.llm.__main__ import parse_arguments, run_job
+from shelfcast.llm.definitions import EMBEDDING_COMPONENTS_SQL
 from shelfcast.llm.groups import bounded_sample
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.llm.corpus import junk, prose, stored, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -60,6 +61,11 @@ def test_the_command_line_stores_the_whole_result_of_a_job(spark, tables, folder
     assert (result.count(), result.schema.simpleString()) == (rows, f"struct<{schema}>")
 
 
+def test_the_embedding_job_matches_its_definition(spark, tables):
+    expected = run_sql(str(tables), EMBEDDING_COMPONENTS_SQL)
+    assert_same_rows(jobs.embedding_components(spark, str(tables)), expected)
+
+
 def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, folder):
     clean = [(seed, prose(seed, 400, language), language) for seed, language in enumerate(["aa", "bb"] * 10)]
     unlabelled, foreign = (20, prose(20), None), (30, "Привет, мир. Это совсем другой язык, и его здесь нет.", None)
