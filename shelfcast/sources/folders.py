@@ -105,6 +105,8 @@ class Folder:
     def claim(self, purpose: Mapping[str, Any]) -> Folder:
         """Note at its first use what this folder is built for, and refuse any other ``purpose`` from then on."""
         wanted, stored = json.loads(json.dumps(purpose, default=str)), self.read_record(_PURPOSE)
+        if stored is None and self.find("[^_]*"):
+            raise ValueError(f"{self.path} does not say what it was built for. Use another output folder.")
         if stored is None:
             self.write_record(_PURPOSE, wanted)
         elif stored != wanted:

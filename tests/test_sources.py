@@ -156,6 +156,12 @@ def test_a_stopped_switch_never_shows_two_forecasts_and_is_finished_by_a_restart
     assert tuples(files.read_csv()) == tuples(files.read_parquet()) == [(1, 1, 1, 6)]
 
 
+def test_a_folder_whose_content_has_no_noted_purpose_cannot_be_claimed(folder):
+    folder.write_record("left_by_someone.json", {})
+    with pytest.raises(ValueError, match="does not say what it was built for"):
+        folder.claim({"weeks": 5})
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (path,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
