@@ -121,7 +121,7 @@ class ToxicityScorer:
 
         lexicon = _learn_lexicon(examples)
         described = with_text_columns(examples, "words", _example_features, lexicon, "features array<double>")
-        table = described.select("toxic", "features").orderBy("toxic", "features").toArrow()
+        table = described.select("toxic", "features", F.xxhash64("words").alias("order")).toArrow().sort_by("order")
         features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, 4)
         return cls(spelling, lexicon, _fit_logistic(features, table["toxic"].to_numpy()))
 
