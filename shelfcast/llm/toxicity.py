@@ -39,6 +39,8 @@ _LEAST_RATIO = 2.0
 _LEAST_SIGNIFICANCE = 4.5
 # A text's say in choosing further stems shrinks by this factor with each chosen stem that explains it.
 _EXPLAINED = 0.7
+# Of two stems that explain about as much, the longer one is less likely to start a harmless word as well.
+_BONUS_PER_LETTER = 0.04
 _PENALTY = 0.05
 _NEWTON_STEPS = 50
 
@@ -178,13 +180,15 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     in_toxic = np.bincount(stem, count, minlength=len(candidates))
 
     names, chosen = candidates.to_pylist(), []
+    preference = 1 + _BONUS_PER_LETTER * np.array([len(name.rstrip()) for name in names])
     say, is_open = np.ones(len(hits)), np.ones(len(names), bool)
     while is_open.any():
         discount = np.bincount(stem, count * say[example], minlength=len(names)) / in_toxic
         significance = _significance(in_toxic, in_clean, expected_share, np.log) * discount * is_open
-        best = int(significance.argmax())
-        if significance[best] < _LEAST_SIGNIFICANCE * _EXPLAINED:
+        merit = np.where(significance >= _LEAST_SIGNIFICANCE * _EXPLAINED, significance * preference, 0)
+        if not merit.any():
             break
+        best = int(merit.argmax())
         chosen.append(best)
         say[example[stem == best]] *= _EXPLAINED
         is_open &= [not (name.startswith(names[best]) or names[best].startswith(name)) for name in names]
