@@ -37,8 +37,10 @@ _CANDIDATES = 4096
 # language or topic that happens to be more often toxic do not qualify.
 _LEAST_RATIO = 2.0
 _LEAST_SIGNIFICANCE = 4.5
-# A text's say in choosing further stems shrinks by this factor with each chosen stem that explains it.
-_EXPLAINED = 0.7
+# A text's say in choosing further stems shrinks by this factor to the power n with the n-th chosen stem that it has.
+# It falls that steeply so that even thousands of near copies of an explained text cannot vouch for their other words.
+_EXPLAINED = 0.75
+_LEAST_ADDED_SIGNIFICANCE = 2.0
 # Of two stems that explain about as much, the longer one is less likely to start a harmless word as well.
 _BONUS_PER_LETTER = 0.04
 _PENALTY = 0.05
@@ -181,16 +183,17 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
 
     names, chosen = candidates.to_pylist(), []
     preference = 1 + _BONUS_PER_LETTER * np.array([len(name.rstrip()) for name in names])
-    say, is_open = np.ones(len(hits)), np.ones(len(names), bool)
+    explained, is_open = np.zeros(len(hits)), np.ones(len(names), bool)
     while is_open.any():
+        say = _EXPLAINED ** (explained * (explained + 1) / 2)
         discount = np.bincount(stem, count * say[example], minlength=len(names)) / in_toxic
         significance = _significance(in_toxic, in_clean, expected_share, np.log) * discount * is_open
-        merit = np.where(significance >= _LEAST_SIGNIFICANCE * _EXPLAINED, significance * preference, 0)
+        merit = np.where(significance >= _LEAST_ADDED_SIGNIFICANCE, significance * preference, 0)
         if not merit.any():
             break
         best = int(merit.argmax())
         chosen.append(best)
-        say[example[stem == best]] *= _EXPLAINED
+        explained[example[stem == best]] += 1
         is_open &= [not (name.startswith(names[best]) or names[best].startswith(name)) for name in names]
     weights = np.log(in_toxic[chosen] / (in_clean[chosen] + 1) / odds).clip(0)
     return Lexicon(pa.array([names[place] for place in chosen], pa.string()), weights)
