@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread
 from shelfcast.llm.groups import bounded_sample
 from shelfcast.llm.kmeans_tree import KMeansTree
 from shelfcast.llm.tasks import Batches, map_batches
@@ -119,7 +120,8 @@ class VectorIndex:
             return literal_rows(queries.sparkSession, [], _RESULT)
         cells = _cells(self.leaf_sizes, self.settings.block_rows)
         route = partial(_route, self.tree, self.leaf_sizes.tolist(), cells.tolist(), calibration.visits, k)
-        visits = materialize(map_batches(queries, route, f"{queries.schema.toDDL()}, cell int, leaves array<int>"))
+        routed = f"{queries.schema.toDDL()}, cell int, leaves array<int>"
+        visits = materialize(map_batches(spread(queries, "vec_id"), route, routed))
         return _ranked(self._scan(visits, cells, k), k).select("query_id", "rank", "vec_id", "score")
 
     def calibrate(self, queries: DataFrame, k: int) -> Calibration:
