@@ -1,8 +1,8 @@
 """Packing documents into training sequences by hierarchical best fit.
 
 Pieces are dealt at random into partitions of bounded size, and each partition is packed by best fit, longest piece
-first. Its nearly full bins are final. The underfull ones move up a tree, where those of several partitions are packed
-again as items, until the root is reached. Only lengths travel through the tree, never token ids.
+first. Its nearly full bins are final. The underfull ones move up a tree, where they are packed again as items in ever
+fewer partitions, until no two of them fit together. Only lengths travel through the tree, never token ids.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shelfcast.llm.tasks import SLICE_BYTES, Batches, map_batches, ship_library,
 from shelfcast.llm.tokenization import load_tokenizer
 from shelfcast.sources.scratch import materialize
 
-_PLACEMENTS = "item long, bin long, offset long, underfull long, partition long"
+_PLACEMENTS = "item long, bin long, offset long, underfull long"
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Packing:
     Attributes:
         capacity: The most tokens in a sequence.
         partition_items: About how many items one task packs. Larger partitions waste a little less.
-        fan_in: How many partitions pass their underfull bins to one parent.
+        fan_in: How many partitions there are for each one on the next level, unless that would overfill it.
         nearly_full: The share of the capacity from which a bin is final.
     """
 
@@ -91,8 +91,7 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     items = stored.where(shares_a_bin).select(F.col(row).alias("item"), F.col("length").cast("long"))
     partitions = items.count() // packing.partition_items + 1
-    dealt = items.withColumn("partition", F.pmod(F.xxhash64("item"), F.lit(partitions)))
-    placements = _pack_tree(dealt, partitions, packing).toDF(row, "sequence_id", "offset")
+    placements = _pack_tree(items, partitions, packing).toDF(row, "sequence_id", "offset")
 
     is_full = F.col("length") == packing.capacity
     alone = {"sequence_id": F.when(is_full, F.col(row)), "offset": F.when(is_full, F.lit(0).cast("long"))}
@@ -139,21 +138,22 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndar
     return np.array(bins, np.int64), np.array(offsets, np.int64)
 
 
-def _pack_tree(items: DataFrame, partitions: int, packing: Packing) -> DataFrame:
+def _pack_tree(items: DataFrame, partitions: int, packing: Packing, level: int = 0) -> DataFrame:
     """The final ``bin`` and ``offset`` of each ``item``. A bin has the number of its first item."""
 
     def pack_partition(partition: pa.Table) -> pa.Table:
         return _pack_partition(partition, packing)
 
-    placed = items.repartition(partitions, "partition").groupBy("partition").applyInArrow(pack_partition, _PLACEMENTS)
+    dealt = items.withColumn("partition", F.pmod(F.xxhash64("item", F.lit(level)), F.lit(partitions)))
+    placed = dealt.repartition(partitions, "partition").groupBy("partition").applyInArrow(pack_partition, _PLACEMENTS)
     if partitions == 1:
-        return placed.select("item", "bin", "offset")
+        return placed.drop("underfull")
     placed = materialize(placed)
-    parents = (partitions - 1) // packing.fan_in + 1
-    residue = placed.where(F.col("underfull").isNotNull()).select(
-        "item", F.col("underfull").alias("length"), (F.col("partition") % parents).alias("partition")
-    )
-    merged = _pack_tree(residue, parents, packing).toDF("bin", "outer_bin", "outer_offset")
+    residue, count = _mergeable_bins(placed, packing.capacity)
+    if count < 2:
+        return placed.drop("underfull")
+    parents = max((partitions - 1) // packing.fan_in, (count - 1) // packing.partition_items) + 1
+    merged = _pack_tree(residue, parents, packing, level + 1).toDF("bin", "outer_bin", "outer_offset")
     return placed.join(merged, "bin", "left").select(
         "item",
         F.coalesce("outer_bin", "bin").alias("bin"),
@@ -161,24 +161,22 @@ def _pack_tree(items: DataFrame, partitions: int, packing: Packing) -> DataFrame
     )
 
 
-def _pack_partition(items: pa.Table, packing: Packing) -> pa.Table:
-    """Pack one partition. The first item of a bin that moves up has the bin's fill in ``underfull``.
+def _mergeable_bins(placed: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The underfull bins as items, and their number. A bin without room even for the emptiest one can merge with none.
 
-    The emptiest bins move up, and no more of them than keep the parent as small as its children.
+    One count per fill is collected, so at most ``capacity`` rows.
     """
+    bins = placed.where(F.col("underfull").isNotNull()).select("item", F.col("underfull").alias("length"))
+    counts = dict(bins.groupBy("length").count().collect())
+    fullest = capacity - min(counts, default=0)
+    return bins.where(F.col("length") <= fullest), sum(count for fill, count in counts.items() if fill <= fullest)
+
+
+def _pack_partition(items: pa.Table, packing: Packing) -> pa.Table:
+    """Pack one partition. The first item of a bin that is not nearly full has the bin's fill in ``underfull``."""
     items = items.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = items["length"].to_numpy()
     bins, offsets = best_fit(lengths.tolist(), packing.capacity)
     fills = np.bincount(bins, lengths, minlength=len(bins)).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < packing.nearly_full * packing.capacity))
-    stays = np.ones(len(bins), bool)
-    stays[underfull[np.argsort(fills[underfull], kind="stable")[: packing.partition_items // packing.fan_in]]] = False
-    return pa.table(
-        {
-            "item": items["item"],
-            "bin": items["item"].take(bins),
-            "offset": offsets,
-            "underfull": pa.array(fills, mask=stays),
-            "partition": items["partition"],
-        }
-    )
+    underfull = pa.array(fills, mask=(fills == 0) | (fills >= packing.nearly_full * packing.capacity))
+    return pa.table({"item": items["item"], "bin": items["item"].take(bins), "offset": offsets, "underfull": underfull})

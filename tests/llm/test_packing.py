@@ -67,6 +67,17 @@ def test_partitions_waste_little_more_than_packing_everything_at_once(spark):
     assert placed["sequence_id"].nunique() <= 1.005 * len(set(best_fit(sorted(lengths, reverse=True), 256)[0]))
 
 
+@pytest.mark.parametrize(
+    "lengths", [[60] * 200, [*range(51, 99)] * 4 + [*range(2, 50)] * 4], ids=["none fit together", "exact partners"]
+)
+def test_no_two_underfull_sequences_would_fit_together(spark, lengths):
+    packing = Packing(100, partition_items=8, fan_in=8)
+    placed = pack(stored(spark, zip(lengths), "length long"), packing).toArrow().to_pandas()
+    assert sorted(placed["length"]) == sorted(lengths)
+    assert_gapless(placed, 100)
+    assert placed.groupby("sequence_id")["length"].sum().nsmallest(2).sum() > 100
+
+
 def test_repeated_rows_are_each_placed_and_impossible_lengths_are_not(spark):
     rows = [(length, "row", "old") for length in (4, 4, 0, 11, None)]
     packed = pack(stored(spark, rows, "length int, row string, offset string"), Packing(10))
