@@ -68,6 +68,11 @@ class Block:
         self.container: Block = parent.container if tag in _PARAGRAPHS else self
         self.article: Block | None = self if tag == "article" else parent and parent.article
 
+    @property
+    def size(self) -> int:
+        """The number of its lines."""
+        return self.end_line - self.first_line
+
     def holds(self, other: Block) -> bool:
         """Whether all lines of ``other`` lie in this block."""
         return self.first_line <= other.first_line and other.end_line <= self.end_line
@@ -78,7 +83,7 @@ class Block:
 
 
 class Line(NamedTuple):
-    """The text between two block boundaries, how much of it is outside links, and the tags since the line before."""
+    """The text between two block boundaries, how much of it is outside links, and the tags that lead up to it."""
 
     text: str
     plain_characters: int
@@ -116,6 +121,7 @@ class _LineParser(HTMLParser):
         self._effects: Counter[str] = Counter({"link": 0, "unseen": 0})
         self._parts: list[str] = []
         self._link_characters = self._tags = 0
+        self._in_sentence = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -125,7 +131,8 @@ class _LineParser(HTMLParser):
                 self._close(self._block.tag)
         elif tag == "a" and self._open_tags["a"]:
             self._close("a")
-        self._tags += 1
+        # Emphasis and links within a sentence say nothing against it. A link's text is left out of the ratio anyway.
+        self._tags += not self._in_sentence
         if tag in _VOID:
             return
         attributes = dict(attrs)
@@ -155,6 +162,8 @@ class _LineParser(HTMLParser):
             self._parts.append(data)
             if self._effects["link"]:
                 self._link_characters += len(" ".join(data.split()))
+            elif not self._in_sentence and (not self._open or self._open[-1][1] == "block"):
+                self._in_sentence = any(map(str.isalpha, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where the standard library may raise an error."""
@@ -187,7 +196,7 @@ class _LineParser(HTMLParser):
             if text := " ".join("".join(self._parts).split()):
                 plain_characters = max(len(text) - self._link_characters, 0)
                 self.lines.append(Line(text, plain_characters, max(self._tags, 1), self._block))
-            self._parts, self._link_characters, self._tags = [], 0, 0
+            self._parts, self._link_characters, self._tags, self._in_sentence = [], 0, 0, False
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

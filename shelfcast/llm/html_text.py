@@ -21,7 +21,8 @@ from shelfcast.llm.tasks import with_text_columns
 SIGMA = 1.0
 
 _PAGE_BLOCKS = frozenset({"", "html", "body"})
-_WRAPPERS = frozenset({"article", "div", "form", "section"})
+_SECTIONS = frozenset({"div", "section"})
+_WRAPPERS = _SECTIONS | {"article", "form"}
 # Blocks that only arrange the running text of the block around them.
 _ARRANGEMENTS = frozenset("caption dl ol section table tbody td tfoot th thead tr ul".split())
 _LEAD_LINES = 3
@@ -57,8 +58,10 @@ def main_text(html: str, kernel: np.ndarray) -> str:
     parts = _article_parts(page, eligible, body, headline)
     own = {at for at in eligible if _is_running_text(lines[at].block, parts)}
     first, last = min(own), max(own)
-    # Any other block between the article's lines, such as a box or a caption, has to be dense by itself.
-    return "\n".join(lines[at].text for at in eligible if at in own or first < at < last and ratios[at] >= threshold)
+    # Any other block between the article's lines has to be dense by itself, and unlike an advert to link nowhere.
+    linked = {line.block.container for line in lines if line.plain_characters < len(line.text)}
+    boxed = (at for at in range(first, last) if ratios[at] >= threshold and lines[at].block.container not in linked)
+    return "\n".join(lines[at].text for at in sorted(own.union(boxed).intersection(eligible)))
 
 
 def gaussian_kernel(sigma: float) -> np.ndarray:
@@ -91,7 +94,7 @@ def _eligible_lines(page: Page) -> list[int]:
     for block in page.blocks:
         hint = block.hint
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar beside the article.
-        if hint and block.tag in _WRAPPERS and block.total(top_headings) and block.end_line - block.first_line > 2:
+        if hint and block.tag in _WRAPPERS and block.total(top_headings) and block.size > 2:
             hint = "" if block.total(prose) > _WRAPPER_SHARE * prose[-1] else hint
         if hint == HEADER and block.parent.tag in _PAGE_BLOCKS and block.tag not in HEADINGS:
             hint = FURNITURE
@@ -108,10 +111,11 @@ def _eligible_lines(page: Page) -> list[int]:
 
 
 def _headline(page: Page, eligible: list[int]) -> Line | None:
-    """The longest heading that makes up much of the page's title, or else the longest top-level one."""
+    """The longest heading that makes up much of the page's title, or is at the top level and is not a logo's link."""
     headings = [page.lines[at] for at in eligible if page.lines[at].block.tag in HEADINGS]
     titled = [line for line in headings if line.text in page.title and 3 * len(line.text) > len(page.title)]
-    candidates = titled + [line for line in headings if line.block.tag == "h1"]
+    top_level = [line for line in headings if line.block.tag == "h1"]
+    candidates = titled + [line for line in top_level if line.plain_characters or line.block.article]
     return max(candidates, key=lambda line: (line.block.article is not None, len(line.text)), default=None)
 
 
@@ -124,28 +128,52 @@ def _within_declared_article(lines: list[Line], eligible: list[int], headline: L
 
 
 def _body(lines: list[Line], eligible: list[int], in_region: list[bool], headline: Line | None) -> Block:
-    """The block with most region text directly in it. Text beside the headline, or right after it, counts for more.
+    """The largest block of the series with most region text. A series that starts at the headline counts for more.
 
-    Comments and teasers each have a block of their own, so even many of them do not outweigh an article.
+    Comments and teasers each make a series of their own, so even many of them do not outweigh an article.
     """
+    series = _series(lines, eligible)
+    members: dict[Block, list[int]] = defaultdict(list)
     votes: Counter[Block] = Counter()
     for at in eligible:
-        if in_region[at]:
-            votes[lines[at].block.container] += lines[at].plain_characters
+        members[series[at]].append(at)
+        votes[series[at]] += lines[at].plain_characters * in_region[at]
     if headline is not None:
-        home = headline.block.container
         after = [at for at in eligible if at >= headline.block.end_line and lines[at].block.tag not in HEADINGS]
-        beside = [lines[at].plain_characters for at in after if lines[at].block.container is home]
-        following = next((lines[at].block.container for at in after if in_region[at]), home)
-        votes[following] *= 1 if len(beside) > 1 else 2
-        votes[home] = headline.plain_characters + sum(beside) * (8 if len(beside) > 1 else 3)
-    return max(votes, key=votes.get)
+        dense = next((series[at] for at in after if in_region[at]), None)
+        beside = {series[at] for at in after if lines[at].block.container is headline.block.container}
+        if dense is not None and not beside:
+            votes[dense] *= 2
+        for opening in beside or {series[at] for at in after[:1]}:
+            sizes = [lines[at].plain_characters for at in after if series[at] is opening]
+            votes[opening] = headline.plain_characters + sum(sizes) * (8 if len(sizes) > 1 else 3)
+    blocks: Counter[Block] = Counter()
+    for at in members[max(votes, key=votes.get)]:
+        blocks[lines[at].block.container] += lines[at].plain_characters
+    return max(blocks, key=blocks.get)
+
+
+def _series(lines: list[Line], eligible: list[int]) -> dict[int, Block]:
+    """For each line, the first of the sibling blocks that are built like its own and hold nothing but paragraphs.
+
+    A block with anything else in it, such as an author's name or a link to reply, stands alone.
+    """
+    paragraphs: Counter[Block] = Counter()
+    for at in eligible:
+        block = lines[at].block
+        paragraphs[block.container] += block.container is not block or block.size == 1
+    firsts, first_of_kind = {}, {}
+    for block, count in paragraphs.items():
+        outer = block
+        while outer.parent is not None and outer.parent.size == block.size:
+            outer = outer.parent
+        joins = count == block.size and outer.tag in _SECTIONS and outer.parent.tag not in _PAGE_BLOCKS
+        firsts[block] = first_of_kind.setdefault((outer.parent, outer.tag, outer.classes), block) if joins else block
+    return {at: firsts[lines[at].block.container] for at in eligible}
 
 
 def _article_parts(page: Page, eligible: list[int], body: Block, headline: Line | None) -> set[Block]:
     """The blocks whose own text is the article's: the body, its fellow sections, and what joins it to its headline."""
-    if body.article not in (None, body):
-        return {block for block in page.blocks if block.article is body.article}
     marks = np.zeros(len(page.lines) + 1, int)
     marks[1:][eligible] = 1
     counts, children = np.cumsum(marks), defaultdict(list)
@@ -154,7 +182,9 @@ def _article_parts(page: Page, eligible: list[int], body: Block, headline: Line
             children[block.parent].append(block)
 
     parts, outer = {body}, body
-    if body is not body.article and not (headline and body.holds(headline.block)):
+    if body.article not in (None, body):
+        parts = {block for block in page.blocks if block.article is body.article}
+    elif body is not body.article and not (headline and body.holds(headline.block)):
         while outer.parent is not None and outer.parent.total(counts) == outer.total(counts):
             outer = outer.parent
         if (parent := outer.parent) is not None:
@@ -175,7 +205,7 @@ def _article_parts(page: Page, eligible: list[int], body: Block, headline: Line
 
 def _is_fellow_section(block: Block, body: Block, children: dict[Block, list[Block]]) -> bool:
     """Whether a sibling of the ``body`` is built like it. Without a class to go by, both must hold plain paragraphs."""
-    if block is body or (block.tag, block.classes) != (body.tag, body.classes) or block.tag not in ("div", "section"):
+    if block is body or (block.tag, block.classes) != (body.tag, body.classes) or block.tag not in _SECTIONS:
         return False
     inner = [*children[block], *children[body]]
     is_plain = all(child.container is not child or child.tag in _ARRANGEMENTS for child in inner)

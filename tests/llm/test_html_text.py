@@ -24,6 +24,8 @@ PARTS = {
     "start": TEXT[: TEXT.index("<h2>")],
     "rest": TEXT[TEXT.index("<h2>") :],
     "blocks": "".join(f"<div>{line}</div>" for line in LINES),
+    "wrapped": "".join(f'<div class="c6"><p>{line}</p></div>' for line in LINES),
+    "emphasised": "".join(f"<p>{line.replace(' ', ' <i></i>')}</p>" for line in LINES),
     "menu": "<ul>" + "".join(f'<li><a href="/{n}">{sentence(n, 2)}</a></li>' for n in range(10, 18)) + "</ul>",
     "notice": f"<p>{sentence(20, 50)}</p><button>OK</button>",
     "comments": "".join(f'<div><a href="/u">user</a><p>{sentence(n, 90)}</p></div>' for n in range(30, 38)),
@@ -49,6 +51,10 @@ LAYOUTS = {
     "sections": "<div>{headline}<section>{start}</section><section>{rest}</section></div><div>{comments}</div>",
     "nameless sections": "<div>{headline}<div>{start}</div><div>{rest}</div><div>{comments}</div></div>",
     "blocks as paragraphs": "<div>{notice}</div><div>{headline}{blocks}</div><div>{small_print}</div>",
+    "wrapped paragraphs": "<div>{headline}<div>{wrapped}</div></div><div>{comments}</div>",
+    "much emphasis": "<div>{notice}</div><div>{headline}<div>{emphasised}</div></div><div>{comments}</div>",
+    "headline before the article": "<main>{headline}<article><div>{text}</div></article></main>",
+    "long nameless advert": '<div>{headline}{start}<div>{notice}<a href="/buy">buy</a></div>{rest}</div>',
     "wrapped in a form": "<form><div>{menu}</div><div>{headline}{text}</div><div>{small_print}</div></form>",
 }
 
@@ -69,6 +75,11 @@ def test_ratios_alone_find_the_text_of_a_page_without_a_headline_or_names():
     assert extract(html).split("\n") == LINES
 
 
+def test_a_linked_site_name_is_not_taken_for_the_headline():
+    html = '<div><h1><a href="/">Site</a></h1>{notice}{notice}</div><div>{text}</div>'.format(**PARTS)
+    assert extract(html).split("\n") == LINES
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
