@@ -15,7 +15,8 @@ from shelfcast.sources.folders import Folder
 # A week closes at the start of the second Wednesday after its Monday.
 DAYS_UNTIL_CLOSING = 9
 
-_KEY = ("product_id", "week_start")
+_WEEK = ("week_start",)
+_KEY = ("product_id", *_WEEK)
 _FIGURES = """
     product_id bigint, week_start date,
     on_time_lines bigint, on_time_quantity decimal(28,2), late_lines bigint, late_quantity decimal(28,2)
@@ -27,6 +28,7 @@ class WeekClosing:
 
     Lateness is judged by when a line was sent, not by when it arrives. A watermark would drop a line that was sent
     in time but held up on the way; here it corrects the published row. Late lines are also kept in ``late_lines``.
+    A calendar with one row per week tells which weeks a batch closes, so that it reads only those and its own.
     """
 
     def __init__(self, folder: Folder, lines: DataFrame) -> None:
@@ -34,6 +36,7 @@ class WeekClosing:
         self.closed = KeyedTable(folder / "closed", _KEY, StructType.fromDDL(_FIGURES), BY_MONTH)
         with_last_sent = StructType.fromDDL(f"{_FIGURES}, sent_at timestamp_ntz")
         self._all_weeks = KeyedTable(folder / "all", _KEY, with_last_sent, BY_MONTH)
+        self._calendar = KeyedTable.starting_with(_last_sent(self._all_weeks.read()), folder / "calendar", _WEEK)
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Count new lines, and publish the weeks that they close or correct."""
@@ -59,10 +62,25 @@ class WeekClosing:
             )
         )
         self._all_weeks.upsert(batch, tallies)
+        self._publish(batch)
 
-        weeks = self._all_weeks.read()
-        now = weeks.agg(F.max("sent_at")).scalar()
-        self.closed.upsert_differing(batch, weeks.where(_closing_time(F.col("week_start")) <= now))
+    def _publish(self, batch: str) -> None:
+        """The calendar is written last, so that a replayed batch still finds it as it was before."""
+        changed, earlier = self._all_weeks.changes(batch).drop("deleted"), self._calendar.read()
+        calendar = _last_sent(changed.select(earlier.columns).unionByName(earlier))
+        just_closed = earlier.where(_is_closed(calendar) & ~_is_closed(earlier)).select(*_WEEK)
+        due = changed.where(_is_closed(calendar)).unionByName(self._all_weeks.read(just_closed))
+        self.closed.upsert(batch, due.distinct())
+        self._calendar.upsert(batch, calendar)
+
+
+def _last_sent(weeks: DataFrame) -> DataFrame:
+    return weeks.groupBy(*_WEEK).agg(F.max("sent_at").alias("sent_at"))
+
+
+def _is_closed(calendar: DataFrame) -> Column:
+    """Whether a row's week had closed when the last line in ``calendar`` was sent."""
+    return _closing_time(F.col("week_start")) <= calendar.agg(F.max("sent_at")).scalar()
 
 
 def _closing_time(week_start: Column) -> Column:

@@ -119,6 +119,15 @@ def test_a_week_is_published_at_its_closing_time_and_late_lines_are_set_aside(sp
     assert tuples(spark.read.parquet(f"{folder.path}/closed_weeks/late_lines/*"), "line_id") == [(2,)]
 
 
+def test_a_week_is_closed_by_a_line_of_another_week_and_published_only_once(spark, tmp_path, folder):
+    inputs = write_inputs(tmp_path / "input", **worked_example())
+    for line_id, day in enumerate(["2023-01-02", "2023-02-06", "2023-03-06"], start=1):
+        deliver(inputs, [line(line_id, day, (1, 10), day, line_id)])
+        closed = jobs.stream_closed_weeks(spark, inputs, folder.path)
+    assert tuples(closed, "week_start", "on_time_quantity") == [(date(2023, 1, 2), 1), (date(2023, 2, 6), 2)]
+    assert spark.read.parquet(f"{folder.path}/closed_weeks/closed/*").count() == 2
+
+
 def test_a_line_sent_earlier_moves_an_alert_and_a_later_one_does_not_repeat_it(spark, tmp_path, folder):
     inputs = write_inputs(tmp_path / "input", **worked_example())
     for line_id, sent_at, quantity in [(1, "2023-01-05", 8), (2, "2023-01-06", 1), (3, "2023-01-04", 7.5)]:
