@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+ROWS_PER_SALT = 1_000_000
+# At most this many keys are salted. Any other holds less than one in this many rows.
+_HOT_KEYS = 100_000
 _WORD_BYTES = 8
 
 
@@ -29,6 +32,25 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
+def look_up(rows: DataFrame, register: DataFrame, key: str, measured_bytes: int) -> DataFrame:
+    """Append the columns of a ``register`` with one row per ``key``, or nulls, to rows in which any key may be hot.
+
+    A register within the limit is broadcast. Beyond it the keys are counted first, and the rows of each frequent one,
+    null included, are shuffled under one salt for every ``ROWS_PER_SALT`` of them.
+    """
+    columns = [*rows.columns, *register.drop(key).columns]
+    if measured_bytes <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(register), key, "left").select(columns)
+    counted = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = F.broadcast(counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_hot_key").limit(_HOT_KEYS))
+    is_hot, salts = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    salted = rows.join(hot, is_hot, "left").select(*rows.columns, own_salt)
+    repeated = register.join(hot, is_hot, "left").select(*register.columns, every_salt)
+    return salted.join(repeated, [key, "_salt"], "left").select(columns)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` rows that are about to multiply.
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR, PRODUCT_ATTRIBUTES, UNKNOWN_STATUS
+from shelfcast.columns import PAIR, PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES, UNKNOWN_ATTRIBUTE, UNKNOWN_STATUS
+from shelfcast.execution import look_up
 from shelfcast.functions.amounts import fails, has_valid_measures, is_valid_measure, rounded_measures
-from shelfcast.operators.attributes import with_product_attributes, with_store_attributes
+from shelfcast.operators.attributes import with_product_attributes
 
 
 def is_excluded(excluded_statuses: Sequence[str]) -> Column:
@@ -55,8 +56,12 @@ def sold_products(transactions: DataFrame, sellable: DataFrame) -> DataFrame:
     return sellable.fillna({"status": UNKNOWN_STATUS}).join(counts, "product_id")
 
 
-def consolidate(clean: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The master table: every clean sale with the attributes of its product and its store, none of them null."""
+def consolidate(clean: DataFrame, products: DataFrame, stores: DataFrame, store_bytes: int) -> DataFrame:
+    """The master table: every clean sale with the attributes of its product and its store, none of them null.
+
+    ``store_bytes``, the measured size of ``stores``, decides between a broadcast and a salted join.
+    """
     labelled = products.fillna({"status": UNKNOWN_STATUS})
     sales = with_product_attributes(clean, labelled, (*PRODUCT_ATTRIBUTES, "product_type"))
-    return with_store_attributes(sales, stores)
+    described = look_up(sales, stores.select("store_id", *STORE_ATTRIBUTES), "store_id", store_bytes)
+    return described.fillna(UNKNOWN_ATTRIBUTE, list(STORE_ATTRIBUTES))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, PAIR, PAIR_WEEK, ROLLING_MEAN, ROLLING_STD
-from shelfcast.execution import broadcast_if_small, in_new_method
+from shelfcast.execution import in_new_method, look_up
 from shelfcast.functions.amounts import error_ratio, mean_in_units, total, whole_total
 from shelfcast.functions.calendar import weeks_between
 from shelfcast.functions.series import add_up, history_features, in_week_order, recent_values
@@ -146,7 +146,7 @@ def _rank_correlations(rows: DataFrame, features: Sequence[str], target: str) ->
     keyed = rows.select([_comparable(name).alias(name) for name in (*features, target)])
     target_ranks = _with_centred_rank(keyed.groupBy(target).count(), [], target)
     target_ranks = materialize(target_ranks.select(target, F.col("rank").alias("target_rank")))
-    ranked = keyed.join(broadcast_if_small(target_ranks, target_ranks.count() * _RANK_BYTES), target)
+    ranked = look_up(keyed.where(F.isnotnull(target)), target_ranks, target, target_ranks.count() * _RANK_BYTES)
     target_rank, rank = F.col("target_rank"), F.col("rank")
     values = (
         ranked.unpivot("target_rank", list(features), "feature", "value")

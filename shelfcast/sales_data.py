@@ -74,7 +74,9 @@ class SalesData:
     @cached_property
     def master(self) -> DataFrame:
         """The clean transactions with their product and store attributes."""
-        return cleaning.consolidate(self.clean, self.products, self.stores)
+        stores = self.tables.read(schemas.STORES).drop("zipcode")
+        store_bytes = check_register(stores, schemas.STORES.name, "store_id")
+        return cleaning.consolidate(self.clean, self.products, stores, store_bytes)
 
     @cached_property
     def weekly(self) -> DataFrame:

@@ -4,13 +4,15 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import execution
 from shelfcast.learning.by_category import of_category, stored_by_category
-from shelfcast.plans.analysis import monthly_sales_rollup
+from shelfcast.plans.analysis import feature_correlations, monthly_sales_rollup
 from shelfcast.plans.baseline_forecasts import forecast_rollup
 from shelfcast.plans.evaluation import baseline_backtest, worst_forecast_pairs
 from shelfcast.plans.forecast_job import ForecastRun
+from shelfcast.plans.preparation import consolidated_sales
 from shelfcast.sales_data import SalesData
 from shelfcast.sources.folders import Folder
 from tests.comparison import assert_same_rows, defined_rows, tuples
@@ -106,3 +108,20 @@ def test_registers_beyond_the_size_limit_are_not_broadcast(without_broadcasts, i
     features = SalesData(without_broadcasts, input_dirs["awkward"]).features
     assert "Broadcast" not in plan_of(features)
     assert_same_rows(features, defined_rows(input_dirs["awkward"], "feature_table"))
+
+
+def test_hot_and_null_keys_are_spread_over_tasks_when_a_register_is_too_large(without_broadcasts, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_SALT", 50)
+    without_broadcasts.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = without_broadcasts.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    register = without_broadcasts.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = execution.look_up(rows, register, "key", measured_bytes=72_000)
+    assert_same_rows(joined, rows.join(register, "key", "left").select("id", "key", "value"))
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
+@pytest.mark.parametrize("job", [consolidated_sales, feature_correlations])
+def test_salting_changes_no_result(without_broadcasts, monkeypatch, input_dirs, job):
+    monkeypatch.setattr(execution, "ROWS_PER_SALT", 5)
+    inputs = input_dirs["awkward"]
+    assert_same_rows(job(without_broadcasts, inputs), defined_rows(inputs, job.__name__))
