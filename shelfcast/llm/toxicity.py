@@ -2,7 +2,8 @@
 
 A few words make a long text toxic, so an average over all its words would drown them. The scorer instead learns a short
 lexicon of stems that are significantly more frequent in the toxic examples. A text's evidence is the summed weight of
-the stems in its restored words, and a logistic regression turns evidence and length into a chance.
+the stems in its restored words, and a logistic regression turns evidence and length into a chance. A word counts once
+in each passage, so that stammering it proves nothing, while insults that run through a long text keep adding up.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, sums
+from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, owners, sums
 from shelfcast.llm.character_model import CharacterModel
 from shelfcast.llm.characters import Characters
 from shelfcast.llm.deobfuscation import restore
@@ -30,6 +31,7 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 
 TRAINING_ROWS = 20_000
 
+_PASSAGE_WORDS = 256
 # A stem is the start of a word, of one of these lengths. One that ends in a space is a whole word.
 _STEM_LENGTHS = range(3, 11)
 _CANDIDATES = 4096
@@ -49,7 +51,7 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Words:
-    """The distinct restored words of each text: text ``i`` has ``vocabulary[places[bounds[i]:bounds[i + 1]]]``."""
+    """The restored words of each text: text ``i`` has ``vocabulary[places[bounds[i]:bounds[i + 1]]]``."""
 
     vocabulary: pa.Array
     places: np.ndarray
@@ -57,10 +59,13 @@ class Words:
 
     @classmethod
     def restored(cls, texts: pa.Array, spelling: CharacterModel) -> Words:
-        """Undo the disguises in ``texts`` and take their runs of letters."""
+        """Undo the disguises in ``texts`` and take the distinct runs of letters of each of their passages."""
         every = cls.of(pc.ascii_split_whitespace(restore(Characters.of(texts), spelling).letters_only().to_arrow()))
-        places, _, bounds = frequencies(every.places, every.bounds)
-        return cls(every.vocabulary, places, bounds)
+        passages = bounds_of((np.diff(every.bounds) - 1) // _PASSAGE_WORDS + 1)
+        text = owners(passages)
+        starts = every.bounds[text] + (np.arange(len(text)) - passages[text]) * _PASSAGE_WORDS
+        places, _, bounds = frequencies(every.places, np.append(starts, every.bounds[-1]))
+        return cls(every.vocabulary, places, bounds[passages])
 
     @classmethod
     def of(cls, words: pa.ListArray) -> Words:
@@ -119,11 +124,12 @@ class ToxicityScorer:
         sample = F.broadcast(bounded_sample(known, "doc_id", training_rows, seed))
         labelled = docs.select("doc_id", "text").join(sample, "doc_id")
         texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        worded = with_text_columns(texts, "text", _distinct_words, spelling, "words string")
+        worded = with_text_columns(texts, "text", _sorted_words, spelling, "words string")
         # Copies are one example, or the words of a much copied text would all look significant.
         examples = materialize(worded.groupBy("words").agg(F.max("toxic").alias("toxic")))
 
-        lexicon = _learn_lexicon(examples)
+        each_word_once = F.array_join(F.array_distinct(F.split("words", " ")), " ")
+        lexicon = _learn_lexicon(examples.withColumn("words", each_word_once))
         described = with_text_columns(examples, "words", _example_features, lexicon, "features array<double>")
         table = described.select("toxic", "features", F.xxhash64("words").alias("order")).toArrow().sort_by("order")
         features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, 4)
@@ -141,11 +147,11 @@ class ToxicityScorer:
         return {"toxicity": logistic((features * self.coefficients).sum(axis=1))}
 
 
-def _distinct_words(spelling: CharacterModel, texts: pa.Array) -> dict:
+def _sorted_words(spelling: CharacterModel, texts: pa.Array) -> dict:
     words = Words.restored(texts, spelling)
     order = pc.sort_indices(words.vocabulary).to_numpy()
-    ranks, _, bounds = frequencies(np.argsort(order)[words.places], words.bounds)
-    return {"words": pc.binary_join(lists(words.vocabulary.take(order[ranks]), bounds), " ")}
+    ranks, counts, _ = frequencies(np.argsort(order)[words.places], words.bounds)
+    return {"words": pc.binary_join(lists(words.vocabulary.take(order[ranks].repeat(counts)), words.bounds), " ")}
 
 
 def _example_features(lexicon: Lexicon, words: pa.Array) -> dict:

@@ -10,7 +10,7 @@ import pytest
 from shelfcast.llm.character_model import extended, symbols_of
 from shelfcast.llm.characters import Characters
 from shelfcast.llm.deobfuscation import Lattice, restore, with_restored_text
-from shelfcast.llm.toxicity import ToxicityScorer
+from shelfcast.llm.toxicity import ToxicityScorer, Words
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashing_columns
 
@@ -88,6 +88,14 @@ def test_unseen_toxic_texts_are_found_however_disguised_or_long(spark, scorer):
     assert all(0 < score < 1 for _, score in scores)
 
 
+def test_recurring_insults_stay_as_dense_in_a_long_text_but_a_stammered_one_counts_once(scorer):
+    passages = [with_words(seed, INSULTS, 250) for seed in range(3000, 3080)]
+    texts = pa.array([" ".join(passages[:8]), " ".join(passages), "idiot", "idiot " * 50])
+    short, long, once, stammered = scorer.lexicon.features(Words.restored(texts, scorer.spelling))[:, -1]
+    assert long == pytest.approx(short, rel=0.05)
+    assert stammered == once
+
+
 def test_restored_texts_are_a_column_of_their_own(spark, scorer):
     docs = with_restored_text(documents(spark, ["A L0SER", None]), scorer.spelling)
     assert tuples(docs) == [(0, "A L0SER", "a loser"), (1, None, "")]
