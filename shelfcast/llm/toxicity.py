@@ -15,7 +15,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, distinct, frequencies, lists, owners, sums
@@ -34,7 +34,8 @@ TRAINING_ROWS = 20_000
 _PASSAGE_WORDS = 256
 # A stem is the start of a word, of one of these lengths. One that ends in a space is a whole word.
 _STEM_LENGTHS = range(3, 11)
-_CANDIDATES = 4096
+# The occurrences of this many stems are collected at a time. It bounds the memory, not the choice.
+_STEMS_AT_ONCE = 4096
 # A stem must be significantly more than this many times as frequent in toxic texts, so that the common words of a
 # language or topic that happens to be more often toxic do not qualify.
 _LEAST_RATIO = 2.0
@@ -168,59 +169,91 @@ def _stem_hits(stems: pa.Array, texts: pa.Array) -> dict:
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    """Count all stems, then choose among the most significant ones in turn, each for what it adds to those before.
+    """Count all stems, then choose among all significant ones in turn, each for what it adds to those before.
 
     Choosing in turn keeps out stems that only accompany a toxic one, as all words of a much varied toxic text do.
+    A choice can only lower the merits of the others, so the best stem of a batch is the best of all while it beats the
+    first that was left out. After that, all stems are ranked anew.
     """
     size = F.size(F.split("words", " "))
     toxic_words, all_words = examples.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
     odds = ((toxic_words or 0) + 1) / ((all_words or 0) - (toxic_words or 0) + 1)
     expected_share = _LEAST_RATIO * odds / (_LEAST_RATIO * odds + 1)
-    candidates = _significant_stems(examples, expected_share)
 
-    hits = with_text_columns(examples, "words", _stem_hits, candidates, "stems array<short>, counts array<int>")
-    hits = hits.select("toxic", "stems", "counts").toArrow().combine_chunks()
+    chosen: list[Row] = []
+    while True:
+        stems = F.lit([row.stem for row in chosen]).cast("array<string>")
+        explained = _with_explained(examples, stems)
+        batch = _ranked_stems(explained, stems, expected_share).take(_STEMS_AT_ONCE + 1)
+        rival_merit = batch.pop().merit if len(batch) > _STEMS_AT_ONCE else 0.0
+        added = _choose_in_turn(explained.where("toxic"), batch, rival_merit)
+        chosen += added
+        if not (added and rival_merit):
+            break
+    weights = np.log([row.in_toxic / (row.in_clean + 1) / odds for row in chosen]).clip(0)
+    return Lexicon(pa.array([row.stem for row in chosen], pa.string()), weights)
+
+
+def _with_explained(examples: DataFrame, chosen: Column) -> DataFrame:
+    """Add ``explained``, the number of ``chosen`` stems that a toxic example has."""
+    space = F.lit(" ")
+    found = F.filter(chosen, lambda stem: F.concat(space, "words", space).contains(F.concat(space, stem)))
+    return examples.withColumn("explained", F.when(F.col("toxic"), F.size(found)))
+
+
+def _ranked_stems(examples: DataFrame, chosen: Column, expected_share: float) -> DataFrame:
+    """All significant stems that still add enough to the ``chosen`` ones, by falling ``merit``."""
+    stem, in_toxic, in_clean = F.col("stem"), F.col("in_toxic"), F.col("in_clean")
+    stems = F.array_distinct(F.array(*(F.left(F.concat("word", F.lit(" ")), F.lit(size)) for size in _STEM_LENGTHS)))
+    added, letters = F.col("significance") * (F.col("say") / in_toxic), F.length(F.rtrim(stem))
+    return (
+        examples.withColumn("say", _say(F.col("explained")))
+        .select("toxic", "say", F.explode(F.split("words", " ")).alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")), F.sum("say"))
+        .toDF("word", "in_toxic", "in_clean", "say")
+        .withColumn("stem", F.explode(stems))
+        .groupBy("stem")
+        .agg(*(F.sum(name).alias(name) for name in ("in_toxic", "in_clean", "say")))
+        .where((F.length(stem) >= _STEM_LENGTHS[0]) & (in_toxic > expected_share * (in_toxic + in_clean)))
+        .withColumn("significance", _significance(in_toxic, in_clean, expected_share, F.log))
+        .where((F.col("significance") >= _LEAST_SIGNIFICANCE) & (added >= _LEAST_ADDED_SIGNIFICANCE))
+        .where(~F.exists(chosen, lambda other: stem.startswith(other) | other.startswith(stem)))
+        .withColumn("merit", added * (1 + _BONUS_PER_LETTER * letters))
+        .orderBy(F.desc("merit"), F.desc("significance"), F.desc(letters), "stem")
+    )
+
+
+def _choose_in_turn(toxic: DataFrame, batch: list[Row], rival_merit: float) -> list[Row]:
+    """The best stem of ``batch``, and then the next best for as long as its merit reaches ``rival_merit``."""
+    batch = sorted(batch, key=lambda row: (-row.significance, -len(row.stem.rstrip()), row.stem))
+    names, chosen = [row.stem for row in batch], []
+    in_toxic, significance = np.array([row.in_toxic for row in batch]), np.array([row.significance for row in batch])
+
+    candidates = pa.array(names, pa.string())
+    hits = with_text_columns(toxic, "words", _stem_hits, candidates, "stems array<short>, counts array<int>")
+    hits = hits.select("explained", "stems", "counts").toArrow().combine_chunks()
     example = pc.list_parent_indices(hits["stems"]).to_numpy()
     stem, count = pc.list_flatten(hits["stems"]).to_numpy(), pc.list_flatten(hits["counts"]).to_numpy()
-    toxic = hits["toxic"].to_numpy()[example]
-    in_clean = np.bincount(stem[~toxic], count[~toxic], minlength=len(candidates))
-    example, stem, count = example[toxic], stem[toxic], count[toxic]
-    in_toxic = np.bincount(stem, count, minlength=len(candidates))
 
-    names, chosen = candidates.to_pylist(), []
     preference = 1 + _BONUS_PER_LETTER * np.array([len(name.rstrip()) for name in names])
-    explained, is_open = np.zeros(len(hits)), np.ones(len(names), bool)
+    explained, is_open = hits["explained"].to_numpy().astype(float), np.ones(len(names), bool)
     while is_open.any():
-        say = _EXPLAINED ** (explained * (explained + 1) / 2)
-        discount = np.bincount(stem, count * say[example], minlength=len(names)) / in_toxic
-        significance = _significance(in_toxic, in_clean, expected_share, np.log) * discount * is_open
-        merit = np.where(significance >= _LEAST_ADDED_SIGNIFICANCE, significance * preference, 0)
-        if not merit.any():
-            break
+        discount = np.bincount(stem, count * _say(explained)[example], minlength=len(names)) / in_toxic
+        added = significance * discount * is_open
+        merit = np.where(added >= _LEAST_ADDED_SIGNIFICANCE, added * preference, 0)
         best = int(merit.argmax())
-        chosen.append(best)
+        if not merit[best] or chosen and merit[best] < rival_merit:
+            break
+        chosen.append(batch[best])
         explained[example[stem == best]] += 1
         is_open &= [not (name.startswith(names[best]) or names[best].startswith(name)) for name in names]
-    weights = np.log(in_toxic[chosen] / (in_clean[chosen] + 1) / odds).clip(0)
-    return Lexicon(pa.array([names[place] for place in chosen], pa.string()), weights)
+    return chosen
 
 
-def _significant_stems(examples: DataFrame, expected_share: float) -> pa.Array:
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    stems = F.array_distinct(F.array(*(F.left(F.concat("word", F.lit(" ")), F.lit(size)) for size in _STEM_LENGTHS)))
-    significant = (
-        examples.select("toxic", F.explode(F.split("words", " ")).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-        .withColumn("stem", F.explode(stems))
-        .groupBy("stem")
-        .agg(F.sum(in_toxic).alias("in_toxic"), F.sum(in_clean).alias("in_clean"))
-        .where((F.length("stem") >= _STEM_LENGTHS[0]) & (in_toxic > expected_share * (in_toxic + in_clean)))
-        .withColumn("significance", _significance(in_toxic, in_clean, expected_share, F.log))
-        .where(F.col("significance") >= _LEAST_SIGNIFICANCE)
-    )
-    best = significant.orderBy(F.desc("significance"), F.desc(F.length(F.rtrim("stem"))), "stem").limit(_CANDIDATES)
-    return pa.array([row.stem for row in best.collect()], pa.string())
+def _say(explained: Counts) -> Counts:
+    """The weight in further choices of a text that has ``explained`` of the chosen stems."""
+    return _EXPLAINED ** (explained * (explained + 1) / 2)
 
 
 def _significance(in_toxic: Counts, in_clean: Counts, expected_share: float, log: Callable[[Counts], Counts]) -> Counts:

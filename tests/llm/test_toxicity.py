@@ -96,6 +96,29 @@ def test_recurring_insults_stay_as_dense_in_a_long_text_but_a_stammered_one_coun
     assert stammered == once
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    copied = f"{prose(0, 5000, 'bb')} idiot"
+    toxic = [with_words(seed, random.Random(seed).sample(INSULTS, 2)) for seed in range(80)]
+    toxic += [f"{copied} {prose(seed, 3)}" for seed in range(200)]
+    texts = [*toxic, *(prose(seed, 2000) for seed in range(100, 500))]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    crowded = ToxicityScorer.fit(documents(spark, texts), stored(spark, labels, LABELS))
+    unseen = [*(with_words(1000, [insult]) for insult in INSULTS), prose(1000, 150)]
+    has_evidence = crowded.lexicon.features(Words.restored(pa.array(unseen), crowded.spelling))[:, 1]
+    assert has_evidence.tolist() == [1, 1, 1, 1, 0]
+
+
+def test_the_lexicon_does_not_depend_on_how_many_stems_are_fetched_at_once(spark, monkeypatch):
+    toxic = [with_words(seed, random.Random(seed).sample(INSULTS, 2)) for seed in range(40)]
+    docs = documents(spark, [*toxic, *(prose(seed) for seed in range(100, 300))])
+    labels = stored(spark, [(doc_id, int(doc_id < 40)) for doc_id in range(240)], LABELS)
+    at_once = ToxicityScorer.fit(docs, labels).lexicon
+    monkeypatch.setattr("shelfcast.llm.toxicity._STEMS_AT_ONCE", 3)
+    in_batches = ToxicityScorer.fit(docs, labels).lexicon
+    assert len(at_once.stems) >= len(INSULTS)
+    assert (in_batches.stems, in_batches.weights.tolist()) == (at_once.stems, at_once.weights.tolist())
+
+
 def test_restored_texts_are_a_column_of_their_own(spark, scorer):
     docs = with_restored_text(documents(spark, ["A L0SER", None]), scorer.spelling)
     assert tuples(docs) == [(0, "A L0SER", "a loser"), (1, None, "")]
