@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.arrays import bounds_of, byte_strings, distinct, flat_bytes, owners, ranges, runs, shifted
+from shelfcast.llm.arrays import bounds_of, byte_strings, distinct, flat_bytes, ranges, runs, shifted
 from shelfcast.llm.character_model import HISTORY_BITS, CharacterModel, extended, symbols_of
 from shelfcast.llm.characters import DIGIT, LETTER, MARK, SPACE, Characters, code_points, traits_of
 from shelfcast.llm.tasks import with_text_columns
@@ -61,8 +61,6 @@ _COST_OF_STRETCHING = 0.7
 _COST_OF_DOUBLING = 6.0
 
 _NOTHING = 0
-# A longer run without a break is decoded in consecutive spans of this length.
-_SPAN_CHARACTERS = 96
 _SPANS_AT_ONCE = 4096
 
 
@@ -79,6 +77,9 @@ def restore(text: Characters, model: CharacterModel) -> Characters:
     spans, places = distinct(byte_strings(text.codes[positions], bounds_of(ends - starts)))
     if not len(spans):
         return text
+    # A group takes as many steps as its longest span, so the long ones share a group.
+    order = np.argsort(-np.diff(flat_bytes(spans)[1]), kind="stable")
+    spans, places = spans.take(order), np.argsort(order)[places]
     groups = (spans.slice(start, _SPANS_AT_ONCE) for start in range(0, len(spans), _SPANS_AT_ONCE))
     decoded = pa.concat_arrays([Lattice.of(group).best_readings(model) for group in groups])
     codes, kept = text.codes.copy(), np.ones(len(text.codes), bool)
@@ -183,12 +184,7 @@ def _ambiguous_spans(text: Characters) -> tuple[np.ndarray, np.ndarray]:
     chosen = np.unique(np.searchsorted(ends, np.flatnonzero(ambiguous), side="right"))
     starts, ends = starts[chosen], ends[chosen]
     has_letter = np.logical_or.reduceat(letters, np.column_stack([starts, ends]).ravel())[::2]
-    starts, ends = starts[has_letter], ends[has_letter]
-
-    part_bounds = bounds_of((ends - starts - 1) // _SPAN_CHARACTERS + 1)
-    whole = owners(part_bounds)
-    starts = starts[whole] + (np.arange(len(whole)) - part_bounds[whole]) * _SPAN_CHARACTERS
-    return starts, np.minimum(starts + _SPAN_CHARACTERS, ends[whole])
+    return starts[has_letter], ends[has_letter]
 
 
 def _restored_texts(model: CharacterModel, texts: pa.Array) -> dict:

@@ -57,6 +57,12 @@ def test_disguises_are_undone(scorer, disguised, plain):
     assert restored(scorer, disguised) == [plain]
 
 
+def test_an_insult_is_restored_wherever_it_lies_in_a_long_disguised_run(scorer):
+    texts = [" ".join("kalo" * before + "stupid" + "kalo" * 20) for before in range(5, 40)]
+    assert [text for text in restored(scorer, *texts) if "stupid" not in text.split()] == []
+    assert restored(scorer, f"stu{'u' * 500}pid") == ["stupid"]
+
+
 def test_plain_prose_is_left_alone_and_texts_do_not_affect_each_other(scorer):
     assert restored(scorer, prose(999, 2000)) == [prose(999, 2000).lower()]
     texts = ["l o", "s e r", *(text or "" for text in ODD_TEXTS)]
