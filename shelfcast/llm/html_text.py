@@ -3,12 +3,14 @@
 Each line's ratio is its plain text per tag. The ratios are smoothed with a Gaussian kernel and split into two clusters,
 and the runs of lines in the upper cluster are the content regions. The block that holds most of their text is the
 article's body. The selection is rounded out to the edges of that block, which keeps its headings, lists and one-word
-paragraphs, whose own ratios are low.
+paragraphs, whose own ratios are low. The headline only helps to choose the block. The regions decide how far the
+article goes on from there.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Container
 from itertools import accumulate
 
 import numpy as np
@@ -54,9 +56,12 @@ def main_text(html: str, kernel: np.ndarray) -> str:
     threshold = cluster_threshold(smoothed[eligible])
     in_region = (smoothed >= threshold).tolist()
 
-    body = _body(lines, eligible, in_region, headline)
+    series = _series(lines, eligible)
+    body = _body(lines, eligible, series, in_region, headline)
     parts = _article_parts(page, eligible, body, headline)
     own = {at for at in eligible if _is_running_text(lines[at].block, parts)}
+    if further := _continuations(page, series, in_region, (ratios >= threshold).tolist(), body, parts, own):
+        own.update(at for at in eligible if _is_running_text(lines[at].block, further))
     first, last = min(own), max(own)
     # Any other block between the article's lines has to be dense by itself, and unlike an advert to link nowhere.
     linked = {line.block.container for line in lines if line.plain_characters < len(line.text)}
@@ -127,12 +132,13 @@ def _within_declared_article(lines: list[Line], eligible: list[int], headline: L
     return declared if headline.block.article else eligible
 
 
-def _body(lines: list[Line], eligible: list[int], in_region: list[bool], headline: Line | None) -> Block:
+def _body(
+    lines: list[Line], eligible: list[int], series: dict[int, Block], in_region: list[bool], headline: Line | None
+) -> Block:
     """The largest block of the series with most region text. A series that starts at the headline counts for more.
 
     Comments and teasers each make a series of their own, so even many of them do not outweigh an article.
     """
-    series = _series(lines, eligible)
     members: dict[Block, list[int]] = defaultdict(list)
     votes: Counter[Block] = Counter()
     for at in eligible:
@@ -203,6 +209,62 @@ def _article_parts(page: Page, eligible: list[int], body: Block, headline: Line
     return parts
 
 
+def _continuations(
+    page: Page,
+    series: dict[int, Block],
+    in_region: list[bool],
+    is_dense: list[bool],
+    body: Block,
+    parts: set[Block],
+    own: set[int],
+) -> set[Block]:
+    """The further blocks of content that carry on the ``own`` lines of the ``parts``, as a text does its lead.
+
+    They lie within the parts, or else are the very next content and either prolong their region or outweigh them.
+    """
+    lines, start, last = page.lines, 0 if body.article else min(own), max(own)
+    members: dict[Block, list[int]] = defaultdict(list)
+    for at, head in series.items():
+        if at >= start and at not in own and head.article is body.article:
+            members[head].append(at)
+    content = {head: ats for head, ats in members.items() if any(in_region[at] or is_dense[at] for at in ats)}
+    if not content:
+        return set()
+
+    inserts = set() if body.article else _inserts(page, series, is_dense, body)
+    end = max((part.end_line for part in parts if part.tag not in _PAGE_BLOCKS), default=0)
+    following = next((head for head, ats in content.items() if ats[-1] > last and head not in inserts), None)
+    own_characters, found = sum(lines[at].plain_characters for at in own), set()
+    for head, ats in content.items():
+        is_longer = sum(lines[at].plain_characters for at in ats) > own_characters
+        is_joined = head is following and sum(in_region[at] for at in ats) > 1 and all(in_region[last : ats[0] + 1])
+        # A single line that is not even a paragraph is an advert or small print, which its neighbours lift.
+        is_stray = len(ats) == 1 and lines[ats[0]].block is head and not (body.article and is_dense[ats[0]])
+        is_within = ats[0] < end and not is_stray and head not in inserts
+        if is_within or head is following and (is_longer or is_joined) and head.tag in _SECTIONS | {"main"}:
+            found.update(lines[at].block.container for at in ats)
+    return found
+
+
+def _inserts(page: Page, eligible: Container[int], is_dense: list[bool], body: Block) -> set[Block]:
+    """The blocks of comments and adverts: a name or link at one end, and a single paragraph or siblings built alike."""
+    is_label = [
+        not is_dense[at] and not line.block.hint and (at not in eligible or line.block.container is line.block)
+        for at, line in enumerate(page.lines)
+    ]
+    labels = [0, *accumulate(is_label)]
+    apart = (block for block in page.blocks if block.size > 1 and not block.holds(body))
+    signed = [block for block in apart if is_label[block.first_line] or is_label[block.end_line - 1]]
+    signed = [block for block in signed if block.total(labels) < block.size]
+    kinds = Counter((block.parent, block.tag, block.classes) for block in signed)
+    found = {block for block in signed if kinds[block.parent, block.tag, block.classes] > 1}
+    found.update(block for block in signed if block.size - block.total(labels) == 1)
+    for block in page.blocks:
+        if block.parent in found:
+            found.add(block)
+    return found
+
+
 def _is_fellow_section(block: Block, body: Block, children: dict[Block, list[Block]]) -> bool:
     """Whether a sibling of the ``body`` is built like it. Without a class to go by, both must hold plain paragraphs."""
     if block is body or (block.tag, block.classes) != (body.tag, body.classes) or block.tag not in _SECTIONS:

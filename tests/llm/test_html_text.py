@@ -70,6 +70,33 @@ def test_exactly_the_article_is_extracted(layout):
     assert extract(html).split("\n") == [HEADLINE, *LINES]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article>{opening}<div class="entry-content">{body}</div></article>',
+        '<article>{opening}<div>{advert}</div><div><div>{body}<a href="/more">more</a></div></div></article>',
+        '<div>{opening}<div class="entry-content">{body}</div><div>{comments}</div></div><div>{small_print}</div>',
+        '<div>{opening}<div>{body}<a href="/more">more</a></div></div><div>{comments}</div>',
+        '<div><div class="c1">{opening}</div><div class="c2">{body}</div></div><div>{comments}</div>',
+        "<div>{menu}</div>{opening}<div>{body}</div><div>{small_print}</div>",
+    ],
+    ids=range(6),
+)
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", '<div class="c3"><p>{}</p></div>'], ids=["plain", "wrapped"])
+def test_a_lead_does_not_cut_off_the_body_that_follows_it(layout, paragraph):
+    lead, body = [sentence(60, 50), "5 May 2024"], [*(sentence(seed, 80) for seed in range(61, 65)), "End."]
+    linked = ['<a href="/x">{}</a> {}'.format(*body[0].split(" ", 1)), *body[1:]]
+    opening = "<h1>{}</h1><p>{}</p><p>{}</p>".format(HEADLINE, *lead)
+    html = layout.format(opening=opening, body="".join(map(paragraph.format, linked)), **PARTS)
+    assert extract(html).split("\n") == [HEADLINE, *lead, *body]
+
+
+def test_a_region_is_followed_beyond_the_block_of_the_headline():
+    texts = [sentence(seed, 60) for seed in range(70, 75)]
+    html = '<div><h1>{}</h1><p>{}<p>{}<p>{}</div><div class="c1"><p>{}<p>{}</div>'.format(HEADLINE, *texts)
+    assert extract(html).split("\n") == [HEADLINE, *texts]
+
+
 def test_ratios_alone_find_the_text_of_a_page_without_a_headline_or_names():
     html = "<div>{menu}</div><div><b>a</b> <b>b</b></div><div>{text}</div><div>{advert}</div>".format(**PARTS)
     assert extract(html).split("\n") == LINES
