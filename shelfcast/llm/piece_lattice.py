@@ -6,6 +6,7 @@ A node is a word and the number of its bytes that remain, and an edge is a piece
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,8 @@ import pyarrow as pa
 from shelfcast.llm.arrays import bounds_of, byte_strings, distinct, flat_bytes
 from shelfcast.llm.tokenization import PieceTokenizer
 
-# A longer run without a natural cut is cut this often, which bounds the depth of a word's lattice.
-LONGEST_WORD = 256
-
+# Few nodes have more bytes left than this, so their edges are found all at once instead of layer by layer.
+_LAYERED_BYTES = 256
 _ZIPF_OFFSET = 10
 
 
@@ -96,19 +96,30 @@ class Lattice:
 
         log_totals, first_edges = np.full(layers[-1], -np.inf), np.full(layers[-1], -1, np.int32)
         log_totals[: layers[1]] = 0
-        columns = [[np.zeros(0, kind)] for kind in (np.int32, np.int32, np.int32, np.uint8, np.int32, float, float)]
+        length_kind = np.min_scalar_type(sizes.max(initial=0))
+        columns = [[np.zeros(0, kind)] for kind in (np.int32, np.int32, np.int32, length_kind, np.int32, float, float)]
         edge_count = 0
-        for left in range(1, len(layers) - 1):
+
+        def add_edges(length: int, node: np.ndarray, target: np.ndarray, piece: np.ndarray, totals: np.ndarray) -> None:
+            nonlocal edge_count
+            log_weight, log_later = trie.log_weights[piece] + totals[target], log_totals[node]
+            onward = np.where(target < layers[1], -1, target)
+            edge = (node, first_edges[node], piece, length, onward, log_weight, log_later)
+            for column, values in zip(columns, edge, strict=True):
+                column.append(np.full(len(node), values, column[0].dtype))
+            log_totals[node] = np.logaddexp(log_later, log_weight) if length > 1 else log_weight
+            first_edges[node] = np.arange(edge_count, edge_count + len(node))
+            edge_count += len(node)
+
+        for left in range(1, min(len(layers) - 1, _LAYERED_BYTES + 1)):
             positions = ends[: layers[left + 1] - layers[left]] - left
             for length, word, piece in _matches(trie, spelt, positions, left):
-                node, target = layers[left] + word, layers[left - length] + word
-                log_weight, log_later = trie.log_weights[piece] + log_totals[target], log_totals[node]
-                edge = (node, first_edges[node], piece, length, target if length < left else -1, log_weight, log_later)
-                for column, values in zip(columns, edge, strict=True):
-                    column.append(np.full(len(word), values, column[0].dtype))
-                log_totals[node] = np.logaddexp(log_later, log_weight) if length > 1 else log_weight
-                first_edges[node] = np.arange(edge_count, edge_count + len(word))
-                edge_count += len(word)
+                add_edges(length, layers[left] + word, layers[left - length] + word, piece, log_totals)
+        if sizes.max(initial=0) > _LAYERED_BYTES:
+            deep_edges = _deep_edges(trie, spelt, ends, layers)
+            deep_totals = _completed_totals(trie, deep_edges, log_totals)
+            for edges in deep_edges:
+                add_edges(*edges, deep_totals)
 
         sources, next_edges, pieces, lengths, targets, log_weights, log_later = map(np.concatenate, columns)
         start_nodes = np.empty(len(words), np.int32)
@@ -157,15 +168,34 @@ def _word_starts(content: np.ndarray, bounds: np.ndarray, trie: PieceTrie) -> np
     cuts = np.ones(len(content) + 1, bool)
     cuts[1:-1] = ~trie.joined.take(content[:-1].astype(np.uint16) << 8 | content[1:])
     cuts[bounds] = True
-    starts = np.flatnonzero(cuts)
-    for word in np.flatnonzero(np.diff(starts) > LONGEST_WORD):
-        forced = np.arange(starts[word], starts[word + 1], LONGEST_WORD)
-        while (inside := content[forced] & 0xC0 == 0x80).any():
-            forced -= inside
-        cuts[forced] = True
     return np.flatnonzero(cuts)
 
 
+def _deep_edges(trie: PieceTrie, spelt: np.ndarray, ends: np.ndarray, layers: np.ndarray) -> list[tuple]:
+    """For each length, the nodes, targets and pieces of the edges with over ``_LAYERED_BYTES`` left at their start."""
+    nodes = np.arange(layers[_LAYERED_BYTES + 1], layers[-1], dtype=np.int32)
+    left = np.searchsorted(layers, nodes, side="right") - 1
+    words, edges = nodes - layers[left], []
+    for length, found, pieces in _matches(trie, spelt, ends[words] - left, left[-1]):
+        fits = left[found] >= length
+        found = found[fits]
+        targets = layers[left[found] - length] + words[found]
+        edges.append((length, nodes[found], targets.astype(np.int32), pieces[fits]))
+    return edges
+
+
+def _completed_totals(trie: PieceTrie, deep_edges: list[tuple], log_totals: np.ndarray) -> np.ndarray:
+    """A copy of ``log_totals`` that covers the deep nodes too. Each depends on those before, so they go one by one."""
+    _, *columns = zip(*deep_edges, strict=True)
+    nodes, targets, pieces = map(np.concatenate, columns)
+    order, totals = np.argsort(nodes, kind="stable"), log_totals.tolist()
+    in_turn = (nodes[order], targets[order], trie.log_weights[pieces[order]])
+    for node, target, log_weight in zip(*map(memoryview, in_turn), strict=True):
+        known, further = totals[node], log_weight + totals[target]
+        totals[node] = max(known, further) + math.log1p(math.exp(-abs(known - further)))
+    return np.array(totals)
+
+
 def _matches(trie: PieceTrie, spelt: np.ndarray, positions: np.ndarray, most_bytes: int) -> list[tuple]:
     """For each length, which of ``positions`` start a piece of that length, and which piece.
 
@@ -176,7 +206,7 @@ def _matches(trie: PieceTrie, spelt: np.ndarray, positions: np.ndarray, most_byt
     falls_back = np.ones(len(positions), bool)
     alive, states, matches = np.arange(len(positions)), np.zeros(len(positions), np.int64), []
     for length in range(1, most_bytes + 1):
-        states = trie.steps.get_indexer(states << 8 | spelt[positions[alive] + length - 1]) + 1
+        states = trie.steps.get_indexer(states << 8 | spelt.take(positions[alive] + length - 1, mode="clip")) + 1
         going = np.flatnonzero(states)
         if not len(going):
             break

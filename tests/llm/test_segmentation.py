@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,19 @@ def test_draws_follow_the_law_of_sampling_without_replacement(library, trie):
         assert estimates[ids] == pytest.approx(chance, abs=0.015)
 
 
+def test_long_runs_without_a_boundary_are_scored_against_all_their_segmentations(library, trie):
+    texts = ["there" * 200, "a" * 257, "=" * 700, "é" * 400, "the"]
+    lattice = Lattice.of(pa.array(texts), trie)
+    for sample in top_segmentations(lattice, np.arange(len(texts)), 2):
+        text, ids = texts[sample.text], lattice.pieces[sample.edges]
+        log_totals = np.append(0.0, np.full(len(text), -np.inf))
+        for start, end in combinations(range(len(text) + 1), 2):
+            if piece := library.piece_to_id(text[start:end]):
+                log_totals[end] = np.logaddexp(log_totals[end], log_totals[start] + trie.log_weights[piece])
+        assert library.decode(ids.tolist()) == text
+        assert sample.log_probability == pytest.approx(trie.log_weights[ids].sum() - log_totals[-1], abs=1e-6)
+
+
 def test_samples_are_distinct_decode_exactly_and_depend_only_on_their_row(spark, model_file, library):
     texts = [*ODD_TEXTS, prose(1), prose(1), prose(2, 30_000, "cc")]
     docs = with_clashing_columns(documents(spark, texts))
