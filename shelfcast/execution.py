@@ -59,6 +59,16 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def in_tasks(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """Partition by ``key``, into ``tasks`` partitions if the session's shuffles have fewer.
+
+    Adaptive execution merges small partitions, but never splits the large ones of a window or an aggregation.
+    """
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, *key)
+    return rows.repartition(*key)
+
+
 def in_new_method(value: Column) -> Column:
     """``value`` as it is, but what follows it in the plan goes into a new method of the generated code.
 

@@ -13,6 +13,8 @@ One thing stands in the way of that: MLlib opens every fit with a least-squares
 the work so far. That tree is made to predict 0, and dropped. The labels are scaled down until it finds no split worth
 making, and one nearly weightless row brings their mean to 0. Later trees see only the signs of the errors, so neither
 measure affects them.
+
+MLlib fits up to ``MOST_MLLIB_ROWS`` rows, on which it is quick. The trees of more rows come from ``BinnedExamples``.
 """
 
 from __future__ import annotations
@@ -29,10 +31,13 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.learning.binned import WEIGHT_STEP, BinnedExamples, BinnedTree
+from shelfcast.learning.blocks import Step
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.scratch import Checkpoint
 
-_WEIGHT_STEP = 1 / 16
+MOST_MLLIB_ROWS = 500_000
+
 _LABEL_SCALE = 2.0**-100
 # The most that the opening tree may predict, as a correction, and still count as predicting 0.
 _OPENING_TOLERANCE = 1e-6
@@ -71,14 +76,17 @@ class Examples(Checkpoint):
 
     def for_learner(self) -> DataFrame:
         """The ``features``, ``weight`` and scaled ``label`` that MLlib is given."""
-        label = F.when(F.col("level") > 0, F.col("leftover")).otherwise(-self._weighted_sum / _WEIGHT_STEP)
+        label = F.when(F.col("level") > 0, F.col("leftover")).otherwise(-self._weighted_sum / WEIGHT_STEP)
         return self.stored.select("features", _weight().alias("weight"), (label * _LABEL_SCALE).alias("label"))
 
 
+AnyExamples = Examples | BinnedExamples
+
+
 class Ensemble:
     """The trees fitted so far, each weighted by the learning rate."""
 
-    def __init__(self, settings: TreeSettings, seed: int, trees: Sequence[JavaObject] = ()) -> None:
+    def __init__(self, settings: TreeSettings, seed: int, trees: Sequence[JavaObject | BinnedTree] = ()) -> None:
         self.settings = settings
         self._seed = seed
         self._trees = tuple(trees)
@@ -92,15 +100,24 @@ class Ensemble:
     @cached_property
     def model(self) -> GBTRegressionModel | None:
         """All trees as one ordinary MLlib model, or None if there are none."""
-        return _JoinedTrees.of(self._trees, self.settings.learning_rate) if self._trees else None
+        trees = [tree.for_mllib() if isinstance(tree, BinnedTree) else tree for tree in self._trees]
+        return _JoinedTrees.of(trees, self.settings.learning_rate) if trees else None
 
-    def grow(self, leftovers: Examples, rounds: int) -> Ensemble:
+    @cached_property
+    def steps(self) -> list[Step]:
+        """The trees of a fit on ``BinnedExamples``, as their tasks take them."""
+        return [tree.step(self.settings.learning_rate) for tree in self._trees]
+
+    def grow(self, leftovers: AnyExamples, rounds: int) -> Ensemble:
         """The ensemble with ``rounds`` more trees, fitted to what its trees so far have left over.
 
         They are as deep as the limit on leaves allows a full tree to be.
         """
         if leftovers.count == 0:
             raise ValueError("there are no rows to train on")
+        if isinstance(leftovers, BinnedExamples):
+            seeds = range(self._seed + len(self), self._seed + len(self) + rounds)
+            return Ensemble(self.settings, self._seed, (*self._trees, *leftovers.fit(self.settings, seeds)))
         learner = GBTRegressor(
             lossType="absolute",
             weightCol="weight",
@@ -118,16 +135,25 @@ class Ensemble:
             raise RuntimeError("MLlib's opening tree does not predict 0, so dropping it would spoil the fit")
         return Ensemble(self.settings, self._seed, (*self._trees, *new_trees))
 
-    def errors(self, examples: Examples) -> list[float]:
+    def errors(self, examples: AnyExamples) -> list[float]:
         """The mean absolute error in units of quantity after each tree, from one pass over ``examples``.
 
         The last digits, which depend on the order in which tasks finish, are dropped.
         """
         if examples.count == 0:
             raise ValueError("there are no rows to measure an error on")
-        labelled = examples.rows.withColumnRenamed("leftover", "label")
-        relative_errors = self.model.evaluateEachIteration(labelled, "absolute")
-        return [float(f"{error * examples.mean_level:.10g}") for error in relative_errors]
+        if isinstance(examples, BinnedExamples):
+            errors = examples.errors(self)
+        else:
+            labelled = examples.rows.withColumnRenamed("leftover", "label")
+            errors = (error * examples.mean_level for error in self.model.evaluateEachIteration(labelled, "absolute"))
+        return [float(f"{error:.10g}") for error in errors]
+
+    def corrected(self, examples: AnyExamples) -> DataFrame:
+        """The rows of ``examples`` with the ``correction`` that the trees predict."""
+        if isinstance(examples, BinnedExamples):
+            return examples.with_correction(self)
+        return with_correction(examples.rows, self.model)
 
 
 @dataclass
@@ -142,7 +168,7 @@ class ValidatedFit:
         """The ensemble as of its best round."""
         return self.ensemble[: best_round(self.errors)]
 
-    def boost(self, train: Examples, valid: Examples, rounds_due: Callable[[Sequence[float]], int]) -> None:
+    def boost(self, train: AnyExamples, valid: AnyExamples, rounds_due: Callable[[Sequence[float]], int]) -> None:
         """Fit instalments for as long as ``rounds_due``, given the errors so far, asks for more rounds.
 
         ``train`` and ``valid`` are the examples before any tree. Each pair of leftovers is released as soon as the next
@@ -180,7 +206,7 @@ def with_correction(rows: DataFrame, trees: GBTRegressionModel | None) -> DataFr
 
 def _weight() -> Column:
     """Weights in whole steps add up exactly, so the trees do not depend on the order in which tasks finish."""
-    return F.greatest(F.ceil(F.col("level") / _WEIGHT_STEP), F.lit(1)) * _WEIGHT_STEP
+    return F.greatest(F.ceil(F.col("level") / WEIGHT_STEP), F.lit(1)) * WEIGHT_STEP
 
 
 class _JoinedTrees(GBTRegressionModel):

@@ -15,7 +15,8 @@ from shelfcast.columns import CALENDAR_FEATURES, HISTORY_FEATURES, LAGS, PAIR_WE
 from shelfcast.functions.amounts import to_units
 from shelfcast.functions.draws import random_bits
 from shelfcast.functions.series import add_up
-from shelfcast.learning.boosting import Ensemble, Examples, as_vector, with_correction
+from shelfcast.learning.binned import BinnedExamples
+from shelfcast.learning.boosting import MOST_MLLIB_ROWS, AnyExamples, Ensemble, Examples, as_vector, with_correction
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.settings import TreeSettings
@@ -62,20 +63,25 @@ class Featurizer:
         """Add the ``level`` and the ``features`` vector to rows that have their effects."""
         return encoded.withColumn("level", self._level).withColumn("features", as_vector(self._inputs))
 
-    def training_examples(self, train: DataFrame, rows_per_task: int) -> Examples:
+    def training_examples(self, train: DataFrame, rows_per_task: int) -> AnyExamples:
         """Prepare the stored rows that the encodings were learned from."""
-        return self._examples(train, random_fold(PAIR_WEEK, self.seed), rows_per_task)
-
-    def validation_examples(self, rows: DataFrame, rows_per_task: int) -> Examples:
-        """Prepare stored rows that the encodings have not seen."""
-        return self._examples(rows, None, rows_per_task)
-
-    def _examples(self, rows: DataFrame, fold: Column | None, rows_per_task: int) -> Examples:
+        rows, count = self._labelled(train, random_fold(PAIR_WEEK, self.seed)), train.count()
+        if count > MOST_MLLIB_ROWS:
+            return BinnedExamples(rows, self.feature_order, count, rows_per_task)
+        return Examples.of(rows, self.feature_order, count // rows_per_task + 1)
+
+    def validation_examples(self, valid: DataFrame, rows_per_task: int, train: AnyExamples) -> AnyExamples:
+        """Prepare stored rows that the encodings have not seen, for trees that are fitted on ``train``."""
+        rows, count = self._labelled(valid, None), valid.count()
+        if isinstance(train, BinnedExamples):
+            return BinnedExamples(rows, self.feature_order, count, rows_per_task, train.thresholds)
+        return Examples.of(rows, self.feature_order, count // rows_per_task + 1)
+
+    def _labelled(self, rows: DataFrame, fold: Column | None) -> DataFrame:
         leftover = (F.col(TARGET) / F.col("level") - 1).alias("leftover")
         draw = random_bits(PAIR_WEEK, self.seed, "order").alias("draw")
         levelled = self.encoder.transform(rows, fold).withColumn("level", self._level)
-        tasks = rows.count() // rows_per_task + 1
-        return Examples.of(levelled.select(*self._inputs, draw, leftover, TARGET), self.feature_order, tasks)
+        return levelled.select(*self._inputs, draw, leftover, TARGET)
 
     @cached_property
     def _inputs(self) -> list[Column | str]:
@@ -114,7 +120,7 @@ class DemandModel:
         return cls.of(featurizer, examples, ensemble)
 
     @classmethod
-    def of(cls, featurizer: Featurizer, examples: Examples, ensemble: Ensemble) -> DemandModel:
+    def of(cls, featurizer: Featurizer, examples: AnyExamples, ensemble: Ensemble) -> DemandModel:
         """The model of an ensemble that was grown on ``featurizer``'s ``examples``."""
         return cls(featurizer, ensemble.model, replace(ensemble.settings, trees=len(ensemble)), examples.count)
 

@@ -18,8 +18,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import map_concurrently, run_concurrently
-from shelfcast.learning.boosting import Ensemble, Examples, ValidatedFit, rounds_until_stalled, with_correction
+from shelfcast.concurrency import map_concurrently
+from shelfcast.learning.boosting import AnyExamples, Ensemble, ValidatedFit, rounds_until_stalled
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.learning.model import TARGET, Featurizer, estimate
 from shelfcast.learning.pruning import STARTUP_TRIALS, RunningMedian, error_after, probe_length
@@ -110,8 +110,8 @@ class TuningData:
     """A training sample and a validation sample, encoded once for all trials by what the first of them holds."""
 
     featurizer: Featurizer
-    train: Examples
-    valid: Examples
+    train: AnyExamples
+    valid: AnyExamples
 
     @classmethod
     @contextmanager
@@ -119,17 +119,15 @@ class TuningData:
         """Encode stored feature rows that have a ``split``, for the length of a ``with`` block."""
         train, valid = sides(samples)
         featurizer, rows_per_task = Featurizer.fit(train, settings.seed), settings.trees.rows_per_task
-        with ExitStack() as held:
-            examples = run_concurrently(
-                samples.sparkSession,
-                lambda: held.enter_context(featurizer.training_examples(train, rows_per_task)),
-                lambda: held.enter_context(featurizer.validation_examples(valid, rows_per_task)),
-            )
-            yield cls(featurizer, *examples)
+        with (
+            featurizer.training_examples(train, rows_per_task) as fitted,
+            featurizer.validation_examples(valid, rows_per_task, fitted) as validated,
+        ):
+            yield cls(featurizer, fitted, validated)
 
     def validation_wmape(self, ensemble: Ensemble) -> float:
         """The WMAPE of the ensemble's whole-unit predictions for the validation sample."""
-        scored = with_correction(self.valid.rows, ensemble.model).withColumn("prediction", estimate())
+        scored = ensemble.corrected(self.valid).withColumn("prediction", estimate())
         return WmapeEvaluator(TARGET).evaluate(scored)
 
 

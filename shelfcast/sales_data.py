@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast import __version__
 from shelfcast.columns import CELL
+from shelfcast.execution import in_tasks
 from shelfcast.functions.calendar import in_quarter
 from shelfcast.operators import accuracy, cleaning, feed, planners, profiling
 from shelfcast.operators.attributes import with_attributes, with_product_attributes
@@ -26,6 +27,8 @@ from shelfcast.sources.inputs import InputTables, as_lookup, check_register
 from shelfcast.sources.scratch import materialize, output_folder
 
 _BUSINESS_RULES = ("horizon", "excluded_statuses", "active_quarter", "active_year")
+# One task sorts the weekly rows that come from about this much of the transaction files.
+TRANSACTION_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 class SalesData:
@@ -91,7 +94,7 @@ class SalesData:
     @cached_property
     def features(self) -> DataFrame:
         """The weekly series with all features of the model."""
-        return feature_table(self.weekly, self.products, self.stores)
+        return feature_table(self.by_store(self.weekly), self.products, self.stores)
 
     @property
     def is_active_week(self) -> Column:
@@ -134,6 +137,18 @@ class SalesData:
         """Each planner's latest valid entries."""
         return planners.current_entries(self.planner_entries, self.settings.horizon.weeks)
 
+    @cached_property
+    def series_tasks(self) -> int:
+        """How many tasks the weekly series need at least, so that a task's share does not grow with the input."""
+        return (self.tables.size(schemas.TRANSACTIONS) or 0) // TRANSACTION_BYTES_PER_TASK + 1
+
+    def by_store(self, weekly: DataFrame) -> DataFrame:
+        """Put each store's weekly rows into one task, so that no later step by pair or by store shuffles them again.
+
+        The product register and the calendar bound those rows, however many transactions the store has.
+        """
+        return in_tasks(weekly, self.series_tasks, "store_id")
+
     def with_stored_weekly(self) -> SalesData:
         """Compute the weekly series now, for a job that would otherwise scan the transactions more than once."""
         self.weekly = materialize(self.weekly)
@@ -157,7 +172,7 @@ class SalesData:
 
     def active_states(self, weekly: DataFrame) -> DataFrame:
         """The state of each active pair at the start of the horizon, from weekly rows or feature rows."""
-        return series_states(weekly, [self.settings.horizon.start], self.is_active_week)
+        return series_states(self.by_store(weekly), [self.settings.horizon.start], self.is_active_week)
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Append the attributes of each row's product and store."""

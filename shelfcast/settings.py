@@ -70,7 +70,7 @@ class TreeSettings:
         trees: The number of trees.
         min_split_gain: The least variance of the errors' signs, which is at most 1, that a split has to explain.
         rows_per_task: How many training rows make one task. Each task has a fixed cost for every level of every tree,
-            so billions of rows call for a million or more.
+            so a fit on more than half a million rows takes this as the least, and makes its tasks larger.
     """
 
     learning_rate: float = 0.1

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import is_local
@@ -54,20 +55,28 @@ class Checkpoint:
     """Rows that are ``stored`` until the end of a ``with`` block. Unlike a table, they keep partitions and order."""
 
     def __init__(self, rows: DataFrame) -> None:
-        context, folder = rows.sparkSession.sparkContext, _application_folder(rows.sparkSession)
-        with _lock:
-            if context.getCheckpointDir() is None:
-                context.setCheckpointDir((folder / "checkpoints").path)
+        prepare_checkpoints(rows.sparkSession)
         self.stored = rows.checkpoint()
 
     def __enter__(self: Held) -> Held:
         return self
 
     def __exit__(self, *_: object) -> None:
-        """Remove the folder that Spark made for this checkpoint, which it would by default keep for ever."""
-        spark, own_folder = self.stored.sparkSession, self.stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_checkpoint(self.stored.sparkSession, self.stored._jdf.logicalPlan().rdd())
+
+
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Give the session a checkpoint folder, unless it has one."""
+    context, folder = spark.sparkContext, _application_folder(spark)
+    with _lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir((folder / "checkpoints").path)
+
+
+def remove_checkpoint(spark: SparkSession, rdd: JavaObject) -> None:
+    """Remove the folder that Spark made when this run checkpointed ``rdd``, which it would by default keep for ever."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(rdd.getCheckpointFile().get())
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def default_shared_folder(master: str) -> str:
