@@ -58,7 +58,11 @@ class ForecastRun:
 
     def features(self) -> DataFrame:
         """The stored feature table."""
-        return self._stage("features", lambda: feature_table(weeks_of_tally(self.tally()), *self._registers))
+
+        def compute() -> DataFrame:
+            return feature_table(self._data.by_store(weeks_of_tally(self.tally())), *self._registers)
+
+        return self._stage("features", compute)
 
     @cached_property
     def training(self) -> Training:

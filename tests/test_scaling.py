@@ -6,9 +6,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from shelfcast import sales_data
+from shelfcast.cli import available_jobs
 from shelfcast.learning import model
 from shelfcast.learning.search import Search
 from shelfcast.settings import DEFAULTS, SearchBudget
+from shelfcast.sources.folders import Folder
+from tests.failures import Interrupted
 from tests.inputs import planted_features
 
 BUDGET = SearchBudget(trials=2, probe_progress=0, probe_rounds=1, patience=1, max_rounds=2)
@@ -29,3 +33,33 @@ def many_rows(monkeypatch):
 def test_a_search_on_many_rows_completes_the_better_half(samples, many_rows, folder):
     trials = Search(samples, replace(DEFAULTS, search=BUDGET), folder).run()
     assert [trial.state for trial in sorted(trials, key=lambda trial: trial.probe_mae)] == ["complete", "pruned"]
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def eleven_tasks(spark, input_dirs, monkeypatch):
+    """Inputs that are as large as eleven tasks can take."""
+    size = sales_data.SalesData(spark, input_dirs["awkward"]).tables.size(sales_data.schemas.TRANSACTIONS)
+    monkeypatch.setattr(sales_data, "TRANSACTION_BYTES_PER_TASK", size // 10)
+    return input_dirs["awkward"]
+
+
+@pytest.fixture
+def written_plans():
+    plans, write_table = [], Folder.write_table
+
+    def explain_and_write(target, rows, *partition_by):
+        plans.append(plan_of(rows))
+        return write_table(target, rows, *partition_by)
+
+    with patch.object(Folder, "write_table", explain_and_write):
+        yield plans
+
+
+def test_the_whole_job_sorts_its_series_in_as_many_tasks_as_the_input_needs(spark, eleven_tasks, written_plans):
+    with patch("shelfcast.plans.forecast_job.Training", side_effect=Interrupted), pytest.raises(Interrupted):
+        available_jobs()["demand_forecast_job"](spark, eleven_tasks)
+    assert ", 11), REPARTITION_BY_NUM" in written_plans[-1]
