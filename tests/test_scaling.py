@@ -63,3 +63,11 @@ def test_the_whole_job_sorts_its_series_in_as_many_tasks_as_the_input_needs(spar
     with patch("shelfcast.plans.forecast_job.Training", side_effect=Interrupted), pytest.raises(Interrupted):
         available_jobs()["demand_forecast_job"](spark, eleven_tasks)
     assert ", 11), REPARTITION_BY_NUM" in written_plans[-1]
+
+
+def test_a_resumed_search_on_many_rows_equals_an_unbroken_one(samples, many_rows, folder):
+    settings = replace(DEFAULTS, search=BUDGET)
+    Search(samples, settings, folder / "resumed").run(limit=1)
+    resumed = Search(samples, settings, folder / "resumed").run()
+    assert resumed == Search(samples, settings, folder / "unbroken").run()
+    assert {trial.state for trial in resumed} == {"complete", "pruned"}
