@@ -10,7 +10,8 @@ from shelfcast import sales_data
 from shelfcast.cli import available_jobs
 from shelfcast.learning import model
 from shelfcast.learning.search import Search
-from shelfcast.settings import DEFAULTS, SearchBudget
+from shelfcast.learning.training import Training
+from shelfcast.settings import DEFAULTS, SearchBudget, TreeSettings
 from shelfcast.sources.folders import Folder
 from tests.failures import Interrupted
 from tests.inputs import planted_features
@@ -71,3 +72,10 @@ def test_a_resumed_search_on_many_rows_equals_an_unbroken_one(samples, many_rows
     resumed = Search(samples, settings, folder / "resumed").run()
     assert resumed == Search(samples, settings, folder / "unbroken").run()
     assert {trial.state for trial in resumed} == {"complete", "pruned"}
+
+
+def test_a_model_that_is_refitted_on_many_rows_beats_the_median(samples, many_rows, folder):
+    budget = replace(BUDGET, trials=0, fallback=TreeSettings(learning_rate=0.2, num_leaves=4, trees=3))
+    report = Training(samples.drop("split"), replace(DEFAULTS, search=budget), folder).report()
+    assert report["trees"] == 3
+    assert report["holdout_wmape"] < report["median_wmape"]
