@@ -11,7 +11,7 @@ from shelfcast.cli import available_jobs
 from shelfcast.learning import model
 from shelfcast.learning.search import Search
 from shelfcast.learning.training import Training
-from shelfcast.settings import DEFAULTS, SearchBudget, TreeSettings
+from shelfcast.settings import DEFAULTS, EVERY_ROUND, SearchBudget, TreeSettings
 from shelfcast.sources.folders import Folder
 from tests.failures import Interrupted
 from tests.inputs import planted_features
@@ -79,3 +79,8 @@ def test_a_model_that_is_refitted_on_many_rows_beats_the_median(samples, many_ro
     report = Training(samples.drop("split"), replace(DEFAULTS, search=budget), folder).report()
     assert report["trees"] == 3
     assert report["holdout_wmape"] < report["median_wmape"]
+
+
+def test_trials_on_many_rows_have_an_error_for_every_round(samples, many_rows, folder):
+    trials = Search(samples, replace(DEFAULTS, search=replace(BUDGET, pruning=EVERY_ROUND)), folder).run()
+    assert [(trial.state, len(trial.curve)) for trial in trials] == [("complete", 2)] * 2
