@@ -10,17 +10,26 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MOST_AT_ONCE = 10
+# Fits that run side by side cache no more than this many rows together.
+MOST_ROWS_AT_ONCE = 100_000_000
 
 
-def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def fits_at_once(rows: DataFrame) -> int:
+    """How many fits on the stored ``rows`` may run side by side without pushing each other out of memory."""
+    return min(max(MOST_ROWS_AT_ONCE // max(rows.count(), 1), 1), MOST_AT_ONCE)
+
+
+def map_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = MOST_AT_ONCE
+) -> list[Result]:
     """Apply ``work`` to all items from a pool of threads that inherit the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each item is wrapped anew, so that no two threads share one set of Spark's thread-local properties.
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [outcome.result() for outcome in pending]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, MODEL_FEATURES, PAIR_WEEK, SAME_WEEK_FEATURES
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import fits_at_once, map_concurrently
 from shelfcast.functions.amounts import wmape
 from shelfcast.learning.by_category import CategoryModels, of_category, stored_by_category
 from shelfcast.learning.forecasting import model_forecast
@@ -119,14 +119,14 @@ def model_backtest(spark: SparkSession, input_dir: str, *, settings: Settings =
     """Fit the model as of past Mondays, on nothing later, and score its recursive forecasts of the weeks after."""
     data = SalesData(spark, input_dir, settings).with_stored_weekly()
     features, origins, weeks = materialize(data.features), settings.past_origins, settings.horizon.weeks
-    states = materialize(data.describe(recently_active_states(data.weekly, origins)))
+    states = materialize(data.describe(recently_active_states(data.by_store(data.weekly), origins)))
 
     def replay(origin: date) -> DataFrame:
         model = DemandModel.fit(features.where(F.col("week_start") < F.lit(origin)), settings.trees, settings.seed)
         forecast = model_forecast(model, states.where(F.col("origin") == F.lit(origin)), weeks)
         return materialize(forecast.select("origin", "week", *PAIR_WEEK, "quantity"))
 
-    forecasts = stack(map_concurrently(spark, replay, origins))
+    forecasts = stack(map_concurrently(spark, replay, origins, fits_at_once(features)))
     return backtest_scores(forecasts, data.weekly, origins, weeks).drop("abs_error")
 
 

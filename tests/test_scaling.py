@@ -1,14 +1,16 @@
 """What keeps the jobs within time, memory and disk as their input grows."""
 
+import threading
 from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from shelfcast import sales_data
+from shelfcast import concurrency, sales_data
 from shelfcast.cli import available_jobs
 from shelfcast.learning import model
+from shelfcast.learning.model import DemandModel
 from shelfcast.learning.search import Search
 from shelfcast.learning.training import Training
 from shelfcast.settings import DEFAULTS, EVERY_ROUND, SearchBudget, TreeSettings
@@ -84,3 +86,20 @@ def test_a_model_that_is_refitted_on_many_rows_beats_the_median(samples, many_ro
 def test_trials_on_many_rows_have_an_error_for_every_round(samples, many_rows, folder):
     trials = Search(samples, replace(DEFAULTS, search=replace(BUDGET, pruning=EVERY_ROUND)), folder).run()
     assert [(trial.state, len(trial.curve)) for trial in trials] == [("complete", 2)] * 2
+
+
+def threads_of_large_fits(spark, inputs, job):
+    threads = []
+
+    def fit(*arguments, **options):
+        threads.append(threading.get_ident())
+        threading.Event().wait(0.3)
+        raise Interrupted
+
+    with patch.object(concurrency, "MOST_ROWS_AT_ONCE", 1), patch.object(DemandModel, "fit", fit):
+        pytest.raises(Interrupted, available_jobs()[job], spark, inputs)
+    return len(threads), len(set(threads))
+
+
+def test_the_large_fits_of_a_backtest_take_turns(spark, input_dirs):
+    assert threads_of_large_fits(spark, input_dirs["awkward"], "model_backtest") == (3, 1)
