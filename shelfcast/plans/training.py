@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import fits_at_once, map_concurrently
 from shelfcast.learning.boosting import Ensemble, ValidatedFit, rounds_until_stalled
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
@@ -130,7 +130,7 @@ def model_refresh(
     have the same settings, are scored on the last weeks of the horizon, and are saved with those scores.
     """
     data = SalesData(spark, input_dir, settings).with_stored_weekly()
-    merged = combine_weeks(data.weekly.unionByName(sum_by_week(data.feed_lines)))
+    merged = combine_weeks(data.by_store(data.weekly.unionByName(sum_by_week(data.feed_lines))))
     refreshed = materialize(feature_table(merged, data.products, data.stores))
     held_back = [settings.horizon.monday(week) for week in settings.horizon.steps[-COMPARISON_WEEKS:]]
     comparison = refreshed.where(F.col("week_start").isin(held_back))
@@ -139,7 +139,7 @@ def model_refresh(
     registry = ModelRegistry(output_folder(spark, output_dir) / "models")
     if registry.current_version() is None:
         fit = partial(DemandModel.fit, settings=settings.trees, seed=settings.seed)
-        models = map_concurrently(spark, fit, [materialize(data.features), newer_rows])
+        models = map_concurrently(spark, fit, [materialize(data.features), newer_rows], fits_at_once(refreshed))
     else:
         incumbent = registry.current()
         models = [incumbent, DemandModel.fit(newer_rows, incumbent.settings, settings.seed)]

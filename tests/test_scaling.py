@@ -103,3 +103,7 @@ def threads_of_large_fits(spark, inputs, job):
 
 def test_the_large_fits_of_a_backtest_take_turns(spark, input_dirs):
     assert threads_of_large_fits(spark, input_dirs["awkward"], "model_backtest") == (3, 1)
+
+
+def test_the_large_fits_of_a_refresh_take_turns(spark, input_dirs):
+    assert threads_of_large_fits(spark, input_dirs["awkward"], "model_refresh") == (2, 1)
