@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
 from shelfcast.functions.calendar import horizon_week, weeks_between
-from shelfcast.learning.boosting import as_vector
+from shelfcast.functions.series import add_up
+from shelfcast.learning.boosting import MOST_MLLIB_ROWS, as_vector
 from shelfcast.learning.effects import EFFECTS, EffectEncoder, random_fold
+from shelfcast.learning.logistic import fit_weekly_logistic
 from shelfcast.operators.horizon import each_week
+from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 MOST_ITERATIONS = 200
+PENALTY = 1e-3
 RATE_SPANS = (4, 13, 52)
 HABITS = (*(f"log_odds_{span}" for span in RATE_SPANS), "log_idle_weeks", "log_age", "missed_sales")
+_INPUTS = (*HABITS, *EFFECTS, "week")
 
 
 def buying_habits(weekly: DataFrame, origins: Sequence[date], weeks: int) -> DataFrame:
@@ -64,24 +68,31 @@ def buying_habits(weekly: DataFrame, origins: Sequence[date], weeks: int) -> Dat
 
 @dataclass(frozen=True)
 class SaleChanceModel:
-    """A logistic regression on a pair's habits, the effects of its store and product, and the week of the horizon."""
+    """A logistic regression on a pair's habits, the effects of its store and product, and the week of the horizon.
+
+    The ``coefficients`` are in that order, followed by the intercept.
+    """
 
     encoder: EffectEncoder
-    regression: LogisticRegressionModel | None
+    coefficients: Sequence[float] | None
 
     @classmethod
     def fit(cls, habits: DataFrame, weeks: int, seed: int) -> SaleChanceModel:
         """Fit on stored ``buying_habits`` with attributes, at origins whose ``weeks`` weeks have all passed."""
         fold = random_fold(PAIR, seed)
         encoder = EffectEncoder.fit(habits, F.size("sold_in") / weeks, fold)
-        if habits.isEmpty():
+        encoded, features, count = encoder.transform(habits, fold), [*HABITS, *EFFECTS], habits.count()
+        if count == 0:
             return cls(encoder, None)
-        cells = encoder.transform(habits, fold).select("*", each_week(weeks))
+        if count > MOST_MLLIB_ROWS:
+            series = materialize(encoded.select(*features, "sold_in"))
+            return cls(encoder, fit_weekly_logistic(series, features, weeks, PENALTY, MOST_ITERATIONS))
+        cells = encoded.select("*", each_week(weeks))
         labelled = cells.withColumn("label", F.array_contains("sold_in", F.col("week")).cast("double"))
-        regression = LogisticRegression(regParam=1e-3, maxIter=MOST_ITERATIONS).fit(_assemble(labelled))
+        regression = LogisticRegression(regParam=PENALTY, maxIter=MOST_ITERATIONS).fit(_assemble(labelled))
         if regression.summary.totalIterations >= MOST_ITERATIONS:
             log.warning("the sale-chance regression has not converged in %d iterations", MOST_ITERATIONS)
-        return cls(encoder, regression)
+        return cls(encoder, [*regression.coefficients.toArray().tolist(), regression.intercept])
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add ``sale_chance`` to habits with attributes and a ``week``.
@@ -89,11 +100,13 @@ class SaleChanceModel:
         If there was no past to learn from, it is the pair's own rate of sales. Digits that depend on the order in
         which the fit's tasks finished are rounded away.
         """
-        if self.regression is None:
+        if self.coefficients is None:
             return cells.withColumn("sale_chance", 1 / (1 + F.exp(-F.col(f"log_odds_{max(RATE_SPANS)}"))))
-        scored = self.regression.transform(_assemble(self.encoder.transform(cells)))
-        return scored.select(*cells.columns, F.round(vector_to_array("probability")[1], 6).alias("sale_chance"))
+        *slopes, intercept = self.coefficients
+        margin = add_up(F.col(name) * slope for name, slope in zip(_INPUTS, slopes, strict=True)) + intercept
+        chance = F.round(1 / (1 + F.exp(-margin)), 6).alias("sale_chance")
+        return self.encoder.transform(cells).select(*cells.columns, chance)
 
 
 def _assemble(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("features", as_vector([*HABITS, *EFFECTS, "week"]))
+    return cells.withColumn("features", as_vector(_INPUTS))
