@@ -48,7 +48,7 @@ def sale_chance_forecast(
     data = SalesData(spark, input_dir, settings).with_stored_weekly()
     start, weeks = settings.horizon.start, settings.horizon.weeks
     origins = [*settings.horizon.past_origins(settings.sale_chance_horizons), start]
-    habits = materialize(data.describe(buying_habits(data.weekly, origins, weeks)))
+    habits = materialize(data.describe(buying_habits(data.by_store(data.weekly), origins, weeks)))
     is_past = F.col("origin") < F.lit(start)
 
     def fit_chances() -> SaleChanceModel:

@@ -107,3 +107,10 @@ def test_the_large_fits_of_a_backtest_take_turns(spark, input_dirs):
 
 def test_the_large_fits_of_a_refresh_take_turns(spark, input_dirs):
     assert threads_of_large_fits(spark, input_dirs["awkward"], "model_refresh") == (2, 1)
+
+
+def test_weeks_are_shuffled_before_they_are_repeated_for_each_origin(spark, input_dirs, written_plans):
+    with patch("shelfcast.plans.model_forecasts.run_concurrently", side_effect=Interrupted), pytest.raises(Interrupted):
+        available_jobs()["sale_chance_forecast"](spark, input_dirs["awkward"])
+    after_repeating, _ = written_plans[-1].split("Generate explode")
+    assert "Exchange" not in after_repeating
