@@ -76,7 +76,7 @@ def leakage_ablation(spark: SparkSession, input_dir: str, *, settings: Settings
         }
 
     schema = "feature_set string, feature_count int, test_rows bigint, holdout_wmape double, blind_wmape double"
-    return literal_rows(spark, map_concurrently(spark, study, extra_features), schema)
+    return literal_rows(spark, map_concurrently(spark, study, extra_features, fits_at_once(train)), schema)
 
 
 def category_models(

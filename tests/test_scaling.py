@@ -114,3 +114,7 @@ def test_weeks_are_shuffled_before_they_are_repeated_for_each_origin(spark, inpu
         available_jobs()["sale_chance_forecast"](spark, input_dirs["awkward"])
     after_repeating, _ = written_plans[-1].split("Generate explode")
     assert "Exchange" not in after_repeating
+
+
+def test_the_large_fits_of_an_ablation_take_turns(spark, input_dirs):
+    assert threads_of_large_fits(spark, input_dirs["awkward"], "leakage_ablation") == (2, 1)
