@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
@@ -117,7 +117,7 @@ class CompactedTable(AppendOnlyTable):
         parts = [home.read_table(schema).where(F.col(_PARTITION).isin(numbers)) for home, numbers in by_home.items()]
         return stack(parts).drop(_PARTITION) if parts else self.read([])
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame | None) -> DataFrame:
         """The stored rows that may share a key with ``rows``: those of their partitions, and of the recent batches."""
         return self.read_compacted(rows).unionByName(self.read(self.recent_batches()))
 
@@ -203,6 +203,16 @@ class KeyedTable:
             current = latest.unionByName(current.join(changes, self._key, "left_anti"))
         return current.where(~F.col("_deleted")).select(self._columns)
 
+    def read_arranged(self, arrange: Callable[[DataFrame], DataFrame], near: DataFrame | None = None) -> DataFrame:
+        """The current rows, for a reader that shuffles them by a part of the key anyway.
+
+        ``arrange`` does that to all stored versions, and may leave out whole keys. The latest version of each key is
+        then picked in place, which saves the shuffle of ``read``. With ``near``, only its partitions are complete.
+        """
+        is_latest = F.lead("_sequence").over(Window.partitionBy(*self._key).orderBy("_sequence")).isNull()
+        versions = arrange(self._log.read_near(near)).withColumn("_is_latest", is_latest)
+        return versions.where(F.col("_is_latest") & ~F.col("_deleted")).select(self._columns)
+
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` wrote or removed, told apart by the column ``deleted``."""
         return self._log.read([batch]).select(*self._columns, F.col("_deleted").alias("deleted"))

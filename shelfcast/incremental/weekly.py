@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,10 @@ class WeeklyTable:
         """The current rows; see ``KeyedTable.read``."""
         return self._weeks.read(matching)
 
+    def read_arranged(self, arrange: Callable[[DataFrame], DataFrame], near: DataFrame | None = None) -> DataFrame:
+        """The current rows; see ``KeyedTable.read_arranged``."""
+        return self._weeks.read_arranged(arrange, near)
+
     def batches(self) -> list[str]:
         """The names of the batches that have been applied, oldest first."""
         return self._weeks.batches()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.calendar import calendar_features
@@ -16,10 +18,12 @@ def predictor_of(model: DemandModel) -> Predictor:
     return lambda states: model.score(states.withColumns(features))
 
 
-def model_forecast(model: DemandModel, described_states: DataFrame, weeks: int) -> DataFrame:
+def model_forecast(
+    model: DemandModel, described_states: DataFrame, weeks: int, carried: Sequence[str] = ()
+) -> DataFrame:
     """The ``recursive_forecast`` of states that have their attributes, with the features that each row came from.
 
     The pairs are encoded once; all weeks are then scored in a single pass.
     """
-    forecast = recursive_forecast(model.encode(described_states), weeks, predictor_of(model))
+    forecast = recursive_forecast(model.encode(described_states), weeks, predictor_of(model), carried)
     return forecast.withColumns(history_features(recent_values()))

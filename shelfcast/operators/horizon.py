@@ -37,13 +37,16 @@ def scaffold(pairs: DataFrame, horizon: Horizon) -> DataFrame:
     return dated.withColumns(calendar_features("week_start"))
 
 
-def series_states(weekly: DataFrame, origins: Sequence[date], is_active_week: Column | None = None) -> DataFrame:
+def series_states(
+    weekly: DataFrame, origins: Sequence[date], is_active_week: Column | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Reduce each series to what a forecast needs, as it stood before each of the Mondays ``origins``.
 
     One pass over the series serves all origins. With ``is_active_week``, only pairs that had such a week count.
 
     Returns:
-        ``origin``, the pair, its ``last_week`` with a sale before the origin and its ``RECENT`` quantities.
+        ``origin``, the pair, its ``last_week`` with a sale before the origin, its ``RECENT`` quantities, and that
+        week's ``carried`` columns.
     """
     window = in_week_order()
     quantities = [F.col("quantity_sum"), *preceding_values("quantity_sum", MEMORY - 1)]
@@ -54,19 +57,21 @@ def series_states(weekly: DataFrame, origins: Sequence[date], is_active_week: Co
         *(quantity.alias(name) for quantity, name in zip(quantities, RECENT, strict=True)),
         F.lead("week_start").over(window).alias("next_week"),
         (F.lit(True) if is_active_week is None else F.max(is_active_week).over(so_far)).alias("active"),
+        *carried,
     )
     origin, next_week = F.col("origin"), F.col("next_week")
     is_last_before_origin = (F.col("last_week") < origin) & (next_week.isNull() | (next_week >= origin))
     return (
         weeks.withColumn("origin", F.explode(F.lit(list(origins))))
         .where(F.col("active") & is_last_before_origin)
-        .select("origin", *PAIR, "last_week", *RECENT)
+        .select("origin", *PAIR, "last_week", *RECENT, *carried)
     )
 
 
-def recently_active_states(weekly: DataFrame, origins: Sequence[date]) -> DataFrame:
+def recently_active_states(weekly: DataFrame, origins: Sequence[date], carried: Sequence[str] = ()) -> DataFrame:
     """The ``series_states`` of the pairs that sold in the quarter of a year before an origin."""
-    return series_states(weekly, origins).where(weeks_between("last_week", "origin") <= QUARTER_WEEKS)
+    states = series_states(weekly, origins, carried=carried)
+    return states.where(weeks_between("last_week", "origin") <= QUARTER_WEEKS)
 
 
 def append_forecast(weekly: DataFrame, forecast: DataFrame, horizon: Horizon) -> DataFrame:

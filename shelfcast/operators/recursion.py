@@ -29,12 +29,12 @@ def feed_back(predicted: DataFrame) -> DataFrame:
     return predicted.withColumns(_next_week())
 
 
-def recursive_forecast(states: DataFrame, weeks: int, predict: Predictor) -> DataFrame:
+def recursive_forecast(states: DataFrame, weeks: int, predict: Predictor, carried: Sequence[str] = ()) -> DataFrame:
     """Forecast ``weeks`` weeks from each state's origin.
 
     Returns:
         One row per ``origin``, pair and ``week``, with ``week_start``, the ``RECENT`` values that the forecast was
-        made from, and its ``quantity``.
+        made from, its ``quantity``, and the state's ``carried`` columns.
     """
     known = {f"known_{name}": F.col(name) for name in RECENT}
     predicted = [f"predicted_{week}" for week in range(1, weeks + 1)]
@@ -52,6 +52,7 @@ def recursive_forecast(states: DataFrame, weeks: int, predict: Predictor) -> Dat
         F.date_add("origin", elapsed * 7).alias("week_start"),
         *(F.get(newest_first, weeks + age - elapsed).alias(name) for age, name in enumerate(RECENT)),
         "quantity",
+        *carried,
     )
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL, PAIR
 from shelfcast.functions.calendar import is_before
+from shelfcast.functions.series import in_week_order
 from shelfcast.incremental.catalog import ProductCatalog
 from shelfcast.incremental.weekly import WeeklyTable
 from shelfcast.learning.forecasting import model_forecast
@@ -55,10 +56,12 @@ class OperatingCycle:
 
         registry = ModelRegistry(output / "models")
         registry.promote(registry.add(DemandModel.fit(features, settings.trees, settings.seed), scores={}))
-        states = with_attributes(recently_active_states(features, [horizon.start]), products, stores)
-        forecast = with_product_attributes(model_forecast(registry.current(), states, horizon.weeks), products)
-        summaries = F.count("*").alias("sales_weeks"), F.avg("quantity_sum").alias("mean_quantity")
-        described = forecast.join(features.groupBy(*PAIR).agg(*summaries), list(PAIR))
+        whole = in_week_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        summaries = {"sales_weeks": F.count("*").over(whole), "mean_quantity": F.avg("quantity_sum").over(whole)}
+        series, carried = self._data.by_store(features).withColumns(summaries), list(summaries)
+        states = with_attributes(recently_active_states(series, [horizon.start], carried), products, stores)
+        forecast = model_forecast(registry.current(), states, horizon.weeks, carried)
+        described = with_product_attributes(forecast, products)
         rows = materialize(described.select("origin", *CELL, "status", "sales_weeks", "mean_quantity", "quantity"))
         ForecastFiles(output).write(LimitOutcome.of(rows, settings.row_limit).apply(rows))
         return rows
@@ -74,7 +77,7 @@ class OperatingCycle:
         weekly = WeeklyTable(state / "history", sum_by_week(booked))
         deliveries = feed.valid_deliveries(data.tables.read(FEED))
         weekly.merge(batch, deliveries.where(is_before("sent_at", origin) & (F.col("txn_date") < F.lit(origin))))
-        return catalog.read(), weekly.read().drop("change")
+        return catalog.read(), weekly.read_arranged(data.by_store).drop("change")
 
     def _state_folder(self, origin: date) -> Folder:
         """The stored state only moves forward. For an origin that it has passed, another is built from the inputs."""

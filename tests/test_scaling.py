@@ -9,14 +9,16 @@ from pyspark.ml.regression import GBTRegressor
 
 from shelfcast import concurrency, sales_data
 from shelfcast.cli import available_jobs
+from shelfcast.incremental.tables import KeyedTable
 from shelfcast.learning import model
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.search import Search
 from shelfcast.learning.training import Training
 from shelfcast.settings import DEFAULTS, EVERY_ROUND, SearchBudget, TreeSettings
 from shelfcast.sources.folders import Folder
+from tests.comparison import assert_same_rows
 from tests.failures import Interrupted
-from tests.inputs import planted_features
+from tests.inputs import frame, planted_features
 
 BUDGET = SearchBudget(trials=2, probe_progress=0, probe_rounds=1, patience=1, max_rounds=2)
 
@@ -118,3 +120,15 @@ def test_weeks_are_shuffled_before_they_are_repeated_for_each_origin(spark, inpu
 
 def test_the_large_fits_of_an_ablation_take_turns(spark, input_dirs):
     assert threads_of_large_fits(spark, input_dirs["awkward"], "leakage_ablation") == (2, 1)
+
+
+def test_a_changed_table_is_read_within_the_shuffle_of_its_reader(spark, folder):
+    def rows(*values):
+        return frame(spark, list(values), "shop int, week int, units int")
+
+    table = KeyedTable.starting_with(rows((1, 1, 5), (1, 2, 6), (2, 1, 7)), folder, ["shop", "week"])
+    table.upsert("first", rows((1, 2, 8), (3, 1, 9)), deletions=rows((2, 1, 7)))
+    table.upsert("second", rows((3, 1, 10)))
+    current = table.read_arranged(lambda versions: versions.repartition("shop"))
+    assert plan_of(current).count("Exchange") == 1
+    assert_same_rows(current, rows((1, 1, 5), (1, 2, 8), (3, 1, 10)))
