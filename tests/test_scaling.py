@@ -132,3 +132,12 @@ def test_a_changed_table_is_read_within_the_shuffle_of_its_reader(spark, folder)
     current = table.read_arranged(lambda versions: versions.repartition("shop"))
     assert plan_of(current).count("Exchange") == 1
     assert_same_rows(current, rows((1, 1, 5), (1, 2, 8), (3, 1, 10)))
+
+
+def assert_fitted_on_blocks(spark, inputs, job):
+    with patch.object(model, "BinnedExamples", side_effect=Interrupted), pytest.raises(Interrupted):
+        available_jobs()[job](spark, inputs)
+
+
+def test_the_model_that_meets_the_baselines_is_fitted_on_blocks(spark, input_dirs, many_rows):
+    assert_fitted_on_blocks(spark, input_dirs["awkward"], "model_vs_baseline")
