@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.learning.model import DemandModel
 from shelfcast.operators.unions import stack
 from shelfcast.settings import TreeSettings
@@ -17,6 +17,8 @@ from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import scratch_folder
 
 LEAST_TRAINING_ROWS = 1000
+# Every category has its own effect for every store. Broadcasting them would take all of those through one process.
+OWN_BROADCAST_BYTES = 4 * 1024 * 1024
 _INDEX = "categories.json"
 # Categories are free text, which makes poor folder names.
 _PARTITION = "category_hash"
@@ -51,9 +53,9 @@ class CategoryModels:
         """
         large = train.groupBy("category").count().where(F.col("count") >= least_rows)
         categories = sorted(row.category for row in large.collect())
-        subsets = [train, *(of_category(train, category) for category in categories)]
         fit = partial(DemandModel.fit, settings=settings, seed=seed)
-        fallback, *own = map_concurrently(train.sparkSession, fit, subsets)
+        own_fits = (partial(fit, of_category(train, name), broadcast_bytes=OWN_BROADCAST_BYTES) for name in categories)
+        fallback, *own = run_concurrently(train.sparkSession, partial(fit, train), *own_fits)
         return cls(fallback, dict(zip(categories, own, strict=True)))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,8 @@ class EffectEncoder:
     effects: ValueLookup
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Column, fold: Column) -> EffectEncoder:
-        """Learn the effects on ``target``. ``fold`` is the result of ``random_fold``."""
+    def fit(cls, rows: DataFrame, target: Column, fold: Column, broadcast_bytes: float = math.inf) -> EffectEncoder:
+        """Learn the effects on ``target``. ``fold`` comes from ``random_fold``; see ``ValueLookup`` for the rest."""
         scored = rows.select(*ENCODED_FEATURES, F.rint(target / _RESOLUTION).alias("ticks"), fold.alias("fold"))
         mean = (scored.agg(F.avg("ticks")).first()[0] or 0.0) * _RESOLUTION
         totals = totals_by_value(scored, ENCODED_FEATURES, {"ticks": F.col("ticks"), "rows": F.lit(1)}, ["fold"])
@@ -47,7 +48,8 @@ class EffectEncoder:
             return (target_sum - row_count * mean) / (row_count + SMOOTHING_ROWS)
 
         effects = F.array(*map(effect_without, range(FOLDS + 1))).alias("effect")
-        return cls(mean, ValueLookup(materialize(totals.groupBy("feature", "value").agg(effects)), "effect"))
+        table = materialize(totals.groupBy("feature", "value").agg(effects))
+        return cls(mean, ValueLookup(table, "effect", broadcast_bytes))
 
     def transform(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
         """Add the ``EFFECTS``, which are 0 for unseen values. Only training rows pass their ``fold``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -49,9 +50,11 @@ class Featurizer:
     volume_features: tuple[str, ...]
 
     @classmethod
-    def fit(cls, train: DataFrame, seed: int, extra_features: Sequence[str] = ()) -> Featurizer:
+    def fit(
+        cls, train: DataFrame, seed: int, extra_features: Sequence[str] = (), broadcast_bytes: float = math.inf
+    ) -> Featurizer:
         """Learn the encodings from ``train`` alone. ``extra_features`` are further amounts to learn from."""
-        encoder = EffectEncoder.fit(train, F.log1p(TARGET), random_fold(PAIR_WEEK, seed))
+        encoder = EffectEncoder.fit(train, F.log1p(TARGET), random_fold(PAIR_WEEK, seed), broadcast_bytes)
         return cls(encoder, seed, (*HISTORY_FEATURES, *extra_features))
 
     @property
@@ -108,10 +111,18 @@ class DemandModel:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, settings: TreeSettings, seed: int, extra_features: Sequence[str] = ()
+        cls,
+        train: DataFrame,
+        settings: TreeSettings,
+        seed: int,
+        extra_features: Sequence[str] = (),
+        broadcast_bytes: float = math.inf,
     ) -> DemandModel:
-        """Fit on stored feature rows. Without any rows the model has no trees and predicts the level."""
-        featurizer = Featurizer.fit(train, seed, extra_features)
+        """Fit on stored feature rows. Without any rows the model has no trees and predicts the level.
+
+        No encoding of more than ``broadcast_bytes`` is broadcast, which changes no prediction.
+        """
+        featurizer = Featurizer.fit(train, seed, extra_features, broadcast_bytes)
         ensemble = Ensemble(settings, seed)
         with featurizer.training_examples(train, settings.rows_per_task) as examples:
             if examples.count and settings.trees:

@@ -6,6 +6,7 @@ MLlib's ``StringIndexer`` and ``TargetEncoder`` would have it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,11 +66,15 @@ def build_vocabulary(rows: DataFrame, features: Sequence[str] = CATEGORICAL_FEAT
 
 
 class ValueLookup:
-    """A stored table with one row per ``feature`` and ``value``, whose column ``payload`` is looked up for rows."""
+    """A stored table with one row per ``feature`` and ``value``, whose column ``payload`` is looked up for rows.
 
-    def __init__(self, table: DataFrame, payload: str) -> None:
+    A feature whose entries take more than ``broadcast_bytes`` is joined by a shuffle even if Spark could broadcast it.
+    """
+
+    def __init__(self, table: DataFrame, payload: str, broadcast_bytes: float = math.inf) -> None:
         self.table = table.select("feature", "value", payload)
         self._payload = payload
+        self._broadcast_bytes = broadcast_bytes
         sizes = self.table.groupBy("feature").agg(F.count("*"), F.sum(row_bytes(self.table))).collect()
         self._value_counts = {feature: count for feature, count, _ in sizes}
         self._bytes = {feature: size for feature, _, size in sizes}
@@ -86,7 +91,9 @@ class ValueLookup:
                 F.col("value").try_cast(types[feature]).alias(feature),
                 F.col(self._payload).alias(f"{feature}_{self._payload}"),
             )
-            rows = rows.join(broadcast_if_small(entries, self._bytes.get(feature, 0)), feature, "left")
+            size = self._bytes.get(feature, 0)
+            hinted = entries.hint("shuffle_hash") if size > self._broadcast_bytes else broadcast_if_small(entries, size)
+            rows = rows.join(hinted, feature, "left")
         return rows
 
 

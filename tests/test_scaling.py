@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from shelfcast import concurrency, sales_data
 from shelfcast.cli import available_jobs
 from shelfcast.incremental.tables import KeyedTable
-from shelfcast.learning import model
+from shelfcast.learning import by_category, model
 from shelfcast.learning.model import DemandModel
 from shelfcast.learning.search import Search
 from shelfcast.learning.training import Training
@@ -141,3 +141,12 @@ def assert_fitted_on_blocks(spark, inputs, job):
 
 def test_the_model_that_meets_the_baselines_is_fitted_on_blocks(spark, input_dirs, many_rows):
     assert_fitted_on_blocks(spark, input_dirs["awkward"], "model_vs_baseline")
+
+
+def test_large_effects_of_a_category_are_not_broadcast_and_give_the_same_rows(samples, monkeypatch):
+    monkeypatch.setattr(by_category, "OWN_BROADCAST_BYTES", 3000)
+    common = samples.where("category = 'common'")
+    models = by_category.CategoryModels.fit(common, TreeSettings(trees=0), 42)
+    own, shared = models.own["common"].predict(common), models.fallback.predict(common)
+    assert "ShuffledHashJoin [store_id" in plan_of(own)
+    assert_same_rows(own, shared)
