@@ -150,3 +150,7 @@ def test_large_effects_of_a_category_are_not_broadcast_and_give_the_same_rows(sa
     own, shared = models.own["common"].predict(common), models.fallback.predict(common)
     assert "ShuffledHashJoin [store_id" in plan_of(own)
     assert_same_rows(own, shared)
+
+
+def test_the_model_that_scores_a_stream_is_fitted_on_blocks(spark, input_dirs, many_rows):
+    assert_fitted_on_blocks(spark, input_dirs["awkward"], "stream_model_scoring")
