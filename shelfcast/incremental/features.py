@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, PAIR, PAIR_WEEK, ROLLING_MEAN
+from shelfcast.execution import in_tasks
 from shelfcast.incremental.tables import DELETED, KeyedTable
 from shelfcast.incremental.weekly import WeeklyTable
 from shelfcast.operators.attributes import with_attributes
@@ -17,14 +20,18 @@ SHIFTED = "shifted"
 
 
 class FeatureTable:
-    """In ``folder``, the features of the series in ``weekly``."""
+    """In ``folder``, the features of the series in ``weekly``, which need at least ``tasks`` tasks to be sorted."""
 
-    def __init__(self, folder: Folder, weekly: WeeklyTable, products: DataFrame, stores: DataFrame) -> None:
+    def __init__(
+        self, folder: Folder, weekly: WeeklyTable, products: DataFrame, stores: DataFrame, tasks: int = 1
+    ) -> None:
         self._weekly = weekly
         self._products = products
         self._stores = stores
-        features = feature_table(weekly.read().drop("change"), products, stores)
-        self._features = KeyedTable.starting_with(features, folder, PAIR_WEEK)
+        self._tasks = tasks
+        series = weekly.read_arranged(lambda rows: in_tasks(rows, tasks, "store_id"))
+        features = feature_table(series.drop("change"), products, stores)
+        self._features = KeyedTable.starting_with(features, folder, PAIR_WEEK, in_place=True)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -44,12 +51,20 @@ class FeatureTable:
         return written.join(own_changes, list(PAIR_WEEK), "left").fillna({"change": SHIFTED})
 
     def _follow(self, batch: str) -> None:
-        """Recompute the pairs that ``batch`` touched. Write its own weeks, and later ones whose history differs."""
+        """Recompute the pairs that ``batch`` touched. Write its own weeks, and later ones whose history differs.
+
+        Each of the two stored tables is shuffled once, by pair, and every later step keeps to that partitioning.
+        """
         changes = self._weekly.changes(batch)
-        pairs = changes.select(*PAIR)
-        untouched = self._features.read(pairs).join(changes, list(PAIR_WEEK), "left_anti")
-        fresh = with_series_features(self._weekly.read(pairs))
-        differing = fresh.join(untouched, [*PAIR_WEEK, *LAGS, ROLLING_MEAN], "left_anti")
+        changed_weeks = in_tasks(changes.select(*PAIR_WEEK), self._tasks, *PAIR)
+        pairs = changed_weeks.select(*PAIR)
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return in_tasks(rows.join(pairs, list(PAIR), "left_semi"), self._tasks, *PAIR)
+
+        untouched = _without(self._features.read_arranged(touched, pairs), changed_weeks, ["week_start"])
+        fresh = with_series_features(self._weekly.read_arranged(touched, pairs))
+        differing = _without(fresh, untouched, ["week_start", *LAGS, ROLLING_MEAN])
         # A week that this batch removed may have come back with a later one.
         gone = changes.where(F.col("change") == DELETED).select(*PAIR_WEEK)
         still_gone = gone.join(self._weekly.read(gone), list(PAIR_WEEK), "left_anti")
@@ -58,3 +73,15 @@ class FeatureTable:
             with_attributes(differing, self._products, self._stores),
             deletions=None if gone.isEmpty() else self._features.read(still_gone),
         )
+
+
+def _without(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` that none of their pair's ``others`` equals in ``columns``.
+
+    An equality would become a key of the join and cost a shuffle, so they are compared by a range of one value. The
+    calendar bounds the rows of a pair.
+    """
+    renamed = others.select(*(F.col(name).alias(f"_other_{name}") for name in (*PAIR, *columns)))
+    same_pair = [F.col(name) == F.col(f"_other_{name}") for name in PAIR]
+    same_values = [F.col(name).between(F.col(f"_other_{name}"), F.col(f"_other_{name}")) for name in columns]
+    return rows.join(renamed, [*same_pair, *same_values], "left_anti")

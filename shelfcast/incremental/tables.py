@@ -126,11 +126,15 @@ class CompactedTable(AppendOnlyTable):
         if len(self.recent_batches()) >= self._snapshot_every:
             self.write_snapshot(condense(self.read_near(self.read(self.recent_batches()))))
 
-    def write_snapshot(self, rows: DataFrame) -> None:
-        """Let ``rows`` stand for the recent batches, and for all earlier content of the partitions that they are in."""
+    def write_snapshot(self, rows: DataFrame, in_place: bool = False) -> None:
+        """Let ``rows`` stand for the recent batches, and for all earlier content of the partitions that they are in.
+
+        Rows that already are in tasks of a good size can be written ``in_place``: without a shuffle, in more files.
+        """
         numbered = rows.select(*self._schema.names, self._partitioning.number().alias(_PARTITION))
         # Unlike a repartition, a rebalance shares a large partition among many tasks.
-        arranged = numbered.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._key)
+        balanced = numbered if in_place else numbered.hint("rebalance", _PARTITION)
+        arranged = balanced.sortWithinPartitions(_PARTITION, *self._key)
         self._note_partitions(self._write(f"{_SNAPSHOT}-{len(self._entries)}", arranged, [_PARTITION]))
 
     def _note_partitions(self, snapshot: Folder) -> None:
@@ -159,12 +163,17 @@ class KeyedTable:
 
     @classmethod
     def starting_with(
-        cls, rows: DataFrame, folder: Folder, key: Sequence[str], partitioning: Partitioning | None = None
+        cls,
+        rows: DataFrame,
+        folder: Folder,
+        key: Sequence[str],
+        partitioning: Partitioning | None = None,
+        in_place: bool = False,
     ) -> KeyedTable:
-        """The table in ``folder``. If there is none yet, ``rows`` are stored as its first content."""
+        """The table in ``folder``. If there is none yet, ``rows`` are stored as its first snapshot."""
         table = cls(folder, key, rows.schema, partitioning)
         if table._log.is_new():
-            table._log.write_snapshot(table._stamped(rows, deleted=False))
+            table._log.write_snapshot(table._stamped(rows, deleted=False), in_place)
         return table
 
     def batches(self) -> list[str]:

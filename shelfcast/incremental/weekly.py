@@ -22,12 +22,15 @@ class WeeklyTable:
     """The weekly sales in ``folder``, which start as ``weekly``. A row's ``change`` says what became of it.
 
     Months suit a table that is looked up by week. One whose whole series are read is better partitioned by store.
+    For ``in_place``, see ``CompactedTable.write_snapshot``.
     """
 
-    def __init__(self, folder: Folder, weekly: DataFrame, partitioning: Partitioning = BY_MONTH) -> None:
+    def __init__(
+        self, folder: Folder, weekly: DataFrame, partitioning: Partitioning = BY_MONTH, in_place: bool = False
+    ) -> None:
         self._lines_folder = folder / "lines"
         untouched = weekly.withColumn("change", F.lit(UNCHANGED))
-        self._weeks = KeyedTable.starting_with(untouched, folder / "weeks", PAIR_WEEK, partitioning)
+        self._weeks = KeyedTable.starting_with(untouched, folder / "weeks", PAIR_WEEK, partitioning, in_place)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; see ``KeyedTable.read``."""

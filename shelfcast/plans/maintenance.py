@@ -53,8 +53,8 @@ def feature_table_refresh(
     """Bring the stored feature table up to date with the feed, and return the rows that had to be written."""
     data = SalesData(spark, input_dir, settings)
     folder = data.table_folder(output_dir, "refreshed_features")
-    weekly = WeeklyTable(folder / "weekly", data.weekly, BY_STORE)
-    features = FeatureTable(folder / "features", weekly, data.products, data.stores)
+    weekly = WeeklyTable(folder / "weekly", data.weekly, BY_STORE, in_place=True)
+    features = FeatureTable(folder / "features", weekly, data.products, data.stores, data.series_tasks)
     batch = _batch_name(data, FEED)
     weekly.merge(batch, data.feed_deliveries)
     features.refresh()

@@ -154,3 +154,11 @@ def test_large_effects_of_a_category_are_not_broadcast_and_give_the_same_rows(sa
 
 def test_the_model_that_scores_a_stream_is_fitted_on_blocks(spark, input_dirs, many_rows):
     assert_fitted_on_blocks(spark, input_dirs["awkward"], "stream_model_scoring")
+
+
+def test_a_feature_refresh_shuffles_no_table_just_to_store_or_compare_it(spark, input_dirs, written_plans):
+    available_jobs()["feature_table_refresh"](spark, input_dirs["awkward"])
+    assert not any("REBALANCE" in plan for plan in written_plans)
+    shuffles = [line for line in written_plans[-1].splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles
+    assert not any("week_start" in line for line in shuffles)
