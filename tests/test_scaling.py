@@ -162,3 +162,7 @@ def test_a_feature_refresh_shuffles_no_table_just_to_store_or_compare_it(spark,
     shuffles = [line for line in written_plans[-1].splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles
     assert not any("week_start" in line for line in shuffles)
+
+
+def test_the_model_that_is_saved_for_a_forecast_is_fitted_on_blocks(spark, input_dirs, many_rows):
+    assert_fitted_on_blocks(spark, input_dirs["awkward"], "forecast_from_saved_model")
