@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ALL, MEASURES
@@ -44,28 +44,26 @@ def monthly_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def replenishment_totals(forecast: DataFrame) -> DataFrame:
     """A forecast with ``manufacturer`` and ``brand``, totalled per week by brand, by manufacturer and overall.
 
-    Stores and products are counted where they are to receive something. The forecast is first reduced to a row per
-    product, which carries the quantity, and a row per brand and store. Only those are rolled up.
+    Stores and products are counted where they are to receive something. A store's first order of each brand, of each
+    manufacturer and of the week is marked, so distinct stores are a sum of marks. No group is held per store, and the
+    product register bounds what is rolled up.
     """
-    supplier, party = ("manufacturer", "brand"), ("is_store", "id")
-    roles = F.array(
-        F.struct(F.lit(True).alias("is_store"), F.col("store_id").alias("id")),
-        F.struct(F.lit(False).alias("is_store"), F.col("product_id").alias("id")),
-    )
-    grains = [["week", *party, *supplier[:depth]] for depth in range(len(supplier) + 1)]
-    quantity, is_store, is_ordered = F.sum("quantity").alias("quantity"), F.col("is_store"), F.col("quantity") > 0
+    supplier, is_ordered = ("manufacturer", "brand"), F.col("quantity") > 0
+    grains = [["week", *supplier[:depth]] for depth in range(len(supplier) + 1)]
+    orders_first = Window.partitionBy("store_id", "week").orderBy(is_ordered.desc(), *supplier)
+    marks, opens_group = {}, F.lit(False)
+    for name in grains[-1]:
+        opens_group |= ~F.lag(name).over(orders_first).eqNullSafe(F.col(name))
+        marks[f"first_of_{name}"] = is_ordered & opens_group
+    store_count = F.coalesce(*(F.when(F.col(name).isNotNull(), F.col(f"first_of_{name}")) for name in grains[-1][::-1]))
+    quantity = F.sum("quantity").alias("quantity")
     return (
-        forecast.select("week", *supplier, "quantity", F.inline(roles))
-        .groupBy(grains[-1])
-        .agg(quantity)
+        forecast.withColumns(marks)
+        .groupBy(*grains[-1], "product_id")
+        .agg(quantity, *(F.count_if(mark).alias(mark) for mark in marks))
         .groupingSets(grains, *grains[-1])
-        .agg(quantity)
-        .groupBy("week", *supplier)
-        .agg(
-            F.sum(F.when(~is_store, F.col("quantity"))).alias("quantity"),
-            F.count_if(is_ordered & is_store).alias("store_count"),
-            F.count_if(is_ordered & ~is_store).alias("product_count"),
-        )
+        .agg(quantity, F.count_if(is_ordered).alias("product_count"), *(F.sum(mark).alias(mark) for mark in marks))
+        .withColumn("store_count", store_count)
         .withColumn("grain", _grain({"brand": supplier, "manufacturer": ["manufacturer"]}))
         .fillna(ALL, list(supplier))
         .select("week", "grain", *supplier, "quantity", "store_count", "product_count")

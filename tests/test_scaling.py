@@ -166,3 +166,8 @@ def test_a_feature_refresh_shuffles_no_table_just_to_store_or_compare_it(spark,
 
 def test_the_model_that_is_saved_for_a_forecast_is_fitted_on_blocks(spark, input_dirs, many_rows):
     assert_fitted_on_blocks(spark, input_dirs["awkward"], "forecast_from_saved_model")
+
+
+def test_a_rollup_holds_no_group_per_store_and_gets_more_tasks_for_more_input(spark, eleven_tasks):
+    after_shuffle, _ = plan_of(available_jobs()["forecast_rollup"](spark, eleven_tasks)).split(", 11), REPARTITION")
+    assert not any("store_id" in line for line in after_shuffle.splitlines() if "HashAggregate" in line)
