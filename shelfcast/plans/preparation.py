@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PAIR_WEEK
+from shelfcast.columns import PAIR, PAIR_WEEK
+from shelfcast.execution import in_tasks
 from shelfcast.functions.calendar import calendar_features
 from shelfcast.learning.training import Training
 from shelfcast.operators import categories, cleaning, sampling
@@ -18,6 +19,9 @@ from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import materialize, output_folder
 
+# Idle weeks multiply the rows after their last shuffle, so dense series get this many times the tasks of sparse ones.
+_DENSE_TASK_FACTOR = 4
+
 
 def clean_transactions(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the valid transactions of sellable products, with their measures rounded to two decimals."""
@@ -58,8 +62,10 @@ def dense_weekly_features(spark: SparkSession, input_dir: str, *, settings: Sett
     """Fill the idle weeks of the history year with zeros, so that lags count calendar weeks."""
     new_year = date(settings.horizon.history_year, 1, 1)
     first_monday = new_year - timedelta(days=new_year.weekday())
-    weekly = SalesData(spark, input_dir, settings).weekly.where(F.col("week_start") >= F.lit(first_monday))
-    return with_history_features(fill_idle_weeks(weekly, settings.horizon.start))
+    data = SalesData(spark, input_dir, settings)
+    weekly = data.weekly.where(F.col("week_start") >= F.lit(first_monday))
+    series = in_tasks(weekly, data.series_tasks * _DENSE_TASK_FACTOR, *PAIR)
+    return with_history_features(fill_idle_weeks(series, settings.horizon.start))
 
 
 def stratified_split(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -171,3 +171,7 @@ def test_the_model_that_is_saved_for_a_forecast_is_fitted_on_blocks(spark, input
 def test_a_rollup_holds_no_group_per_store_and_gets_more_tasks_for_more_input(spark, eleven_tasks):
     after_shuffle, _ = plan_of(available_jobs()["forecast_rollup"](spark, eleven_tasks)).split(", 11), REPARTITION")
     assert not any("store_id" in line for line in after_shuffle.splitlines() if "HashAggregate" in line)
+
+
+def test_dense_series_get_more_tasks_for_more_input(spark, eleven_tasks):
+    assert available_jobs()["dense_weekly_features"](spark, eleven_tasks).rdd.getNumPartitions() == 44
