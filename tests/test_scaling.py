@@ -175,3 +175,7 @@ def test_a_rollup_holds_no_group_per_store_and_gets_more_tasks_for_more_input(sp
 
 def test_dense_series_get_more_tasks_for_more_input(spark, eleven_tasks):
     assert available_jobs()["dense_weekly_features"](spark, eleven_tasks).rdd.getNumPartitions() == 44
+
+
+def test_the_model_of_the_holdout_predictions_is_fitted_on_blocks(spark, input_dirs, many_rows):
+    assert_fitted_on_blocks(spark, input_dirs["awkward"], "holdout_predictions")
