@@ -19,6 +19,18 @@ MOST_AT_ONCE = 10
 # Fits that run side by side cache no more than this many rows together.
 MOST_ROWS_AT_ONCE = 100_000_000
 
+_INTERRUPTIONS = (
+    "SPARK_JOB_CANCELLED",
+    "SparkContext was shut down",
+    "SparkContext has been shutdown",
+    "stopped SparkContext",
+)
+
+
+def is_interruption(error: BaseException) -> bool:
+    """Whether ``error`` says nothing about the work that raised it, because the whole run is being stopped."""
+    return any(sign in str(error) for sign in _INTERRUPTIONS)
+
 
 def fits_at_once(rows: DataFrame) -> int:
     """How many fits on the stored ``rows`` may run side by side without pushing each other out of memory."""

@@ -1,8 +1,9 @@
 """Boosting on more rows than MLlib can keep in memory.
 
 MLlib caches several JVM objects for every row and walks them all for each level of each tree. Here a row is one byte
-per feature and two doubles, in column blocks that Spark caches. A level is one job that sums histograms over the
-blocks, and only for the smaller child of each split: the other's is the difference to its parent's.
+per feature and two doubles, in column blocks. A level is one job that sums histograms over the blocks, and only for the
+smaller child of each split: the other's is the difference to its parent's. The blocks are files if the checkpoint
+folder is a mounted one, and are cached by Spark otherwise.
 
 Loss, weights, number of bins, gain and limits are those of the fit by MLlib, and the trees become an MLlib model. It
 needs no counterweight, and its random draws are its own: the sample that places the bins, and the features that a split
@@ -17,7 +18,7 @@ import operator
 import random
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import TYPE_CHECKING
 
@@ -28,9 +29,10 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.learning import blocks
+from shelfcast.learning import block_files, blocks
+from shelfcast.learning.passes import Passes, combined
 from shelfcast.settings import TreeSettings
-from shelfcast.sources.scratch import prepare_checkpoints, remove_checkpoint
+from shelfcast.sources.scratch import mounted_folder, mounted_scratch, prepare_checkpoints, remove_checkpoint
 
 if TYPE_CHECKING:
     from shelfcast.learning.boosting import Ensemble
@@ -41,12 +43,15 @@ WEIGHT_STEP = 1 / 16
 _BIN_SAMPLE_ROWS = 10_000
 _LEAST_ROWS_PER_TASK = 400_000
 _MOST_ROWS_PER_TASK = 4_000_000
-# Beyond this many tasks, their sums are combined on the executors first.
-_MOST_SUMS_AT_ONCE = 100
 # Leftovers are cached anew after this many trees, and checkpointed after that many.
 _CACHE_EVERY = 6
 _CHECKPOINT_EVERY = 36
 
+# Takes a tree's splits so far and positions below them, and gives their histograms over all rows.
+NodeSums = Callable[[blocks.Splits, Sequence[int]], np.ndarray]
+# Grows a tree from such sums and a seed.
+Grower = Callable[[NodeSums, int], "BinnedTree"]
+
 
 @dataclass(frozen=True)
 class Split:
@@ -103,12 +108,151 @@ class BinnedTree:
         return spark.ml.regression.DecisionTreeRegressionModel("demand_tree", build(1), self.feature_count)
 
 
+class CachedBlocks:
+    """Blocks that Spark caches and checkpoints until the end of a ``with`` block. Each job sends them to Python."""
+
+    def __init__(self, spark: SparkSession, made: RDD) -> None:
+        prepare_checkpoints(spark)
+        made.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        made.count()
+        self._spark = spark
+        self._blocks = made
+
+    @classmethod
+    def of(cls, numbers: DataFrame, as_block: Callable[[pa.RecordBatch], blocks.Block], tasks: int) -> CachedBlocks:
+        """Deal the batches of ``numbers`` to ``tasks`` partitions."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([[part.tobytes()] for part in as_block(batch)], ["bins", "level", "leftover"])
+
+        def unpack(row: Sequence[bytes]) -> blocks.Block:
+            level, leftover = map(np.frombuffer, row[1:])
+            return np.frombuffer(row[0], np.uint8).reshape(-1, len(level)), level, leftover
+
+        packed = numbers.mapInArrow(pack, "bins binary, level binary, leftover binary").repartition(tasks)
+        return cls(numbers.sparkSession, packed.rdd.map(unpack).mapPartitions(blocks.merged))
+
+    def __enter__(self) -> CachedBlocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+        remove_checkpoint(self._spark, self._blocks._jrdd.rdd())
+
+    def after(self, steps: Sequence[blocks.Step]) -> CachedBlocks:
+        """New blocks with what ``steps`` leave over."""
+        return CachedBlocks(self._spark, self._blocks.map(partial(blocks.after, steps=steps)))
+
+    def total(self, measure: Callable[[blocks.Block], np.ndarray]) -> np.ndarray:
+        """The sum of ``measure`` over all blocks."""
+        return _total(self._blocks, measure)
+
+    def fit(self, grow: Grower, seeds: Sequence[int], learning_rate: float) -> list[BinnedTree]:
+        """Grow one tree for each of ``seeds``, on what those before it leave over."""
+        trees, stored = [], self
+        with ExitStack() as held:
+            for start in range(0, len(seeds), _CHECKPOINT_EVERY):
+                if trees:
+                    with held.pop_all():
+                        newest = [tree.step(learning_rate) for tree in trees[-_CHECKPOINT_EVERY:]]
+                        stored = held.enter_context(stored.after(newest))
+                trees += stored._fit_from_cache(grow, seeds[start : start + _CHECKPOINT_EVERY], learning_rate)
+        return trees
+
+    def _fit_from_cache(self, grow: Grower, seeds: Sequence[int], learning_rate: float) -> list[BinnedTree]:
+        trees, current, steps = [], self._blocks, []
+
+        def summed(splits: blocks.Splits, positions: Sequence[int]) -> np.ndarray:
+            return _total(current, _histograms(steps, splits, positions))
+
+        with ExitStack() as cached:
+            for seed in seeds:
+                with ExitStack() as outdated:
+                    if min(len(steps), len(seeds) - len(trees)) >= _CACHE_EVERY:
+                        outdated.enter_context(cached.pop_all())
+                        current, steps = current.map(partial(blocks.after, steps=steps)), []
+                        cached.callback(current.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+                    trees.append(grow(summed, seed))
+                steps = [*steps, trees[-1].step(learning_rate)]
+        return trees
+
+
+@dataclass(frozen=True)
+class MountedBlocks:
+    """Blocks that are files in the mounted ``scratch`` folder until the end of a ``with`` block.
+
+    Tasks map the files into memory, so a job moves no rows. Bins and levels are written once, and all fits share them.
+    """
+
+    scratch: str
+    passes: Passes
+    leftovers: str
+    held: ExitStack
+
+    @classmethod
+    def of(
+        cls, numbers: DataFrame, as_block: Callable[[pa.RecordBatch], blocks.Block], tasks: int, scratch: str
+    ) -> MountedBlocks:
+        """Store the batches of ``numbers`` from the tasks that compute them, for passes of ``tasks`` tasks."""
+
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks.prepare_worker()
+            for block in blocks.merged(map(as_block, batches)):
+                yield pa.record_batch([[block_files.write(folder, block)], [len(block[1])]], ["name", "rows"])
+
+        with ExitStack() as held:
+            folder = held.enter_context(mounted_folder(scratch, "blocks"))
+            sizes = numbers.mapInArrow(store, "name string, rows bigint").collect()
+            return cls(scratch, Passes(numbers.sparkSession.sparkContext, folder, sizes, tasks), folder, held.pop_all())
+
+    def __enter__(self) -> MountedBlocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.held.close()
+
+    def after(self, steps: Sequence[blocks.Step]) -> MountedBlocks:
+        """The same blocks with what ``steps`` leave over."""
+        with ExitStack() as held:
+            target = held.enter_context(mounted_folder(self.scratch, "leftovers"))
+            self.passes.total(self.leftovers, partial(block_files.advance, steps=steps, target=target, compare=None))
+            return replace(self, leftovers=target, held=held.pop_all())
+
+    def total(self, measure: Callable[[blocks.Block], np.ndarray]) -> np.ndarray:
+        """The sum of ``measure`` over all blocks."""
+        return self.passes.total(self.leftovers, partial(block_files.of_block, measure=measure))
+
+    def fit(self, grow: Grower, seeds: Sequence[int], learning_rate: float) -> list[BinnedTree]:
+        """Grow one tree for each of ``seeds``. The pass that applies a tree also updates the root's histograms."""
+        trees, leftovers = [], self.leftovers
+        compare = partial(blocks.root_change, weight_step=WEIGHT_STEP)
+
+        def counted(splits: blocks.Splits, positions: Sequence[int]) -> np.ndarray:
+            return total(leftovers, partial(block_files.of_block, measure=_histograms([], splits, positions)))
+
+        def summed(splits: blocks.Splits, positions: Sequence[int]) -> np.ndarray:
+            return counted(splits, positions) if splits else root
+
+        with ExitStack() as held, self.passes.shared() as total:
+            root = counted([], [0])
+            for seed in seeds:
+                if trees:
+                    with held.pop_all():
+                        target = held.enter_context(mounted_folder(self.scratch, "leftovers"))
+                        steps = [trees[-1].step(learning_rate)]
+                        advance = partial(block_files.advance, steps=steps, target=target, compare=compare)
+                        root, leftovers = root + total(leftovers, advance), target
+                trees.append(grow(summed, seed))
+        return trees
+
+
 class BinnedExamples:
-    """Rows to fit or validate on, as cached and checkpointed blocks, until the end of a ``with`` block.
+    """Rows to fit or validate on, as stored blocks, until the end of a ``with`` block.
 
     ``rows`` have the ``features``, a ``level``, the true correction as ``leftover``, and a random ``draw``. Rows to
     validate on take the ``thresholds`` of the rows that are fitted. All sums behind a tree are whole numbers, so the
-    same rows give the same trees however they are partitioned.
+    same rows give the same trees however they are partitioned or stored.
     """
 
     def __init__(
@@ -124,46 +268,36 @@ class BinnedExamples:
         self._rows = rows
         self._features = features
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins = blocks.binned([batch[name].to_numpy() for name in features], thresholds)
-                parts = bins, batch["level"].to_numpy(), batch["leftover"].to_numpy()
-                yield pa.record_batch([[part.tobytes()] for part in parts], names=["bins", "level", "leftover"])
-
-        def unpack(row: Sequence[bytes]) -> blocks.Block:
-            return np.frombuffer(row[0], np.uint8).reshape(len(features), -1), *map(np.frombuffer, row[1:])
+        def as_block(batch: pa.RecordBatch) -> blocks.Block:
+            bins = blocks.binned([batch[name].to_numpy() for name in features], thresholds)
+            return bins, batch["level"].to_numpy().copy(), batch["leftover"].to_numpy().copy()
 
         numbers = rows.select(*dict.fromkeys([*features, "level", "leftover"]))
         tasks = _task_count(count, rows_per_task, rows.sparkSession.sparkContext.defaultParallelism)
-        packed = numbers.mapInArrow(pack, "bins binary, level binary, leftover binary").repartition(tasks)
-        self._blocks = self._stored(packed.rdd.map(unpack).mapPartitions(blocks.merged))
+        if scratch := mounted_scratch(rows.sparkSession):
+            self._blocks = MountedBlocks.of(numbers, as_block, tasks, scratch)
+        else:
+            self._blocks = CachedBlocks.of(numbers, as_block, tasks)
 
     def __enter__(self) -> BinnedExamples:
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
-        remove_checkpoint(self._rows.sparkSession, self._blocks._jrdd.rdd())
+    def __exit__(self, *error: object) -> None:
+        self._blocks.__exit__(*error)
 
     def after(self, trees: Ensemble) -> BinnedExamples:
         """New examples with what ``trees`` leave over of these. The rows stay where they are."""
-        return self._after(trees.steps)
+        corrected = copy.copy(self)
+        corrected._blocks = self._blocks.after(trees.steps)
+        return corrected
 
     def fit(self, settings: TreeSettings, seeds: Sequence[int]) -> list[BinnedTree]:
         """One tree for each of ``seeds``, each fitted to the signs of what those before it leave over."""
-        trees, examples = [], self
-        with ExitStack() as held:
-            for start in range(0, len(seeds), _CHECKPOINT_EVERY):
-                if trees:
-                    with held.pop_all():
-                        newest = [tree.step(settings.learning_rate) for tree in trees[-_CHECKPOINT_EVERY:]]
-                        examples = held.enter_context(examples._after(newest))
-                trees += examples._fit_from_cache(settings, seeds[start : start + _CHECKPOINT_EVERY])
-        return trees
+        return self._blocks.fit(partial(self._fit_tree, settings), seeds, settings.learning_rate)
 
     def errors(self, trees: Ensemble) -> np.ndarray:
         """The mean absolute error in units of quantity after each of ``trees``."""
-        return _total(self._blocks, partial(blocks.error_sums, steps=trees.steps)) / self.count
+        return self._blocks.total(partial(blocks.error_sums, steps=trees.steps)) / self.count
 
     def with_correction(self, trees: Ensemble) -> DataFrame:
         """The rows that the examples were made of, with the ``correction`` that ``trees`` predict."""
@@ -177,37 +311,12 @@ class BinnedExamples:
 
         return self._rows.mapInArrow(correct, self._rows.withColumn("correction", F.lit(0.0)).schema.toNullable())
 
-    def _after(self, steps: Sequence[blocks.Step]) -> BinnedExamples:
-        corrected = copy.copy(self)
-        corrected._blocks = self._stored(self._blocks.map(partial(blocks.after, steps=steps)))
-        return corrected
-
-    def _stored(self, made: RDD) -> RDD:
-        prepare_checkpoints(self._rows.sparkSession)
-        made.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        made.count()
-        return made
-
-    def _fit_from_cache(self, settings: TreeSettings, seeds: Sequence[int]) -> list[BinnedTree]:
-        trees, current, steps = [], self._blocks, []
-        with ExitStack() as cached:
-            for seed in seeds:
-                with ExitStack() as outdated:
-                    if min(len(steps), len(seeds) - len(trees)) >= _CACHE_EVERY:
-                        outdated.enter_context(cached.pop_all())
-                        current, steps = current.map(partial(blocks.after, steps=steps)), []
-                        cached.callback(current.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
-                    trees.append(self._fit_tree(current, steps, settings, seed))
-                steps = [*steps, trees[-1].step(settings.learning_rate)]
-        return trees
-
-    def _fit_tree(self, current: RDD, steps: Sequence[blocks.Step], settings: TreeSettings, seed: int) -> BinnedTree:
+    def _fit_tree(self, settings: TreeSettings, sum_nodes: NodeSums, seed: int) -> BinnedTree:
         tree, draws = BinnedTree(len(self._features), {}, {}), random.Random(seed)
         choices = max(1, math.ceil(settings.feature_fraction * tree.feature_count))
 
         def histograms_of(nodes: Sequence[int]) -> dict[int, np.ndarray]:
-            where = {"splits": tree.splits_by_depth(), "positions": [_position(node) for node in nodes]}
-            sums = _total(current, partial(blocks.histograms, steps=steps, weight_step=WEIGHT_STEP, **where))
+            sums = sum_nodes(tree.splits_by_depth(), [_position(node) for node in nodes])
             return dict(zip(nodes, sums, strict=True))
 
         histograms, depth = histograms_of([1]), int(math.log2(settings.num_leaves))
@@ -251,8 +360,17 @@ def _position(node: int) -> int:
 
 
 def _total(stored: RDD, of_block: Callable[[blocks.Block], np.ndarray]) -> np.ndarray:
-    parts = stored.map(of_block)
-    return (parts.reduce if stored.getNumPartitions() <= _MOST_SUMS_AT_ONCE else parts.treeReduce)(operator.add)
+    def of_task(own: Iterator[blocks.Block]) -> Iterator[np.ndarray]:
+        blocks.prepare_worker()
+        return map(of_block, own)
+
+    return combined(stored.mapPartitions(of_task), operator.add)
+
+
+def _histograms(
+    steps: Sequence[blocks.Step], splits: blocks.Splits, positions: Sequence[int]
+) -> Callable[[blocks.Block], np.ndarray]:
+    return partial(blocks.histograms, steps=steps, splits=splits, positions=positions, weight_step=WEIGHT_STEP)
 
 
 def _task_count(count: int, rows_per_task: int, cores: int) -> int:

@@ -5,6 +5,7 @@ Tasks receive these functions by value, so the executors need NumPy but not this
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -13,6 +14,8 @@ from pyspark import cloudpickle
 
 BINS = 32
 _BLOCK_ROWS = 150_000
+_MOST_SWEPT_OBJECTS = 10_000
+_WORKING_BYTES = 30 * 1024 * 1024
 
 # The bin of each feature (first axis) and row, and each row's level and leftover.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -22,6 +25,18 @@ Splits = Sequence[Sequence[tuple[int, int, int]]]
 Step = tuple[Splits, np.ndarray]
 
 
+def prepare_worker() -> None:
+    """Cut the fixed costs of a Python worker that is about to run thousands of short tasks.
+
+    A worker collects garbage after every task, and sweeping the objects of its imported modules takes longer than the
+    task. Freeing one large array makes the allocator keep memory for the smaller ones instead of mapping each anew.
+    """
+    if len(gc.get_objects()) > _MOST_SWEPT_OBJECTS:
+        gc.collect()
+        gc.freeze()
+        np.empty(_WORKING_BYTES, np.uint8)
+
+
 def binned(features: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) -> np.ndarray:
     """How many of its feature's ``thresholds`` each value exceeds."""
     return np.stack([(values > own[:, None]).sum(0, dtype=np.uint8) for values, own in zip(features, thresholds)])
@@ -78,11 +93,14 @@ def histograms(
     """
     slot = 0
     if splits:
-        slots = np.full(2 ** len(splits), -1, dtype=np.int32)
+        position, is_wanted = _positions(block[0], splits), np.zeros(len(block[1]), dtype=bool)
+        for wanted in positions:
+            is_wanted |= position == wanted
+        rows = np.flatnonzero(is_wanted)
+        position, *block = (part.take(rows, axis=-1, mode="wrap") for part in (position, *block))
+        slots = np.zeros(2 ** len(splits), dtype=np.min_scalar_type(2 * len(positions)))
         slots[positions] = range(len(positions))
-        slot = slots.take(_positions(block[0], splits))
-        rows = np.flatnonzero(slot >= 0)
-        slot, *block = (part.take(rows, axis=-1, mode="wrap") for part in (slot, *block))
+        slot = slots.take(position)
     bins, level, leftover = after(block, steps)
     weight, group, scale = weights(level, weight_step), 2 * slot + (leftover >= 0), len(level) + 1
 
@@ -97,14 +115,22 @@ def histograms(
     return np.stack([counts.sum(1), weight_sums.sum(1), weight_sums[:, 1] - weight_sums[:, 0]], axis=1, dtype=float)
 
 
+def root_change(before: Block, now: Block, weight_step: float) -> np.ndarray:
+    """How the histograms of all rows differ between two leftovers. Only the few rows whose sign has turned count."""
+    turned = np.flatnonzero((before[2] >= 0) != (now[2] >= 0))
+    change = 2 * histograms(tuple(part.take(turned, axis=-1) for part in now), [], [], [0], weight_step)
+    change[:, :2] = 0
+    return change
+
+
 def _sum_by_bin(bins: np.ndarray, group: np.ndarray, groups: int, amount: np.ndarray) -> np.ndarray:
     """Sum ``amount`` by group, feature and bin. Features go in twos, whose joint table has both sums as its margins."""
     sums, cells = np.empty((groups, len(bins), BINS)), groups * BINS * BINS
-    offset = (group * BINS).astype(np.min_scalar_type(cells))
+    offset = group.astype(np.min_scalar_type(cells)) * BINS
     for first in range(0, len(bins), 2):
         second = min(first + 1, len(bins) - 1)
         joint = np.bincount((offset + bins[first]) * BINS + bins[second], amount, cells).reshape(groups, BINS, BINS)
-        sums[:, first], sums[:, second] = joint.sum(2), joint.sum(1)
+        sums[:, first], sums[:, second] = np.einsum("gab->ga", joint), np.einsum("gab->gb", joint)
     return sums
 
 

@@ -18,7 +18,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import is_interruption, map_concurrently
 from shelfcast.learning.boosting import AnyExamples, Ensemble, ValidatedFit, rounds_until_stalled
 from shelfcast.learning.evaluator import WmapeEvaluator
 from shelfcast.learning.model import TARGET, Featurizer, estimate
@@ -41,14 +41,6 @@ PRUNED = "pruned"
 COMPLETE = "complete"
 FAILED = "failed"
 
-# Errors that say nothing about a candidate, because the whole run is being stopped.
-_INTERRUPTIONS = (
-    "SPARK_JOB_CANCELLED",
-    "SparkContext was shut down",
-    "SparkContext has been shutdown",
-    "stopped SparkContext",
-)
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -213,7 +205,7 @@ class Search:
             try:
                 outcome = advance(trial, fit)
             except Exception as error:
-                if any(sign in str(error) for sign in _INTERRUPTIONS):
+                if is_interruption(error):
                     raise
                 log.warning("trial %d failed: %s", trial.trial, error)
                 outcome = replace(trial, state=FAILED, error=f"{type(error).__name__}: {error}")

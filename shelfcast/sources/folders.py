@@ -35,6 +35,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
+    def mounted_path(self) -> str | None:
+        """The path by which a process opens this folder, or None if only Hadoop's file systems can reach it."""
+        location = self._file_system().makeQualified(self._hadoop_path(".")).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def next_version(self) -> Folder:
         """The folder ``version-<n>`` that follows the last one in this folder."""
         numbers = (int(name.removeprefix("version-")) for name in self.find("version-[0-9]*"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import threading
 import uuid
@@ -41,6 +43,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+def mounted_scratch(spark: SparkSession) -> str | None:
+    """The application's scratch folder as a path that every task can open, or None if it is not mounted."""
+    return _application_folder(spark).mounted_path()
+
+
+@contextmanager
+def mounted_folder(parent: str, purpose: str) -> Iterator[str]:
+    """Create a folder with a new name in the mounted folder ``parent``, which is removed when the block ends."""
+    made = os.path.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    os.mkdir(made)
+    try:
+        shutil.copymode(parent, made)
+        yield made
+    finally:
+        shutil.rmtree(made, ignore_errors=True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job stores its results: ``output_dir``, or a new scratch folder if the caller names none."""
     return scratch_folder(spark, "output") if output_dir is None else Folder(spark, output_dir)
