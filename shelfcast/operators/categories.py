@@ -93,10 +93,21 @@ class ValueLookup:
             )
             size = self._bytes.get(feature, 0)
             hinted = entries.hint("shuffle_hash") if size > self._broadcast_bytes else broadcast_if_small(entries, size)
-            rows = rows.join(hinted, feature, "left")
+            is_text = types[feature] == "string"
+            rows = _joined_by_hash(rows, hinted, feature) if is_text else rows.join(hinted, feature, "left")
         return rows
 
 
+def _joined_by_hash(rows: DataFrame, entries: DataFrame, text: str) -> DataFrame:
+    """A left join on the column ``text`` whose key is a number, since tasks look numbers up much faster than text.
+
+    The texts are compared as well, as a range, which Spark does not make part of the key.
+    """
+    own, other = F.col(text), F.col("_text")
+    matches = (F.xxhash64(own) == F.xxhash64(other)) & (own >= other) & (own <= other)
+    return rows.join(entries.withColumnRenamed(text, "_text"), matches, "left").drop("_text")
+
+
 def encode(rows: DataFrame, vocabulary: ValueLookup) -> DataFrame:
     """The codes of each row's categorical features, and how many of its values the vocabulary has never seen."""
     codes = [f"{feature}_code" for feature in CATEGORICAL_FEATURES]

@@ -179,3 +179,10 @@ def test_dense_series_get_more_tasks_for_more_input(spark, eleven_tasks):
 
 def test_the_model_of_the_holdout_predictions_is_fitted_on_blocks(spark, input_dirs, many_rows):
     assert_fitted_on_blocks(spark, input_dirs["awkward"], "holdout_predictions")
+
+
+def test_encoding_looks_no_text_up_by_itself(samples):
+    encoded = model.Featurizer.fit(samples, 42).encoder.transform(samples)
+    keys = [line.split("Join [")[1] for line in plan_of(encoded).splitlines() if "BroadcastHashJoin" in line]
+    assert len(keys) == 9
+    assert all(key.startswith(("xxhash64(", "store_id", "product_id")) for key in keys)
