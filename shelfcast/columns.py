@@ -45,6 +45,8 @@ CATEGORICAL_FEATURES = (
 )
 NUMERIC_FEATURES = ("week_of_year", "day_of_year", *HISTORY_FEATURES)
 MODEL_FEATURES = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
+# What fitting and scoring read of a feature row.
+MODEL_COLUMNS = (*PAIR_WEEK, "quantity_sum", *CALENDAR_FEATURES, *HISTORY_FEATURES, *ATTRIBUTES)
 # These describe the very week that is predicted, so they are unknown when forecasting.
 SAME_WEEK_FEATURES = ("net_value_sum", "discount_sum")
 

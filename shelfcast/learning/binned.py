@@ -29,6 +29,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.learning import block_files, blocks
 from shelfcast.learning.passes import Passes, combined
 from shelfcast.settings import TreeSettings
@@ -90,22 +91,26 @@ class BinnedTree:
             corrections[_position(leaf) << (len(splits) + 1 - leaf.bit_length())] = signed / weight * learning_rate
         return splits, corrections
 
-    def for_mllib(self) -> JavaObject:
-        """The same tree as a JVM ``DecisionTreeRegressionModel``, whose constructors PySpark does not wrap."""
-        spark = SparkSession.active()._jvm.org.apache.spark
-        leaf, fork, rule = spark.ml.tree.LeafNode, spark.ml.tree.InternalNode, spark.ml.tree.ContinuousSplit
-        variance, parse = spark.mllib.tree.impurity.VarianceCalculator, spark.mllib.linalg.Vectors.parse
-
-        def build(node: int) -> JavaObject:
-            rows, weight, signed = self.totals[node].tolist()
-            moments = parse(f"[{weight * WEIGHT_STEP},{signed * WEIGHT_STEP},{weight * WEIGHT_STEP}]").toArray()
-            mean, statistics, split = signed / weight, variance(moments, int(rows)), self.splits.get(node)
-            if split is None:
-                return leaf(mean, 1 - mean**2, statistics)
-            children = build(2 * node), build(2 * node + 1)
-            return fork(mean, 1 - mean**2, split.gain, *children, rule(split.feature, split.threshold), statistics)
-
-        return spark.ml.regression.DecisionTreeRegressionModel("demand_tree", build(1), self.feature_count)
+
+def for_mllib(trees: Sequence[BinnedTree]) -> list[JavaObject]:
+    """The same trees as JVM ``DecisionTreeRegressionModel``s, whose constructors PySpark does not wrap."""
+    session = SparkSession.active()
+    spark = session._jvm.org.apache.spark
+    leaf, fork, rule = spark.ml.tree.LeafNode, spark.ml.tree.InternalNode, spark.ml.tree.ContinuousSplit
+    variance, parse = spark.mllib.tree.impurity.VarianceCalculator, spark.mllib.linalg.Vectors.parse
+    model = spark.ml.regression.DecisionTreeRegressionModel
+
+    def build(tree: BinnedTree, node: int) -> JavaObject:
+        rows, weight, signed = tree.totals[node].tolist()
+        moments = parse(f"[{weight * WEIGHT_STEP},{signed * WEIGHT_STEP},{weight * WEIGHT_STEP}]").toArray()
+        mean, statistics, split = signed / weight, variance(moments, int(rows)), tree.splits.get(node)
+        if split is None:
+            return leaf(mean, 1 - mean**2, statistics)
+        children = build(tree, 2 * node), build(tree, 2 * node + 1)
+        return fork(mean, 1 - mean**2, split.gain, *children, rule(split.feature, split.threshold), statistics)
+
+    # Every node takes several calls to the JVM, which are mostly waiting.
+    return map_concurrently(session, lambda tree: model("demand_tree", build(tree, 1), tree.feature_count), trees)
 
 
 class CachedBlocks:

@@ -31,7 +31,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.learning.binned import WEIGHT_STEP, BinnedExamples, BinnedTree
+from shelfcast.learning.binned import WEIGHT_STEP, BinnedExamples, BinnedTree, for_mllib
 from shelfcast.learning.blocks import Step
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.scratch import Checkpoint
@@ -100,7 +100,9 @@ class Ensemble:
     @cached_property
     def model(self) -> GBTRegressionModel | None:
         """All trees as one ordinary MLlib model, or None if there are none."""
-        trees = [tree.for_mllib() if isinstance(tree, BinnedTree) else tree for tree in self._trees]
+        trees = self._trees
+        if trees and isinstance(trees[0], BinnedTree):
+            trees = for_mllib(trees)
         return _JoinedTrees.of(trees, self.settings.learning_rate) if trees else None
 
     @cached_property

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import MODEL_COLUMNS
 from shelfcast.functions.amounts import wmape
 from shelfcast.learning.model import TARGET, DemandModel
 from shelfcast.learning.search import Search, Trial, best_trial
@@ -37,7 +38,7 @@ class Training:
     def of(cls, data: SalesData, output: Folder) -> Training:
         """The training on ``data`` that all jobs with this ``output`` share. Its features are stored first."""
         work = data.work_folder(output)
-        return cls((work / "features").table_once(lambda: data.features), data.settings, work)
+        return cls((work / "features").table_once(lambda: data.features.select(*MODEL_COLUMNS)), data.settings, work)
 
     @cached_property
     def split_rows(self) -> DataFrame:

@@ -186,3 +186,15 @@ def test_encoding_looks_no_text_up_by_itself(samples):
     keys = [line.split("Join [")[1] for line in plan_of(encoded).splitlines() if "BroadcastHashJoin" in line]
     assert len(keys) == 9
     assert all(key.startswith(("xxhash64(", "store_id", "product_id")) for key in keys)
+
+
+def plans_before_fitting(spark, inputs, job, plans):
+    with patch.object(model.Featurizer, "fit", side_effect=Interrupted), pytest.raises(Interrupted):
+        available_jobs()[job](spark, inputs)
+    return "".join(plans)
+
+
+def test_training_sums_no_amount_that_the_model_never_reads(spark, input_dirs, written_plans):
+    plans = plans_before_fitting(spark, input_dirs["awkward"], "train_demand_model", written_plans)
+    assert "sum(quantity" in plans
+    assert "sum(net_value" not in plans
