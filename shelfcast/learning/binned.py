@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -47,6 +48,8 @@ _MOST_ROWS_PER_TASK = 4_000_000
 # Leftovers are cached anew after this many trees, and checkpointed after that many.
 _CACHE_EVERY = 6
 _CHECKPOINT_EVERY = 36
+# Walking a tree has a fixed cost per node, so this many Arrow batches are scored together.
+_BATCHES_PER_WALK = 8
 
 # Takes a tree's splits so far and positions below them, and gives their histograms over all rows.
 NodeSums = Callable[[blocks.Splits, Sequence[int]], np.ndarray]
@@ -308,11 +311,15 @@ class BinnedExamples:
         """The rows that the examples were made of, with the ``correction`` that ``trees`` predict."""
         features, thresholds, steps = self._features, self.thresholds, trees.steps
 
+        def bins_of(batch: pa.RecordBatch) -> np.ndarray:
+            return blocks.binned([batch[name].to_numpy() for name in features], thresholds)
+
         def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins = blocks.binned([batch[name].to_numpy() for name in features], thresholds)
-                total = sum((blocks.correction(bins, step) for step in steps), np.zeros(len(batch)))
-                yield batch.append_column("correction", pa.array(total))
+            blocks.prepare_worker()
+            while several := list(islice(batches, _BATCHES_PER_WALK)):
+                bins = np.hstack([bins_of(batch) for batch in several])
+                total = sum((blocks.correction(bins, step) for step in steps), np.zeros(bins.shape[1]))
+                yield from pa.Table.from_batches(several).append_column("correction", pa.array(total)).to_batches()
 
         return self._rows.mapInArrow(correct, self._rows.withColumn("correction", F.lit(0.0)).schema.toNullable())
 

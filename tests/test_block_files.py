@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.learning import binned, block_files, blocks
 from shelfcast.learning.binned import BinnedExamples
+from shelfcast.learning.boosting import Ensemble, as_vector, with_correction
 from shelfcast.learning.passes import Passes
 from shelfcast.settings import TreeSettings
 from shelfcast.sources.scratch import mounted_scratch
@@ -76,3 +77,13 @@ def test_a_fit_that_fails_in_a_shared_job_fails_alone(spark, tmp_path):
     (sound, faulty), _ = side_by_side(spark, tmp_path, [lambda _, block: block[1].sum(), lambda _, block: block[9]])
     assert sound.result() == 3
     assert "IndexError" in str(faulty.exception())
+
+
+def test_rows_scored_in_many_batches_keep_their_own_correction(spark, rows, monkeypatch):
+    monkeypatch.setattr(binned, "_BATCHES_PER_WALK", 2)
+    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9)))).coalesce(1)
+    with BinnedExamples(many, FEATURES, 9 * ROWS, ROWS) as examples:
+        ensemble = Ensemble(TREES, 42).grow(examples, 2)
+    scored = ensemble.corrected(examples).withColumnRenamed("correction", "own")
+    compared = with_correction(scored.withColumn("features", as_vector(FEATURES)), ensemble.model)
+    assert compared.where(F.abs(F.col("own") - F.col("correction")) < 1e-12).count() == 9 * ROWS
