@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ATTRIBUTES, CALENDAR_FEATURES, HISTORY_FEATURES, PAIR, RECENT, WEEKLY_SUMS
@@ -23,20 +24,25 @@ def with_history_features(weekly: DataFrame) -> DataFrame:
     return with_preceding_quantities(weekly).withColumns(history_features(recent_values())).drop(*RECENT)
 
 
-def with_series_features(weekly: DataFrame) -> DataFrame:
+def with_series_features(weekly: DataFrame, further: Mapping[str, Column] | None = None) -> DataFrame:
     """Turn the sums into doubles and add every feature that needs no register.
 
-    The calendar features describe the week's first sale, not its Monday.
+    The calendar features describe the week's first sale, not its Monday. ``further`` columns see the exact sums, and
+    share one pass over each series with the lags.
     """
     sums = {name: F.col(name).cast("double") for name in WEEKLY_SUMS}
     calendar = {"year": F.year("first_sale_date"), **calendar_features("first_sale_date")}
-    return with_history_features(weekly.withColumns(sums)).withColumns(calendar)
+    preceding = dict(zip(RECENT, preceding_values(sums["quantity_sum"]), strict=True))
+    windowed = weekly.withColumns({**sums, **(further or {}), **preceding})
+    return windowed.withColumns(history_features(recent_values())).drop(*RECENT).withColumns(calendar)
 
 
-def feature_table(weekly: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The weekly rows, followed by their calendar, lag, rolling, product and store features."""
-    features = with_attributes(with_series_features(weekly), products, stores)
-    return features.select(*weekly.columns, "year", *CALENDAR_FEATURES, *HISTORY_FEATURES, *ATTRIBUTES)
+def feature_table(
+    weekly: DataFrame, products: DataFrame, stores: DataFrame, further: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The weekly rows, followed by their calendar, lag, rolling, product and store features and ``further`` columns."""
+    features = with_attributes(with_series_features(weekly, further), products, stores)
+    return features.select(*weekly.columns, "year", *CALENDAR_FEATURES, *HISTORY_FEATURES, *ATTRIBUTES, *further or ())
 
 
 def fill_idle_weeks(weekly: DataFrame, end: date) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import MEMORY, PAIR, PAIR_WEEK, RECENT, TOTAL_TYPE, WEEKLY_SUMS
 from shelfcast.functions.calendar import calendar_features, horizon_monday, weeks_between
-from shelfcast.functions.series import in_week_order, preceding_values
+from shelfcast.functions.series import add_up, in_week_order, preceding_values
 from shelfcast.settings import Horizon
 
 QUARTER_WEEKS = 13
@@ -68,6 +68,31 @@ def series_states(
     )
 
 
+def series_end_columns(is_active_week: Column) -> dict[str, Column]:
+    """Columns of weekly rows that note on each pair's last row what a forecast starts from.
+
+    ``latest_weeks`` has the pair's last ``MEMORY`` weeks and quantities, newest first, and is null on all other rows.
+    ``active`` tells whether any week so far satisfies ``is_active_week``.
+    """
+    window, week = in_week_order(), F.struct("week_start", "quantity_sum")
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.slice(F.array(week, *preceding_values(week, MEMORY - 1)), 1, F.row_number().over(window))
+    is_last = F.lead("week_start").over(window).isNull()
+    return {"latest_weeks": F.when(is_last, latest), "active": F.max(is_active_week).over(so_far)}
+
+
+def series_ends(series: DataFrame) -> DataFrame:
+    """The last row of each pair among rows with ``series_end_columns``."""
+    return series.where(F.col("latest_weeks").isNotNull())
+
+
+def states_at_end(series: DataFrame, origin: date, carried: Sequence[str] = ()) -> DataFrame:
+    """The active pairs' ``series_states`` for an ``origin`` after all rows with ``series_end_columns``."""
+    recent = (F.get("latest_weeks", age)["quantity_sum"].alias(name) for age, name in enumerate(RECENT))
+    identity = F.lit(origin).alias("origin"), *PAIR, F.col("week_start").alias("last_week")
+    return series_ends(series).where("active").select(*identity, *recent, *carried)
+
+
 def recently_active_states(weekly: DataFrame, origins: Sequence[date], carried: Sequence[str] = ()) -> DataFrame:
     """The ``series_states`` of the pairs that sold in the quarter of a year before an origin."""
     states = series_states(weekly, origins, carried=carried)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL, HISTORY_FEATURES, PAIR, PAIR_WEEK
+from shelfcast.columns import ATTRIBUTES, CELL, HISTORY_FEATURES, PAIR, PAIR_WEEK, RECENT
 from shelfcast.concurrency import run_concurrently
 from shelfcast.functions.amounts import to_units
 from shelfcast.learning.forecasting import model_forecast
@@ -17,6 +17,7 @@ from shelfcast.learning.model import DemandModel
 from shelfcast.learning.registry import ModelRegistry
 from shelfcast.learning.sale_chance import SaleChanceModel, buying_habits
 from shelfcast.operators.features import feature_table
+from shelfcast.operators.horizon import states_at_end
 from shelfcast.operators.row_limit import LimitOutcome
 from shelfcast.operators.weekly import first_weeks, sum_by_week
 from shelfcast.sales_data import SalesData
@@ -118,8 +119,10 @@ def given_or_new_model(data: SalesData, model_dir: str | None) -> DemandModel:
 
 def forecast_active_pairs(data: SalesData, model: DemandModel) -> DataFrame:
     """The ``model_forecast`` of the active pairs over the horizon."""
-    return model_forecast(model, data.describe(data.active_states(data.weekly)), data.settings.horizon.weeks)
+    states = states_at_end(data.series, data.settings.horizon.start, ATTRIBUTES)
+    as_doubles = states.withColumns({name: F.col(name).cast("double") for name in RECENT})
+    return model_forecast(model, as_doubles, data.settings.horizon.weeks)
 
 
 def _fit_on_history(data: SalesData) -> DemandModel:
-    return DemandModel.fit(materialize(data.features), data.settings.trees, data.settings.seed)
+    return DemandModel.fit(data.with_stored_series().series, data.settings.trees, data.settings.seed)

@@ -20,7 +20,7 @@ from shelfcast.learning.importance import permutation_importance
 from shelfcast.learning.model import TARGET, DemandModel
 from shelfcast.learning.quantiles import QuantileModel
 from shelfcast.operators.accuracy import accuracy_by_week, backtest_scores, compare
-from shelfcast.operators.horizon import recently_active_states
+from shelfcast.operators.horizon import recently_active_states, states_at_end
 from shelfcast.operators.planners import HOUSE_PLANNER, forecast_of
 from shelfcast.operators.sampling import TEST, sides, stratified_split
 from shelfcast.operators.unions import stack
@@ -134,10 +134,10 @@ def model_vs_baseline(
     spark: SparkSession, input_dir: str, *, model_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the model's forecast against the feed's sales, beside the moving average and the house baseline."""
-    data = SalesData(spark, input_dir, settings).with_stored_weekly()
+    data = SalesData(spark, input_dir, settings).with_stored_series()
     learned = forecast_active_pairs(data, given_or_new_model(data, model_dir))
     forecasts = {
-        "baseline_wmape": data.baseline,
+        "baseline_wmape": data.baseline_from(states_at_end(data.series, settings.horizon.start)),
         "house_wmape": forecast_of(data.planner_forecasts, HOUSE_PLANNER),
         "model_wmape": materialize(learned.select(*CELL, "quantity")),
     }

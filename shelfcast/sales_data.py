@@ -10,14 +10,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast import __version__
-from shelfcast.columns import CELL
+from shelfcast.columns import CELL, MODEL_COLUMNS
 from shelfcast.execution import in_tasks
 from shelfcast.functions.calendar import in_quarter
 from shelfcast.operators import accuracy, cleaning, feed, planners, profiling
 from shelfcast.operators.attributes import with_attributes, with_product_attributes
 from shelfcast.operators.baselines import moving_average
 from shelfcast.operators.features import feature_table
-from shelfcast.operators.horizon import series_states
+from shelfcast.operators.horizon import series_end_columns, series_states
 from shelfcast.operators.recursion import recursive_forecast
 from shelfcast.operators.weekly import is_history, sum_by_week, weekly_tally
 from shelfcast.settings import DEFAULTS, Settings
@@ -41,6 +41,7 @@ class SalesData:
         self.spark = spark
         self.tables = InputTables(spark, input_dir, settings.table_files)
         self.settings = settings
+        self._series_stored = False
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -96,6 +97,13 @@ class SalesData:
         """The weekly series with all features of the model."""
         return feature_table(self.by_store(self.weekly), self.products, self.stores)
 
+    @cached_property
+    def series(self) -> DataFrame:
+        """What the model reads of the ``features``, and on each pair's last row what a forecast starts from."""
+        ends = series_end_columns(self.is_active_week)
+        features = feature_table(self.by_store(self.weekly), self.products, self.stores, ends)
+        return features.select(*MODEL_COLUMNS, *ends)
+
     @property
     def is_active_week(self) -> Column:
         """Whether a weekly row makes its pair one of those to forecast. The week's Monday decides."""
@@ -109,8 +117,7 @@ class SalesData:
     @cached_property
     def baseline(self) -> DataFrame:
         """The moving-average forecast of the active pairs."""
-        forecast = recursive_forecast(self.active_states(self.weekly), self.settings.horizon.weeks, moving_average)
-        return forecast.select(*CELL, "quantity")
+        return self.baseline_from(self.active_states(self.weekly))
 
     @cached_property
     def feed_deliveries(self) -> DataFrame:
@@ -154,6 +161,12 @@ class SalesData:
         self.weekly = materialize(self.weekly)
         return self
 
+    def with_stored_series(self) -> SalesData:
+        """Compute the ``series`` now, for a job that both fits a model on them and forecasts from their ends."""
+        if not self._series_stored:
+            self.series, self._series_stored = materialize(self.series), True
+        return self
+
     def work_folder(self, output: Folder) -> Folder:
         """Where in ``output`` resumable work is kept. Other inputs, settings or code get another folder."""
         inputs = self.tables.fingerprint([schemas.TRANSACTIONS, schemas.PRODUCTS, schemas.STORES])
@@ -174,6 +187,10 @@ class SalesData:
         """The state of each active pair at the start of the horizon, from weekly rows or feature rows."""
         return series_states(self.by_store(weekly), [self.settings.horizon.start], self.is_active_week)
 
+    def baseline_from(self, states: DataFrame) -> DataFrame:
+        """The moving-average forecast that follows from ``states``."""
+        return recursive_forecast(states, self.settings.horizon.weeks, moving_average).select(*CELL, "quantity")
+
     def describe(self, rows: DataFrame) -> DataFrame:
         """Append the attributes of each row's product and store."""
         return with_attributes(rows, self.products, self.stores)

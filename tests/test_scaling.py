@@ -198,3 +198,9 @@ def test_training_sums_no_amount_that_the_model_never_reads(spark, input_dirs, w
     plans = plans_before_fitting(spark, input_dirs["awkward"], "train_demand_model", written_plans)
     assert "sum(quantity" in plans
     assert "sum(net_value" not in plans
+
+
+def test_the_model_and_the_baseline_share_one_pass_over_the_series(spark, input_dirs, written_plans):
+    settings = replace(DEFAULTS, trees=TreeSettings(trees=0))
+    scores = available_jobs()["model_vs_baseline"](spark, input_dirs["awkward"], settings=settings)
+    assert "".join([*written_plans, plan_of(scores)]).count("Window [") == 1
