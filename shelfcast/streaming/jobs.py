@@ -116,7 +116,7 @@ def stream_model_scoring(
     if not folder.contains("model.json"):
         folder.write_record("model.json", {"path": saved_model(data, output, model_dir).path})
     model = DemandModel.load(Folder(spark, folder.read_record("model.json")["path"]))
-    live = LiveForecasts(folder, data.weekly, model, data.products, data.stores)
+    live = LiveForecasts(folder, data.series, model, data.products, data.stores)
     run_stream(_accepted_lines(data), live.add, folder, settings.feed_poll_interval)
     return live.forecasts.read()
 

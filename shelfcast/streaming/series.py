@@ -13,6 +13,7 @@ from shelfcast.functions.series import history_features
 from shelfcast.incremental.tables import KeyedTable
 from shelfcast.learning.model import DemandModel
 from shelfcast.operators.attributes import with_attributes
+from shelfcast.operators.horizon import series_ends
 from shelfcast.sources.folders import Folder
 
 _FORECAST_SCHEMA = ", ".join(
@@ -26,11 +27,15 @@ class SeriesState:
     """The last ``MEMORY`` sales weeks of every pair, starting from those in ``weekly``.
 
     That is enough however late a line comes. Weeks are only ever added, so a week that has dropped out of the latest
-    ones can never return to them.
+    ones can never return to them. If ``weekly`` has the ``series_end_columns``, the weeks are taken from there.
     """
 
     def __init__(self, folder: Folder, weekly: DataFrame) -> None:
-        self._pairs = KeyedTable.starting_with(_latest_weeks(weekly), folder, PAIR)
+        if "latest_weeks" in weekly.columns:
+            noted = series_ends(weekly).select(*PAIR, F.col("latest_weeks").alias("weeks"))
+            self._pairs = KeyedTable.starting_with(noted, folder, PAIR, in_place=True)
+        else:
+            self._pairs = KeyedTable.starting_with(_latest_weeks(weekly), folder, PAIR)
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Put new lines into their pairs' series, by the date of the sale."""

@@ -204,3 +204,11 @@ def test_the_model_and_the_baseline_share_one_pass_over_the_series(spark, input_
     settings = replace(DEFAULTS, trees=TreeSettings(trees=0))
     scores = available_jobs()["model_vs_baseline"](spark, input_dirs["awkward"], settings=settings)
     assert "".join([*written_plans, plan_of(scores)]).count("Window [") == 1
+
+
+def test_a_scored_stream_takes_its_first_state_from_the_series_without_a_shuffle(spark, input_dirs, written_plans):
+    settings = replace(DEFAULTS, trees=TreeSettings(trees=0))
+    with patch("shelfcast.streaming.jobs.run_stream", side_effect=Interrupted), pytest.raises(Interrupted):
+        available_jobs()["stream_model_scoring"](spark, input_dirs["awkward"], settings=settings)
+    assert "_sequence" in written_plans[-1]
+    assert "Exchange" not in written_plans[-1]
