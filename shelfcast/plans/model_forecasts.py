@@ -108,7 +108,7 @@ def saved_model(data: SalesData, output: Folder, model_dir: str | None) -> Folde
         return ModelRegistry(Folder(data.spark, model_dir)).current_folder()
     registry = ModelRegistry(data.work_folder(output) / "untuned_models")
     if registry.current_version() is None:
-        registry.promote(registry.add(_fit_on_history(data.with_stored_weekly()), scores={}))
+        registry.promote(registry.add(_fit_on_history(data), scores={}))
     return registry.current_folder()
 
 

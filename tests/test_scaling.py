@@ -212,3 +212,10 @@ def test_a_scored_stream_takes_its_first_state_from_the_series_without_a_shuffle
         available_jobs()["stream_model_scoring"](spark, input_dirs["awkward"], settings=settings)
     assert "_sequence" in written_plans[-1]
     assert "Exchange" not in written_plans[-1]
+
+
+def test_a_forecast_from_a_new_model_does_not_sort_the_series_again(spark, input_dirs, written_plans):
+    settings = replace(DEFAULTS, trees=TreeSettings(trees=0))
+    available_jobs()["forecast_from_saved_model"](spark, input_dirs["awkward"], settings=settings)
+    assert "".join(written_plans).count("Window [") == 1
+    assert "Exchange hashpartitioning" not in written_plans[-1]
