@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL, MODEL_FEATURES, PAIR_WEEK, SAME_WEEK_FEATURES
+from shelfcast.columns import CELL, MODEL_COLUMNS, MODEL_FEATURES, PAIR_WEEK, SAME_WEEK_FEATURES
 from shelfcast.concurrency import fits_at_once, map_concurrently
 from shelfcast.functions.amounts import wmape
 from shelfcast.learning.by_category import CategoryModels, of_category, stored_by_category
@@ -60,7 +60,7 @@ def feature_importance(spark: SparkSession, input_dir: str, *, settings: Setting
 
 def leakage_ablation(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show why a week's own net value and discount are no features: they flatter the score, and fail when unknown."""
-    train, test = sides(_split_features(SalesData(spark, input_dir, settings)))
+    train, test = sides(_split_features(SalesData(spark, input_dir, settings), *SAME_WEEK_FEATURES))
     blind_test = test.withColumns({name: F.lit(0.0) for name in SAME_WEEK_FEATURES})
     extra_features = {"known_ahead": (), "with_same_week": SAME_WEEK_FEATURES}
 
@@ -150,5 +150,6 @@ def model_vs_baseline(
     return side_by_side.withColumn("beats_house", F.col("model_wmape") < F.col("house_wmape"))
 
 
-def _split_features(data: SalesData) -> DataFrame:
-    return stratified_split(materialize(data.features), data.settings.train_share, data.settings.seed)
+def _split_features(data: SalesData, *extra_features: str) -> DataFrame:
+    rows = materialize(data.features.select(*MODEL_COLUMNS, *extra_features))
+    return stratified_split(rows, data.settings.train_share, data.settings.seed)

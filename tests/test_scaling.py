@@ -219,3 +219,9 @@ def test_a_forecast_from_a_new_model_does_not_sort_the_series_again(spark, input
     available_jobs()["forecast_from_saved_model"](spark, input_dirs["awkward"], settings=settings)
     assert "".join(written_plans).count("Window [") == 1
     assert "Exchange hashpartitioning" not in written_plans[-1]
+
+
+def test_holdout_predictions_sum_no_amount_that_the_model_never_reads(spark, input_dirs, written_plans):
+    plans = plans_before_fitting(spark, input_dirs["awkward"], "holdout_predictions", written_plans)
+    assert "sum(quantity" in plans
+    assert "sum(net_value" not in plans
