@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 ROWS_PER_SALT = 1_000_000
+HASHED_KEYS_PER_TASK = 100_000
 # At most this many keys are salted. Any other holds less than one in this many rows.
 _HOT_KEYS = 100_000
 _WORD_BYTES = 8
@@ -69,6 +70,24 @@ def in_tasks(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
     return rows.repartition(*key)
 
 
+def tasks_to_hash(keys: int) -> int:
+    """How many tasks a ``hashed`` table of so many ``keys`` needs. A task's share cannot spill, so it must not grow."""
+    return keys // HASHED_KEYS_PER_TASK + 1
+
+
+def hashed(keys: DataFrame, tasks: int) -> DataFrame:
+    """Let at least ``tasks`` tasks hold the ``keys`` of a join, so that its other side streams past them unsorted.
+
+    Keys that Spark would broadcast by itself stay as they are, since the hint would make it shuffle the other side.
+    """
+    estimated_bytes = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimated_bytes <= keys.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return keys
+    if tasks > int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        keys = keys.repartition(tasks, *keys.columns)
+    return keys.hint("shuffle_hash")
+
+
 def in_new_method(value: Column) -> Column:
     """``value`` as it is, but what follows it in the plan goes into a new method of the generated code.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, PAIR, PAIR_WEEK, ROLLING_MEAN
-from shelfcast.execution import in_tasks
+from shelfcast.execution import hashed, in_tasks, tasks_to_hash
+from shelfcast.incremental.partitioning import BY_STORE, Partitioning, single_bucket_tasks
 from shelfcast.incremental.tables import DELETED, KeyedTable
 from shelfcast.incremental.weekly import WeeklyTable
 from shelfcast.operators.attributes import with_attributes
@@ -18,6 +19,10 @@ from shelfcast.sources.folders import Folder
 # The ``change`` of a week whose own sales are as they were, but whose lags an earlier week has moved.
 SHIFTED = "shifted"
 
+# A task holds its weekly rows and their far wider feature rows at once, so it gets this many times fewer of them.
+_WIDE_TASK_FACTOR = 8
+_SHUFFLE_BUCKETS = "_shuffle_buckets"
+
 
 class FeatureTable:
     """In ``folder``, the features of the series in ``weekly``, which need at least ``tasks`` tasks to be sorted."""
@@ -28,10 +33,10 @@ class FeatureTable:
         self._weekly = weekly
         self._products = products
         self._stores = stores
-        self._tasks = tasks
-        series = weekly.read_arranged(lambda rows: in_tasks(rows, tasks, "store_id"))
+        self._tasks = tasks * _WIDE_TASK_FACTOR
+        series = weekly.read_arranged(lambda rows: in_tasks(rows, single_bucket_tasks(self._tasks), "store_id"))
         features = feature_table(series.drop("change"), products, stores)
-        self._features = KeyedTable.starting_with(features, folder, PAIR_WEEK, in_place=True)
+        self._features = KeyedTable.starting_with(features, folder, PAIR_WEEK, _claim_buckets(folder), in_place=True)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -54,13 +59,15 @@ class FeatureTable:
         """Recompute the pairs that ``batch`` touched. Write its own weeks, and later ones whose history differs.
 
         Each of the two stored tables is shuffled once, by pair, and every later step keeps to that partitioning.
+        Only the rows of the touched pairs are sorted.
         """
         changes = self._weekly.changes(batch)
-        changed_weeks = in_tasks(changes.select(*PAIR_WEEK), self._tasks, *PAIR)
+        tasks = max(self._tasks, tasks_to_hash(changes.count()))
+        changed_weeks = in_tasks(changes.select(*PAIR_WEEK), tasks, *PAIR)
         pairs = changed_weeks.select(*PAIR)
 
         def touched(rows: DataFrame) -> DataFrame:
-            return in_tasks(rows.join(pairs, list(PAIR), "left_semi"), self._tasks, *PAIR)
+            return in_tasks(rows.join(hashed(pairs, tasks), list(PAIR), "left_semi"), tasks, *PAIR)
 
         untouched = _without(self._features.read_arranged(touched, pairs), changed_weeks, ["week_start"])
         fresh = with_series_features(self._weekly.read_arranged(touched, pairs))
@@ -75,6 +82,13 @@ class FeatureTable:
         )
 
 
+def _claim_buckets(folder: Folder) -> Partitioning:
+    """The buckets of the table in ``folder``. A new one is marked to follow the shuffle; others keep ``BY_STORE``."""
+    if not folder.table_names() and not folder.contains(_SHUFFLE_BUCKETS):
+        folder.write_file(_SHUFFLE_BUCKETS, b"")
+    return Partitioning.like_shuffle("store_id") if folder.contains(_SHUFFLE_BUCKETS) else BY_STORE
+
+
 def _without(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that none of their pair's ``others`` equals in ``columns``.
 

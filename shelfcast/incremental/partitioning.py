@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +27,11 @@ class Partitioning:
         """A fixed number of buckets, for keys without an order in time."""
         return cls(column, lambda key: F.pmod(F.xxhash64(key), F.lit(_BUCKETS)))
 
+    @classmethod
+    def like_shuffle(cls, column: str) -> Partitioning:
+        """Buckets by the hash that Spark shuffles with; see ``single_bucket_tasks``."""
+        return cls(column, lambda key: F.pmod(F.hash(key), F.lit(_BUCKETS)))
+
     def number(self) -> Column:
         """The partition of each row."""
         return self.rule(F.col(self.column)).cast("int")
@@ -35,6 +41,11 @@ class Partitioning:
         return {number for (number,) in rows.select(self.number()).distinct().collect()}
 
 
+def single_bucket_tasks(tasks: int) -> int:
+    """Round ``tasks`` up so that each gets the rows of one bucket of ``like_shuffle``, and writes a single file."""
+    return math.ceil(tasks / _BUCKETS) * _BUCKETS
+
+
 BY_MONTH = Partitioning("week_start", lambda monday: F.year(monday) * 100 + F.month(monday))
 BY_HORIZON_WEEK = Partitioning("week", lambda week: week)
 BY_LINE_RANGE = Partitioning("line_id", lambda line_id: F.pmod(F.shiftright(line_id, _RANGE_BITS), F.lit(_RANGES)))

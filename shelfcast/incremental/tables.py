@@ -218,6 +218,8 @@ class KeyedTable:
         ``arrange`` does that to all stored versions, and may leave out whole keys. The latest version of each key is
         then picked in place, which saves the shuffle of ``read``. With ``near``, only its partitions are complete.
         """
+        if not self._log.recent_batches():
+            return arrange(self._log.read_compacted(near)).where(~F.col("_deleted")).select(self._columns)
         is_latest = F.lead("_sequence").over(Window.partitionBy(*self._key).orderBy("_sequence")).isNull()
         versions = arrange(self._log.read_near(near)).withColumn("_is_latest", is_latest)
         return versions.where(F.col("_is_latest") & ~F.col("_deleted")).select(self._columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR, PAIR_WEEK
+from shelfcast.execution import hashed, in_tasks, tasks_to_hash
 from shelfcast.functions.calendar import monday_of
 from shelfcast.incremental.partitioning import BY_LINE_RANGE, BY_MONTH, Partitioning
 from shelfcast.incremental.tables import DELETED, INSERTED, UNCHANGED, UPDATED, CompactedTable, KeyedTable
@@ -79,7 +80,8 @@ class WeeklyTable:
 
     def _add(self, batch: str, lines: DataFrame) -> None:
         arrived = sum_by_week(lines)
-        stored = self._weeks.read(lines.select(*PAIR, monday_of("txn_date").alias("week_start")).distinct())
+        weeks = lines.select(*PAIR, monday_of("txn_date").alias("week_start")).distinct()
+        stored = self._weeks.read(hashed(weeks, tasks_to_hash(lines.count())))
         was_there_at_first = F.max(F.col("change") != INSERTED)
         change = F.when(was_there_at_first, UPDATED).otherwise(INSERTED).alias("change")
         self._weeks.upsert(batch, combine_weeks(stored.unionByName(arrived, allowMissingColumns=True), change))
