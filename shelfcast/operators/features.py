@@ -19,9 +19,13 @@ def with_preceding_quantities(weekly: DataFrame) -> DataFrame:
     return weekly.withColumns(dict(zip(RECENT, preceding_values("quantity_sum"), strict=True)))
 
 
-def with_history_features(weekly: DataFrame) -> DataFrame:
-    """Add lags and rolling statistics. They count rows, not calendar weeks, and never include the row itself."""
-    return with_preceding_quantities(weekly).withColumns(history_features(recent_values())).drop(*RECENT)
+def with_history_features(weekly: DataFrame, has_recent: bool = False) -> DataFrame:
+    """Add lags and rolling statistics. They count rows, not calendar weeks, and never include the row itself.
+
+    With ``has_recent``, the rows bring their own ``RECENT`` columns, and so need not be sorted.
+    """
+    recent = weekly if has_recent else with_preceding_quantities(weekly)
+    return recent.withColumns(history_features(recent_values())).drop(*RECENT)
 
 
 def with_series_features(weekly: DataFrame, further: Mapping[str, Column] | None = None) -> DataFrame:
@@ -45,17 +49,35 @@ def feature_table(
     return features.select(*weekly.columns, "year", *CALENDAR_FEATURES, *HISTORY_FEATURES, *ATTRIBUTES, *further or ())
 
 
-def fill_idle_weeks(weekly: DataFrame, end: date) -> DataFrame:
+def fill_idle_weeks(weekly: DataFrame, end: date, with_recent: bool = False) -> DataFrame:
     """Give each pair a row for every week from its first sale until the Monday ``end``, which is left out.
 
-    Each row generates the idle weeks that follow it, so no calendar has to be joined.
+    Each row generates the idle weeks that follow it, so no calendar has to be joined. ``with_recent`` adds the
+    ``RECENT`` columns of the filled series. They follow from the generating row and the few sales before it, so only
+    the weeks with a sale are sorted, and no task holds the filled ones.
     """
     next_sale = F.coalesce(F.lead("week_start").over(in_week_order()), F.lit(end))
-    spans = weekly.withColumn("span", weeks_between("week_start", next_sale).cast("int"))
+    ages = {
+        f"{name}_age": weeks_between(monday, "week_start")
+        for name, monday in zip(RECENT, preceding_values("week_start"), strict=True)
+    }
+    sales = with_preceding_quantities(weekly.withColumn("quantity_sum", F.col("quantity_sum").cast("double")))
+    spans = sales.withColumns({"span": weeks_between("week_start", next_sale).cast("int"), **ages})
     had_sale = F.col("offset") == 0
+    recent = [_quantity_before_sale(lag - F.col("offset")).alias(name) for lag, name in enumerate(RECENT, start=1)]
     return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
         *PAIR,
         F.date_add("week_start", F.col("offset") * 7).alias("week_start"),
         had_sale.alias("had_sale"),
-        F.when(had_sale, F.col("quantity_sum").cast("double")).otherwise(0.0).alias("quantity_sum"),
+        F.when(had_sale, F.col("quantity_sum")).otherwise(0.0).alias("quantity_sum"),
+        *(recent if with_recent else ()),
     )
+
+
+def _quantity_before_sale(weeks: Column) -> Column:
+    """The quantity so many ``weeks`` before the generating row: 0 in an idle week, null before the pair's first."""
+    quantity = F.when(weeks < 0, 0.0).when(weeks == 0, F.col("quantity_sum"))
+    for name in RECENT:
+        age = F.col(f"{name}_age")
+        quantity = quantity.when(weeks < age, 0.0).when(weeks == age, F.col(name))
+    return quantity

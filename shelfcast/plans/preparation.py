@@ -65,7 +65,7 @@ def dense_weekly_features(spark: SparkSession, input_dir: str, *, settings: Sett
     data = SalesData(spark, input_dir, settings)
     weekly = data.weekly.where(F.col("week_start") >= F.lit(first_monday))
     series = in_tasks(weekly, data.series_tasks * _DENSE_TASK_FACTOR, *PAIR)
-    return with_history_features(fill_idle_weeks(series, settings.horizon.start))
+    return with_history_features(fill_idle_weeks(series, settings.horizon.start, with_recent=True), has_recent=True)
 
 
 def stratified_split(spark: SparkSession, input_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
