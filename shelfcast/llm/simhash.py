simhash_components: make the variants after the shuffle

Symptom: Finding near duplicates wrote and read 1371 MB of shuffle for 0.51 GB of documents.
Evidence: Every variant of every fingerprint was a shuffled row: 147 million rows and 1325 MB went into one join, for 236,000 fingerprints.
Fix: Variants are sharded by the parities of blocks of their bits, so those of one fingerprint fall into a few shards. The fingerprint is sent once to each and expanded there. Shards grow with the input, and the variants, hubs and links stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 638 -> 522 s, shuffle 2.35 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 107 -> 104 MB; at 6 GB of input CPU 3755 -> 2407 s, shuffle 23.70 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 570 -> 134 MB; with hot keys, at 0.6 GB of input CPU 526 -> 479 s, shuffle 1.86 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 106 -> 104 MB.

@@ -1,13 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints and meet-in-the-middle ball hashing.
 
 Two fingerprints within a Hamming distance ``d`` have a variant in common that lies about ``d / 2`` from each. So every
-distinct fingerprint emits the variants within half the distance, Spark shuffles on the variants, and the fingerprints
-that collide are linked. A variant is reached by a bounded number of fingerprints, so no bucket can be hot.
+distinct fingerprint emits the variants within half the distance, and the fingerprints that collide are linked. A
+variant is reached by a bounded number of fingerprints, so no bucket can be hot.
+
+The variants are divided into shards in such a way that those of one fingerprint fall into only a few. Spark shuffles
+the fingerprint once to each of these, and its variants are made there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -87,20 +91,25 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         raise ValueError(f"ball hashing is practical for distances from 0 to {_LARGEST_DISTANCE}, not {max_distance}")
     ball, rim = variant_masks(max_distance)
     configured = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, fingerprints.count() * len(ball) // _HUBS_PER_TASK)
-    spread = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
-
-    def variants(masks: Column) -> DataFrame:
-        # The variant is the shuffle key but is not stored: a repeated fingerprint and a sparse mask compress better.
-        variant = F.col("fingerprint").bitwiseXOR(F.col("mask"))
-        shuffled = spread.withColumn("mask", F.explode(masks)).repartition(partitions, variant)
-        return shuffled.select(variant.alias("variant"), "fingerprint")
-
-    hubs = variants(_long_array(ball)).groupBy("variant").agg(F.min("fingerprint").alias("hub"))
-    emitted = F.when(F.bit_count("fingerprint") % 2 == 0, _long_array(ball + rim)).otherwise(_long_array(ball))
+    needed = fingerprints.count() * len(ball) // _HUBS_PER_TASK + 1
+    # A hub takes up to twice the memory when its shard is part of the key, so there are at least twice as many shards.
+    blocks = _parity_blocks(2 * max(configured, needed))
+    own_shard = _shard_column(F.col("fingerprint"), blocks)
+    spread = fingerprints.select("fingerprint").repartition(needed, "fingerprint")
+
+    def variants(masks_by_step: Column) -> DataFrame:
+        steps = spread.withColumn("step", F.explode(F.map_keys(masks_by_step)))
+        addressed = steps.select(own_shard.bitwiseXOR(F.col("step")).alias("shard"), "fingerprint")
+        masks = masks_by_step[own_shard.bitwiseXOR(F.col("shard"))]
+        shuffled = addressed.repartitionById(1 << len(blocks), "shard").withColumn("mask", F.explode(masks))
+        return shuffled.select("shard", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint")
+
+    ball_only, with_rim = _masks_by_step(ball, blocks), _masks_by_step(ball + rim, blocks)
+    hubs = variants(ball_only).groupBy("shard", "variant").agg(F.min("fingerprint").alias("hub"))
+    emitted = F.when(F.bit_count("fingerprint") % 2 == 0, with_rim).otherwise(ball_only)
     return (
         variants(emitted)
-        .join(hubs.hint("shuffle_hash"), "variant")
+        .join(hubs.hint("shuffle_hash"), ["shard", "variant"])
         .where(F.col("fingerprint") != F.col("hub"))
         .select(F.col("fingerprint").alias("left"), F.col("hub").alias("right"))
         .distinct()
@@ -147,6 +156,35 @@ def _masks(bits: range, flips: int) -> list[int]:
     return [sum(1 << bit for bit in chosen) for chosen in combinations(bits, flips)]
 
 
+def _parity_blocks(shards: int) -> list[int]:
+    """The bit masks of enough blocks of the word for their parities to number at least ``shards`` shards.
+
+    Unlike single bits, parities scatter similar fingerprints. The word's last block is left out: otherwise a shard
+    would fix the parity of the whole word, and only half of the shards would get the rim's variants.
+    """
+    count = (shards - 1).bit_length()
+    return [sum(1 << bit for bit in range(_BITS) if bit * (count + 1) // _BITS == block) for block in range(count)]
+
+
+def _shard(word: int, blocks: Sequence[int]) -> int:
+    return sum(((word & block).bit_count() % 2) << place for place, block in enumerate(blocks))
+
+
+def _shard_column(word: Column, blocks: Sequence[int]) -> Column:
+    return sum(F.shiftleft(F.bit_count(word.bitwiseAND(block)) % 2, place) for place, block in enumerate(blocks))
+
+
+def _masks_by_step(masks: Iterable[int], blocks: Sequence[int]) -> Column:
+    """A map from each step, the XOR of a fingerprint's shard with its variant's, to the ``masks`` that take it.
+
+    A mask flips the same parities in any fingerprint, so its step is simply its own shard.
+    """
+    by_step = defaultdict(list)
+    for mask in masks:
+        by_step[_shard(mask, blocks)].append(mask)
+    return F.map_from_arrays(F.lit(list(by_step)), F.array(*map(_long_array, by_step.values())))
+
+
 def _long_array(masks: Iterable[int]) -> Column:
     signed = np.fromiter(masks, np.uint64).view(np.int64)
     return F.expr(f"array({', '.join(f'{mask}L' for mask in signed)})")

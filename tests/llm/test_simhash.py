@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from shelfcast.llm import components
+from shelfcast.llm import components, simhash
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates, variant_masks
 from tests.comparison import tuples
@@ -46,7 +46,7 @@ def test_any_two_fingerprints_within_the_distance_meet_in_a_ball(max_distance):
         assert reaches(left, right) or reaches(right, left)
 
 
-@pytest.mark.parametrize("max_distance", [2, 3])
+@pytest.mark.parametrize("max_distance", range(6))
 def test_links_connect_just_what_all_pairs_do(spark, max_distance):
     draw, values = random.Random(2), [0, 2**63, 2**64 - 1]
     while len(values) < 300:
@@ -57,6 +57,28 @@ def test_links_connect_just_what_all_pairs_do(spark, max_distance):
     assert smallest_reachable(nodes, links) == smallest_reachable(nodes, pairs)
 
 
+def test_variants_are_made_and_joined_after_the_shuffle(spark):
+    links = fingerprint_links(stored(spark, zip(range(10)), "fingerprint long"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"Exchange|Generate.*\[mask#", plan.split("ShuffledHashJoin")[1])
+    assert [step[:8] for step in steps] == ["Generate", "Exchange", "Exchange"] * 2
+    assert "Broadcast" not in plan
+
+
+def test_more_fingerprints_get_more_shards_and_the_same_links_despite_nulls_and_repeats(spark, monkeypatch):
+    draw = random.Random(4)
+    near = [signed(sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 3)))) for _ in range(150)]
+    fingerprints = stored(spark, zip([*near, *near[:9], None]), "fingerprint long")
+    expected = tuples(fingerprint_links(fingerprints))
+    monkeypatch.setattr(simhash, "_HUBS_PER_TASK", 400)
+    links = fingerprint_links(fingerprints)
+    assert ", 64), REPARTITION_BY_NUM" in links._jdf.queryExecution().executedPlan().toString()
+    assert tuples(links) == expected
+    pairs = [pair for pair in combinations(set(near), 2) if distance(*pair) <= 3]
+    assert smallest_reachable(set(near), expected) == smallest_reachable(set(near), pairs)
+    assert tuples(fingerprint_links(stored(spark, [], "fingerprint long"))) == []
+
+
 def test_documents_get_the_brute_force_fingerprints_and_components(spark):
     long = prose(1, 1500)
     edited = [long.replace(" ", f" edit{n} ", n) for n in range(1, 40, 3)]
